@@ -1,0 +1,230 @@
+"""Checks on deliveries, dimensions and the fact. None of them writes to the warehouse."""
+
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starload.model import BRANCH, DATE, DEALER, DIMENSIONS, FACT_KEYS
+from starload.operators.dimensions import Dimension, DimensionTables, describe_keys
+from starload.operators.frames import local_frame, stack, union_all, union_labelled
+from starload.operators.history import change_log
+from starload.operators.joins import lookup
+from starload.operators.merge import preview_merge
+from starload.sources.scratch import checkpoint
+from starload.warehouse.quality import cleaned, rules
+
+
+def delivery_quality(landing: DataFrame) -> DataFrame:
+    """How many rows of each delivery break each validation rule."""
+    broken = rules()
+    per_delivery = (
+        cleaned(landing)
+        .groupBy("delivery_no")
+        .agg(F.count("*").alias("total_rows"), *(F.count_if(broken[r]).alias(r) for r in broken))
+    )
+    per_rule = per_delivery.unpivot(
+        ["delivery_no", "total_rows"], list(broken), "rule_name", "failed_rows"
+    )
+    share = F.expr("failed_rows / total_rows AS failed_share")
+    return per_rule.select("delivery_no", "rule_name", "total_rows", "failed_rows", share)
+
+
+def frequent_ids(sales: DataFrame, share: float = 0.01) -> DataFrame:
+    """The ids on at least `share` of the rows, which would skew a join, from one pass of sketches.
+
+    The counts are off by less than a tenth of that share, so no such id is missed, and none on
+    under half the share is reported.
+    """
+    cutoff = 0.75 * share
+    size = f"{math.ceil(2 / share)}, {math.ceil(40 / share)}"
+    heaviest = {d.name: [F.expr(f"approx_top_k({d.natural_key}, {size}) AS ids")] for d in DIMENSIONS}
+    return (
+        sales.agg(F.count("*").alias("total"), stack("dimension", heaviest))
+        .select("total", "dimension", F.inline("ids").alias("member_id", "estimated_rows"))
+        .where(f"member_id IS NOT NULL AND estimated_rows >= {cutoff} * total")
+        .drop("total")
+    )
+
+
+def member_counts(sales: DataFrame, dimensions: DimensionTables) -> DataFrame:
+    """Per dimension: how many members a load would find, add and not see, and its next key."""
+    offered = sales.select(_per_dimension(dimensions, "natural_key", "member_id"))
+    stored = union_labelled("dimension", _ids_and_keys(dimensions))
+    members = (
+        union_all([offered.withColumn("in_source", F.lit(True)), stored])
+        .groupBy("dimension", "member_id")
+        .agg(F.expr("count(in_source) > 0 AS in_source"), F.max("key").alias("key"))
+    )
+    kinds = {
+        "source_members": "in_source",
+        "existing_members": "in_source AND key IS NOT NULL",
+        "new_members": "key IS NULL",
+        "absent_members": "NOT in_source",
+    }
+    counts = members.groupBy("dimension").agg(
+        *(F.expr(f"count(member_id) FILTER (WHERE {test}) AS {kind}") for kind, test in kinds.items()),
+        F.expr("max(key) + 1 AS next_key"),
+    )
+    return _for_every(dimensions, counts).fillna({**dict.fromkeys(kinds, 0), "next_key": 1})
+
+
+def name_conflicts(sales: DataFrame) -> DataFrame:
+    """Every name of the branch and dealer ids that come with several, with its rows and period."""
+    member = ["dimension", "member_id"]
+    names = checkpoint(
+        _named_members(sales)
+        .groupBy(*member, "member_name")
+        .agg(
+            F.count("*").alias("sale_rows"),
+            F.min("date_id").alias("first_date_id"),
+            F.max("date_id").alias("last_date_id"),
+        )
+    )
+    conflicted = names.groupBy(*member).agg(F.count("*").alias("name_count")).where("name_count > 1")
+    return lookup(names, conflicted, member, "inner").select(
+        *member, "member_name", "name_count", "sale_rows", "first_date_id", "last_date_id"
+    )
+
+
+def name_changes(landing: DataFrame) -> DataFrame:
+    """The inserts and name overwrites that each delivery causes among branches and dealers."""
+    members = _named_members(landing, "delivery_no")
+    log = change_log(members, ["dimension", "member_id"], "member_name", "date_id", "delivery_no")
+    return log.withColumnsRenamed({"old_value": "old_name", "new_value": "new_name"})
+
+
+def fact_integrity(facts: DataFrame, dimensions: DimensionTables) -> DataFrame:
+    """Per dimension: null and dangling fact keys, unused rows, and ids missing or stored twice."""
+    stored = union_labelled("dimension", _ids_and_keys(dimensions))
+    used = facts.select(_per_dimension(dimensions, "surrogate_key", "key"), F.lit(1).alias("facts"))
+    per_key = (
+        union_all([used, stored.select("dimension", "key", F.lit(0).alias("facts"))])
+        .groupBy("dimension", "key")
+        .agg(F.expr("sum(facts) AS facts"), F.expr("min(facts) = 0 AS is_stored"))
+        .selectExpr(
+            "dimension",
+            "IF(is_stored, facts, 0) AS matched_facts",
+            "IF(key IS NULL, facts, 0) AS null_key_facts",
+            "IF(key IS NULL OR is_stored, 0, facts) AS dangling_facts",
+            "IF(key IS NULL OR is_stored, 0, 1) AS dangling_keys",
+            "IF(facts = 0, 1, 0) AS unused_rows",
+        )
+    )
+    per_id = (
+        stored.groupBy("dimension", "member_id")
+        .count()
+        .selectExpr(
+            "dimension",
+            "IF(member_id IS NULL, count, 0) AS null_id_rows",
+            "IF(member_id IS NOT NULL AND count > 1, 1, 0) AS repeated_ids",
+        )
+    )
+    findings = union_all([per_key, per_id])
+    totals = findings.groupBy("dimension").agg(*(F.sum(c).alias(c) for c in findings.columns[1:]))
+    return _for_every(dimensions, totals).fillna(0)
+
+
+def member_usage(facts: DataFrame, dimensions: DimensionTables, before: DimensionTables) -> DataFrame:
+    """Every dimension row with its facts, and its `stored_key` if it was there `before` a refresh."""
+    row = ["dimension", "key"]
+    used = facts.select(_per_dimension(dimensions, "surrogate_key", "key")).groupBy(*row).count()
+    earlier = union_labelled("dimension", _ids_and_keys(before)).selectExpr(*row, "key stored_key")
+    return (
+        union_labelled("dimension", _ids_and_keys(dimensions))
+        .join(earlier, row, "left")
+        .join(used, row, "left")
+        .selectExpr(
+            "dimension",
+            "member_id",
+            "stored_key",
+            "key AS member_key",
+            "coalesce(count, 0) AS fact_rows",
+        )
+    )
+
+
+def grain_duplicates(facts: DataFrame) -> DataFrame:
+    """The key combinations that several facts share. One `distinct_measures` means plain repeats."""
+    return (
+        facts.groupBy(*FACT_KEYS)
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_distinct(F.struct("revenue", "units_sold")).alias("distinct_measures"),
+            F.sum("revenue").alias("total_revenue"),
+            F.sum("units_sold").alias("total_units"),
+        )
+        .where("fact_rows > 1")
+    )
+
+
+def fact_merge_preview(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """Per date key, how many key combinations a merge would insert, change or leave alone.
+
+    `ambiguous` counts stored combinations with several source rows, on which SQL's MERGE fails.
+    """
+    effects = ("inserted", "changed", "unchanged", "kept")
+    return (
+        preview_merge(stored, source, FACT_KEYS, ["revenue", "units_sold"])
+        .groupBy(DATE.surrogate_key)
+        .agg(
+            *(F.count_if(F.col("effect") == effect).alias(effect) for effect in effects),
+            F.expr("count_if(target_rows > 0 AND source_rows > 1) AS ambiguous"),
+        )
+    )
+
+
+def reconcile(bronze: DataFrame, facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows, units and revenue of bronze and the fact per date token, with a verdict on each."""
+
+    def totals(side: str) -> list[Column]:
+        figures = {"rows": F.count("*"), "units": F.sum("units_sold"), "revenue": F.sum("revenue")}
+        return [figure.alias(f"{side}_{name}") for name, figure in figures.items()]
+
+    in_bronze = bronze.groupBy("date_id").agg(*totals("bronze"))
+    in_fact = describe_keys(facts.groupBy(DATE.surrogate_key).agg(*totals("fact")), {DATE: dates})
+    columns = [f"{side}_{n}" for n in ("rows", "units", "revenue") for side in ("bronze", "fact")]
+    verdict = """
+        CASE WHEN fact_rows = 0 THEN 'bronze_only'
+             WHEN bronze_rows = 0 THEN 'fact_only'
+             WHEN bronze_rows = fact_rows AND bronze_units = fact_units
+                  AND bronze_revenue = fact_revenue THEN 'equal'
+             ELSE 'different'
+        END
+    """
+    return (
+        union_all([in_bronze, in_fact])
+        .groupBy("date_id")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns))
+        .withColumn("verdict", F.expr(verdict))
+    )
+
+
+def _named_members(sales: DataFrame, *other_columns: str) -> DataFrame:
+    """Two rows per sale: its branch and its dealer, each with id and name, unless the id is null."""
+    members = {
+        d.name: [F.col(d.natural_key).alias("member_id"), F.col(*d.attributes).alias("member_name")]
+        for d in (BRANCH, DEALER)
+    }
+    stacked = sales.select(stack("dimension", members), "date_id", *other_columns)
+    return stacked.where("member_id IS NOT NULL")
+
+
+def _per_dimension(dimensions: Iterable[Dimension], role: str, name: str) -> Column:
+    """One row per dimension, holding as `name` the column that plays `role` in it."""
+    return stack("dimension", {d.name: [F.col(getattr(d, role)).alias(name)] for d in dimensions})
+
+
+def _ids_and_keys(dimensions: DimensionTables) -> dict[str, DataFrame]:
+    return {
+        d.name: rows.selectExpr(f"{d.natural_key} AS member_id", f"{d.surrogate_key} AS key")
+        for d, rows in dimensions.items()
+    }
+
+
+def _for_every(dimensions: Iterable[Dimension], figures: DataFrame) -> DataFrame:
+    """The figures with a row for every dimension, even one that nothing is known about."""
+    spark: SparkSession = figures.sparkSession
+    names = local_frame(spark, [(d.name,) for d in dimensions], "dimension string")
+    return names.join(figures, "dimension", "left")

@@ -1,0 +1,55 @@
+"""Rewriting a table of many small files into few of a chosen size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starload.operators.duplicates import count_copies
+from starload.operators.joins import lookup
+from starload.sources.scratch import checkpoint
+from starload.sources.tables import VersionedTable
+
+
+def compact(
+    table: VersionedTable, partition: Column, sort_by: Sequence[str], target_file_bytes: int
+) -> None:
+    """Regroup a partitioned table by the value of `partition`, keeping every row.
+
+    A partition is dealt out to as many files as its size calls for, so a large one is written by
+    many tasks. Readers are switched over only if the new files hold exactly the old rows.
+    """
+    column = table.partition_by
+    rows = table.read().withColumn(column, partition)
+    before = checkpoint(fingerprints(rows, column))
+    total_rows = before.agg(F.sum("row_count")).first()[0]
+    if not total_rows:
+        return
+    total_bytes = sum(table.files.size(folder) for folder in table.partitions().values())
+    rows_per_file = max(1, total_rows * target_file_bytes // total_bytes)
+
+    file_counts = before.select(column, F.ceil(F.col("row_count") / rows_per_file).alias("_files"))
+    file_no = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_files"))
+    arranged = (
+        lookup(rows, file_counts, [column])
+        .withColumn("_file_no", file_no)
+        .repartition(column, "_file_no")
+        .select(rows.columns)
+        .sortWithinPartitions(column, *sort_by)
+    )
+    draft = table.stage(arranged, maxRecordsPerFile=2 * rows_per_file)
+
+    after = fingerprints(table.read_draft(draft), column)
+    if not count_copies(before, after).where("offered <> held").isEmpty():
+        raise RuntimeError(f"Compaction changed the rows of {table.location}; it is not published")
+    table.publish(draft)
+
+
+def fingerprints(rows: DataFrame, group: str) -> DataFrame:
+    """Per group, a row count and a checksum that any lost, doubled or altered row changes."""
+    # Hash functions skip nulls, so a value that moved to a null neighbour would go unnoticed.
+    columns = sorted(rows.columns)
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return rows.groupBy(group).agg(
+        F.count("*").alias("row_count"), F.sum(row_hash.cast("decimal(28, 0)")).alias("checksum")
+    )

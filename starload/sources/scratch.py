@@ -1,0 +1,43 @@
+"""Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder below `spark.checkpoint.dir`.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="starload-"))
+    return context.getCheckpointDir()
+
+
+def unique_name(label: str) -> str:
+    """A name that no other run uses, fit for a folder, a schema or a table."""
+    return f"{label}_{uuid.uuid4().hex[:16]}"
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a fresh scratch folder."""
+    return f"{shared_folder(spark)}/{unique_name(label)}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, keeping their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a Parquet table, so that the optimizer learns their true size."""
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
