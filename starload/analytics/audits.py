@@ -3,12 +3,18 @@
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.model import BRANCH, DATE, DEALER, DIMENSIONS, FACT_KEYS
 from starload.operators.dimensions import Dimension, DimensionTables, describe_keys
-from starload.operators.frames import local_frame, stack, union_all, union_labelled
+from starload.operators.frames import (
+    local_frame,
+    sorted_aggregate,
+    stack,
+    union_all,
+    union_labelled,
+)
 from starload.operators.history import change_log
 from starload.operators.joins import lookup
 from starload.operators.merge import preview_merge
@@ -39,7 +45,10 @@ def frequent_ids(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """
     cutoff = 0.75 * share
     size = f"{math.ceil(2 / share)}, {math.ceil(40 / share)}"
-    heaviest = {d.name: [F.expr(f"approx_top_k({d.natural_key}, {size}) AS ids")] for d in DIMENSIONS}
+    heaviest = {
+        dimension.name: [F.expr(f"approx_top_k({dimension.natural_key}, {size}) AS ids")]
+        for dimension in DIMENSIONS
+    }
     return (
         sales.agg(F.count("*").alias("total"), stack("dimension", heaviest))
         .select("total", "dimension", F.inline("ids").alias("member_id", "estimated_rows"))
@@ -64,7 +73,7 @@ def member_counts(sales: DataFrame, dimensions: DimensionTables) -> DataFrame:
         "absent_members": "NOT in_source",
     }
     counts = members.groupBy("dimension").agg(
-        *(F.expr(f"count(member_id) FILTER (WHERE {test}) AS {kind}") for kind, test in kinds.items()),
+        *(F.expr(f"count(member_id) FILTER (WHERE {kinds[kind]}) AS {kind}") for kind in kinds),
         F.expr("max(key) + 1 AS next_key"),
     )
     return _for_every(dimensions, counts).fillna({**dict.fromkeys(kinds, 0), "next_key": 1})
@@ -74,15 +83,16 @@ def name_conflicts(sales: DataFrame) -> DataFrame:
     """Every name of the branch and dealer ids that come with several, with its rows and period."""
     member = ["dimension", "member_id"]
     names = checkpoint(
-        _named_members(sales)
-        .groupBy(*member, "member_name")
-        .agg(
+        sorted_aggregate(
+            _named_members(sales),
+            [*member, "member_name"],
             F.count("*").alias("sale_rows"),
             F.min("date_id").alias("first_date_id"),
             F.max("date_id").alias("last_date_id"),
         )
     )
-    conflicted = names.groupBy(*member).agg(F.count("*").alias("name_count")).where("name_count > 1")
+    name_counts = names.groupBy(*member).agg(F.count("*").alias("name_count"))
+    conflicted = name_counts.where("name_count > 1")
     return lookup(names, conflicted, member, "inner").select(
         *member, "member_name", "name_count", "sale_rows", "first_date_id", "last_date_id"
     )
@@ -126,8 +136,10 @@ def fact_integrity(facts: DataFrame, dimensions: DimensionTables) -> DataFrame:
     return _for_every(dimensions, totals).fillna(0)
 
 
-def member_usage(facts: DataFrame, dimensions: DimensionTables, before: DimensionTables) -> DataFrame:
-    """Every dimension row with its facts, and its `stored_key` if it was there `before` a refresh."""
+def member_usage(
+    facts: DataFrame, dimensions: DimensionTables, before: DimensionTables
+) -> DataFrame:
+    """Every dimension row with its facts, and its `stored_key` if it was there `before`."""
     row = ["dimension", "key"]
     used = facts.select(_per_dimension(dimensions, "surrogate_key", "key")).groupBy(*row).count()
     earlier = union_labelled("dimension", _ids_and_keys(before)).selectExpr(*row, "key stored_key")
@@ -146,7 +158,7 @@ def member_usage(facts: DataFrame, dimensions: DimensionTables, before: Dimensio
 
 
 def grain_duplicates(facts: DataFrame) -> DataFrame:
-    """The key combinations that several facts share. One `distinct_measures` means plain repeats."""
+    """The key combinations that several facts share, and whether their measures differ."""
     return (
         facts.groupBy(*FACT_KEYS)
         .agg(
@@ -202,7 +214,7 @@ def reconcile(bronze: DataFrame, facts: DataFrame, dates: DataFrame) -> DataFram
 
 
 def _named_members(sales: DataFrame, *other_columns: str) -> DataFrame:
-    """Two rows per sale: its branch and its dealer, each with id and name, unless the id is null."""
+    """Per sale a row for its branch and one for its dealer, unless the id is null."""
     members = {
         d.name: [F.col(d.natural_key).alias("member_id"), F.col(*d.attributes).alias("member_name")]
         for d in (BRANCH, DEALER)
@@ -225,6 +237,5 @@ def _ids_and_keys(dimensions: DimensionTables) -> dict[str, DataFrame]:
 
 def _for_every(dimensions: Iterable[Dimension], figures: DataFrame) -> DataFrame:
     """The figures with a row for every dimension, even one that nothing is known about."""
-    spark: SparkSession = figures.sparkSession
-    names = local_frame(spark, [(d.name,) for d in dimensions], "dimension string")
+    names = local_frame(figures.sparkSession, [(d.name,) for d in dimensions], "dimension string")
     return names.join(figures, "dimension", "left")

@@ -8,6 +8,7 @@ expectation maximisation, after Fellegi and Sunter, "A theory for record linkage
 import math
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +21,32 @@ from starload.operators.joins import lookup
 from starload.operators.similarity import near_pairs
 from starload.sources.scratch import checkpoint, materialise
 
-# For each outcome of each comparison, how often it is expected among pairs that are one business
-# and among pairs that are not. Learning starts here, and falls back on it where pairs are few.
+# A pair is of one of three kinds: two spellings of an id, a business and the new id that it
+# carried on under, or two unrelated businesses. These are the expected rates of each comparison's
+# outcomes within the three. Learning starts from them, and leans on them where pairs are few.
 EXPECTED = {
-    "id": {"same": (0.80, 0.001), "same_number": (0.15, 0.099), "other": (0.05, 0.90)},
-    "name": {"same": (0.95, 0.70), "near": (0.03, 0.15), "other": (0.02, 0.15)},
-    "branches": {"most": (0.90, 0.05), "some": (0.05, 0.45), "none": (0.05, 0.50)},
-    "period": {"within": (0.80, 0.35), "adjoining": (0.15, 0.10), "other": (0.05, 0.55)},
+    "id": {
+        "same": (0.98, 0.001, 0.001),
+        "same_number": (0.019, 0.299, 0.099),
+        "other": (0.001, 0.70, 0.90),
+    },
+    "name": {
+        "same": (0.95, 0.85, 0.70),
+        "near": (0.03, 0.10, 0.15),
+        "other": (0.02, 0.05, 0.15),
+    },
+    "branches": {
+        "most": (0.90, 0.90, 0.05),
+        "some": (0.05, 0.09, 0.45),
+        "none": (0.05, 0.01, 0.50),
+    },
+    "period": {
+        "within": (0.90, 0.02, 0.35),
+        "adjoining": (0.08, 0.95, 0.10),
+        "other": (0.02, 0.03, 0.55),
+    },
 }
+_UNRELATED = 2
 _EXPECTATION_PAIRS = 20
 _LEARNING_STEPS = 50
 _ADJOINING_DAYS = 180
@@ -57,7 +76,8 @@ def dealer_masters(sales: DataFrame, dealers: DataFrame, threshold: float = 0.9)
         [(*outcomes, chance) for outcomes, chance in match_probabilities(tally).items()],
         ", ".join([*(f"{name} string" for name in EXPECTED), "match_probability double"]),
     ).where(F.col("match_probability") >= threshold)
-    return _with_masters(records, lookup(compared, chances, list(EXPECTED), "inner", null_safe=True))
+    links = lookup(compared, chances, list(EXPECTED), "inner", null_safe=True)
+    return _with_masters(records, links)
 
 
 def match_probabilities(tally: Mapping[Outcomes, int]) -> dict[Outcomes, float]:
@@ -65,30 +85,26 @@ def match_probabilities(tally: Mapping[Outcomes, int]) -> dict[Outcomes, float]:
 
     A missing outcome is evidence for neither side.
     """
-    rates, match_share, chances = EXPECTED, 0.5, {}
+    expected = {
+        (name, outcome): np.array(rates)
+        for name, outcomes in EXPECTED.items()
+        for outcome, rates in outcomes.items()
+    }
+    rates, pairs_of_kind, kinds = expected, np.ones(3), {}
     for _ in range(_LEARNING_STEPS):
-        for outcomes in tally:
-            seen = [rates[name][outcome] for name, outcome in zip(rates, outcomes) if outcome]
-            as_match = match_share * math.prod(among_matches for among_matches, _ in seen)
-            as_other = (1 - match_share) * math.prod(among_others for _, among_others in seen)
-            chances[outcomes] = as_match / (as_match + as_other)
-        matches = {outcomes: pairs * chances[outcomes] for outcomes, pairs in tally.items()}
-        others = {outcomes: pairs - matches[outcomes] for outcomes, pairs in tally.items()}
-        match_share = (sum(matches.values()) + 1) / (sum(tally.values()) + 2)
+        seen = {key: _EXPECTATION_PAIRS * rate for key, rate in expected.items()}
+        for outcomes, pairs in tally.items():
+            keys = [key for key in zip(EXPECTED, outcomes) if key in rates]
+            likelihood = pairs_of_kind * math.prod(rates[key] for key in keys)
+            kinds[outcomes] = likelihood / likelihood.sum()
+            for key in keys:
+                seen[key] += pairs * kinds[outcomes]
+        pairs_of_kind = np.ones(3) + sum(tally[outcomes] * kinds[outcomes] for outcomes in tally)
         rates = {
-            name: {
-                outcome: (_rate(matches, index, outcome, high), _rate(others, index, outcome, low))
-                for outcome, (high, low) in expected.items()
-            }
-            for index, (name, expected) in enumerate(EXPECTED.items())
+            (name, outcome): count / sum(seen[name, other] for other in EXPECTED[name])
+            for (name, outcome), count in seen.items()
         }
-    return chances
-
-
-def _rate(pairs: Mapping[Outcomes, float], index: int, outcome: str, expected: float) -> float:
-    with_outcome = sum(n for outcomes, n in pairs.items() if outcomes[index] == outcome)
-    compared = sum(n for outcomes, n in pairs.items() if outcomes[index])
-    return (with_outcome + _EXPECTATION_PAIRS * expected) / (compared + _EXPECTATION_PAIRS)
+    return {outcomes: float(1 - kind[_UNRELATED]) for outcomes, kind in kinds.items()}
 
 
 def _plain_id(name: str) -> Column:
@@ -100,7 +116,7 @@ def _id_number(name: str) -> Column:
 
 
 def _evidence(sales: DataFrame, dealers: DataFrame) -> DataFrame:
-    """Sales and their period per record, name and branch. The dimension adds names without sales."""
+    """Sales and their period per record, name and branch, plus the dimension's names."""
     date = F.when(sale_date() >= _EARLIEST_SALE, sale_date())
     sold = sales.groupBy("dealer_id", "dealer_name", "branch_id").agg(
         F.count("*").alias("rows"), F.min(date).alias("first"), F.max(date).alias("last")
@@ -175,7 +191,8 @@ def _compare(pairs: DataFrame, evidence: DataFrame, records: DataFrame) -> DataF
     compared = lookup(pairs, sides.toDF("dealer_id", "own"), ["dealer_id"])
     compared = lookup(compared, sides.toDF("leader_id", "leader"), ["leader_id"], key_source=pairs)
     for trait in ("name", "branch"):
-        compared = compared.join(_overlap(pairs, evidence, trait), ["dealer_id", "leader_id"], "left")
+        overlap = _overlap(pairs, evidence, trait)
+        compared = compared.join(overlap, ["dealer_id", "leader_id"], "left")
     ids = (
         F.when(_plain_id("dealer_id") == _plain_id("leader_id"), "same")
         .when(_id_number("dealer_id") == _id_number("leader_id"), "same_number")
@@ -204,7 +221,7 @@ def _compare(pairs: DataFrame, evidence: DataFrame, records: DataFrame) -> DataF
 
 
 def _overlap(pairs: DataFrame, evidence: DataFrame, trait: str) -> DataFrame:
-    """Per pair, the share of the record's evidence with a name or branch that the leader has too."""
+    """Per pair, the share of the record's sales with a name or branch that the leader has too."""
     traits = (
         evidence.dropna(subset=[trait])
         .groupBy("dealer_id", trait)

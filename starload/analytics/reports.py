@@ -43,7 +43,10 @@ def branch_year_matrix(sales: DataFrame, years: Sequence[int]) -> DataFrame:
     columns = [f"units_{year}" for year in (*years, "other")]
     year = F.col("sale_year")
     column = F.when(year.isin(*years), F.concat(F.lit("units_"), year)).otherwise(columns[-1])
-    cells = (F.expr(f"coalesce(sum(units_sold) FILTER (WHERE cell = '{c}'), 0) {c}") for c in columns)
+    cells = [
+        F.expr(f"coalesce(sum(units_sold) FILTER (WHERE cell = '{name}'), 0) AS {name}")
+        for name in columns
+    ]
     return (
         sales.withColumn("cell", column)
         .groupBy("branch_name")
@@ -57,7 +60,11 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     The `all_*` flags tell a subtotal from a null in the data. Sales are summed per dealer first,
     so the cube multiplies those sums by eight rather than the sales.
     """
-    flags = {"sale_year": "all_years", "model_category": "all_categories", "branch_id": "all_branches"}
+    flags = {
+        "sale_year": "all_years",
+        "model_category": "all_categories",
+        "branch_id": "all_branches",
+    }
     per_dealer = (
         sales.withColumn("model_category", model_category())
         .groupBy(*flags, "dealer_id")

@@ -34,7 +34,8 @@ class RevenueModel:
     @classmethod
     def fit(cls, sales: DataFrame) -> "RevenueModel":
         """Learn from the sales that have a price."""
-        priced = _with_factors(sales.where(is_priced())).withColumn("_log", F.ln(revenue_per_unit()))
+        log_price = F.ln(revenue_per_unit())
+        priced = _with_factors(sales.where(is_priced())).withColumn("_log", log_price)
         medians = checkpoint(
             priced.groupBy("_model").agg(
                 F.percentile_approx("_log", 0.5, 1000).alias("_median"), F.count("*").alias("rows")

@@ -1,5 +1,7 @@
 """Cleaning and normalising text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def trim_to_null(text: Column | str) -> Column:
     return empty_to_null(F.trim(text))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z in lower case, which spares loading Unicode's case tables."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def normalised_name(name: Column | str) -> Column:
     """A name in lower case with single inner spaces and no outer ones; null if blank."""
     return trim_to_null(F.regexp_replace(F.lower(name), " {2,}", " "))

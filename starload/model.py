@@ -1,6 +1,6 @@
 """The sales data model: columns, declared lengths, file headers and the four dimensions."""
 
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from starload.operators.dimensions import Dimension
 
@@ -60,3 +60,11 @@ DIMENSIONS = (BRANCH, DEALER, MODEL, DATE)
 FACT_MEASURES = ("revenue", "units_sold", "rev_per_unit")
 FACT_KEYS = ("dim_branch_key", "dim_model_key", "dim_dealer_key", "dim_date_key")
 FACT_COLUMNS = FACT_MEASURES + FACT_KEYS
+FACT_SCHEMA = StructType(
+    [
+        SALE_SCHEMA["revenue"],
+        SALE_SCHEMA["units_sold"],
+        StructField("rev_per_unit", DoubleType()),
+        *(StructField(key, LongType()) for key in FACT_KEYS),
+    ]
+)

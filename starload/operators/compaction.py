@@ -1,13 +1,15 @@
 """Rewriting a table of many small files into few of a chosen size."""
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starload.operators.duplicates import count_copies
+from starload.operators.frames import local_frame
 from starload.operators.joins import lookup
-from starload.sources.scratch import checkpoint
 from starload.sources.tables import VersionedTable
 
 
@@ -21,35 +23,37 @@ def compact(
     """
     column = table.partition_by
     rows = table.read().withColumn(column, partition)
-    before = checkpoint(fingerprints(rows, column))
-    total_rows = before.agg(F.sum("row_count")).first()[0]
-    if not total_rows:
+    before = _fingerprints(rows, column)
+    if not before:
         return
     total_bytes = sum(table.files.size(folder) for folder in table.partitions().values())
-    rows_per_file = max(1, total_rows * target_file_bytes // total_bytes)
-
-    file_counts = before.select(column, F.ceil(F.col("row_count") / rows_per_file).alias("_files"))
-    file_no = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_files"))
+    bytes_per_row = total_bytes / sum(count for count, _ in before.values())
+
+    # Each partition owns a run of tasks, and each task writes one file.
+    runs, tasks = [], 0
+    for value, (count, _) in before.items():
+        files = min(count, math.ceil(count * bytes_per_row / target_file_bytes))
+        runs.append((value, tasks, files))
+        tasks += files
+    schema = f"{column} {dict(rows.dtypes)[column]}, _first_task int, _files int"
+    row_hash = F.hash(F.spark_partition_id(), *rows.columns)
     arranged = (
-        lookup(rows, file_counts, [column])
-        .withColumn("_file_no", file_no)
-        .repartition(column, "_file_no")
+        lookup(rows, local_frame(table.spark, runs, schema), [column])
+        .withColumn("_task", F.col("_first_task") + F.pmod(row_hash, F.col("_files")))
+        .repartitionById(tasks, F.col("_task"))
         .select(rows.columns)
         .sortWithinPartitions(column, *sort_by)
     )
-    draft = table.stage(arranged, maxRecordsPerFile=2 * rows_per_file)
-
-    after = fingerprints(table.read_draft(draft), column)
-    if not count_copies(before, after).where("offered <> held").isEmpty():
+    draft = table.stage(arranged)
+    if _fingerprints(table.read_draft(draft), column) != before:
         raise RuntimeError(f"Compaction changed the rows of {table.location}; it is not published")
     table.publish(draft)
 
 
-def fingerprints(rows: DataFrame, group: str) -> DataFrame:
-    """Per group, a row count and a checksum that any lost, doubled or altered row changes."""
+def _fingerprints(rows: DataFrame, partition: str) -> dict[object, tuple[int, Decimal]]:
+    """Per partition, a row count and a checksum that any lost, doubled or altered row changes."""
     # Hash functions skip nulls, so a value that moved to a null neighbour would go unnoticed.
     columns = sorted(rows.columns)
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
-    return rows.groupBy(group).agg(
-        F.count("*").alias("row_count"), F.sum(row_hash.cast("decimal(28, 0)")).alias("checksum")
-    )
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")
+    totals = rows.groupBy(partition).agg(F.count("*"), F.sum(row_hash)).collect()
+    return {value: (count, checksum) for value, count, checksum in totals}

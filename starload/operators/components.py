@@ -31,7 +31,8 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `group_id` and `group_size` to a column of distinct nodes, given two columns of edges."""
     (node,) = nodes.columns
     leaders = _final_leaders(edges.toDF("node", "neighbour")).toDF(node, "leader")
-    led = checkpoint(lookup(nodes, leaders, [node]).withColumn("leader", F.coalesce("leader", node)))
+    leader_or_self = F.coalesce("leader", node)
+    led = checkpoint(lookup(nodes, leaders, [node]).withColumn("leader", leader_or_self))
     groups = led.groupBy("leader").agg(
         F.min(node).alias("group_id"), F.count("*").alias("group_size")
     )
@@ -62,7 +63,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's first neighbour in a hash order, or that one's first neighbour if it is earlier."""
+    """The earlier, in a hash order, of a node's first neighbour and that one's first neighbour."""
     ranked = F.struct(F.xxhash64("neighbour", F.lit(seed)).alias("rank"), "neighbour")
     firsts = checkpoint(links.groupBy("node").agg(F.min(ranked).alias("first")))
     two_steps = lookup(

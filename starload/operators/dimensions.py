@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.duplicates import latest_version
 from starload.operators.frames import union_all
 from starload.operators.joins import lookup
 from starload.operators.ordering import number_rows
-from starload.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -37,15 +37,14 @@ type DimensionTables = Mapping[Dimension, DataFrame]
 
 def distinct_members(source: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per non-null natural key in the source, with its current attributes."""
-    rows = source.dropna(subset=[dimension.natural_key])
-    if not dimension.attributes:
-        return rows.select(dimension.natural_key).distinct()
-    ranking = filter(None, (dimension.recency, *dimension.attributes))
-    return (
-        rows.groupBy(dimension.natural_key)
-        .agg(F.max(F.struct(*ranking)).alias("latest"))
-        .select(dimension.natural_key, *(f"latest.{name}" for name in dimension.attributes))
-    )
+    columns = (dimension.natural_key, *dimension.attributes)
+    rows = source.where(F.isnotnull(dimension.natural_key))
+    if dimension.recency is None:
+        rows = rows.select(*columns).distinct()
+    if dimension.attributes:
+        ranking = list(filter(None, (dimension.recency, *dimension.attributes)))
+        rows = latest_version(rows, [dimension.natural_key], ranking)
+    return rows.select(*columns)
 
 
 def empty_dimension(source: DataFrame, dimension: Dimension) -> DataFrame:
@@ -57,7 +56,7 @@ def empty_dimension(source: DataFrame, dimension: Dimension) -> DataFrame:
 def key_map(table: DataFrame, dimension: Dimension) -> DataFrame:
     """The surrogate key of each natural key; the smallest if it is stored more than once."""
     return (
-        table.dropna(subset=[dimension.natural_key])
+        table.where(F.isnotnull(dimension.natural_key))
         .groupBy(dimension.natural_key)
         .agg(F.min(dimension.surrogate_key).alias(dimension.surrogate_key))
     )
@@ -69,47 +68,51 @@ def next_key(dimension: Dimension, *tables: DataFrame) -> int:
     return (keys.agg(F.max(dimension.surrogate_key)).first()[0] or 0) + 1
 
 
-def new_members(
-    members: DataFrame, table: DataFrame, dimension: Dimension, first_key: int
-) -> DataFrame:
-    """The members that the table lacks, with consecutive keys in the order of their ids."""
-    unknown = members.join(
-        table.select(dimension.natural_key).distinct(), dimension.natural_key, "anti"
-    )
-    return number_rows(unknown, [dimension.natural_key], dimension.surrogate_key, first_key)
-
-
-def upsert_dimension(
+def member_changes(
     table: DataFrame,
     source: DataFrame,
     dimension: Dimension,
     first_key: int,
     insert_only: bool = False,
 ) -> DataFrame:
-    """The dimension after a type 1 load, with `is_changed` on added and overwritten rows.
+    """What a type 1 load of the source has to do, computed once.
 
-    Every stored row of a member keeps its key and, unless `insert_only`, takes the member's
-    attributes. Other columns of the table are left alone, and are null for added members.
+    New members get consecutive surrogate keys from `first_key`, in the order of their ids. Stored
+    members come with a null key, and only if a row of theirs has other attributes than the source.
     """
-    members = checkpoint(distinct_members(source, dimension))
-    added = new_members(members, table, dimension, first_key).withColumn("is_changed", F.lit(True))
-    if dimension.attributes and not insert_only:
-        stored = _overwrite_attributes(table, members, dimension)
-    else:
-        stored = table.withColumn("is_changed", F.lit(False))
-    return stored.unionByName(added, allowMissingColumns=True)
-
-
-def _overwrite_attributes(table: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    attributes, latest = F.struct(*dimension.attributes), F.col("latest")
-    offered = members.select(dimension.natural_key, attributes.alias("latest"))
-    current = F.coalesce(latest, attributes)
-    return (
-        lookup(table, offered, [dimension.natural_key])
-        .withColumn("is_changed", ~current.eqNullSafe(attributes))
-        .withColumns({name: current[name] for name in dimension.attributes})
-        .drop("latest")
+    content = F.struct(dimension.natural_key, *dimension.attributes)
+    stored = table.groupBy(dimension.natural_key).agg(
+        F.min(content).alias("least"), F.max(content).alias("greatest")
+    )
+    is_new = F.isnull("least")
+    is_current = content.eqNullSafe(F.col("least")) & content.eqNullSafe(F.col("greatest"))
+    changes = (
+        distinct_members(source, dimension)
+        .join(stored, dimension.natural_key, "left")
+        .where(is_new if insert_only else ~is_current)
+        .select(dimension.natural_key, *dimension.attributes, is_new.alias("is_new"))
     )
+    key = dimension.surrogate_key
+    numbered = number_rows(changes, [F.desc("is_new"), dimension.natural_key], key, first_key)
+    return numbered.withColumn(key, F.when(F.col("is_new"), F.col(key))).drop("is_new")
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
+    """The dimension after its `member_changes`. No stored row is dropped or loses its key.
+
+    Columns that the table has beyond the dimension's own stay, and are null for new members.
+    """
+    is_new = F.isnotnull(dimension.surrogate_key)
+    if dimension.attributes:
+        attributes = F.struct(*dimension.attributes)
+        updates = changes.where(~is_new).select(dimension.natural_key, attributes.alias("update"))
+        current = F.coalesce("update", attributes)
+        table = (
+            lookup(table, updates, [dimension.natural_key])
+            .withColumns({name: current[name] for name in dimension.attributes})
+            .drop("update")
+        )
+    return union_all([table, changes.where(is_new)])
 
 
 def with_load_outcome(after: DataFrame, before: DataFrame, dimension: Dimension) -> DataFrame:

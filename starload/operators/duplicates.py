@@ -9,18 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.frames import sorted_aggregate
 from starload.session import shuffle_partitions
 
 _COPIES_PER_CHUNK = 10_000
 
 
 def latest_version(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Per key, the greatest combination of `order_by` (nulls lowest) and the count of `versions`."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max(F.struct(*order_by)).alias("latest"), F.count("*").alias("versions"))
-        .select(*keys, "latest.*", "versions")
-    )
+    """Per key: the greatest combination of `order_by`, nulls lowest, and how many `versions`."""
+    latest = F.max(F.struct(*order_by)).alias("latest")
+    groups = sorted_aggregate(rows, keys, latest, F.count("*").alias("versions"))
+    return groups.select(*keys, "latest.*", "versions")
 
 
 def count_copies(offered: DataFrame, held: DataFrame) -> DataFrame:

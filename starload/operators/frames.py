@@ -37,6 +37,16 @@ def stack(label: str, variants: Mapping[str, Sequence[Column]]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(...)` for the aggregates that make Spark sort: those of text or structs.
+
+    Spark sorts by the first eight bytes of the first key and compares whole rows on a tie. Ids
+    share their first bytes, so a hash of all keys goes in front.
+    """
+    grouped = rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
+    return grouped.agg(*aggregates).drop("_key_hash")
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. A generator keeps the optimizer from copying it into later filters."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.operators.duplicates import latest_version
+
 
 def change_log(
     rows: DataFrame, keys: Sequence[str], value: str, recency: str, load: str
@@ -21,9 +23,8 @@ def change_log(
     in_order = Window.partitionBy(*keys).orderBy(load)
     is_first = F.row_number().over(in_order) == 1
     return (
-        rows.groupBy(*keys, load)
-        .agg(F.max(F.struct(recency, value)).alias("latest"))
-        .withColumn("new_value", F.max("latest").over(in_order)[value])
+        latest_version(rows, [*keys, load], [recency, value])
+        .withColumn("new_value", F.max(F.struct(recency, value)).over(in_order)[value])
         .select(
             *keys,
             load,
@@ -44,9 +45,7 @@ def versions(rows: DataFrame, key: str, value: str, time: str) -> DataFrame:
     in_order = Window.partitionBy(key).orderBy(time)
     valid_to = F.lead(time).over(in_order)
     return (
-        rows.dropna(subset=[key, value, time])
-        .groupBy(key, time)
-        .agg(F.max(value).alias(value))
+        latest_version(rows.dropna(subset=[key, value, time]), [key, time], [value])
         .withColumn("continues", F.lag(value).over(in_order).eqNullSafe(F.col(value)))
         .where("NOT continues")
         .select(

@@ -11,7 +11,12 @@ from starload.sources.tables import VersionedTable
 
 
 def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], *, require_unique: bool = False
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    source_keys: DataFrame | None = None,
+    *,
+    require_unique: bool = False,
 ) -> DataFrame:
     """All source rows, and the target rows whose keys the source lacks.
 
@@ -20,30 +25,48 @@ def upsert(
     """
     if require_unique and (repeated := source.groupBy(*keys).count().where("count > 1").first()):
         raise ValueError(f"The source of the merge repeats a key: {repeated.asDict()}")
-    kept = lookup(target, source.select(*keys).distinct(), keys, "anti", null_safe=True)
-    return kept.unionByName(source)
+    replaced = (source if source_keys is None else source_keys).select(*keys).distinct()
+    return lookup(target, replaced, keys, "anti", null_safe=True).unionByName(source)
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Of each key, all rows that have its greatest `version`: the source for an upsert."""
-    latest = rows.groupBy(*keys).agg(F.max(version).alias(version))
-    return lookup(rows, latest, [*keys, version], "semi", null_safe=True)
+    """Of each key, all rows that have its greatest `version`: the source for an upsert.
+
+    Only the keys that have several versions are joined back, and they are usually few.
+    """
+    contested = (
+        rows.groupBy(*keys)
+        .agg(F.min(version).alias("_earliest"), F.max(version).alias("_latest"))
+        .where("_earliest < _latest")
+    )
+    return (
+        lookup(rows, contested, keys, null_safe=True)
+        .where(F.isnull("_latest") | (F.col(version) == F.col("_latest")))
+        .drop("_earliest", "_latest")
+    )
 
 
-def merge_into(table: VersionedTable, source: DataFrame, keys: Sequence[str]) -> None:
+def merge_into(
+    table: VersionedTable,
+    source: DataFrame,
+    keys: Sequence[str],
+    source_keys: DataFrame | None = None,
+) -> None:
     """Upsert into a stored table, or create it. Readers see the old table until this succeeds.
 
     Of a partitioned table only the partitions that the source touches are read and rewritten, so
-    the keys must determine the partition. `source` is read more than once.
+    the keys must determine the partition. The source is read more than once, unless `source_keys`
+    offers a cheaper frame with the same keys and partitions.
     """
     column = table.partition_by
-    if column is None:
-        table.overwrite(upsert(table.read(), source, keys) if table.exists() else source)
-    elif not table.exists():
-        table.overwrite(source.hint("rebalance", column))
-    elif touched := [row[0] for row in source.select(column).distinct().collect()]:
-        target = table.read().where(F.col(column).isin(touched))
-        table.overwrite_partitions(upsert(target, source, keys).hint("rebalance", column))
+    source_keys = source if source_keys is None else source_keys
+    if not table.exists():
+        table.overwrite(source.hint("rebalance", column) if column else source)
+    elif column is None:
+        table.overwrite(upsert(table.read(), source, keys, source_keys))
+    elif touched := [row[0] for row in source_keys.select(column).distinct().collect()]:
+        merged = upsert(table.read().where(F.col(column).isin(touched)), source, keys, source_keys)
+        table.overwrite_partitions(merged.hint("rebalance", column))
 
 
 def with_merge_outcome(

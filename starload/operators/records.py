@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from starload.functions.delimited import field_value, header_names, plain_integer, raw_fields
-from starload.operators.frames import computed_once
+from starload.functions.text import ascii_lower
+from starload.operators.frames import computed_once, sorted_aggregate
 from starload.operators.joins import lookup
 
 
 def first_lines(lines: DataFrame, file_keys: Sequence[str], position: str) -> DataFrame:
     """Each file's first line as `header_text`, its `header_position`, and its `filled_lines`."""
-    return lines.groupBy(*file_keys).agg(
+    return sorted_aggregate(
+        lines,
+        file_keys,
         F.min_by("line_text", position).alias("header_text"),
         F.min(position).alias("header_position"),
         F.count_if(_is_filled("line_text")).alias("filled_lines"),
@@ -72,7 +75,7 @@ def audit_headers(
     """How each file's header differs from the expected names, and how many data lines follow."""
     known = F.lit([name.lower() for name in expected])
     missing = F.filter(F.lit(list(expected)), lambda _, index: F.get("positions", index) == 0)
-    extra = F.filter("names", lambda name: ~F.array_contains(known, F.lower(name)))
+    extra = F.filter("names", lambda name: ~F.array_contains(known, ascii_lower(name)))
     present = F.array_remove("positions", 0)
     return (
         headers.withColumn("names", header_names(F.col("header_text")))
@@ -90,7 +93,7 @@ def audit_headers(
 
 def _positions(names: str, wanted: Sequence[str]) -> Column:
     """Where each wanted name first stands among `names`, ignoring case: from 1, 0 if absent."""
-    lowered = F.transform(names, lambda name: F.lower(name))
+    lowered = F.transform(names, ascii_lower)
     return F.transform(
         F.lit([name.lower() for name in wanted]),
         lambda name: F.array_position(lowered, name).cast("int"),

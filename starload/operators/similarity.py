@@ -7,7 +7,8 @@ holes therefore puts every matching pair into a common bucket.
 
 Texts with much boilerplate crowd a bucket without being alike. Such a bucket is not joined:
 its holes are cut into smaller parts, which puts more of each text into the hash, and so on down
-to single characters. No pair is lost, and the candidates stay proportional to input and output.
+to single characters. Two holes that lie apart serve only the pairs that differ in both, so a
+hole that falls on boilerplate is given up at once. No pair is lost at any step.
 """
 
 from pyspark.sql import DataFrame
@@ -40,13 +41,11 @@ def near_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
         parts *= _PARTS_PER_HOLE
         shared = materialise(_in_shared_buckets(_with_buckets(_split_holes(searching), parts)))
         is_crowded = F.expr(f"anchors > {crowd} AND span > {parts}")
-        candidates.append(_bucket_pairs(shared.where(~is_crowded)))
+        candidates.append(_candidates(shared.where(~is_crowded)))
         searching = shared.where(is_crowded).select(searching.columns).distinct()
-    return (
-        union_all(candidates)
-        .distinct()
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_DISTANCE))
-    )
+    # Beyond its threshold the distance comes out as -1.
+    distance = F.levenshtein("text_a", "text_b", MAX_DISTANCE)
+    return union_all(candidates).where(distance > 0).distinct().withColumn("distance", distance)
 
 
 def _split_holes(searching: DataFrame) -> DataFrame:
@@ -64,13 +63,7 @@ def _with_buckets(holes: DataFrame, parts: int) -> DataFrame:
     """Hash the text around the holes, once for each `shift` that its middle may have.
 
     `is_anchor` marks a text in the role of the shorter one: at its own length and unshifted.
-    """
-    shifts = "IF(middle > 0, sequence(length(text) - span - 1, 1), array(0))"
-    bucket = """
-        xxhash64(span, hole_1, hole_2,
-                 left(text, start_1),
-                 substr(text, end_1 + shift + 1, middle),
-                 right(text, span - end_2))
+    Where the holes lie apart, `filling_1` and `filling_2` hash what the text has in them.
     """
     bounds = [
         f"CAST((hole_{hole} + {offset}) * span DIV {parts} AS INT) AS {edge}_{hole}"
@@ -78,32 +71,48 @@ def _with_buckets(holes: DataFrame, parts: int) -> DataFrame:
         for offset, edge in enumerate(("start", "end"))
     ]
     return (
-        holes.selectExpr("*", *bounds)
+        holes.selectExpr("*", *bounds, "length(text) - span AS extra")
         .where("start_1 < end_1 AND start_2 < end_2")
         .selectExpr("*", "greatest(start_2 - end_1, 0) AS middle")
-        .selectExpr("*", f"explode({shifts}) AS shift")
+        .selectExpr("*", "explode(IF(middle > 0, sequence(extra - 1, 1), array(0))) AS shift")
         .selectExpr(
-            *holes.columns, f"{bucket} AS bucket", "span = length(text) AND shift = 0 AS is_anchor"
+            *holes.columns,
+            "extra = 0 AND shift = 0 AS is_anchor",
+            """xxhash64(span, hole_1, hole_2, left(text, start_1),
+                        substr(text, end_1 + shift + 1, middle), right(text, span - end_2)
+               ) AS bucket""",
+            """IF(middle > 0, xxhash64(substr(text, start_1 + 1, end_1 - start_1 + shift)), NULL
+               ) AS filling_1""",
+            """IF(middle > 0,
+                  xxhash64(substr(text, start_2 + shift + 1, end_2 - start_2 + extra - shift)), NULL
+               ) AS filling_2""",
         )
     )
 
 
 def _in_shared_buckets(hashed: DataFrame) -> DataFrame:
     """The rows of buckets that can give a pair, with the number of `anchors` in each."""
+    is_uniform = "min(filling_1) = max(filling_1) OR min(filling_2) = max(filling_2)"
     shared = (
         hashed.groupBy("bucket")
-        .agg(F.count_if("is_anchor").alias("anchors"), F.count("*").alias("size"))
-        .where("anchors > 0 AND size > 1")
-        .drop("size")
+        .agg(
+            F.count_if("is_anchor").alias("anchors"),
+            F.expr(f"count(*) > 1 AND ({is_uniform}) IS NOT TRUE AS has_variety"),
+        )
+        .where("anchors > 0 AND has_variety")
+        .drop("has_variety")
     )
     return lookup(hashed, shared, ["bucket"], "inner")
 
 
-def _bucket_pairs(hashed: DataFrame) -> DataFrame:
-    """Compare each text with the anchors of its bucket, and keep the pairs that are near."""
-    anchors = hashed.where("is_anchor").selectExpr("bucket", "text AS anchor")
+def _candidates(hashed: DataFrame) -> DataFrame:
+    """Each text with the anchors of its bucket that it differs from in every hole."""
+    anchors = hashed.where("is_anchor").selectExpr(
+        "bucket", "struct(text, filling_1, filling_2) AS anchor"
+    )
     return (
-        lookup(hashed.select("bucket", "text"), anchors, ["bucket"], "inner")
-        .where(F.levenshtein("text", "anchor", MAX_DISTANCE) > 0)
-        .selectExpr("least(text, anchor) AS text_a", "greatest(text, anchor) AS text_b")
+        lookup(hashed, anchors, ["bucket"], "inner")
+        .where("text <> anchor.text")
+        .where("(filling_1 = anchor.filling_1 OR filling_2 = anchor.filling_2) IS NOT TRUE")
+        .selectExpr("least(text, anchor.text) AS text_a", "greatest(text, anchor.text) AS text_b")
     )

@@ -52,5 +52,5 @@ def majority_vote(rows: DataFrame, group_by: Sequence[str], value: str) -> DataF
     return (
         tally.groupBy(*group_by)
         .agg(winner.alias("winner"), F.count("*").alias("candidates"))
-        .select(*group_by, f"winner.{value}", F.expr("-winner.negated_votes AS votes"), "candidates")
+        .selectExpr(*group_by, f"winner.{value}", "-winner.negated_votes AS votes", "candidates")
     )

@@ -52,6 +52,6 @@ def fact_grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored bronze against the stored fact per date token, to find the days that need reloading."""
+    """Stored bronze against the stored fact per date token, to find days that need reloading."""
     data = DataFolder(spark, data_dir)
     return audits.reconcile(data.table("stored_bronze"), data.facts(), data.dimension(DATE))

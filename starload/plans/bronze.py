@@ -65,7 +65,7 @@ def late_row_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the landed sales into the stored bronze by their four ids; the latest delivery wins."""
+    """Upsert the landed sales into stored bronze by their four ids; the latest delivery wins."""
     data = DataFolder(spark, data_dir)
     bronze = CorrectedBronze(spark, Workspace(spark).path("bronze"))
     bronze.adopt(data.table("stored_bronze"))

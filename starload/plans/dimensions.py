@@ -4,13 +4,14 @@ A load returns the whole dimension afterwards, each row with its `stored_key` fr
 and its `outcome`: 'inserted', 'updated' or 'unchanged'.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.analytics import audits
 from starload.model import BRANCH, DATE, DEALER, DIMENSIONS, MODEL
-from starload.operators.dimensions import Dimension, new_members, next_key, with_load_outcome
+from starload.operators.dimensions import Dimension, member_changes, next_key, with_load_outcome
 from starload.operators.frames import union_labelled
 from starload.operators.history import versions
 from starload.plans.workspace import Workspace
@@ -47,13 +48,13 @@ def dimension_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_keys_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key that a load gives each new member: without gaps, in id order, after the stored keys."""
+    """The key that a load gives each new member: gapless, in id order, after the stored keys."""
     data = DataFolder(spark, data_dir)
 
     def keyed(dimension: Dimension) -> DataFrame:
         stored = data.dimension(dimension)
-        ids = data.sales().select(dimension.natural_key).dropna().distinct()
-        added = new_members(ids, stored, dimension, next_key(dimension, stored))
+        ids_only = replace(dimension, attributes=(), recency=None)
+        added = member_changes(stored, data.sales(), ids_only, next_key(dimension, stored))
         return added.toDF("member_id", "new_key")
 
     keys = run_together(spark, [partial(keyed, dimension) for dimension in DIMENSIONS])

@@ -65,7 +65,7 @@ def fact_refresh_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse members stored under several keys, drop those without an id, and repoint the facts."""
+    """Collapse members stored under several keys, drop those without an id, and repoint facts."""
     data, star = DataFolder(spark, data_dir), Workspace(spark).star()
     star.adopt(data.dimensions(), data.facts())
     return upkeep.repair_duplicates(star)

@@ -33,7 +33,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lines that cannot be landed, in one folder per delivery, to return to the sender."""
+    """Store the lines that cannot be landed, one folder per delivery, to return to the sender."""
     refused = landing.refused_lines(DataFolder(spark, data_dir).table("csv_lines"))
     quarantine = Workspace(spark).table("quarantine", partition_by=DELIVERY)
     quarantine.overwrite(refused.hint("rebalance", DELIVERY))

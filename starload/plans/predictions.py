@@ -1,4 +1,4 @@
-"""Models learned from the landed sales. Where they predict, the answer is held out to judge by."""
+"""Models learned from the landed sales. Whatever they predict is held out from learning."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -37,7 +37,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored warehouse up to date with landing; return each fact with its ids and names."""
+    """Bring the stored warehouse up to date with landing; return each fact with ids and names."""
     data, warehouse = DataFolder(spark, data_dir), Workspace(spark).warehouse()
     adoptions = [
         lambda: warehouse.bronze.adopt(data.table("stored_bronze"), data.table("stored_mark")),

@@ -47,7 +47,7 @@ def sales_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_sale_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per four ids, so that a merge on them is unambiguous: the latest, then the largest."""
+    """One row per four ids, the latest and then the largest, so that a merge is unambiguous."""
     landing = DataFolder(spark, data_dir).landing()
     return latest_version(landing, SALE_IDS, [DELIVERY, "revenue", "units_sold"])
 

@@ -40,7 +40,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each arriving sale to silver or to a quarantine; return both with their `destination`."""
+    """Send each arriving sale to silver or a quarantine; return both with their `destination`."""
     workspace = Workspace(spark)
     outputs = {name: workspace.table(name, BATCH) for name in ("silver", "quarantine")}
     _stream_landing(workspace, data_dir, SALE_COLUMNS, loads.validate_sales, *outputs.values())

@@ -19,6 +19,7 @@ _LOSSLESS_CSV = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "quoteAll": "true",
     "multiLine": "true",
     "lineSep": "\n",
@@ -64,8 +65,8 @@ def with_line_numbers(chosen: DataFrame, scanned: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
         .select(*split_keys, (F.sum("lines").over(up_to_here) - F.col("last_read")).alias("shift"))
     )
-    numbered = lookup(chosen, splits, split_keys).withColumn("line_no", F.expr("read_order + shift"))
-    return numbered.drop("shift")
+    line_no = F.col("read_order") + F.col("shift")
+    return lookup(chosen, splits, split_keys).withColumn("line_no", line_no).drop("shift")
 
 
 def write_lines(

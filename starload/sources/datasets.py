@@ -4,7 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.model import BRANCH, DATE, DEALER, DIMENSIONS, LANDING_SCHEMA, MODEL, SALE_SCHEMA
+from starload.model import (
+    BRANCH,
+    DATE,
+    DEALER,
+    DIMENSIONS,
+    FACT_SCHEMA,
+    LANDING_SCHEMA,
+    MODEL,
+    SALE_SCHEMA,
+)
 from starload.operators.dimensions import Dimension
 
 SCHEMAS = {
@@ -16,10 +25,7 @@ SCHEMAS = {
     "stored_dealers": "dealer_id string, dealer_name string, dim_dealer_key bigint",
     "stored_models": "model_id string, model_category string, dim_model_key bigint",
     "stored_dates": "date_id string, dim_date_key bigint",
-    "stored_facts": (
-        "revenue bigint, units_sold int, rev_per_unit double, dim_branch_key bigint, "
-        "dim_model_key bigint, dim_dealer_key bigint, dim_date_key bigint"
-    ),
+    "stored_facts": FACT_SCHEMA,
 }
 DIMENSION_TABLES = {
     BRANCH: "stored_branches",

@@ -89,6 +89,11 @@ class VersionedTable:
             unused.difference_update(self.partitions().values())
         return sorted(unused)
 
+    def ensure_exists(self, schema: StructType) -> None:
+        """Publish an empty table, unless something is published already."""
+        if not self.exists():
+            self.publish(Draft(self._next_folder(), schema, replaces_table=True))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Create the table or replace all of it."""
         self.publish(self.stage(rows))

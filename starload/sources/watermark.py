@@ -2,11 +2,15 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starload.operators.frames import local_frame
 from starload.sources.tables import VersionedTable
 
+_SCHEMA = StructType().add("last_load", "string")
+
 
 @dataclass(frozen=True)
 class HighWaterMark:
@@ -18,7 +22,7 @@ class HighWaterMark:
     def read(self) -> str:
         """The greatest stored value, or the seed. A missing state table is created."""
         if not self.table.exists():
-            self._store(self.seed)
+            self.table.overwrite(self._rows(self.seed))
             return self.seed
         greatest = self.table.read().orderBy(F.desc("last_load")).first()
         return self.seed if greatest is None or greatest.last_load is None else greatest.last_load
@@ -26,7 +30,7 @@ class HighWaterMark:
     def advance(self, value: str) -> None:
         """Store a new mark, unless the stored one is as high already."""
         if value > self.read():
-            self._store(value)
+            self.table.overwrite(self._rows(value))
 
-    def _store(self, value: str) -> None:
-        self.table.overwrite(local_frame(self.table.spark, [(value,)], "last_load string"))
+    def _rows(self, value: str) -> DataFrame:
+        return local_frame(self.table.spark, [(value,)], _SCHEMA)

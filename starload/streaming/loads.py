@@ -1,9 +1,12 @@
 """The warehouse's loads as streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starload.model import DEALER
+from starload.model import DEALER, FACT_SCHEMA
 from starload.operators.dimensions import Dimension
 from starload.session import run_together
 from starload.sources.csv_files import CRLF, read_lines
@@ -11,7 +14,8 @@ from starload.sources.tables import VersionedTable
 from starload.streaming.runner import run_available, stream_reader
 from starload.warehouse.bronze import Bronze
 from starload.warehouse.facts import build_facts
-from starload.warehouse.landing import parsed_files
+from starload.warehouse.landing import PARSED_SALE_SCHEMA, REFUSED_LINE_SCHEMA, parsed_files
+from starload.warehouse.layout import BATCH
 from starload.warehouse.quality import validate
 from starload.warehouse.silver import refine
 from starload.warehouse.star import Star
@@ -41,10 +45,11 @@ def ingest_files(
 
     def load(lines: DataFrame, batch: int) -> None:
         with parsed_files(lines) as (sales, refused_lines):
-            bronze.overwrite_partition(batch, sales)
-            refused.overwrite_partition(batch, refused_lines)
+            _write_batch(batch, (bronze, sales), (refused, refused_lines))
 
     run_available(read_lines(stream_reader(spark), inbox, line_end), checkpoint, load)
+    _ensure_exists(bronze, PARSED_SALE_SCHEMA)
+    _ensure_exists(refused, REFUSED_LINE_SCHEMA)
 
 
 def validate_sales(
@@ -52,15 +57,13 @@ def validate_sales(
 ) -> None:
     """Append valid sales to silver and the others to a quarantine, both partitioned by batch."""
 
-    def route(rows: DataFrame, batch: int) -> None:
+    def routed(rows: DataFrame) -> list[tuple[VersionedTable, DataFrame]]:
         valid, rejected = validate(rows)
-        writes = [
-            lambda: silver.overwrite_partition(batch, refine(valid)),
-            lambda: quarantine.overwrite_partition(batch, rejected),
-        ]
-        run_together(silver.spark, writes)
+        return [(silver, refine(valid)), (quarantine, rejected)]
 
-    run_available(sales, checkpoint, route)
+    run_available(sales, checkpoint, lambda rows, batch: _write_batch(batch, *routed(rows)))
+    for table, rows in routed(sales):
+        _ensure_exists(table, rows.schema)
 
 
 def admit_new_sales(sales: DataFrame, bronze: Bronze, checkpoint: str) -> None:
@@ -104,3 +107,15 @@ def load_star(sales: DataFrame, star: Star, facts: VersionedTable, checkpoint: s
         facts.overwrite_partition(batch, build_facts(silver, star.dimensions()))
 
     run_available(refine(sales), checkpoint, load)
+    _ensure_exists(facts, FACT_SCHEMA)
+
+
+def _write_batch(batch: int, *outputs: tuple[VersionedTable, DataFrame]) -> None:
+    """Store one batch in several tables. A repeated batch replaces itself in each."""
+    writes = [partial(table.overwrite_partition, batch, rows) for table, rows in outputs]
+    run_together(outputs[0][0].spark, writes)
+
+
+def _ensure_exists(table: VersionedTable, schema: StructType) -> None:
+    """Give readers an empty table if nothing has arrived yet."""
+    table.ensure_exists(StructType(list(schema)).add(BATCH, "integer"))

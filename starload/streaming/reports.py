@@ -66,6 +66,7 @@ def dealer_activity_spells(
         .drop("session_window")
     )
     run_available(spells, checkpoint, lambda rows, _: report.overwrite(rows), "complete")
+    report.ensure_exists(spells.schema)
 
 
 def _with_event_time(sales: DataFrame) -> DataFrame:
@@ -84,3 +85,4 @@ def _keep_current(
             merge_into(report, changed, keys)
 
     run_available(totals, checkpoint, store, "update")
+    report.ensure_exists(totals.schema)

@@ -10,12 +10,11 @@ from starload.model import FIRST_MARK, SALE_COLUMNS, SALE_IDS, SALE_SCHEMA
 from starload.operators.compaction import compact
 from starload.operators.duplicates import missing_copies, unseen_rows
 from starload.operators.frames import local_frame
-from starload.operators.joins import lookup
 from starload.operators.merge import latest_rows, merge_into
-from starload.sources.scratch import checkpoint, unique_name
+from starload.sources.scratch import unique_name
 from starload.sources.tables import VersionedTable
 from starload.sources.watermark import HighWaterMark
-from starload.warehouse.layout import BATCH, DELIVERY, DateBlocks, batched_table
+from starload.warehouse.layout import BATCH, DELIVERY, DateBlocks, batched_table, on_dates_of
 
 ADOPTED_BATCH = "adopted"
 TARGET_FILE_BYTES = 256 * 2**20
@@ -78,8 +77,7 @@ class Bronze:
 
     def insert_new_only(self, landing: DataFrame) -> None:
         """Append one copy of each landed sale that bronze lacks. The mark plays no part."""
-        dates = landing.select("date_id").distinct()
-        held = lookup(self.read(), dates, ["date_id"], "semi", null_safe=True)
+        held = on_dates_of(landing, self.read())
         self._append("unseen", unseen_rows(landing.select(*SALE_COLUMNS), held))
 
     def recover_late_rows(self, landing: DataFrame) -> DataFrame:
@@ -127,4 +125,4 @@ class CorrectedBronze:
     def apply(self, landing: DataFrame) -> None:
         """Replace the rows of each landed sale by those of the latest delivery that holds it."""
         latest = self.blocks.assign(latest_rows(landing, SALE_IDS, DELIVERY))
-        merge_into(self.table, checkpoint(latest), SALE_IDS)
+        merge_into(self.table, latest, SALE_IDS, source_keys=self.blocks.assign(landing))

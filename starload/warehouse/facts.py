@@ -1,14 +1,13 @@
 """The fact table: three measures and four surrogate keys per sale."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starload.functions.sales import UNDATED_BLOCK, revenue_per_unit
 from starload.model import DATE, FACT_COLUMNS, FACT_KEYS, SALE_IDS
 from starload.operators.dimensions import DimensionTables, resolve_keys
 from starload.operators.joins import lookup
 from starload.operators.merge import merge_into
-from starload.sources.scratch import checkpoint
+from starload.sources.scratch import materialise
 from starload.sources.tables import VersionedTable
 from starload.warehouse.layout import DateBlocks
 
@@ -37,7 +36,7 @@ class FactTable:
     def merge(self, facts: DataFrame, dates: DataFrame) -> None:
         """Let the facts replace the stored ones with the same four keys, and keep all others."""
         if self.table.exists():
-            merge_into(self.table, checkpoint(self._in_blocks(facts, dates)), FACT_KEYS)
+            merge_into(self.table, materialise(self._in_blocks(facts, dates)), FACT_KEYS)
         else:
             self.overwrite(facts, dates)
 
@@ -50,11 +49,11 @@ class FactTable:
         """
         dates, key = dimensions[DATE], DATE.surrogate_key
         tokens = arrived.select("date_id").distinct()
-        touched = checkpoint(resolve_keys(tokens, {DATE: dates}).select(key).distinct())
+        touched = materialise(resolve_keys(tokens, {DATE: dates}).select(key).distinct())
         dated = resolve_keys(sales, {DATE: dates})
         on_touched = lookup(dated, touched, [key], "semi", null_safe=True).drop(key)
         facts = self._in_blocks(build_facts(on_touched, dimensions), dates)
-        merge_into(self.table, checkpoint(facts), [key])
+        merge_into(self.table, facts, [key], source_keys=self._in_blocks(touched, dates))
         return touched
 
     def _in_blocks(self, facts: DataFrame, dates: DataFrame) -> DataFrame:

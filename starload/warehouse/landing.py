@@ -11,6 +11,7 @@ from starload.functions.text import path_value
 from starload.model import CSV_HEADERS, LANDING_SCHEMA, SALE_COLUMNS, SALE_SCHEMA, TEXT_LENGTHS
 from starload.operators.frames import cached, local_frame
 from starload.operators.records import audit_headers, first_lines, parse_records
+from starload.session import run_together
 from starload.sources import csv_files
 from starload.sources.database import Database, DatabaseTable
 from starload.sources.files import FileSystem
@@ -21,6 +22,15 @@ from starload.warehouse.quality import is_too_long
 # What identifies a file in a table of delivered lines.
 FILE_KEYS = (DELIVERY, "file_id")
 
+PARSED_SALE_SCHEMA = StructType(list(SALE_SCHEMA)).add("source_file", "string")
+REFUSED_LINE_SCHEMA = (
+    StructType()
+    .add("source_file", "string")
+    .add("line_no", "long")
+    .add("line_text", "string")
+    .add("reason", "string")
+)
+
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Check the header of each file in a table of delivered lines against the landing schema."""
@@ -53,8 +63,8 @@ def parsed_files(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     with cached(records.withColumn("line_text", refused_text)) as parsed:
         refused = csv_files.with_line_numbers(parsed.where("reason <> 'blank'"), parsed)
         yield (
-            parsed.where("reason IS NULL").select(*SALE_COLUMNS, "source_file"),
-            refused.where("line_no > 1").select("source_file", "line_no", "line_text", "reason"),
+            parsed.where("reason IS NULL").select(PARSED_SALE_SCHEMA.names),
+            refused.where("line_no > 1").select(REFUSED_LINE_SCHEMA.names),
         )
 
 
@@ -93,11 +103,16 @@ class Landing:
         if not waiting:
             return []
         lines = csv_files.read_lines(self.spark.read, list(waiting.values()), line_end)
-        delivery = path_value("source_file", DELIVERY).cast("int")
+        delivery = path_value("source_file", DELIVERY).cast("int").alias(DELIVERY)
         with parsed_files(lines) as (sales, refused):
-            # The sales go last: they are what marks a delivery as landed.
-            self.refused.overwrite_partitions(refused.withColumn(DELIVERY, delivery))
-            self.sales.overwrite_partitions(sales.select(*SALE_COLUMNS, delivery.alias(DELIVERY)))
+            landed_sales = sales.select(*SALE_COLUMNS, delivery)
+            writes = [
+                lambda: self.sales.stage(landed_sales, replaces_table=False),
+                lambda: self.refused.overwrite_partitions(refused.select("*", delivery)),
+            ]
+            draft, _ = run_together(self.spark, writes)
+        # The sales are published last: they are what marks a delivery as landed.
+        self.sales.publish(draft)
         return list(waiting)
 
 

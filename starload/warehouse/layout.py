@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.functions.sales import date_block
+from starload.operators.joins import lookup
 from starload.sources.tables import VersionedTable
 
 BATCH = "batch"
@@ -21,6 +22,15 @@ def delivery_numbers(rows: DataFrame) -> list[int]:
     return sorted(row[0] for row in rows.select(DELIVERY).distinct().collect())
 
 
+def on_dates_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows with a `date_id` that an arrived row has, null included.
+
+    Only these can match an arrived sale. Tokens are few, so the rest of a large table is dropped
+    as it is read and never shuffled.
+    """
+    return lookup(stored, arrived.select("date_id").distinct(), ["date_id"], "semi", null_safe=True)
+
+
 @dataclass(frozen=True)
 class DateBlocks:
     """Partitioning by blocks of consecutive booking tokens, for tables that are merged into.

@@ -1,5 +1,6 @@
 """The whole flow in one place: delivered files, landing, bronze, silver and the star."""
 
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from starload.operators.profiling import row_counts
 from starload.session import run_together
 from starload.sources.catalog import ensure_schema
 from starload.sources.csv_files import CRLF
+from starload.sources.files import FileSystem
 from starload.sources.tables import VersionedTable
-from starload.sources.watermark import HighWaterMark
 from starload.warehouse.bronze import Bronze
 from starload.warehouse.landing import Landing
 from starload.warehouse.layout import BATCH, DateBlocks, batched_table
@@ -51,8 +52,15 @@ class Warehouse:
         ensure_schema(spark, silver_schema, f"{location}/silver")
         self.silver = batched_table(spark, f"{location}/silver/sales", f"{silver_schema}.sales")
         self.star = Star(spark, f"{location}/gold", gold_schema, blocks)
-        # The version of bronze that the star is up to date with.
-        self._absorbed = HighWaterMark(VersionedTable(spark, f"{location}/gold/mark"), seed="0")
+        self._files = FileSystem(spark, location)
+        # Holds an empty file named after each version of bronze that the star has caught up with.
+        self._absorbed = f"{location}/gold/_absorbed"
+
+    def tables(self) -> list[VersionedTable]:
+        """Every table that a refresh writes."""
+        landing, bronze = self.landing, self.bronze
+        before_gold = [landing.sales, landing.refused, bronze.table, bronze.mark.table, self.silver]
+        return before_gold + self.star.tables()
 
     def register(self) -> None:
         """Make the catalog of this session point at the stored silver and gold tables."""
@@ -71,6 +79,13 @@ class Warehouse:
         self.bronze.load(landing)
         self.propagate(full=full)
 
+    def recover_late_rows(self) -> Audit:
+        """Carry the landed rows that the mark skipped through to the star, and audit it."""
+        landed = self.landing.read()
+        self.bronze.recover_late_rows(landed)
+        self.propagate()
+        return self.audit(landed)
+
     def propagate(self, *, full: bool = False) -> None:
         """Carry the bronze batches that the star has not absorbed through silver into gold.
 
@@ -78,7 +93,9 @@ class Warehouse:
         """
         bronze = self.bronze.table
         version = bronze.version() if bronze.exists() else 0
-        pending = bronze.partitions(after_version=0 if full else int(self._absorbed.read()))
+        done = self._files.glob(f"{self._absorbed}/*[0-9]")
+        absorbed = max((int(basename(path)) for path in done), default=0)
+        pending = bronze.partitions(after_version=0 if full else absorbed)
         if pending.keys() == bronze.partitions().keys():
             self.silver.overwrite(refine(self.bronze.read()))
             self.star.load(self.silver.read())
@@ -89,7 +106,8 @@ class Warehouse:
             self.star.load(_affected_by(silver.where(is_pending), silver))
         else:
             self.register()
-        self._absorbed.advance(f"{version:019d}")
+        if version > absorbed:
+            self._files.create_text(f"{self._absorbed}/{version}", "")
 
     def audit(self, landing: DataFrame) -> Audit:
         """Count the rows of every layer and total the fact."""

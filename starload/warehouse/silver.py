@@ -25,7 +25,8 @@ class RowAccount:
 
 def refine(sales: DataFrame) -> DataFrame:
     """Add `model_category` and `rev_per_unit`. Every row stays as it is."""
-    return sales.withColumns({"model_category": model_category(), "rev_per_unit": revenue_per_unit()})
+    derived = {"model_category": model_category(), "rev_per_unit": revenue_per_unit()}
+    return sales.withColumns(derived)
 
 
 def build(bronze: DataFrame, silver: VersionedTable) -> int:

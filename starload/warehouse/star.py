@@ -3,15 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starload.model import DATE, DIMENSIONS
+from starload.model import DATE, DIMENSIONS, FACT_KEYS
 from starload.operators.dimensions import (
     Dimension,
     DimensionTables,
+    apply_changes,
     describe_keys,
     empty_dimension,
+    member_changes,
     next_key,
-    upsert_dimension,
 )
 from starload.operators.profiling import row_counts
 from starload.session import run_together
@@ -33,6 +35,7 @@ class Star:
         self.location = location
         self.schema = schema
         self.fact = FactTable(self.table(FACT_TABLE, blocks.column), blocks)
+        self._reserved_keys = VersionedTable(spark, f"{location}/reserved_keys")
         ensure_schema(spark, schema, location)
 
     def table(self, name: str, partition_by: str | None = None) -> VersionedTable:
@@ -44,9 +47,13 @@ class Star:
         """Where a dimension is stored."""
         return self.table(f"dim_{dimension.name}")
 
+    def tables(self) -> list[VersionedTable]:
+        """The four dimension tables and the fact table."""
+        return [*map(self.dimension_table, DIMENSIONS), self.fact.table]
+
     def register(self) -> None:
         """Find the published tables in storage and make the catalog point at them."""
-        for table in (*map(self.dimension_table, DIMENSIONS), self.fact.table):
+        for table in self.tables():
             table.register()
 
     def dimension(self, dimension: Dimension) -> DataFrame:
@@ -67,12 +74,18 @@ class Star:
         return dict(row_counts({**tables, "fact": self.fact.read()}).collect())
 
     def adopt(self, dimensions: DimensionTables, facts: DataFrame | None = None) -> None:
-        """Start from copies of existing dimensions, and of their fact if there is one."""
+        """Start from copies of existing dimensions, and of their fact if there is one.
+
+        The fact's greatest keys are reserved, so that a dangling key never comes to mean a new
+        member. Facts that are loaded here never dangle.
+        """
         copies = [
             partial(self.dimension_table(dimension).overwrite, rows)
             for dimension, rows in dimensions.items()
         ]
         if facts is not None:
+            greatest_keys = facts.agg(*(F.max(key).alias(key) for key in FACT_KEYS))
+            copies.append(partial(self._reserved_keys.overwrite, greatest_keys))
             copies.append(partial(self.fact.overwrite, facts, dimensions[DATE]))
         run_together(self.spark, copies)
 
@@ -95,18 +108,14 @@ class Star:
     def load_dimension(
         self, dimension: Dimension, silver: DataFrame, insert_only: bool = False
     ) -> None:
-        """Create a dimension or merge into it. If nothing changes, nothing is written.
-
-        New keys start above those in the fact as well, so a dangling key never comes to mean a
-        new member.
-        """
+        """Create a dimension or merge into it. If nothing changes, nothing is written."""
         table = self.dimension_table(dimension)
         is_first_load = not table.exists()
         stored = empty_dimension(silver, dimension) if is_first_load else table.read()
-        facts = [self.fact.table.read()] if self.fact.table.exists() else []
-        first_key = next_key(dimension, stored, *facts)
-        loaded = upsert_dimension(stored, silver, dimension, first_key, insert_only)
-        if is_first_load or not loaded.where("is_changed").isEmpty():
-            table.overwrite(loaded.drop("is_changed"))
+        reserved = [self._reserved_keys.read()] if self._reserved_keys.exists() else []
+        first_key = next_key(dimension, stored, *reserved)
+        changes = member_changes(stored, silver, dimension, first_key, insert_only)
+        if is_first_load or not changes.isEmpty():
+            table.overwrite(apply_changes(stored, changes, dimension))
         else:
             table.register()

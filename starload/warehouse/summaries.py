@@ -10,7 +10,7 @@ from starload.operators.joins import lookup
 from starload.operators.merge import latest_rows
 from starload.sources.scratch import materialise
 from starload.sources.tables import VersionedTable
-from starload.warehouse.layout import DELIVERY
+from starload.warehouse.layout import DELIVERY, on_dates_of
 
 _GROUP = ("sale_year", "branch_name")
 _TOTALS = ("sale_rows", "total_units", "total_revenue")
@@ -53,7 +53,7 @@ class YearlyTotals:
 
         ledger = self.ledger.read()
         gained = ledger.where(F.col(DELIVERY) == delivery_no)
-        earlier = ledger.where(F.col(DELIVERY) < delivery_no)
+        earlier = on_dates_of(gained, ledger.where(F.col(DELIVERY) < delivery_no))
         resent = gained.select(*SALE_IDS).distinct()
         corrected = materialise(lookup(earlier, resent, SALE_IDS, "semi", null_safe=True))
         lost = latest_rows(corrected, SALE_IDS, DELIVERY).selectExpr(
@@ -74,7 +74,7 @@ class YearlyTotals:
 
 
 class ActiveMembers:
-    """Mergeable HyperLogLog sketches of the branches and dealers per delivery, year and category."""
+    """HyperLogLog sketches of the branches and dealers per delivery, year and category."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.sketches = VersionedTable(spark, location, partition_by=DELIVERY)
@@ -90,7 +90,7 @@ class ActiveMembers:
         )
 
     def estimate(self) -> DataFrame:
-        """Distinct branches and dealers per year and category, and per category over `all_years`."""
+        """Distinct branches and dealers per year and category, and per category in `all_years`."""
         year, category = F.col("sale_year"), F.col("model_category")
         return (
             self.sketches.read()
