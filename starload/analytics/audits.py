@@ -6,8 +6,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.sales import LAST_TOKEN, TOKEN_PATTERN
 from starload.model import BRANCH, DATE, DEALER, DIMENSIONS, FACT_KEYS
-from starload.operators.dimensions import Dimension, DimensionTables, describe_keys
+from starload.operators.dimensions import (
+    Dimension,
+    DimensionTables,
+    describe_keys,
+    distinct_members,
+    resolve_keys,
+)
 from starload.operators.frames import (
     local_frame,
     sorted_aggregate,
@@ -37,6 +44,22 @@ def delivery_quality(landing: DataFrame) -> DataFrame:
     return per_rule.select("delivery_no", "rule_name", "total_rows", "failed_rows", share)
 
 
+def malformed_tokens(landing: DataFrame, mark: str) -> DataFrame:
+    """The date tokens that are not 'DT' and five digits, and what each does to a load from `mark`.
+
+    Its rows are 'skipped' or 'loaded', or the token 'blocks_mark': it sorts above every good
+    token, so once it is the mark, no good row is ever loaded again.
+    """
+    token = F.col("date_id")
+    effect = F.when(token <= mark, "skipped").when(token > LAST_TOKEN, "blocks_mark")
+    return (
+        landing.where(~token.rlike(TOKEN_PATTERN))
+        .groupBy(token)
+        .agg(F.count("*").alias("sale_rows"), F.min("delivery_no").alias("first_delivery"))
+        .withColumn("effect", effect.otherwise("loaded"))
+    )
+
+
 def frequent_ids(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """The ids on at least `share` of the rows, which would skew a join, from one pass of sketches.
 
@@ -79,6 +102,20 @@ def member_counts(sales: DataFrame, dimensions: DimensionTables) -> DataFrame:
     return _for_every(dimensions, counts).fillna({**dict.fromkeys(kinds, 0), "next_key": 1})
 
 
+def member_keys(silver: DataFrame, dimensions: DimensionTables) -> DataFrame:
+    """Each member in silver with its current attribute and its stored key; null if it `is_new`."""
+    looked_up = {
+        d.name: resolve_keys(distinct_members(silver, d), {d: stored}).select(
+            F.col(d.natural_key).alias("member_id"),
+            F.coalesce(*d.attributes, F.lit(None).cast("string")).alias("attribute"),
+            F.col(d.surrogate_key).alias("member_key"),
+            F.isnull(d.surrogate_key).alias("is_new"),
+        )
+        for d, stored in dimensions.items()
+    }
+    return union_labelled("dimension", looked_up)
+
+
 def name_conflicts(sales: DataFrame) -> DataFrame:
     """Every name of the branch and dealer ids that come with several, with its rows and period."""
     member = ["dimension", "member_id"]

@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 from starload.plans.directory import jobs
 from starload.session import build_session
 from starload.sources.csv_files import CRLF
+from starload.sources.database import Database
 from starload.warehouse.bronze import TARGET_FILE_BYTES
+from starload.warehouse.landing import landing_table
 from starload.warehouse.layout import DateBlocks
 from starload.warehouse.refresh import Warehouse
 
@@ -48,6 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("inbox", help="folder with one subfolder delivery_no=N per delivery")
     refresh.add_argument("--full", action="store_true", help="rebuild silver from all of bronze")
     refresh.add_argument("--lf", action="store_true", help="lines end in LF rather than CRLF")
+    refresh.add_argument("--jdbc-url", help="load bronze through a landing table in this database")
+    refresh.add_argument("--jdbc-table", default="landed_sales")
     add("recover", _recover, stored)
     compact = add("compact", _compact, stored)
     compact.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE)
@@ -78,7 +82,10 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 def _refresh(options: argparse.Namespace) -> None:
     """Load new deliveries through to the star and print the audit."""
     line_end = "\n" if options.lf else CRLF
-    audit = _warehouse(options).refresh(options.inbox, full=options.full, line_end=line_end)
+    warehouse, table = _warehouse(options), None
+    if options.jdbc_url:
+        table = landing_table(Database(warehouse.spark, options.jdbc_url), options.jdbc_table)
+    audit = warehouse.refresh(options.inbox, full=options.full, line_end=line_end, through=table)
     print(json.dumps(audit._asdict()))
 
 

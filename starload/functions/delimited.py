@@ -8,38 +8,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from starload.functions.text import empty_to_null
-
 # A quoted field, or an unquoted one, in which quotes are ordinary. The quantifiers are
 # possessive, so matching takes linear time and constant stack however long a line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if a quoted field does not close."""
+def split_fields(line: Column) -> Column:
+    """The fields of a line without their quotes; null if a quoted field does not close."""
     terminated = F.concat(line, F.lit(","))
+    raw_fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:{_FIELD},)++\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1),
+        terminated.rlike(rf"\A(?:{_FIELD},)++\z"), F.transform(raw_fields, _unquoted)
     )
 
 
-def unquoted(field: Column) -> Column:
-    """The text that a raw field stands for."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_value(field: Column) -> Column:
-    """The value of a raw field; an empty one, quoted or not, is null."""
-    return empty_to_null(unquoted(field))
-
-
 def header_names(line: Column) -> Column:
     """The column names in a header line; a damaged header names no column."""
-    return F.coalesce(F.transform(raw_fields(line), unquoted), F.array())
+    return F.coalesce(split_fields(line), F.array())
 
 
 def plain_integer(text: Column, integer_type: DataType) -> Column:
     """The number that an optional sign and ASCII digits spell, if it fits the type, else null."""
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(integer_type))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

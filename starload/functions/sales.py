@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 # The block of tokens that are missing or not of the form 'DT' and a number.
 UNDATED_BLOCK = -1
 
+# A well-formed booking token, and the greatest one.
+TOKEN_PATTERN = r"\ADT[0-9]{5}\z"
+LAST_TOKEN = "DT99999"
+
 
 def model_category(model_id: Column | str = "model_id") -> Column:
     """The model id before its first hyphen, or all of it if it has none."""
@@ -28,8 +32,10 @@ def sale_date() -> Column:
     """The calendar date of a sale; null unless it is a real date in the years 1 to 9999."""
     return F.expr(
         """
-        CASE WHEN sale_year BETWEEN 1 AND 9999 THEN
-            CAST(try_make_timestamp_ntz(sale_year, sale_month, sale_day, 0, 0, 0) AS DATE)
+        CASE WHEN sale_year BETWEEN 1 AND 9999 AND sale_month BETWEEN 1 AND 12 THEN
+            CASE WHEN sale_day BETWEEN 1 AND day(last_day(make_date(sale_year, sale_month, 1)))
+                 THEN make_date(sale_year, sale_month, sale_day)
+            END
         END
         """
     )

@@ -6,7 +6,6 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starload.operators.frames import local_frame
 from starload.operators.joins import lookup

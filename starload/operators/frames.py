@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_WRITERS_PER_PARTITION = 8
+
 
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -52,6 +54,15 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def arranged_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Gather the rows of each partition of a table, so that it gets few files but several writers.
+
+    Adaptive execution then joins small shares and splits those that are still too large.
+    """
+    salted = rows.withColumn("_writer", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+    return salted.hint("rebalance", partition_by, "_writer").drop("_writer")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several jobs read them. Lost blocks are recomputed."""

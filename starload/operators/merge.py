@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.duplicates import count_copies
+from starload.operators.frames import arranged_for_writing
 from starload.operators.joins import lookup
 from starload.sources.tables import VersionedTable
 
@@ -61,12 +62,12 @@ def merge_into(
     column = table.partition_by
     source_keys = source if source_keys is None else source_keys
     if not table.exists():
-        table.overwrite(source.hint("rebalance", column) if column else source)
+        table.overwrite(arranged_for_writing(source, column) if column else source)
     elif column is None:
         table.overwrite(upsert(table.read(), source, keys, source_keys))
     elif touched := [row[0] for row in source_keys.select(column).distinct().collect()]:
         merged = upsert(table.read().where(F.col(column).isin(touched)), source, keys, source_keys)
-        table.overwrite_partitions(merged.hint("rebalance", column))
+        table.overwrite_partitions(arranged_for_writing(merged, column))
 
 
 def with_merge_outcome(

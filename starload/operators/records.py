@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from starload.functions.delimited import field_value, header_names, plain_integer, raw_fields
+from starload.functions.delimited import header_names, plain_integer, split_fields
 from starload.functions.text import ascii_lower
 from starload.operators.frames import computed_once, sorted_aggregate
 from starload.operators.joins import lookup
@@ -48,12 +48,12 @@ def parse_records(
         _positions("_names", [header_of[name] for name in schema.names]).alias("_positions"),
     )
     placed = lookup(lines, layouts, file_keys)
-    split = computed_once(placed, "_fields", raw_fields(F.col("line_text")))
-    picked = {
-        name: F.expr(f"get(_fields, _positions[{index}] - 1)")
-        for index, name in enumerate(schema.names)
-    }
-    texts = split.withColumns(picked).withColumns({n: field_value(F.col(n)) for n in picked})
+    texts = computed_once(placed, "_fields", split_fields(F.col("line_text"))).withColumns(
+        {
+            name: F.expr(f"nullif(get(_fields, _positions[{index}] - 1), '')")
+            for index, name in enumerate(schema.names)
+        }
+    )
     numbers = {
         column.name: plain_integer(F.col(column.name), column.dataType)
         for column in schema
@@ -66,7 +66,8 @@ def parse_records(
     )
     for name, number in numbers.items():
         reason = reason.when(F.isnotnull(name) & F.isnull(number), "bad_number")
-    return texts.withColumns({"reason": reason, **numbers}).drop("_width", "_positions", "_fields")
+    checked = computed_once(texts, "reason", reason)
+    return checked.withColumns(numbers).drop("_width", "_positions", "_fields")
 
 
 def audit_headers(

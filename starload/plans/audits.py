@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.analytics import audits, prices
-from starload.model import DATE
+from starload.model import DATE, FIRST_MARK
 from starload.operators.profiling import profile_columns, row_counts
 from starload.sources.datasets import DIMENSION_TABLES, DataFolder
+from starload.sources.watermark import greatest_mark
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,13 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.delivery_quality(DataFolder(spark, data_dir).landing())
 
 
+def date_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed date tokens in landing, and which of them would stall the high-water mark."""
+    data = DataFolder(spark, data_dir)
+    mark = greatest_mark(data.table("stored_mark"), FIRST_MARK)
+    return audits.malformed_tokens(data.landing(), mark)
+
+
 def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and longest value of each sale column."""
     return profile_columns(DataFolder(spark, data_dir).sales())

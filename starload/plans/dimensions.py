@@ -47,6 +47,12 @@ def dimension_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.member_counts(data.sales(), data.dimensions())
 
 
+def dimension_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a gold load: each distinct member of silver with its stored key, or marked as new."""
+    data = DataFolder(spark, data_dir)
+    return audits.member_keys(refine(data.sales()), data.dimensions())
+
+
 def surrogate_keys_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key that a load gives each new member: gapless, in id order, after the stored keys."""
     data = DataFolder(spark, data_dir)

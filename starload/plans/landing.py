@@ -5,6 +5,7 @@ from contextlib import AbstractContextManager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.model import SALE_COLUMNS
+from starload.operators.frames import arranged_for_writing
 from starload.plans.workspace import Workspace
 from starload.sources.database import Database, DatabaseTable, embedded_database
 from starload.sources.datasets import DataFolder
@@ -36,7 +37,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that cannot be landed, one folder per delivery, to return to the sender."""
     refused = landing.refused_lines(DataFolder(spark, data_dir).table("csv_lines"))
     quarantine = Workspace(spark).table("quarantine", partition_by=DELIVERY)
-    quarantine.overwrite(refused.hint("rebalance", DELIVERY))
+    quarantine.overwrite(arranged_for_writing(refused, DELIVERY))
     return quarantine.read().select(refused.columns)
 
 

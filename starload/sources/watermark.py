@@ -12,6 +12,12 @@ from starload.sources.tables import VersionedTable
 _SCHEMA = StructType().add("last_load", "string")
 
 
+def greatest_mark(marks: DataFrame, seed: str) -> str:
+    """The greatest `last_load` in a state table, or the seed if it has none."""
+    greatest = marks.orderBy(F.desc("last_load")).first()
+    return seed if greatest is None or greatest.last_load is None else greatest.last_load
+
+
 @dataclass(frozen=True)
 class HighWaterMark:
     """A text value, stored as `last_load` in a state table, that only ever rises."""
@@ -24,8 +30,7 @@ class HighWaterMark:
         if not self.table.exists():
             self.table.overwrite(self._rows(self.seed))
             return self.seed
-        greatest = self.table.read().orderBy(F.desc("last_load")).first()
-        return self.seed if greatest is None or greatest.last_load is None else greatest.last_load
+        return greatest_mark(self.table.read(), self.seed)
 
     def advance(self, value: str) -> None:
         """Store a new mark, unless the stored one is as high already."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starload.model import FIRST_MARK, SALE_COLUMNS, SALE_IDS, SALE_SCHEMA
 from starload.operators.compaction import compact
 from starload.operators.duplicates import missing_copies, unseen_rows
-from starload.operators.frames import local_frame
+from starload.operators.frames import arranged_for_writing, local_frame
 from starload.operators.merge import latest_rows, merge_into
 from starload.sources.scratch import unique_name
 from starload.sources.tables import VersionedTable
@@ -17,7 +17,7 @@ from starload.sources.watermark import HighWaterMark
 from starload.warehouse.layout import BATCH, DELIVERY, DateBlocks, batched_table, on_dates_of
 
 ADOPTED_BATCH = "adopted"
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 def batch_name(low: str) -> str:
@@ -120,7 +120,7 @@ class CorrectedBronze:
     def adopt(self, sales: DataFrame) -> None:
         """Start from a copy of an existing bronze table."""
         rows = self.blocks.assign(sales.withColumn(DELIVERY, F.lit(None).cast("int")))
-        self.table.overwrite(rows.hint("rebalance", self.blocks.column))
+        self.table.overwrite(arranged_for_writing(rows, self.blocks.column))
 
     def apply(self, landing: DataFrame) -> None:
         """Replace the rows of each landed sale by those of the latest delivery that holds it."""

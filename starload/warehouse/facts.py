@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from starload.functions.sales import UNDATED_BLOCK, revenue_per_unit
 from starload.model import DATE, FACT_COLUMNS, FACT_KEYS, SALE_IDS
 from starload.operators.dimensions import DimensionTables, resolve_keys
+from starload.operators.frames import arranged_for_writing
 from starload.operators.joins import lookup
 from starload.operators.merge import merge_into
 from starload.sources.scratch import materialise
@@ -31,7 +32,8 @@ class FactTable:
 
     def overwrite(self, facts: DataFrame, dates: DataFrame) -> None:
         """Create or replace the table. `dates` is the date dimension that the facts refer to."""
-        self.table.overwrite(self._in_blocks(facts, dates).hint("rebalance", self.blocks.column))
+        rows = self._in_blocks(facts, dates)
+        self.table.overwrite(arranged_for_writing(rows, self.blocks.column))
 
     def merge(self, facts: DataFrame, dates: DataFrame) -> None:
         """Let the facts replace the stored ones with the same four keys, and keep all others."""

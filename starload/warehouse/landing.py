@@ -75,12 +75,13 @@ def delivery_folders(spark: SparkSession, inbox: str) -> dict[int, str]:
 
 
 class Landing:
-    """The landing table and the lines refused by it, both partitioned by delivery."""
+    """The landed sales, the refused lines, and the sales too long for a SQL table, by delivery."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.sales = VersionedTable(spark, f"{location}/sales", partition_by=DELIVERY)
         self.refused = VersionedTable(spark, f"{location}/refused", partition_by=DELIVERY)
+        self.too_long = VersionedTable(spark, f"{location}/too_long", partition_by=DELIVERY)
 
     def read(self) -> DataFrame:
         """The landed sales, each with its delivery; none before the first load."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starload.functions.sales import sale_date
 from starload.functions.text import trim_to_null
 from starload.model import SALE_IDS, TEXT_LENGTHS
+from starload.operators.frames import computed_once
 
 
 def cleaned(sales: DataFrame) -> DataFrame:
@@ -15,7 +16,11 @@ def cleaned(sales: DataFrame) -> DataFrame:
 
 def is_too_long() -> Column:
     """Whether any text exceeds its declared length. Never null."""
-    checks = " OR ".join(f"length({name}) > {limit}" for name, limit in TEXT_LENGTHS.items())
+    # Counting code points means walking the text, so it is only done where the bytes allow excess.
+    checks = " OR ".join(
+        f"(octet_length({name}) > {limit} AND length({name}) > {limit})"
+        for name, limit in TEXT_LENGTHS.items()
+    )
     return F.expr(f"coalesce({checks}, false)")
 
 
@@ -36,5 +41,5 @@ def validate(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     A rejected row has `reasons`: the names of all rules that it breaks, joined by commas.
     """
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules().items()))
-    judged = cleaned(sales).withColumn("reasons", reasons)
-    return judged.where("reasons = ''").drop("reasons"), judged.where("reasons <> ''")
+    checked = computed_once(cleaned(sales), "reasons", reasons)
+    return checked.where("reasons = ''").drop("reasons"), checked.where("reasons <> ''")

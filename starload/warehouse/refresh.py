@@ -10,10 +10,11 @@ from starload.operators.profiling import row_counts
 from starload.session import run_together
 from starload.sources.catalog import ensure_schema
 from starload.sources.csv_files import CRLF
+from starload.sources.database import DatabaseTable
 from starload.sources.files import FileSystem
 from starload.sources.tables import VersionedTable
 from starload.warehouse.bronze import Bronze
-from starload.warehouse.landing import Landing
+from starload.warehouse.landing import Landing, load_database
 from starload.warehouse.layout import BATCH, DateBlocks, batched_table
 from starload.warehouse.silver import refine
 from starload.warehouse.star import Star
@@ -58,20 +59,34 @@ class Warehouse:
 
     def tables(self) -> list[VersionedTable]:
         """Every table that a refresh writes."""
-        landing, bronze = self.landing, self.bronze
-        before_gold = [landing.sales, landing.refused, bronze.table, bronze.mark.table, self.silver]
-        return before_gold + self.star.tables()
+        landing = [self.landing.sales, self.landing.refused, self.landing.too_long]
+        bronze = [self.bronze.table, self.bronze.mark.table]
+        return [*landing, *bronze, self.silver, *self.star.tables()]
 
     def register(self) -> None:
         """Make the catalog of this session point at the stored silver and gold tables."""
         self.silver.register()
         self.star.register()
 
-    def refresh(self, inbox: str, *, full: bool = False, line_end: str = CRLF) -> Audit:
-        """Land the new deliveries in the inbox, carry them through to the star, and audit it."""
+    def refresh(
+        self,
+        inbox: str,
+        *,
+        full: bool = False,
+        line_end: str = CRLF,
+        through: DatabaseTable | None = None,
+    ) -> Audit:
+        """Land the new deliveries in the inbox, carry them through to the star, and audit it.
+
+        Given a SQL landing table to go `through`, the deliveries are copied there too, and bronze
+        is loaded from that table, along with whatever other systems have written to it.
+        """
         self.landing.load(inbox, line_end)
-        landed = self.landing.read()
-        self.refresh_from(landed, full=full)
+        landed = source = self.landing.read()
+        if through:
+            load_database(through, landed, self.landing.too_long)
+            source = through.read(split_by="date_id", above=self.bronze.mark.read())
+        self.refresh_from(source, full=full)
         return self.audit(landed)
 
     def refresh_from(self, landing: DataFrame, *, full: bool = False) -> None:

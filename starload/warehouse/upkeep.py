@@ -10,7 +10,7 @@ from starload.functions.sales import sale_date
 from starload.functions.text import folder_name
 from starload.model import CSV_HEADERS, DATE, DIMENSIONS, FACT_MEASURES, MODEL, PRODUCT_HEADER
 from starload.operators.dimensions import Dimension, DimensionTables, describe_keys, surviving_keys
-from starload.operators.frames import union_labelled
+from starload.operators.frames import arranged_for_writing, union_labelled
 from starload.operators.joins import lookup
 from starload.operators.statistics import majority_vote
 from starload.session import run_together
@@ -116,7 +116,7 @@ class WideSales:
         """Overwrite the table with one row per fact."""
         folder = folder_name("model_category").alias(_CATEGORY_FOLDER)
         wide = describe_keys(facts, dimensions).select(*DESCRIPTIVE_COLUMNS, *FACT_MEASURES, folder)
-        self.table.overwrite(wide.hint("rebalance", _CATEGORY_FOLDER))
+        self.table.overwrite(arranged_for_writing(wide, _CATEGORY_FOLDER))
 
     def read(self) -> DataFrame:
         """All rows."""

@@ -1,4 +1,10 @@
-"""Every job that has a statement in SQL returns exactly what that statement does."""
+"""Every job that has a statement in SQL returns exactly what that statement does.
+
+On such small tables a job mostly waits for Spark to plan and schedule, so the selected cases all
+run in a thread pool, and each test only waits for its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,22 +13,40 @@ from starload.plans.expected import expected_sql
 from tests.comparison import assert_matches_sql
 
 JOBS, EXPECTED = jobs(), expected_sql()
+CASES = [
+    *((name, folder) for name in EXPECTED for folder in ("small_dir", "odd_dir")),
+    *((name, "empty_dir") for name in JOBS),
+]
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), EXPECTED[name], small_dir)
-
-
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_odd_rows_with_shuffled_joins(spark, odd_dir, without_broadcasts, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), EXPECTED[name], odd_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def check(spark, name, data_dir):
+    result = JOBS[name](spark, data_dir)
     if name in EXPECTED:
-        assert_matches_sql(result, EXPECTED[name], empty_dir)
+        assert_matches_sql(result, EXPECTED[name], data_dir)
     else:
         assert result.isEmpty()
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_dir, odd_dir, empty_dir):
+    # The odd rows go through the shuffled and salted joins that large tables take.
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setups = {
+        "small_dir": (spark, small_dir),
+        "odd_dir": (without_broadcasts, odd_dir),
+        "empty_dir": (spark, empty_dir),
+    }
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool, futures = ThreadPoolExecutor(4), {}
+    for item in selected:
+        name, folder = item.callspec.params["name"], item.callspec.params["folder"]
+        session, data_dir = setups[folder]
+        futures[name, folder] = pool.submit(check, session, name, data_dir)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_a_job_returns_the_expected_rows(outcomes, name, folder):
+    outcomes[name, folder].result()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-from starload.functions.delimited import plain_integer, raw_fields, unquoted
+from starload.functions.delimited import plain_integer, split_fields
 from starload.functions.sales import date_block, model_category, revenue_per_unit, sale_date
 from starload.functions.text import folder_name, normalised_name, path_value, trim_to_null
 from starload.operators.frames import local_frame
@@ -75,13 +75,13 @@ def test_every_short_line_splits_as_a_strict_csv_reader_splits_it(spark):
             return None
 
     lines = ["".join(chars) for size in range(7) for chars in product('a,"\\', repeat=size)]
-    fields = F.transform(raw_fields(F.col("line")), unquoted)
+    fields = split_fields(F.col("line"))
     assert evaluate(spark, "line string", lines, fields) == {line: strictly(line) for line in lines}
 
 
 def test_a_very_long_quoted_line_is_split(spark):
     line = '"' + 'a""' * 100_000 + '",' + "b," * 50_000
-    sizes = evaluate(spark, "line string", [line], F.size(raw_fields(F.col("line"))))
+    sizes = evaluate(spark, "line string", [line], F.size(split_fields(F.col("line"))))
     assert sizes[line] == 50_002
 
 

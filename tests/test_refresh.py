@@ -7,8 +7,10 @@ import pytest
 from starload import cli
 from starload.analytics.reports import units_by_year_branch
 from starload.model import BRANCH, DATE, DEALER, MODEL, SALE_IDS
+from starload.sources.database import embedded_database
 from starload.sources.scratch import unique_name
 from starload.warehouse.facts import FactTable
+from starload.warehouse.landing import landing_table
 from starload.warehouse.refresh import Audit
 from tests.builders import HEADER, files_in, write_csv
 from tests.comparison import bag
@@ -84,6 +86,14 @@ def test_two_deliveries_give_the_expected_star(spark, warehouse, deliver, tmp_pa
     assert warehouse.refresh(inbox, full=True) == AFTER_SECOND
 
 
+def test_the_flow_can_go_through_a_sql_landing_table(spark, warehouse, deliver):
+    with embedded_database(spark) as database:
+        table = landing_table(database, "landing")
+        assert warehouse.refresh(deliver(1, FIRST), through=table) == AFTER_FIRST
+        assert warehouse.refresh(deliver(2, SECOND), through=table) == AFTER_SECOND
+        assert database.count("landing") == AFTER_SECOND.landing_rows
+
+
 def test_a_refresh_that_fails_at_the_fact_is_finished_by_the_next(warehouse, deliver, monkeypatch):
     def dying(*_):
         raise OSError("staged failure")
