@@ -6,8 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.sales import LAST_TOKEN, TOKEN_PATTERN
-from starload.model import BRANCH, DATE, DEALER, DIMENSIONS, FACT_KEYS
+from starload.model import BRANCH, DATE, DEALER, DIMENSIONS, FACT_KEYS, LAST_TOKEN, TOKEN_PATTERN
 from starload.operators.dimensions import (
     Dimension,
     DimensionTables,
@@ -25,7 +24,7 @@ from starload.operators.frames import (
 from starload.operators.history import change_log
 from starload.operators.joins import lookup
 from starload.operators.merge import preview_merge
-from starload.sources.scratch import checkpoint
+from starload.scratch import checkpoint
 from starload.warehouse.quality import cleaned, rules
 
 

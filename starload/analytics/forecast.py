@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.sales import model_category
-from starload.sources.scratch import checkpoint
+from starload.scratch import checkpoint
 
 # A category with this many units behind it is trusted with half of its own trend.
 _UNITS_FOR_HALF_TREND = 1000

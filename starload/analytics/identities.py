@@ -9,7 +9,7 @@ from starload.operators.components import linked_groups
 from starload.operators.frames import union_labelled
 from starload.operators.joins import lookup
 from starload.operators.similarity import near_pairs
-from starload.sources.scratch import checkpoint
+from starload.scratch import checkpoint
 
 PLACEHOLDER_ID = "UNKNOWN"
 

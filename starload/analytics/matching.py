@@ -19,7 +19,7 @@ from starload.operators.components import connected_groups
 from starload.operators.frames import local_frame, union_all, union_labelled
 from starload.operators.joins import lookup
 from starload.operators.similarity import near_pairs
-from starload.sources.scratch import checkpoint, materialise
+from starload.scratch import checkpoint, materialise
 
 # A pair is of one of three kinds: two spellings of an id, a business and the new id that it
 # carried on under, or two unrelated businesses. These are the expected rates of each comparison's
@@ -53,7 +53,7 @@ _ADJOINING_DAYS = 180
 # Sales dated before this carry a filler date.
 _EARLIEST_SALE = "1901-01-01"
 
-type Outcomes = tuple[str | None, ...]
+Outcomes = tuple[str | None, ...]
 
 
 def dealer_masters(sales: DataFrame, dealers: DataFrame, threshold: float = 0.9) -> DataFrame:

@@ -13,7 +13,7 @@ from starload.model import SALE_IDS
 from starload.operators.frames import local_frame
 from starload.operators.joins import lookup
 from starload.operators.statistics import exact_median
-from starload.sources.scratch import checkpoint
+from starload.scratch import checkpoint
 
 # The price index solves one equation per month in memory: 400 years take about 180 MB.
 MAX_INDEX_MONTHS = 4800

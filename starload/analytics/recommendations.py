@@ -7,7 +7,7 @@ from starload.functions.sales import model_category
 from starload.operators.frames import union_all
 from starload.operators.joins import lookup
 from starload.operators.ordering import number_rows, top_per_group
-from starload.sources.scratch import checkpoint
+from starload.scratch import checkpoint
 
 # How many sales the whole market's taste weighs against a dealer's own history.
 _MARKET_WEIGHT = 1.0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.sales import is_priced, revenue_per_unit
 from starload.operators.joins import lookup
-from starload.sources.scratch import checkpoint
+from starload.scratch import checkpoint
 
 _FACTORS = ["_model", "_year", "_month"]
 # A price this far from its model's median is a slipped decimal point, not a discount.
@@ -60,7 +60,8 @@ class RevenueModel:
         log_price = F.coalesce("_median", F.lit(self.overall_median))
         if self.adjustment:
             rows = self.adjustment.transform(rows)
-            log_price += F.col("prediction")
+            limit = F.lit(_PLAUSIBLE_LOG_DEVIATION)
+            log_price += F.greatest(-limit, F.least("prediction", limit))
         revenue = F.col("units_sold") * F.exp(log_price)
         return rows.select(*sales.columns, revenue.alias("predicted_revenue"))
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.sales import is_priced, revenue_per_unit
+from starload.scratch import checkpoint
 from starload.session import run_together
-from starload.sources.scratch import checkpoint
 
 FEATURES = ("sale_rows", "mean_units", "typical_price")
 # A smaller spread of a logarithm is rounding noise in a constant feature.

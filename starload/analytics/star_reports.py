@@ -30,7 +30,7 @@ def star_report(facts: DataFrame, dimensions: DimensionTables, by: Sequence[str]
         F.sum("units_sold").alias("total_units"),
     )
     return (
-        describe_keys(by_keys, dimensions)
+        describe_keys(by_keys, dimensions, key_source=facts)
         .groupBy(*by)
         .agg(*map(_summed, ("fact_rows", "total_revenue", "total_units")))
         .withColumn("rev_per_unit", revenue_per_unit("total_revenue", "total_units"))

@@ -6,10 +6,6 @@ from pyspark.sql import functions as F
 # The block of tokens that are missing or not of the form 'DT' and a number.
 UNDATED_BLOCK = -1
 
-# A well-formed booking token, and the greatest one.
-TOKEN_PATTERN = r"\ADT[0-9]{5}\z"
-LAST_TOKEN = "DT99999"
-
 
 def model_category(model_id: Column | str = "model_id") -> Column:
     """The model id before its first hyphen, or all of it if it has none."""

@@ -48,8 +48,11 @@ CSV_HEADERS = {
 }
 PRODUCT_HEADER = "Product_Name"
 
-# `date_id` is a booking token that rises with time. This one lies before every real token.
+# `date_id` is a booking token that rises with time: its form, the mark before the first real
+# token, and the greatest possible one.
+TOKEN_PATTERN = r"\ADT[0-9]{5}\z"
 FIRST_MARK = "DT00000"
+LAST_TOKEN = "DT99999"
 
 BRANCH = Dimension("branch", "branch_id", "dim_branch_key", ("branch_name",), recency="date_id")
 DEALER = Dimension("dealer", "dealer_id", "dim_dealer_key", ("dealer_name",), recency="date_id")

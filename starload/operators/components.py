@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.joins import lookup
-from starload.sources.scratch import checkpoint, materialise
+from starload.scratch import checkpoint, materialise
 
 
 def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:

@@ -32,7 +32,7 @@ class Dimension:
         return (self.natural_key, *self.attributes, self.surrogate_key)
 
 
-type DimensionTables = Mapping[Dimension, DataFrame]
+DimensionTables = Mapping[Dimension, DataFrame]
 
 
 def distinct_members(source: DataFrame, dimension: Dimension) -> DataFrame:
@@ -137,13 +137,18 @@ def resolve_keys(rows: DataFrame, tables: DimensionTables) -> DataFrame:
     return resolved
 
 
-def describe_keys(facts: DataFrame, tables: DimensionTables) -> DataFrame:
-    """Add the ids and attributes that surrogate keys lead to; null for a null or dangling key."""
-    described = facts
+def describe_keys(
+    facts: DataFrame, tables: DimensionTables, key_source: DataFrame | None = None
+) -> DataFrame:
+    """Add the ids and attributes that surrogate keys lead to; null for a null or dangling key.
+
+    `key_source` is as for `lookup`.
+    """
+    key_source = facts if key_source is None else key_source
     for dimension, table in tables.items():
         members = table.select(*dimension.columns)
-        described = lookup(described, members, [dimension.surrogate_key], key_source=facts)
-    return described
+        facts = lookup(facts, members, [dimension.surrogate_key], key_source=key_source)
+    return facts
 
 
 def surviving_keys(table: DataFrame, dimension: Dimension) -> DataFrame:

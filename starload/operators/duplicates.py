@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.frames import sorted_aggregate
-from starload.session import shuffle_partitions
+from starload.operators.frames import sorted_aggregate, spread_out
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -44,14 +43,8 @@ def missing_copies(offered: DataFrame, held: DataFrame) -> DataFrame:
     `exceptAll` gives the same rows, but builds all copies of a row in one task's memory. Here they
     are dealt out in chunks.
     """
-    columns = offered.columns
     first_copies = F.expr(f"sequence(held + 1, offered, {_COPIES_PER_CHUNK}L)")
     copies = F.expr(f"sequence(first_copy, least(first_copy + {_COPIES_PER_CHUNK - 1}, offered))")
-    return (
-        count_copies(offered, held)
-        .where("offered > held")
-        .withColumn("first_copy", F.explode(first_copies))
-        .repartition(shuffle_partitions(offered.sparkSession), *columns, "first_copy")
-        .withColumn("copy", F.explode(copies))
-        .select(*columns)
-    )
+    lacking = count_copies(offered, held).where("offered > held")
+    chunks = spread_out(lacking.withColumn("first_copy", F.explode(first_copies)))
+    return chunks.withColumn("copy", F.explode(copies)).select(offered.columns)

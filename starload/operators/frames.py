@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starload.session import shuffle_partitions
+
 _WRITERS_PER_PARTITION = 8
 
 
@@ -54,6 +56,14 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal few rows out to all tasks before a step that multiplies them or is costly per row.
+
+    Left alone, Spark sizes tasks by the bytes that go in, and would give such rows to very few.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
+
+
 def arranged_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
     """Gather the rows of each partition of a table, so that it gets few files but several writers.
 
@@ -65,9 +75,13 @@ def arranged_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several jobs read them. Lost blocks are recomputed."""
+    """Keep rows on the executors while several jobs read them. Lost blocks are recomputed.
+
+    The rows are computed at once, so that those jobs are planned with their true size.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

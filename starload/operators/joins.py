@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.scratch import materialise
 from starload.session import shuffle_partitions
-from starload.sources.scratch import materialise
 
 # The heaviest keys are salted. Any other key holds under 1/64 of the rows, and adaptive
 # execution splits its partition if that is still too much for one task.

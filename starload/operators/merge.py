@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.duplicates import count_copies
-from starload.operators.frames import arranged_for_writing
 from starload.operators.joins import lookup
-from starload.sources.tables import VersionedTable
 
 
 def upsert(
@@ -47,29 +45,6 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     )
 
 
-def merge_into(
-    table: VersionedTable,
-    source: DataFrame,
-    keys: Sequence[str],
-    source_keys: DataFrame | None = None,
-) -> None:
-    """Upsert into a stored table, or create it. Readers see the old table until this succeeds.
-
-    Of a partitioned table only the partitions that the source touches are read and rewritten, so
-    the keys must determine the partition. The source is read more than once, unless `source_keys`
-    offers a cheaper frame with the same keys and partitions.
-    """
-    column = table.partition_by
-    source_keys = source if source_keys is None else source_keys
-    if not table.exists():
-        table.overwrite(arranged_for_writing(source, column) if column else source)
-    elif column is None:
-        table.overwrite(upsert(table.read(), source, keys, source_keys))
-    elif touched := [row[0] for row in source_keys.select(column).distinct().collect()]:
-        merged = upsert(table.read().where(F.col(column).isin(touched)), source, keys, source_keys)
-        table.overwrite_partitions(arranged_for_writing(merged, column))
-
-
 def with_merge_outcome(
     merged: DataFrame, before: DataFrame, source: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

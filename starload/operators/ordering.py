@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.sources.scratch import checkpoint
+from starload.scratch import checkpoint
 
 _SLICE = "_slice"
 _ROW_ID = "_row_id"

@@ -14,10 +14,9 @@ hole that falls on boilerplate is given up at once. No pair is lost at any step.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.frames import union_all
+from starload.operators.frames import spread_out, union_all
 from starload.operators.joins import lookup
-from starload.session import shuffle_partitions
-from starload.sources.scratch import materialise
+from starload.scratch import materialise
 
 MAX_DISTANCE = 2
 _PARTS_PER_HOLE = 4
@@ -50,7 +49,7 @@ def near_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
 
 def _split_holes(searching: DataFrame) -> DataFrame:
     """Every way to narrow each of the two holes down to one of its parts."""
-    split = searching.repartition(shuffle_partitions(searching.sparkSession), "text")
+    split = spread_out(searching)
     for hole in ("hole_1", "hole_2"):
         first_part = F.col(hole) * _PARTS_PER_HOLE
         split = split.withColumn(
@@ -111,7 +110,7 @@ def _candidates(hashed: DataFrame) -> DataFrame:
         "bucket", "struct(text, filling_1, filling_2) AS anchor"
     )
     return (
-        lookup(hashed, anchors, ["bucket"], "inner")
+        lookup(spread_out(hashed), anchors, ["bucket"], "inner", key_source=hashed)
         .where("text <> anchor.text")
         .where("(filling_1 = anchor.filling_1 OR filling_2 = anchor.filling_2) IS NOT TRUE")
         .selectExpr("least(text, anchor.text) AS text_a", "greatest(text, anchor.text) AS text_b")

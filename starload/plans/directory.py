@@ -19,7 +19,7 @@ from starload.plans import (
     streams,
 )
 
-type Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[[SparkSession, str], DataFrame]
 
 _LOADS = (landing, bronze, silver, dimensions, facts, refreshes, streams)
 _ANALYSES = (audits, reports, dealers, predictions)

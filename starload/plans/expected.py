@@ -5,19 +5,19 @@
 """
 
 import re
-from importlib.resources import files
-from importlib.resources.abc import Traversable
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent / "sql"
 
 
 def expected_sql() -> dict[str, str]:
     """The complete statement of every job that has one, by the job's name."""
-    folder = files(__package__) / "sql"
-    statements = sorted((file for file in folder.iterdir() if file.is_file()), key=str)
-    return {file.name.removesuffix(".sql"): _expanded(file, folder) for file in statements}
+    return {file.stem: _expanded(file) for file in sorted(_FOLDER.glob("*.sql"))}
 
 
-def _expanded(file: Traversable, folder: Traversable) -> str:
-    def shared(part: re.Match) -> str:
-        return f"({_expanded(folder / 'shared' / f'{part[1]}.sql', folder)})"
+def _expanded(file: Path) -> str:
+    def subquery(part: re.Match) -> str:
+        shared = _FOLDER / "shared" / f"{part[1]}.sql"
+        return f"({_expanded(shared)})"
 
-    return re.sub(r"\{\{(\w+)}}", shared, file.read_text(encoding="utf-8"))
+    return re.sub(r"\{\{(\w+)}}", subquery, file.read_text(encoding="utf-8"))

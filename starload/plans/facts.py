@@ -24,9 +24,9 @@ def fact_sales_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the sales into the stored fact on its four keys; `outcome` says how each row fared."""
     data, fact = DataFolder(spark, data_dir), Workspace(spark).star().fact
-    source, dates = build_facts(data.sales(), data.dimensions()), data.dimension(DATE)
+    dates = data.dimension(DATE)
     fact.overwrite(data.facts(), dates)
-    fact.merge(source, dates)
+    source = fact.merge(build_facts(data.sales(), data.dimensions()), dates)
     return with_merge_outcome(fact.read(), data.facts(), source, FACT_KEYS)
 
 

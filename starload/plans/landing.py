@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starload.model import SALE_COLUMNS
 from starload.operators.frames import arranged_for_writing
 from starload.plans.workspace import Workspace
+from starload.scratch import checkpoint, unique_name
 from starload.sources.database import Database, DatabaseTable, embedded_database
 from starload.sources.datasets import DataFolder
-from starload.sources.scratch import checkpoint, unique_name
 from starload.warehouse import landing
 from starload.warehouse.layout import DELIVERY
 

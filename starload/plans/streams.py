@@ -6,7 +6,6 @@ works off what is there and stops, so every start but the first resumes from the
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from starload.model import DEALER, FACT_COLUMNS, SALE_COLUMNS, SALE_IDS, SALE_NA
 from starload.operators.dimensions import describe_keys, with_load_outcome
 from starload.operators.frames import union_all
 from starload.plans.workspace import Workspace
+from starload.session import setting, shuffle_partitions
 from starload.sources.datasets import DataFolder
 from starload.sources.tables import VersionedTable
 from starload.streaming import loads, reports
@@ -104,7 +104,10 @@ def _live_report(
 ) -> DataFrame:
     workspace = Workspace(spark)
     report = workspace.table("report")
-    _stream_landing(workspace, data_dir, columns, job, report)
+    # Every shuffle partition commits a state store in every batch, so one per core is enough.
+    stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with setting(spark, "spark.sql.shuffle.partitions", stores):
+        _stream_landing(workspace, data_dir, columns, job, report)
     return report.read()
 
 
@@ -123,5 +126,7 @@ def _stream_landing(
         job(stream, *targets, workspace.path("checkpoint"))
 
 
-def _waves(deliveries: Sequence[int]) -> list[tuple[int, ...]]:
-    return list(batched(deliveries, math.ceil(len(deliveries) / WAVES))) if deliveries else [()]
+def _waves(deliveries: list[int]) -> list[list[int]]:
+    """The deliveries in groups. Without any, there is one empty wave, so that the stream starts."""
+    size = max(math.ceil(len(deliveries) / WAVES), 1)
+    return [deliveries[start : start + size] for start in range(0, len(deliveries), size)] or [[]]

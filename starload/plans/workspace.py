@@ -4,9 +4,9 @@ from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.scratch import new_folder
 from starload.sources.csv_files import write_lines
 from starload.sources.files import FileSystem
-from starload.sources.scratch import new_folder
 from starload.sources.tables import VersionedTable
 from starload.warehouse.bronze import Bronze
 from starload.warehouse.landing import FILE_KEYS, delivery_folders

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from posixpath import normpath
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +14,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and normpath(urlparse(named).path) not in (in_use or ""):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="starload-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="starload-"))
     return context.getCheckpointDir()
 
 

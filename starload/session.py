@@ -1,7 +1,9 @@
 """Building a Spark session, and running independent jobs side by side within one."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,12 +13,18 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task mostly writes to one or two partitions of a table, and need not sort its rows for it.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A refresh compiles more than the default of 100 classes, and the next one needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
 
+T = TypeVar("T")
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -31,7 +39,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one session setting for a while."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once and return their results in order.
 
     The tail of one job then overlaps with the others. A failure is raised only after all jobs

@@ -1 +1 @@
-"""Reading and writing: delivered CSV files, SQL databases, Parquet tables and scratch space."""
+"""Reading and writing: delivered CSV files, SQL databases and Parquet tables."""

@@ -5,16 +5,18 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from starload.sources.files import FileSystem
+
 
 def ensure_schema(spark: SparkSession, name: str, location: str) -> None:
     """Create a schema unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} {_location(spark, location)}")
 
 
 def point_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> None:
     """Make an external Parquet table read `folder`. Readers switch over in one step."""
     if not _create_or_widen(spark, name, schema, folder):
-        spark.sql(f"ALTER TABLE {_identifier(name)} SET LOCATION {_literal(folder)}")
+        spark.sql(f"ALTER TABLE {_identifier(name)} SET {_location(spark, folder)}")
 
 
 def point_partitions(
@@ -26,7 +28,7 @@ def point_partitions(
     folders: Mapping[str, str],
     changed: Iterable[str],
 ) -> None:
-    """Make a partitioned external table hold exactly `folders`, given by partition value.
+    """Make a partitioned external table hold exactly these qualified `folders`, by value.
 
     Of the partitions that the catalog knows, only the `changed` ones are repointed. Each switches
     in one step, so a reader sees every partition whole, in its old state or its new one.
@@ -56,7 +58,7 @@ def _create_or_widen(
     if not spark.catalog.tableExists(_identifier(name)):
         spark.sql(
             f"CREATE TABLE {_identifier(name)} ({_columns(schema)}) USING parquet {layout} "
-            f"LOCATION {_literal(location)}"
+            f"{_location(spark, location)}"
         )
         return True
     present = spark.table(_identifier(name)).columns
@@ -69,6 +71,11 @@ def _columns(fields: Iterable[StructField]) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    # The catalog would take a relative path to start at its own folder, not the working directory.
+    return f"LOCATION {_literal(FileSystem(spark, path).qualified(path))}"
+
+
 def _identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 

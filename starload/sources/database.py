@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.operators.ordering import running_totals
-from starload.sources.scratch import unique_name
+from starload.scratch import unique_name
 
 _APPEND_ATTEMPTS = 3
 _PLAIN_TEXT = "[0-9A-Za-z]+"
 # Derby reports that it has dropped a database by raising an error with this SQL state.
 _DERBY_DROPPED = "08006"
+# No log file in the working directory, and pages and locks that suit bulk loads.
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.rowLocking": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -94,10 +100,8 @@ def embedded_database(spark: SparkSession, attributes: str = "") -> Iterator[Dat
     """
     if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
         raise ValueError("Executors cannot reach an embedded database; give a JDBC address")
-    system_properties = spark._jvm.java.lang.System.getProperties()
-    system_properties.putIfAbsent(
-        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-    )
+    for key, value in _DERBY_SETTINGS.items():
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(key, value)
     url = f"jdbc:derby:memory:{unique_name('starload')}"
     Database(spark, f"{url};create=true;{attributes}").connect().close()
     try:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from starload.scratch import unique_name
+
 
 class FileSystem:
     """The Hadoop file system that holds `location`. It offers no way to delete anything."""
@@ -10,8 +12,12 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with the file system's scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern, sorted."""
+        """The qualified paths that match a pattern, sorted."""
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
@@ -29,7 +35,7 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
-        draft = f"{path}.draft"
+        draft = f"{unique_name(path)}.draft"
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())

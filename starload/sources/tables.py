@@ -63,6 +63,12 @@ class VersionedTable:
         folders = self.partitions().values() if self.partition_by else [dirname(marker)]
         return self._scan(schema, list(folders))
 
+    def read_by_name(self) -> DataFrame:
+        """The table as SQL users see it. It is registered first if this session lacks it."""
+        if not self.spark.catalog.tableExists(self.name):
+            self.register()
+        return self.spark.table(self.name)
+
     def folder(self) -> str:
         """The newest published folder, which holds all of an unpartitioned table."""
         return dirname(self._newest_marker())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.sales import model_category, sale_date
 from starload.operators.frames import cached
-from starload.operators.merge import merge_into
+from starload.sources.rewrites import merge_into
 from starload.sources.tables import VersionedTable
 from starload.streaming.runner import run_available
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.model import FIRST_MARK, SALE_COLUMNS, SALE_IDS, SALE_SCHEMA
-from starload.operators.compaction import compact
 from starload.operators.duplicates import missing_copies, unseen_rows
 from starload.operators.frames import arranged_for_writing, local_frame
-from starload.operators.merge import latest_rows, merge_into
-from starload.sources.scratch import unique_name
+from starload.operators.merge import latest_rows
+from starload.scratch import unique_name
+from starload.sources.rewrites import compact, merge_into
 from starload.sources.tables import VersionedTable
 from starload.sources.watermark import HighWaterMark
 from starload.warehouse.layout import BATCH, DELIVERY, DateBlocks, batched_table, on_dates_of

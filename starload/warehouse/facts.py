@@ -7,8 +7,8 @@ from starload.model import DATE, FACT_COLUMNS, FACT_KEYS, SALE_IDS
 from starload.operators.dimensions import DimensionTables, resolve_keys
 from starload.operators.frames import arranged_for_writing
 from starload.operators.joins import lookup
-from starload.operators.merge import merge_into
-from starload.sources.scratch import materialise
+from starload.scratch import materialise
+from starload.sources.rewrites import merge_into
 from starload.sources.tables import VersionedTable
 from starload.warehouse.layout import DateBlocks
 
@@ -28,19 +28,24 @@ class FactTable:
 
     def read(self) -> DataFrame:
         """The facts, read by the table's qualified name."""
-        return self.table.spark.table(self.table.name).select(*FACT_COLUMNS)
+        return self.table.read_by_name().select(*FACT_COLUMNS)
 
     def overwrite(self, facts: DataFrame, dates: DataFrame) -> None:
         """Create or replace the table. `dates` is the date dimension that the facts refer to."""
         rows = self._in_blocks(facts, dates)
         self.table.overwrite(arranged_for_writing(rows, self.blocks.column))
 
-    def merge(self, facts: DataFrame, dates: DataFrame) -> None:
-        """Let the facts replace the stored ones with the same four keys, and keep all others."""
-        if self.table.exists():
-            merge_into(self.table, materialise(self._in_blocks(facts, dates)), FACT_KEYS)
-        else:
+    def merge(self, facts: DataFrame, dates: DataFrame) -> DataFrame:
+        """Let the facts replace the stored ones with the same four keys, and keep all others.
+
+        Returns the merged-in facts in a form that can be read again without computing them.
+        """
+        if not self.table.exists():
             self.overwrite(facts, dates)
+            return self.table.read().select(*FACT_COLUMNS)
+        source = materialise(self._in_blocks(facts, dates))
+        merge_into(self.table, source, FACT_KEYS)
+        return source.select(*FACT_COLUMNS)
 
     def refresh_dates(
         self, sales: DataFrame, arrived: DataFrame, dimensions: DimensionTables

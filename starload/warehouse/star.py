@@ -58,7 +58,7 @@ class Star:
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """A dimension, read by its qualified name."""
-        return self.spark.table(self.dimension_table(dimension).name)
+        return self.dimension_table(dimension).read_by_name()
 
     def dimensions(self) -> dict[Dimension, DataFrame]:
         """All four dimensions."""

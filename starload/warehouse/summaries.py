@@ -8,7 +8,7 @@ from starload.model import SALE_IDS
 from starload.operators.frames import local_frame, union_all
 from starload.operators.joins import lookup
 from starload.operators.merge import latest_rows
-from starload.sources.scratch import materialise
+from starload.scratch import materialise
 from starload.sources.tables import VersionedTable
 from starload.warehouse.layout import DELIVERY, on_dates_of
 

@@ -120,13 +120,13 @@ class WideSales:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.table.spark.table(self.table.name).drop(_CATEGORY_FOLDER)
+        return self.table.read_by_name().drop(_CATEGORY_FOLDER)
 
     def read_category(self, category: str | None) -> DataFrame:
         """The rows of one category, read from its folder alone."""
         value = F.lit(category).cast("string")
         return (
-            self.table.spark.table(self.table.name)
+            self.table.read_by_name()
             .where(F.col(_CATEGORY_FOLDER) == folder_name(value))
             .where(F.col("model_category").eqNullSafe(value))
             .drop(_CATEGORY_FOLDER)

@@ -5,7 +5,7 @@ from collections.abc import Hashable, Iterable
 from itertools import combinations
 
 
-def components[Node: Hashable](edges: Iterable[tuple[Node, Node]]) -> list[set[Node]]:
+def components(edges: Iterable[tuple[Hashable, Hashable]]) -> list[set]:
     """The connected components, by a search from every node."""
     neighbours = defaultdict(set)
     for one, other in edges:

@@ -7,12 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starload.session import build_session
-from starload.sources.scratch import unique_name
+from starload.scratch import unique_name
+from starload.session import build_session, setting
 from starload.warehouse.refresh import Warehouse
 from starload.warehouse.star import Star
 from tests import odd_data
-from tests.builders import setting
 
 
 @pytest.fixture(scope="session")

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starload.operators.frames import local_frame
+from starload.session import setting
 from starload.sources.csv_files import write_lines
 from starload.sources.database import embedded_database
 from starload.sources.tables import VersionedTable
 from starload.warehouse.landing import Landing, landing_table, load_database
-from tests.builders import HEADER, files_in, landing_of, sale, setting, write_csv
+from tests.builders import HEADER, files_in, landing_of, sale, write_csv
 from tests.comparison import bag
 
 LINE = "BR01,DLR01,Alp-M1,100,1,DT00001,1,1,2020,North,Cole Cars,Alpha"

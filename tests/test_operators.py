@@ -14,7 +14,8 @@ from starload.operators.joins import lookup
 from starload.operators.merge import latest_rows, upsert
 from starload.operators.ordering import number_rows, running_totals, top_per_group
 from starload.operators.statistics import exact_median, majority_vote
-from tests.builders import plan_of, setting
+from starload.session import setting
+from tests.builders import plan_of
 from tests.comparison import bag
 
 

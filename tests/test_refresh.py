@@ -1,17 +1,18 @@
 """The whole flow on two small deliveries, worked out by hand, and its command line."""
 
 import json
+import os
 
 import pytest
 
 from starload import cli
 from starload.analytics.reports import units_by_year_branch
 from starload.model import BRANCH, DATE, DEALER, MODEL, SALE_IDS
+from starload.scratch import unique_name
 from starload.sources.database import embedded_database
-from starload.sources.scratch import unique_name
 from starload.warehouse.facts import FactTable
 from starload.warehouse.landing import landing_table
-from starload.warehouse.refresh import Audit
+from starload.warehouse.refresh import Audit, Warehouse
 from tests.builders import HEADER, files_in, write_csv
 from tests.comparison import bag
 
@@ -86,6 +87,16 @@ def test_two_deliveries_give_the_expected_star(spark, warehouse, deliver, tmp_pa
     assert warehouse.refresh(inbox, full=True) == AFTER_SECOND
 
 
+def test_each_run_may_have_a_new_catalog_and_a_relative_path(spark, deliver, tmp_path):
+    def opened():
+        location = os.path.relpath(tmp_path / "dealer's warehouse")
+        return Warehouse(spark, location, unique_name("silver"), unique_name("gold"))
+
+    assert opened().refresh(os.path.relpath(deliver(1, FIRST))) == AFTER_FIRST
+    assert opened().refresh(os.path.relpath(deliver(2, SECOND))) == AFTER_SECOND
+    assert opened().star.described_facts().where("branch_name = 'North Hub'").count() == 3
+
+
 def test_the_flow_can_go_through_a_sql_landing_table(spark, warehouse, deliver):
     with embedded_database(spark) as database:
         table = landing_table(database, "landing")

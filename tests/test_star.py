@@ -6,8 +6,8 @@ from starload.analytics.audits import fact_integrity
 from starload.model import BRANCH, DATE, DEALER, DIMENSIONS, FACT_SCHEMA
 from starload.operators.dimensions import empty_dimension
 from starload.operators.frames import local_frame
+from starload.scratch import unique_name
 from starload.sources.datasets import DataFolder
-from starload.sources.scratch import unique_name
 from starload.sources.tables import VersionedTable
 from starload.warehouse import upkeep
 from starload.warehouse.facts import build_facts

@@ -6,10 +6,11 @@ import pytest
 
 from starload.model import DEALER, SALE_SCHEMA
 from starload.operators.frames import local_frame
+from starload.session import setting
 from starload.streaming import loads, reports, runner
 from starload.warehouse.bronze import Bronze
 from starload.warehouse.layout import BATCH
-from tests.builders import HEADER, sale, sales_of, setting, write_csv
+from tests.builders import HEADER, sale, sales_of, write_csv
 from tests.comparison import bag
 
 

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from starload.operators.frames import local_frame
-from starload.operators.merge import merge_into
+from starload.scratch import materialise, shared_folder, unique_name
 from starload.sources.csv_files import csv_table
-from starload.sources.scratch import materialise, shared_folder, unique_name
+from starload.sources.rewrites import merge_into
 from starload.sources.tables import VersionedTable
 from starload.sources.watermark import HighWaterMark
 from starload.warehouse.star import Star
