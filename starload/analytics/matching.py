@@ -1,14 +1,10 @@
 """Mapping dealer ids to master records by probabilistic record linkage.
 
 A record is a dealer id as written. Pairs of records are compared on ids, names, branches and
-selling periods. No one has labelled them, so how much each kind of agreement counts is learned by
-expectation maximisation, after Fellegi and Sunter, "A theory for record linkage" (1969).
+selling periods. No one has labelled them, so how much each kind of agreement counts is learned
+from the pairs themselves.
 """
 
-import math
-from collections.abc import Mapping
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +12,16 @@ from starload.analytics.identities import is_usable_id, linking_name
 from starload.functions.sales import sale_date
 from starload.functions.text import empty_to_null
 from starload.operators.components import connected_groups
-from starload.operators.frames import local_frame, union_all, union_labelled
+from starload.operators.frames import union_all, union_labelled
 from starload.operators.joins import lookup
+from starload.operators.linkage import with_match_probability
 from starload.operators.similarity import near_pairs
 from starload.scratch import checkpoint, materialise
 
 # A pair is of one of three kinds: two spellings of an id, a business and the new id that it
 # carried on under, or two unrelated businesses. These are the expected rates of each comparison's
-# outcomes within the three. Learning starts from them, and leans on them where pairs are few.
-EXPECTED = {
+# outcomes within the three. Learning starts from them.
+EXPECTED_RATES = {
     "id": {
         "same": (0.98, 0.001, 0.001),
         "same_number": (0.019, 0.299, 0.099),
@@ -46,15 +43,10 @@ EXPECTED = {
         "other": (0.02, 0.03, 0.55),
     },
 }
-_UNRELATED = 2
-_EXPECTATION_PAIRS = 20
-_LEARNING_STEPS = 50
 _ADJOINING_DAYS = 180
 # Sales dated before this carry a filler date.
 _EARLIEST_SALE = "1901-01-01"
 
-Outcomes = tuple[str | None, ...]
-
 
 def dealer_masters(sales: DataFrame, dealers: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Each usable dealer id of the sales or the dealer dimension, with its master record.
@@ -65,46 +57,11 @@ def dealer_masters(sales: DataFrame, dealers: DataFrame, threshold: float = 0.9)
     """
     evidence = materialise(_evidence(sales, dealers))
     records = materialise(_records(evidence))
-    names = checkpoint(evidence.select("dealer_id", "name").dropna().distinct())
-    near_names = materialise(near_pairs(names.select("name").distinct()).drop("distance"))
+    names = evidence.select("name").dropna().distinct()
+    near_names = materialise(near_pairs(names).drop("distance"))
     pairs = materialise(_candidates(evidence, records, near_names))
-    compared = checkpoint(_compare(pairs, evidence, records))
-
-    tally = {tuple(row[:-1]): row[-1] for row in compared.groupBy(*EXPECTED).count().collect()}
-    chances = local_frame(
-        sales.sparkSession,
-        [(*outcomes, chance) for outcomes, chance in match_probabilities(tally).items()],
-        ", ".join([*(f"{name} string" for name in EXPECTED), "match_probability double"]),
-    ).where(F.col("match_probability") >= threshold)
-    links = lookup(compared, chances, list(EXPECTED), "inner", null_safe=True)
-    return _with_masters(records, links)
-
-
-def match_probabilities(tally: Mapping[Outcomes, int]) -> dict[Outcomes, float]:
-    """From how many pairs show each combination of outcomes, the chance that such a pair matches.
-
-    A missing outcome is evidence for neither side.
-    """
-    expected = {
-        (name, outcome): np.array(rates)
-        for name, outcomes in EXPECTED.items()
-        for outcome, rates in outcomes.items()
-    }
-    rates, pairs_of_kind, kinds = expected, np.ones(3), {}
-    for _ in range(_LEARNING_STEPS):
-        seen = {key: _EXPECTATION_PAIRS * rate for key, rate in expected.items()}
-        for outcomes, pairs in tally.items():
-            keys = [key for key in zip(EXPECTED, outcomes) if key in rates]
-            likelihood = pairs_of_kind * math.prod(rates[key] for key in keys)
-            kinds[outcomes] = likelihood / likelihood.sum()
-            for key in keys:
-                seen[key] += pairs * kinds[outcomes]
-        pairs_of_kind = np.ones(3) + sum(tally[outcomes] * kinds[outcomes] for outcomes in tally)
-        rates = {
-            (name, outcome): count / sum(seen[name, other] for other in EXPECTED[name])
-            for (name, outcome), count in seen.items()
-        }
-    return {outcomes: float(1 - kind[_UNRELATED]) for outcomes, kind in kinds.items()}
+    scored = with_match_probability(checkpoint(_compare(pairs, evidence, records)), EXPECTED_RATES)
+    return _with_masters(records, scored.where(F.col("match_probability") >= threshold))
 
 
 def _plain_id(name: str) -> Column:
@@ -187,7 +144,7 @@ def _candidates(evidence: DataFrame, records: DataFrame, near_names: DataFrame)
 
 def _compare(pairs: DataFrame, evidence: DataFrame, records: DataFrame) -> DataFrame:
     """The outcome of each comparison for each pair; null where a record has nothing to compare."""
-    sides = records.selectExpr("dealer_id", "struct(first, last, sale_rows, dealer_name)")
+    sides = records.selectExpr("dealer_id", "struct(first, last, dealer_name)")
     compared = lookup(pairs, sides.toDF("dealer_id", "own"), ["dealer_id"])
     compared = lookup(compared, sides.toDF("leader_id", "leader"), ["leader_id"], key_source=pairs)
     for trait in ("name", "branch"):
@@ -237,6 +194,7 @@ def _overlap(pairs: DataFrame, evidence: DataFrame, trait: str) -> DataFrame:
 
 
 def _with_masters(records: DataFrame, links: DataFrame) -> DataFrame:
+    """Every record with the largest record that the links connect it to."""
     groups = connected_groups(records.select("dealer_id"), links.select("dealer_id", "leader_id"))
     grouped = checkpoint(records.join(groups, "dealer_id"))
     masters = grouped.groupBy("group_id").agg(

@@ -43,9 +43,10 @@ def versions(rows: DataFrame, key: str, value: str, time: str) -> DataFrame:
     greatest counts. `valid_to` is exclusive, and null for the current version.
     """
     in_order = Window.partitionBy(key).orderBy(time)
+    stated = rows.where(F.isnotnull(key) & F.isnotnull(value) & F.isnotnull(time))
     valid_to = F.lead(time).over(in_order)
     return (
-        latest_version(rows.dropna(subset=[key, value, time]), [key, time], [value])
+        latest_version(stated, [key, time], [value])
         .withColumn("continues", F.lag(value).over(in_order).eqNullSafe(F.col(value)))
         .where("NOT continues")
         .select(

@@ -47,7 +47,7 @@ def majority_vote(rows: DataFrame, group_by: Sequence[str], value: str) -> DataF
 
     `votes` counts the winner's rows and `candidates` the distinct values voted for.
     """
-    tally = rows.dropna(subset=[value]).groupBy(*group_by, value).count()
+    tally = rows.where(F.isnotnull(value)).groupBy(*group_by, value).count()
     winner = F.min(F.struct((-F.col("count")).alias("negated_votes"), value))
     return (
         tally.groupBy(*group_by)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.analytics import audits, prices
+from starload.analytics import fact_audits, landing_audits, member_audits, prices
 from starload.model import DATE, FIRST_MARK
 from starload.operators.profiling import profile_columns, row_counts
 from starload.sources.datasets import DIMENSION_TABLES, DataFolder
@@ -18,14 +18,14 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each delivery breaks each validation rule."""
-    return audits.delivery_quality(DataFolder(spark, data_dir).landing())
+    return landing_audits.delivery_quality(DataFolder(spark, data_dir).landing())
 
 
 def date_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed date tokens in landing, and which of them would stall the high-water mark."""
     data = DataFolder(spark, data_dir)
     mark = greatest_mark(data.table("stored_mark"), FIRST_MARK)
-    return audits.malformed_tokens(data.landing(), mark)
+    return landing_audits.malformed_tokens(data.landing(), mark)
 
 
 def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids on about 1% of the landed rows or more, which would skew the star's joins."""
-    return audits.frequent_ids(DataFolder(spark, data_dir).sales())
+    return landing_audits.frequent_ids(DataFolder(spark, data_dir).sales())
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,21 +45,21 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch and dealer ids with several names, which a plain DISTINCT would store twice."""
-    return audits.name_conflicts(DataFolder(spark, data_dir).sales())
+    return member_audits.name_conflicts(DataFolder(spark, data_dir).sales())
 
 
 def fact_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and dangling fact keys, unused dimension rows and repeated ids in the stored star."""
     data = DataFolder(spark, data_dir)
-    return audits.fact_integrity(data.facts(), data.dimensions())
+    return fact_audits.fact_integrity(data.facts(), data.dimensions())
 
 
 def fact_grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key combinations that occur more than once in the stored fact."""
-    return audits.grain_duplicates(DataFolder(spark, data_dir).facts())
+    return fact_audits.grain_duplicates(DataFolder(spark, data_dir).facts())
 
 
 def bronze_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bronze against the stored fact per date token, to find days that need reloading."""
     data = DataFolder(spark, data_dir)
-    return audits.reconcile(data.table("stored_bronze"), data.facts(), data.dimension(DATE))
+    return fact_audits.reconcile(data.table("stored_bronze"), data.facts(), data.dimension(DATE))

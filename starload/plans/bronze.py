@@ -8,7 +8,7 @@ from starload.operators.frames import local_frame
 from starload.operators.joins import lookup
 from starload.plans.workspace import Workspace
 from starload.sources.datasets import DataFolder
-from starload.warehouse.bronze import ADOPTED_BATCH, Bronze, CorrectedBronze
+from starload.warehouse.bronze import ADOPTED_BATCH, TARGET_FILE_BYTES, Bronze, CorrectedBronze
 from starload.warehouse.layout import BATCH, DELIVERY, delivery_numbers
 
 
@@ -73,12 +73,14 @@ def bronze_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read()
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Store one bronze batch per delivery, compact them by year, and describe each year's files."""
     bronze = Workspace(spark).bronze()
     batch = F.concat(F.lit("delivery_"), F.col(DELIVERY)).alias(BATCH)
     bronze.table.overwrite(DataFolder(spark, data_dir).landing().select(*SALE_COLUMNS, batch))
-    bronze.compact()
+    bronze.compact(target_file_bytes)
     return (
         bronze.read()
         .withColumn("file", F.input_file_name())

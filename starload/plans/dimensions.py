@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.analytics import audits
+from starload.analytics import member_audits
 from starload.model import BRANCH, DATE, DEALER, DIMENSIONS, MODEL
 from starload.operators.dimensions import Dimension, member_changes, next_key, with_load_outcome
 from starload.operators.frames import union_labelled
@@ -44,13 +44,13 @@ def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a gold load: existing, new and absent members per dimension, and the next key."""
     data = DataFolder(spark, data_dir)
-    return audits.member_counts(data.sales(), data.dimensions())
+    return member_audits.member_counts(data.sales(), data.dimensions())
 
 
 def dimension_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a gold load: each distinct member of silver with its stored key, or marked as new."""
     data = DataFolder(spark, data_dir)
-    return audits.member_keys(refine(data.sales()), data.dimensions())
+    return member_audits.member_keys(refine(data.sales()), data.dimensions())
 
 
 def surrogate_keys_dense(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def surrogate_keys_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and renames that each delivery causes in the branch and dealer dimensions."""
-    return audits.name_changes(DataFolder(spark, data_dir).landing())
+    return member_audits.name_changes(DataFolder(spark, data_dir).landing())
 
 
 def dealer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.analytics import audits
+from starload.analytics import fact_audits
 from starload.model import DATE, FACT_KEYS
 from starload.operators.joins import lookup
 from starload.operators.merge import with_merge_outcome
@@ -33,7 +33,8 @@ def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date key, what merging the sales into the stored fact would do. Nothing is written."""
     data = DataFolder(spark, data_dir)
-    return audits.fact_merge_preview(data.facts(), build_facts(data.sales(), data.dimensions()))
+    source = build_facts(data.sales(), data.dimensions())
+    return fact_audits.fact_merge_preview(data.facts(), source)
 
 
 def fact_refresh_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:

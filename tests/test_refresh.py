@@ -1,4 +1,4 @@
-"""The whole flow on two small deliveries, worked out by hand, and its command line."""
+"""The whole flow on two small, made-up deliveries, worked out by hand, and its command line."""
 
 import json
 import os

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starload.analytics.audits import fact_integrity
+from starload.analytics.fact_audits import fact_integrity
 from starload.model import BRANCH, DATE, DEALER, DIMENSIONS, FACT_SCHEMA
 from starload.operators.dimensions import empty_dimension
 from starload.operators.frames import local_frame
