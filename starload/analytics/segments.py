@@ -40,7 +40,8 @@ def dealer_segments(sales: DataFrame, segments: int = 4, restarts: int = 6) -> D
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", _standardised_logs(profiles))
-    starts = [KMeans(k=segments, seed=seed, initSteps=4) for seed in range(restarts)]
+    # The block solver fails when there are fewer distinct dealers than segments.
+    starts = [KMeans(k=segments, seed=seed, initSteps=4, solver="row") for seed in range(restarts)]
     fits = [partial(start.fit, points) for start in starts]
     best = min(run_together(sales.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
 

@@ -24,27 +24,34 @@ def lookup(
     *,
     null_safe: bool = False,
     key_source: DataFrame | None = None,
+    measure: bool = True,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row, or a few, per value of `keys`.
 
     Nothing is broadcast on trust. Spark does so itself when a side is within
-    `spark.sql.autoBroadcastJoinThreshold`. A table whose estimate is above that is written out
-    and measured, because estimates of aggregates are far too high. If it really is large, both
-    sides are shuffled, with the hot keys of `rows` spread over several tasks.
+    `spark.sql.autoBroadcastJoinThreshold`. Its estimates of aggregates are far too high, so a table
+    that seems larger is written out and measured; turn `measure` off for one that is about as large
+    as its input. If it is large, both sides are shuffled, with the hot keys of `rows` salted.
 
     `key_source` is a frame with the same key values as `rows` that is cheaper to scan, such as
     the start of a chain of lookups. With `null_safe`, null matches null.
     """
+    # Equal numbers of different types have different hashes, and so would get different salts.
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
     key_source = rows if key_source is None else key_source
-    if not (is_small(table) or is_small(key_source)):
+    needs_salt = not (is_small(table) or is_small(key_source))
+    if needs_salt and measure:
         table = materialise(table)
-        if not is_small(table):
-            salts = _salt_count(key_source, keys)
-            # A retried task keeps its partition id, and copies of one row are split as well.
-            rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-            return _join(rows, table, [*keys, _SALT], how, null_safe).drop(_SALT)
-    return _join(rows, table, keys, how, null_safe)
+        needs_salt = not is_small(table)
+    if not needs_salt:
+        return _join(rows, table, keys, how, null_safe)
+
+    salts = _salt_count(key_source, keys)
+    # A retried task keeps its partition id, and copies of one row are split as well.
+    rows = _salted(rows, keys, F.spark_partition_id() % salts)
+    table = _salted(table, keys, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(rows, table, [_SALT, *keys], how, null_safe).drop(_SALT)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -63,6 +70,11 @@ def _join(
     return joined.drop(*renamed.values())
 
 
+def _salted(rows: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    # Hashed with the keys, the salt also settles nearly every comparison when the join sorts.
+    return rows.withColumn(_SALT, salt).withColumn(_SALT, F.xxhash64(_SALT, *keys))
+
+
 def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Over how many tasks a key's rows must be spread for each task to get a fair share."""
     key_hash = F.xxhash64(*keys)

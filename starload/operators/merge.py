@@ -21,11 +21,13 @@ def upsert(
 
     The source rows of a key replace its target rows as a group, so repeats on either side are no
     error. Set `require_unique` to refuse a source with repeated keys, as SQL's MERGE does.
+    `source_keys` is a frame with the same keys as the source that is cheaper to compute.
     """
     if require_unique and (repeated := source.groupBy(*keys).count().where("count > 1").first()):
         raise ValueError(f"The source of the merge repeats a key: {repeated.asDict()}")
     replaced = (source if source_keys is None else source_keys).select(*keys).distinct()
-    return lookup(target, replaced, keys, "anti", null_safe=True).unionByName(source)
+    kept = lookup(target, replaced, keys, "anti", null_safe=True, measure=False)
+    return kept.unionByName(source)
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -54,7 +56,8 @@ def with_merge_outcome(
         .where("held > 0")
         .select(*keys, F.expr("IF(offered > 0, 'updated', 'kept') AS outcome"))
     )
-    return lookup(merged, earlier_keys, keys, null_safe=True).fillna({"outcome": "inserted"})
+    labelled = lookup(merged, earlier_keys, keys, null_safe=True, measure=False)
+    return labelled.fillna({"outcome": "inserted"})
 
 
 def preview_merge(

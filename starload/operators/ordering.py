@@ -1,4 +1,8 @@
-"""Numbering, running totals and top-k over a global order, without a single-task window."""
+"""Numbering, running totals and top-k over a global order, without a single-task window.
+
+The order is cut into one slice per task. Only one row of totals per slice is collected, which
+tells each slice where to start counting.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -51,7 +55,7 @@ def top_per_group(
 
 
 def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Cut the order into one slice per task. The cuts vary by run, so they are made only once."""
+    """The rows in sorted slices. Spark samples the cuts anew each time, so they are made once."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     ids = {_SLICE: F.spark_partition_id(), _ROW_ID: F.monotonically_increasing_id()}
     return checkpoint(ordered.withColumns(ids))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.frames import spread_out, union_all
-from starload.operators.joins import lookup
+from starload.operators.joins import is_small, lookup
 from starload.scratch import materialise
 
 MAX_DISTANCE = 2
@@ -109,8 +109,10 @@ def _candidates(hashed: DataFrame) -> DataFrame:
     anchors = hashed.where("is_anchor").selectExpr(
         "bucket", "struct(text, filling_1, filling_2) AS anchor"
     )
+    # Broadcast anchors would leave all the comparing to the few tasks that read the table.
+    probes = spread_out(hashed) if is_small(anchors) else hashed
     return (
-        lookup(spread_out(hashed), anchors, ["bucket"], "inner", key_source=hashed)
+        lookup(probes, anchors, ["bucket"], "inner", measure=False)
         .where("text <> anchor.text")
         .where("(filling_1 = anchor.filling_1 OR filling_2 = anchor.filling_2) IS NOT TRUE")
         .selectExpr("least(text, anchor.text) AS text_a", "greatest(text, anchor.text) AS text_b")

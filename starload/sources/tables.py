@@ -112,10 +112,10 @@ class VersionedTable:
         """Make `rows` the content of one partition: an append that is safe to repeat."""
         self.publish(self.stage_partition(value, rows))
 
-    def stage(self, rows: DataFrame, replaces_table: bool = True, **options: str | int) -> Draft:
+    def stage(self, rows: DataFrame, replaces_table: bool = True) -> Draft:
         """Write rows without showing them to readers."""
         folder = self._next_folder()
-        self._writer(rows).options(**options).save(folder, partitionBy=self.partition_by)
+        self._writer(rows).save(folder, partitionBy=self.partition_by)
         return Draft(folder, rows.schema, replaces_table)
 
     def stage_partition(self, value: str | int, rows: DataFrame) -> Draft:

@@ -1,4 +1,8 @@
-"""The warehouse's loads as streams."""
+"""The warehouse's loads as streams.
+
+A batch is stored under its number, which the checkpoint counts. So a checkpoint and the tables
+that its stream writes belong together: a new checkpoint needs new tables.
+"""
 
 from functools import partial
 

@@ -55,8 +55,8 @@ class YearlyTotals:
         gained = ledger.where(F.col(DELIVERY) == delivery_no)
         earlier = on_dates_of(gained, ledger.where(F.col(DELIVERY) < delivery_no))
         resent = gained.select(*SALE_IDS).distinct()
-        corrected = materialise(lookup(earlier, resent, SALE_IDS, "semi", null_safe=True))
-        lost = latest_rows(corrected, SALE_IDS, DELIVERY).selectExpr(
+        corrected = lookup(earlier, resent, SALE_IDS, "semi", null_safe=True)
+        lost = latest_rows(materialise(corrected), SALE_IDS, DELIVERY).selectExpr(
             *_GROUP, *(f"-{name} AS {name}" for name in _TOTALS)
         )
         self.summary.overwrite(

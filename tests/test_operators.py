@@ -50,6 +50,11 @@ def test_lookup_spreads_copies_of_a_hot_row(spark, without_broadcasts, many_task
         assert largest_task_share(lookup(rows, table, ["key"])) < 0.15
 
 
+def test_lookup_refuses_keys_of_different_types_even_on_small_tables(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(3), spark.range(3).selectExpr("CAST(id AS INT) AS id"), ["id"])
+
+
 def test_lookup_leaves_the_rows_in_place_if_the_table_turns_out_small(spark):
     rows = spark.range(5_000_000).selectExpr("id % 10 AS key", "id")
     plan = plan_of(lookup(rows, rows.groupBy("key").count(), ["key"]))

@@ -161,3 +161,10 @@ def test_equal_dealers_share_a_segment_and_few_kinds_get_one_each(spark, prices)
     sales = sales_of(spark, *(sale(dealer_id=f"D{n}", revenue=p) for n, p in enumerate(kinds)))
     found = dealer_segments(sales).select("typical_price", "segment").distinct().collect()
     assert sorted(row.segment for row in found) == list(range(len(prices)))
+
+
+@pytest.mark.parametrize("dealers", [1, 3, 4])
+def test_very_few_dealers_get_a_segment_each(spark, dealers):
+    kinds = [sale(dealer_id=f"D{n}", units_sold=n + 1, revenue=10**n) for n in range(dealers)]
+    sales = sales_of(spark, *(row for n, row in enumerate(kinds) for _ in range(n + 1)))
+    assert [row.segment for row in sorted(dealer_segments(sales).collect())] == list(range(dealers))
