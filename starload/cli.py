@@ -3,14 +3,15 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from starload.plans.directory import jobs
 from starload.session import build_session
 from starload.sources.csv_files import CRLF
-from starload.sources.database import Database
+from starload.sources.database import Database, DatabaseTable
 from starload.warehouse.bronze import TARGET_FILE_BYTES
 from starload.warehouse.landing import landing_table
 from starload.warehouse.layout import DateBlocks
@@ -22,6 +23,8 @@ _MEGABYTE = 2**20
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.command(options)
 
 
@@ -40,19 +43,22 @@ def _parser() -> argparse.ArgumentParser:
         default=DateBlocks().tokens,
         help="date tokens per partition of the fact; fixed once the fact exists",
     )
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--jdbc-url", help="load bronze through a landing table in this database")
+    database.add_argument("--jdbc-table", default="landed_sales")
 
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(
+        name: str, command: Callable, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
         subparser.set_defaults(command=command)
         return subparser
 
-    refresh = add("refresh", _refresh, stored)
+    refresh = add("refresh", _refresh, stored, database)
     refresh.add_argument("inbox", help="folder with one subfolder delivery_no=N per delivery")
     refresh.add_argument("--full", action="store_true", help="rebuild silver from all of bronze")
-    refresh.add_argument("--lf", action="store_true", help="lines end in LF rather than CRLF")
-    refresh.add_argument("--jdbc-url", help="load bronze through a landing table in this database")
-    refresh.add_argument("--jdbc-table", default="landed_sales")
-    add("recover", _recover, stored)
+    refresh.add_argument("--crlf", action="store_true", help="only CRLF ends a line")
+    add("recover", _recover, stored, database)
     compact = add("compact", _compact, stored)
     compact.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE)
     add("unused", _unused, stored)
@@ -79,19 +85,26 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     )
 
 
+def _sql_landing(options: argparse.Namespace) -> DatabaseTable | None:
+    if not options.jdbc_url:
+        return None
+    return landing_table(Database(_session(options), options.jdbc_url), options.jdbc_table)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """Load new deliveries through to the star and print the audit."""
-    line_end = "\n" if options.lf else CRLF
-    warehouse, table = _warehouse(options), None
-    if options.jdbc_url:
-        table = landing_table(Database(warehouse.spark, options.jdbc_url), options.jdbc_table)
-    audit = warehouse.refresh(options.inbox, full=options.full, line_end=line_end, through=table)
+    audit = _warehouse(options).refresh(
+        options.inbox,
+        full=options.full,
+        line_end=CRLF if options.crlf else None,
+        through=_sql_landing(options),
+    )
     print(json.dumps(audit._asdict()))
 
 
 def _recover(options: argparse.Namespace) -> None:
     """Take in the late and undated rows that the mark skipped and print the audit."""
-    print(json.dumps(_warehouse(options).recover_late_rows()._asdict()))
+    print(json.dumps(_warehouse(options).recover_late_rows(_sql_landing(options))._asdict()))
 
 
 def _compact(options: argparse.Namespace) -> None:

@@ -8,6 +8,7 @@ from starload.model import SALE_COLUMNS
 from starload.operators.frames import arranged_for_writing
 from starload.plans.workspace import Workspace
 from starload.scratch import checkpoint, unique_name
+from starload.sources.csv_files import CRLF
 from starload.sources.database import Database, DatabaseTable, embedded_database
 from starload.sources.datasets import DataFolder
 from starload.warehouse import landing
@@ -24,7 +25,7 @@ def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     workspace.deliver(*workspace.pack_csv(DataFolder(spark, data_dir).table("csv_lines")))
     layer = landing.Landing(spark, workspace.path("landing"))
-    layer.load(workspace.inbox)
+    layer.load(workspace.inbox, CRLF)
     return layer.read()
 
 

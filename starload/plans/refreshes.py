@@ -8,6 +8,7 @@ from starload.model import FACT_COLUMNS
 from starload.operators.frames import local_frame
 from starload.plans.workspace import Workspace
 from starload.session import run_together
+from starload.sources.csv_files import CRLF
 from starload.sources.datasets import DataFolder
 from starload.warehouse.refresh import Audit
 from starload.warehouse.silver import refine
@@ -30,7 +31,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, audits = workspace.warehouse(), []
     for delivery in workspace.pack_csv(DataFolder(spark, data_dir).table("csv_lines")):
         workspace.deliver(delivery)
-        audits.append((delivery, *warehouse.refresh(workspace.inbox)))
+        audits.append((delivery, *warehouse.refresh(workspace.inbox, line_end=CRLF)))
     mark, *counts = Audit._fields
     columns = ["delivery_no int", f"{mark} string", *(f"{name} bigint" for name in counts)]
     return local_frame(spark, audits, ", ".join(columns))

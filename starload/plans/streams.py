@@ -16,6 +16,7 @@ from starload.operators.dimensions import describe_keys, with_load_outcome
 from starload.operators.frames import union_all
 from starload.plans.workspace import Workspace
 from starload.session import setting, shuffle_partitions
+from starload.sources.csv_files import CRLF
 from starload.sources.datasets import DataFolder
 from starload.sources.tables import VersionedTable
 from starload.streaming import loads, reports
@@ -32,9 +33,10 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivered CSV file into bronze exactly once, late and undated rows included."""
     workspace = Workspace(spark)
     bronze, refused = workspace.table("bronze", BATCH), workspace.table("refused", BATCH)
+    checkpoint = workspace.path("checkpoint")
     for wave in _waves(workspace.pack_csv(DataFolder(spark, data_dir).table("csv_lines"))):
         workspace.deliver(*wave)
-        loads.ingest_files(spark, workspace.inbox, bronze, refused, workspace.path("checkpoint"))
+        loads.ingest_files(spark, workspace.inbox, bronze, refused, checkpoint, CRLF)
     file_id = path_value("source_file", "file_id").cast("long").alias("file_id")
     return bronze.read().select(*SALE_COLUMNS, file_id)
 

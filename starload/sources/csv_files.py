@@ -31,10 +31,13 @@ _LOSSLESS_CSV = {
 
 
 def read_lines(
-    reader: DataFrameReader | DataStreamReader, folders: str | list[str], line_end: str = CRLF
+    reader: DataFrameReader | DataStreamReader,
+    folders: str | list[str],
+    line_end: str | None = None,
 ) -> DataFrame:
     """Every line of the files below the folders, for `spark.read` or `spark.readStream`.
 
+    CRLF, LF and CR all end a line, unless `line_end` names one; the others are then ordinary text.
     Large files are split among tasks; `split_start` is the byte at which a line's split begins.
     """
     text = reader.schema("value string").text(folders, lineSep=line_end, recursiveFileLookup=True)

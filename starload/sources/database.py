@@ -18,11 +18,13 @@ _APPEND_ATTEMPTS = 3
 _PLAIN_TEXT = "[0-9A-Za-z]+"
 # Derby reports that it has dropped a database by raising an error with this SQL state.
 _DERBY_DROPPED = "08006"
-# No log file in the working directory, and pages and locks that suit bulk loads.
+# No log file in the working directory, and large pages. Writers take turns at a table, which is
+# faster in Derby than letting them contend for its last page.
 _DERBY_SETTINGS = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
     "derby.storage.pageSize": "32768",
     "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "3600",
 }
 
 
@@ -105,8 +107,7 @@ def embedded_database(spark: SparkSession, attributes: str = "") -> Iterator[Dat
     url = f"jdbc:derby:memory:{unique_name('starload')}"
     Database(spark, f"{url};create=true;{attributes}").connect().close()
     try:
-        # Several writers only contend for the last page of a Derby table.
-        yield Database(spark, url, writers=1)
+        yield Database(spark, url)
     finally:
         try:
             Database(spark, f"{url};drop=true").connect()

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from starload.model import DEALER, FACT_SCHEMA
 from starload.operators.dimensions import Dimension
 from starload.session import run_together
-from starload.sources.csv_files import CRLF, read_lines
+from starload.sources.csv_files import read_lines
 from starload.sources.tables import VersionedTable
 from starload.streaming.runner import run_available, stream_reader
 from starload.warehouse.bronze import Bronze
@@ -40,7 +40,7 @@ def ingest_files(
     bronze: VersionedTable,
     refused: VersionedTable,
     checkpoint: str,
-    line_end: str = CRLF,
+    line_end: str | None = None,
 ) -> None:
     """Load each new CSV file in the inbox once, into two tables partitioned by batch.
 

@@ -89,7 +89,7 @@ class Landing:
             return self.sales.read()
         return local_frame(self.spark, [], LANDING_SCHEMA)
 
-    def load(self, inbox: str, line_end: str = csv_files.CRLF) -> list[int]:
+    def load(self, inbox: str, line_end: str | None = None) -> list[int]:
         """Land the deliveries in the inbox that are not landed yet, and return their numbers.
 
         A delivery is landed whole and once, so its folder must be complete when it appears. One

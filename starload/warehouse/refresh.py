@@ -1,5 +1,6 @@
 """The whole flow in one place: delivered files, landing, bronze, silver and the star."""
 
+import logging
 from posixpath import basename
 from typing import NamedTuple
 
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from starload.operators.profiling import row_counts
 from starload.session import run_together
 from starload.sources.catalog import ensure_schema
-from starload.sources.csv_files import CRLF
 from starload.sources.database import DatabaseTable
 from starload.sources.files import FileSystem
 from starload.sources.tables import VersionedTable
@@ -19,6 +19,8 @@ from starload.warehouse.layout import BATCH, DateBlocks, batched_table
 from starload.warehouse.silver import refine
 from starload.warehouse.star import Star
 
+logger = logging.getLogger(__name__)
+
 
 class Audit(NamedTuple):
     """The state of every layer, measured on the stored tables."""
@@ -73,7 +75,7 @@ class Warehouse:
         inbox: str,
         *,
         full: bool = False,
-        line_end: str = CRLF,
+        line_end: str | None = None,
         through: DatabaseTable | None = None,
     ) -> Audit:
         """Land the new deliveries in the inbox, carry them through to the star, and audit it.
@@ -81,7 +83,8 @@ class Warehouse:
         Given a SQL landing table to go `through`, the deliveries are copied there too, and bronze
         is loaded from that table, along with whatever other systems have written to it.
         """
-        self.landing.load(inbox, line_end)
+        deliveries = self.landing.load(inbox, line_end)
+        logger.info("Landed the deliveries %s", deliveries)
         landed = source = self.landing.read()
         if through:
             load_database(through, landed, self.landing.too_long)
@@ -91,13 +94,17 @@ class Warehouse:
 
     def refresh_from(self, landing: DataFrame, *, full: bool = False) -> None:
         """Load bronze by its mark from any landing table, then bring silver and gold up to date."""
-        self.bronze.load(landing)
+        batch = self.bronze.load(landing)
+        logger.info("Copied %d rows to bronze; the mark is now %r", batch.rows, batch.high)
         self.propagate(full=full)
 
-    def recover_late_rows(self) -> Audit:
-        """Carry the landed rows that the mark skipped through to the star, and audit it."""
+    def recover_late_rows(self, through: DatabaseTable | None = None) -> Audit:
+        """Carry the landed rows that the mark skipped on to the star, and audit it.
+
+        If refreshes go `through` a SQL landing table, the rows are sought there.
+        """
         landed = self.landing.read()
-        self.bronze.recover_late_rows(landed)
+        self.bronze.recover_late_rows(through.read(split_by="date_id") if through else landed)
         self.propagate()
         return self.audit(landed)
 
@@ -111,6 +118,7 @@ class Warehouse:
         done = self._files.glob(f"{self._absorbed}/*[0-9]")
         absorbed = max((int(basename(path)) for path in done), default=0)
         pending = bronze.partitions(after_version=0 if full else absorbed)
+        logger.info("Carrying %d bronze batches through to the star", len(pending))
         if pending.keys() == bronze.partitions().keys():
             self.silver.overwrite(refine(self.bronze.read()))
             self.star.load(self.silver.read())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from starload.operators.frames import local_frame
 from starload.session import setting
-from starload.sources.csv_files import write_lines
+from starload.sources.csv_files import CRLF, write_lines
 from starload.sources.database import embedded_database
 from starload.sources.tables import VersionedTable
 from starload.warehouse.landing import Landing, landing_table, load_database
@@ -69,10 +69,17 @@ def test_loading_a_delivery_again_adds_nothing(landing, tmp_path):
     assert landing.load(str(inbox)) == []
     assert files_in(tmp_path / "landing") == stored
     write_csv(inbox / "delivery_no=02" / "a.csv", [HEADER, LINE], line_end="\n")
-    assert landing.load(str(inbox), line_end="\n") == [2]
+    assert landing.load(str(inbox)) == [2]
     assert bag(landing.read()) == rows_of(sale(), sale(delivery_no=2))
 
 
+def test_a_value_may_hold_a_line_feed_if_only_crlf_ends_a_line(landing, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_csv(inbox / "delivery_no=1" / "a.csv", [HEADER, LINE.replace("North", "North\nHub")])
+    landing.load(str(inbox), CRLF)
+    assert bag(landing.read()) == rows_of(sale(branch_name="North\nHub"))
+
+
 def test_a_long_file_is_laid_out_in_parts_that_repeat_its_header(spark, tmp_path):
     rows = [(1, 10 + number, text) for number, text in enumerate(["head", "a", "", "c", "d"])]
     lines = local_frame(spark, reversed(rows), "file_id int, line_no long, line_text string")

@@ -103,6 +103,7 @@ def test_the_flow_can_go_through_a_sql_landing_table(spark, warehouse, deliver):
         assert warehouse.refresh(deliver(1, FIRST), through=table) == AFTER_FIRST
         assert warehouse.refresh(deliver(2, SECOND), through=table) == AFTER_SECOND
         assert database.count("landing") == AFTER_SECOND.landing_rows
+        assert warehouse.recover_late_rows(through=table).fact_rows == AFTER_SECOND.landing_rows
 
 
 def test_a_refresh_that_fails_at_the_fact_is_finished_by_the_next(warehouse, deliver, monkeypatch):
