@@ -30,7 +30,7 @@ def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `group_id` and `group_size` to a column of distinct nodes, given two columns of edges."""
     (node,) = nodes.columns
-    leaders = _final_leaders(edges.toDF("node", "neighbour")).toDF(node, "leader")
+    leaders = component_leaders(edges).toDF(node, "leader")
     leader_or_self = F.coalesce("leader", node)
     led = checkpoint(lookup(nodes, leaders, [node]).withColumn("leader", leader_or_self))
     groups = led.groupBy("leader").agg(
@@ -39,9 +39,9 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(led, groups, ["leader"]).drop("leader")
 
 
-def _final_leaders(edges: DataFrame) -> DataFrame:
-    """For each node with a neighbour, a `leader` that all of its component share."""
-    links = _both_ways(edges)
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """For each `node` with a neighbour, a `leader` that all of its component share."""
+    links = _both_ways(edges.toDF("node", "neighbour"))
     passes = []
     while not links.isEmpty():
         leaders = _nearby_leaders(links, seed=len(passes))

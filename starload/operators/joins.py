@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.scratch import materialise
 from starload.session import shuffle_partitions
 
 # The heaviest keys are salted. Any other key holds under 1/64 of the rows, and adaptive
@@ -24,14 +23,12 @@ def lookup(
     *,
     null_safe: bool = False,
     key_source: DataFrame | None = None,
-    measure: bool = True,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row, or a few, per value of `keys`.
 
-    Nothing is broadcast on trust. Spark does so itself when a side is within
-    `spark.sql.autoBroadcastJoinThreshold`. Its estimates of aggregates are far too high, so a table
-    that seems larger is written out and measured; turn `measure` off for one that is about as large
-    as its input. If it is large, both sides are shuffled, with the hot keys of `rows` salted.
+    Nothing is broadcast on trust, and nothing is written. Unless a side is known to be within
+    `spark.sql.autoBroadcastJoinThreshold`, the hot keys of `rows` are found and salted. Adaptive
+    execution still broadcasts a table that turns out to be small.
 
     `key_source` is a frame with the same key values as `rows` that is cheaper to scan, such as
     the start of a chain of lookups. With `null_safe`, null matches null.
@@ -40,11 +37,7 @@ def lookup(
     if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
     key_source = rows if key_source is None else key_source
-    needs_salt = not (is_small(table) or is_small(key_source))
-    if needs_salt and measure:
-        table = materialise(table)
-        needs_salt = not is_small(table)
-    if not needs_salt:
+    if is_small(table) or is_small(key_source):
         return _join(rows, table, keys, how, null_safe)
 
     salts = _salt_count(key_source, keys)

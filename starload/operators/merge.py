@@ -26,7 +26,7 @@ def upsert(
     if require_unique and (repeated := source.groupBy(*keys).count().where("count > 1").first()):
         raise ValueError(f"The source of the merge repeats a key: {repeated.asDict()}")
     replaced = (source if source_keys is None else source_keys).select(*keys).distinct()
-    kept = lookup(target, replaced, keys, "anti", null_safe=True, measure=False)
+    kept = lookup(target, replaced, keys, "anti", null_safe=True)
     return kept.unionByName(source)
 
 
@@ -56,7 +56,7 @@ def with_merge_outcome(
         .where("held > 0")
         .select(*keys, F.expr("IF(offered > 0, 'updated', 'kept') AS outcome"))
     )
-    labelled = lookup(merged, earlier_keys, keys, null_safe=True, measure=False)
+    labelled = lookup(merged, earlier_keys, keys, null_safe=True)
     return labelled.fillna({"outcome": "inserted"})
 
 

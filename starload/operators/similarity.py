@@ -112,7 +112,7 @@ def _candidates(hashed: DataFrame) -> DataFrame:
     # Broadcast anchors would leave all the comparing to the few tasks that read the table.
     probes = spread_out(hashed) if is_small(anchors) else hashed
     return (
-        lookup(probes, anchors, ["bucket"], "inner", measure=False)
+        lookup(probes, anchors, ["bucket"], "inner")
         .where("text <> anchor.text")
         .where("(filling_1 = anchor.filling_1 OR filling_2 = anchor.filling_2) IS NOT TRUE")
         .selectExpr("least(text, anchor.text) AS text_a", "greatest(text, anchor.text) AS text_b")
