@@ -67,14 +67,28 @@ def map_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(_text_bytes(batch), slice_bytes):
+            for part in bounded_slices(_text_bytes(batch.columns), slice_bytes):
                 yield pa.record_batch(list(compute(batch[part])), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """A column function that applies `compute` to its text arguments, sliced as in `map_slices`."""
+
+    def run(*texts: pa.Array) -> pa.Array:
+        parts = bounded_slices(_text_bytes(texts), SLICE_BYTES)
+        return pa.concat_arrays([compute(*(column[part] for column in texts)) for part in parts])
+
+    return F.arrow_udf(run, result_type)
+
+
 def map_groups(
-    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Sequence], schema: str
+    rows: DataFrame,
+    key: str,
+    compute: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Apply `compute` to runs of whole groups, sorted by a non-null integer key; it returns columns.
 
@@ -86,7 +100,7 @@ def map_groups(
         for groups in _whole_groups(batches, key):
             yield pa.record_batch(list(compute(groups)), schema=arrow_schema)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    return rows.repartition(key).sortWithinPartitions(key, *then_by).mapInArrow(run, schema)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -99,7 +113,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
     yield from unfinished
 
 
-def _text_bytes(batch: pa.RecordBatch) -> np.ndarray:
-    texts = (column for column in batch.columns if column.type in (pa.string(), pa.large_string()))
+def _text_bytes(columns: Sequence[pa.Array]) -> np.ndarray:
+    texts = (column for column in columns if column.type in (pa.string(), pa.large_string()))
     sizes = (pc.binary_length(column).fill_null(0).to_numpy() for column in texts)
-    return sum(sizes, np.ones(len(batch), np.int64))
+    return sum(sizes, np.ones(len(columns[0]), np.int64))

@@ -22,3 +22,22 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
         AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+        max(page_id) OVER (PARTITION BY coalesce(html, '')) AS response
+    FROM pages
+), hashed AS (
+    SELECT *, unhex(sha1(payload))::BIT::VARCHAR AS digest_bits FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(digest_bits, bit_no, 5))::INT]
+        FOR bit_no IN range(1, 160, 5)
+    ], '') AS payload_digest,
+    if(page_id = response, 'response', 'revisit') AS record_type,
+    nullif(response, page_id) AS refers_to,
+    true AS intact
+FROM hashed
+"""

@@ -64,6 +64,4 @@ def score_documents(
 
 
 def _word_items(words: Words) -> tuple[pa.Array, np.ndarray]:
-    """Each word with the space that follows it, which spares copying them."""
-    bounds = np.append(words.starts, len(words.symbols))
-    return Ragged(words.symbols, bounds).to_binary(), words.offsets
+    return words.to_binary(), words.offsets

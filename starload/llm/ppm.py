@@ -32,7 +32,7 @@ def byte_grams(words: Words, order: int) -> tuple[pa.Array, np.ndarray]:
 
     The text is taken as its words with a space after each.
     """
-    edges = np.append(words.starts, len(words.symbols))[words.offsets]
+    edges = words.bounds[words.offsets]
     symbols = np.insert(words.symbols, edges[1:], BOUNDARY)
     offsets = edges + np.arange(len(edges))
     padded = np.pad(symbols, (7, 0))

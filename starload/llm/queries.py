@@ -12,14 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.corpus import in_fold, text_or_empty
+from starload.llm.decontamination import find_leaks
 from starload.llm.line_dedup import drop_repeated_lines
 from starload.llm.lm_scoring import score_documents
+from starload.llm.packing import pack_documents
 from starload.llm.sharding import document_size, shard_documents
 from starload.llm.simhash import near_duplicate_groups
+from starload.llm.tokenizer import Tokenizer
+from starload.llm.toxicity import fit_toxicity_model, toxicity_score
+from starload.llm.warc import chunk_pages, read_archives, record_index, write_archives
+from starload.llm.window_classifier import WindowClassifier
+from starload.scratch import new_folder
 
 REPEATED_LINES = {"min_chars": 40, "min_documents": 5, "keep": "last"}
 NEAR_DUPLICATES = {"shingle_words": 4, "max_distance": 4}
 SHARDS = 8
+TOXIC_FROM = 0.7
+# The documents that each model never learns from, so that it can be judged on them.
+TOXICITY_HELD_OUT = {"folds": 3, "fold": 1}
+LANGUAGE_MODEL_HELD_OUT = {"folds": 7, "fold": 2}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +38,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test items. Of one with several sentences, the last is the answer."""
+    leading = F.regexp_extract("text", r"(?s)^(.*[.?!\n])\s+\S", 1)
+    question = F.coalesce(F.nullif(leading, F.lit("")), "text")
+    return read_table(spark, data_dir, "benchmark").select(
+        "item_id",
+        question.alias("question"),
+        F.substr("text", F.length(question) + 1).alias("answer"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> WindowClassifier:
+    """A model of the labelled documents, apart from the held-out ones."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity_model(docs, labels.where(~in_fold(**TOXICITY_HELD_OUT)))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a test item that it quotes."""
+    return find_leaks(read_table(spark, data_dir, "documents"), benchmark_items(spark, data_dir))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its lines, how many of them repeat too often, and a digest of what stays."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"), **REPEATED_LINES)
@@ -49,6 +82,30 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, under a model that has not seen the labels of a third of them."""
+    scored = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        in_fold(**TOXICITY_HELD_OUT).alias("held_out"),
+        toxicity_score(toxicity_model(spark, data_dir)).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in a scratch folder, equal payloads once, and list what is read back."""
+    folder = new_folder(spark, "archives")
+    write_archives(chunk_pages(read_table(spark, data_dir, "pages")), folder, min_revisit_bytes=0)
+    return record_index(read_archives(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
+    )
+
+
+def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of all documents, as sequences with their bucket and their place in a batch."""
+    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer.load())
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), **NEAR_DUPLICATES)
@@ -57,6 +114,6 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under models that have seen all but a seventh of them."""
-    held_out = in_fold(7, 2)
+    held_out = in_fold(**LANGUAGE_MODEL_HELD_OUT)
     scores = score_documents(read_table(spark, data_dir, "documents"), training=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

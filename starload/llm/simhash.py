@@ -55,8 +55,8 @@ def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """For each text, the bits that are set in over half the XXH64 hashes of its shingles."""
     words = spaced_words(texts)
     shingles = sliding_windows(words.offsets, shingle_words)
-    starts = words.starts[shingles.starts].tolist()
-    ends = words.ends[shingles.starts + shingles.lengths - 1].tolist()
+    starts = words.bounds[shingles.starts].tolist()
+    ends = (words.bounds[shingles.starts + shingles.lengths] - 1).tolist()
     data = words.symbols.tobytes()
     hashes = np.array(
         [xxh64_intdigest(data[start:end], HASH_SEED) for start, end in zip(starts, ends)], np.uint64

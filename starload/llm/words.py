@@ -19,50 +19,57 @@ _UNICODE_FOLDING = np.array(
 
 
 class Words(NamedTuple):
-    """Words as spans of `symbols`. Text `i` has the words `offsets[i]` up to `offsets[i + 1]`."""
+    """The words of some texts, end to end, each with one space after it.
+
+    Word `w` is `symbols[bounds[w]:bounds[w + 1]]`. Text `i` has the words from `offsets[i]` up to
+    `offsets[i + 1]`.
+    """
 
     symbols: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
+    bounds: np.ndarray
     offsets: np.ndarray
 
     def hashes(self) -> Ragged:
         """A 64-bit hash of each word of each text."""
-        return Ragged(SpanHasher(self.symbols)(self.starts, self.ends), self.offsets)
+        return Ragged(SpanHasher(self.symbols)(self.bounds[:-1], self.bounds[1:]), self.offsets)
 
+    def to_binary(self) -> pa.Array:
+        """One Arrow value per word, without copying any."""
+        return Ragged(self.symbols, self.bounds * self.symbols.itemsize).to_binary()
 
-def code_points(texts: pa.Array) -> Ragged:
-    """The characters of each text. Null counts as empty, and broken UTF-8 as U+FFFD."""
+
+def decoded(texts: pa.Array) -> list[str]:
+    """Texts as Python strings. Null counts as empty, and broken UTF-8 as U+FFFD."""
     encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    decoded = [text.decode(errors="replace") for text in encoded]
-    values = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32)
-    return Ragged(values, offsets_of([len(text) for text in decoded]))
+    return [text.decode(errors="replace") for text in encoded]
+
+
+def code_points(texts: pa.Array) -> Ragged:
+    """The characters of each text."""
+    strings = decoded(texts)
+    values = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+    return Ragged(values, offsets_of([len(text) for text in strings]))
 
 
 def letter_words(texts: pa.Array) -> Words:
-    """Runs of letters and digits in lower case, as code points with a space on either side."""
+    """Runs of letters and digits in lower case, as 16-bit code points."""
     characters = code_points(texts)
     return _split(_UNICODE_FOLDING.take(characters.values, mode="clip"), characters.offsets)
 
 
 def spaced_words(texts: pa.Array) -> Words:
-    """What stands between ASCII whitespace, with A-Z in lower case, as UTF-8.
-
-    Exactly one space follows each word, so a run of words is a span of `symbols` too.
-    """
+    """What stands between ASCII whitespace, with A-Z in lower case, as UTF-8."""
     raw = bytes_of(texts)
     folded = np.frombuffer(raw.values.tobytes().translate(_ASCII_FOLDING), np.uint8)
-    loose = _split(folded, raw.offsets)
-    kept = loose.symbols != SPACE
-    kept[loose.ends] = True
-    bounds = offsets_of(loose.ends - loose.starts + 1)
-    return Words(loose.symbols[kept], bounds[:-1], bounds[1:] - 1, loose.offsets)
+    return _split(folded, raw.offsets)
 
 
 def _split(symbols: np.ndarray, offsets: np.ndarray) -> Words:
+    """Split at spaces and between texts."""
     separated = np.insert(symbols, offsets, SPACE)
-    inside = separated != SPACE
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    kept = separated != SPACE
+    edges = np.flatnonzero(kept[1:] != kept[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
+    kept[ends] = True
     separators = offsets + np.arange(len(offsets))
-    return Words(separated, starts, ends, np.searchsorted(starts, separators))
+    return Words(separated[kept], offsets_of(ends - starts + 1), np.searchsorted(starts, separators))

@@ -1,6 +1,7 @@
 """The array and word helpers agree with plain Python."""
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ lengths = st.lists(st.integers(0, 20), max_size=8)
 
 
 def spans(words: Words) -> list[list[list[int]]]:
-    every = [words.symbols[start:end].tolist() for start, end in zip(words.starts, words.ends)]
-    return [every[first:last] for first, last in zip(words.offsets, words.offsets[1:])]
+    every = [words.symbols[start : end - 1].tolist() for start, end in pairwise(words.bounds)]
+    return [every[first:last] for first, last in pairwise(words.offsets)]
 
 
 @checked
