@@ -40,8 +40,9 @@ _SCORED_AT_ONCE = 256
 class Settings:
     """The shape of the model and the course of its training.
 
-    Each input embeds at most `vocabulary` features: those whose likelihood-ratio statistic against
-    the label is highest, and at least `min_evidence`. Any others could only be memorised.
+    Each input embeds at most `vocabulary` features. Positive texts must use them `min_lift` times
+    as often as negative ones, with a likelihood-ratio statistic of `min_evidence` or more. From a
+    few hundred labels, the network could only memorise any others.
     """
 
     window_words: int = 96
@@ -50,6 +51,7 @@ class Settings:
     hidden_size: int = 8
     vocabulary: int = 4096
     min_evidence: float = 20.0
+    min_lift: float = 3.0
     rounds: int = 4
     steps_per_round: int = 50
     batch_windows: int = 64
@@ -149,15 +151,14 @@ class WindowClassifier:
         settings, optimiser = self.settings, Adam(self.weights, self.settings.weight_decay)
         features, windows = self._features(tokens), self._windows(tokens)
         positive = labels[windows.owners]
-        examples = np.arange(len(positive))
+        pools = [np.flatnonzero(positive == label) for label in (True, False)]
         rates = np.linspace(settings.learning_rate, 0, settings.rounds * settings.steps_per_round)
         for round_no, round_rates in enumerate(np.split(rates, settings.rounds)):
             if round_no:
-                ranked = np.lexsort((self._window_logits(tokens, features, windows), windows.owners))
-                examples = ranked[run_offsets(windows.owners)[1:] - 1]
-            pools = examples[positive[examples]], examples[~positive[examples]]
+                pools = _pools(self._window_logits(tokens, features, windows), windows, positive)
             for rate in round_rates:
-                chosen = np.ravel([rng.choice(pool, settings.batch_windows // 2) for pool in pools])
+                size = settings.batch_windows // len(pools)
+                chosen = np.concatenate([rng.choice(pool, size) for pool in pools])
                 grid = self._grid(tokens, windows, chosen)
                 optimiser.step(self._gradients(features, *grid, positive[chosen], rng), rate)
 
@@ -186,6 +187,14 @@ class WindowClassifier:
         return by_weights
 
 
+def _pools(scores: np.ndarray, windows: Windows, positive: np.ndarray) -> list[np.ndarray]:
+    """The top windows of the positive texts, of the negative ones, and of the worst tenth of those."""
+    tops = np.lexsort((scores, windows.owners))[run_offsets(windows.owners)[1:] - 1]
+    tops = tops[np.argsort(-scores[tops], kind="stable")]
+    negatives = tops[~positive[tops]]
+    return [tops[positive[tops]], negatives, negatives[: len(negatives) // 10 + 1]]
+
+
 def _tokenise(texts: pa.Array) -> _Tokens:
     parts = [letter_words(texts[p]) for p in bounded_slices(bytes_of(texts).lengths, SLICE_BYTES)]
     words = pa.chunked_array([part.to_binary() for part in parts], pa.binary())
@@ -237,7 +246,8 @@ def _telling_features(
         observed = row_sums(uses[owners[order]], runs)
         ratios = np.maximum(observed, 1e-9) / np.outer(observed.sum(axis=1), shares)
         statistic = 2 * (observed * np.log(ratios)).sum(axis=1)
-        telling = (statistic >= settings.min_evidence) & (ratios[:, 1] > 1)
+        lift = ratios[:, 1] / ratios[:, 0]
+        telling = (statistic >= settings.min_evidence) & (lift >= settings.min_lift)
         features.append(hashes[order[runs[:-1][telling]]])
         evidence.append(statistic[telling])
     strongest = np.argsort(-np.concatenate(evidence), kind="stable")[: settings.vocabulary]
