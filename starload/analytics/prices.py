@@ -2,21 +2,16 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.sales import is_priced, model_category, revenue_per_unit
+from starload.functions.sales import is_priced, model_category, month_number, revenue_per_unit
 from starload.model import SALE_IDS
-from starload.operators.frames import local_frame
+from starload.operators.effects import period_effects
 from starload.operators.joins import lookup
 from starload.operators.statistics import exact_median
-from starload.scratch import checkpoint
+from starload.scratch import materialise
 
-# The price index solves one equation per month in memory: 400 years take about 180 MB.
-MAX_INDEX_MONTHS = 4800
 _MONTH = ("sale_year", "sale_month")
 
 
@@ -60,73 +55,16 @@ def monthly_price_index(sales: DataFrame) -> DataFrame:
     """The price level of each month with the mix of models taken out; 100 in the busiest month.
 
     The logarithm of the unit price is fitted by least squares as a model effect plus a month
-    effect. Spark eliminates the model effects, which leaves one equation per calendar month. A
-    month that no chain of shared models links to the busiest one has no index.
+    effect. A month that no chain of shared models links to the busiest one has no index.
     """
-    cells = checkpoint(
+    cells = materialise(
         sales.where(is_priced())
         .where("model_id IS NOT NULL AND sale_year IS NOT NULL AND sale_month BETWEEN 1 AND 12")
-        .groupBy("model_id", *_MONTH)
-        .agg(F.count("*").alias("rows"), F.sum(F.ln(revenue_per_unit())).alias("log_sum"))
+        .groupBy(F.col("model_id").alias("item"), month_number().alias("period"), *_MONTH)
+        .agg(F.count("*").alias("rows"), F.sum(F.ln(revenue_per_unit())).alias("total"))
     )
-    calendar = cells.groupBy(*_MONTH).agg(F.sum("rows").alias("sale_rows"))
-    months = sorted(calendar.take(MAX_INDEX_MONTHS + 1))
-    if len(months) > MAX_INDEX_MONTHS:
-        raise ValueError(f"The sales span over {MAX_INDEX_MONTHS} months; validate their dates")
-
-    index = {}
-    if months:
-        base = int(np.argmax([month.sale_rows for month in months]))
-        effects = _solve_from_base(*_month_equations(cells, months), base)
-        index = {position: 100 * float(np.exp(effect)) for position, effect in effects.items()}
-    return local_frame(
-        sales.sparkSession,
-        [(*month, index.get(position)) for position, month in enumerate(months)],
-        "sale_year int, sale_month int, sale_rows bigint, price_index double",
-    )
-
-
-def _month_equations(cells: DataFrame, months: Sequence) -> tuple[np.ndarray, np.ndarray]:
-    """The normal equations of the month effects, after centring each model on its own mean."""
-    positions = local_frame(
-        cells.sparkSession,
-        [(month.sale_year, month.sale_month, position) for position, month in enumerate(months)],
-        "sale_year int, sale_month int, position int",
-    )
-    cells = lookup(cells, positions, _MONTH)
-    shares = f"""
-        transform(sequence(0, {len(months) - 1}),
-                  month -> coalesce(try_element_at(rows_by_month, month), 0) / model_rows)
-    """
-    models = (
-        cells.groupBy("model_id")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(position, rows))) AS rows_by_month"),
-            F.expr("sum(rows) AS model_rows"),
-            F.expr("sum(log_sum) / sum(rows) AS model_mean"),
-        )
-        .select("model_id", "model_mean", array_to_vector(F.expr(shares)).alias("shares"))
-    )
-    equations = sorted(
-        lookup(cells, models, ["model_id"])
-        .groupBy("position")
-        .agg(
-            vector_to_array(Summarizer.sum(F.col("shares"), F.col("rows"))).alias("overlap"),
-            F.expr("sum(log_sum - rows * model_mean) AS excess"),
-        )
-        .collect()
-    )
-    matrix = np.diag([month.sale_rows for month in months]) - [row.overlap for row in equations]
-    return matrix, np.array([row.excess for row in equations])
-
-
-def _solve_from_base(matrix: np.ndarray, excess: np.ndarray, base: int) -> dict[int, float]:
-    """The effects of the months linked to `base`, whose own effect is 0."""
-    linked = np.arange(len(excess)) == base
-    reached = linked.copy()
-    while reached.any():
-        reached = matrix[reached].any(axis=0) & ~linked
-        linked |= reached
-    others = [int(position) for position in np.flatnonzero(linked) if position != base]
-    effects = np.linalg.solve(matrix[np.ix_(others, others)], excess[others])
-    return {base: 0.0, **dict(zip(others, effects))}
+    months = cells.groupBy("period", *_MONTH).agg(F.sum("rows").alias("sale_rows"))
+    busiest = months.orderBy(F.desc("sale_rows"), "period").first()
+    effects = period_effects(cells, base=busiest.period if busiest else 0)
+    index = (100 * F.exp("effect")).alias("price_index")
+    return months.join(effects, "period", "left").select(*_MONTH, "sale_rows", index)
