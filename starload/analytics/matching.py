@@ -15,51 +15,60 @@ from starload.operators.components import connected_groups
 from starload.operators.frames import union_all, union_labelled
 from starload.operators.joins import lookup
 from starload.operators.linkage import with_match_probability
+from starload.operators.ordering import top_per_group
 from starload.operators.similarity import near_pairs
 from starload.scratch import checkpoint, materialise
 
-# A pair is of one of three kinds: two spellings of an id, a business and the new id that it
-# carried on under, or two unrelated businesses. These are the expected rates of each comparison's
-# outcomes within the three. Learning starts from them.
+# A pair is of one of four kinds: two spellings of an id, an id and a typing error in it, a business
+# and the new id that it carried on under, or two unrelated businesses. These are the expected rates
+# of each comparison's outcomes within the four. Learning starts from them.
 EXPECTED_RATES = {
     "id": {
-        "same": (0.98, 0.001, 0.001),
-        "same_number": (0.019, 0.299, 0.099),
-        "other": (0.001, 0.70, 0.90),
+        "same": (0.98, 0.001, 0.001, 0.0001),
+        "same_number": (0.018, 0.25, 0.25, 0.02),
+        "near": (0.001, 0.748, 0.049, 0.05),
+        "other": (0.001, 0.001, 0.70, 0.93),
     },
     "name": {
-        "same": (0.95, 0.85, 0.70),
-        "near": (0.03, 0.10, 0.15),
-        "other": (0.02, 0.05, 0.15),
+        "same": (0.95, 0.95, 0.85, 0.50),
+        "near": (0.03, 0.049, 0.14, 0.40),
+        "other": (0.02, 0.001, 0.01, 0.10),
     },
     "branches": {
-        "most": (0.90, 0.90, 0.05),
-        "some": (0.05, 0.09, 0.45),
-        "none": (0.05, 0.01, 0.50),
+        "most": (0.60, 0.65, 0.93, 0.01),
+        "some": (0.25, 0.30, 0.06, 0.04),
+        "few": (0.10, 0.049, 0.009, 0.25),
+        "none": (0.05, 0.001, 0.001, 0.70),
     },
     "period": {
-        "within": (0.90, 0.02, 0.35),
-        "adjoining": (0.08, 0.95, 0.10),
-        "other": (0.02, 0.03, 0.55),
+        "stray": (0.80, 0.90, 0.005, 0.05),
+        "within": (0.12, 0.07, 0.005, 0.35),
+        "adjoining": (0.04, 0.02, 0.98, 0.05),
+        "other": (0.04, 0.01, 0.01, 0.55),
     },
 }
+# A record is a stray if it lies within the period of one that has this many times its sales.
+_STRAY_FACTOR = 5
 _ADJOINING_DAYS = 180
 # Sales dated before this carry a filler date.
 _EARLIEST_SALE = "1901-01-01"
 
 
-def dealer_masters(sales: DataFrame, dealers: DataFrame, threshold: float = 0.9) -> DataFrame:
+def dealer_masters(
+    sales: DataFrame, dealers: DataFrame, threshold: float = 0.9, crowd: int = 16
+) -> DataFrame:
     """Each usable dealer id of the sales or the dealer dimension, with its master record.
 
     Records whose chance of being one business reaches `threshold` are joined, transitively. The
     master is the one with most sales. `match_probability` is that of a record's strongest
-    accepted link, and null for a record that stands alone.
+    accepted link, and null for a record that stands alone. A block of more than `crowd` records is
+    divided further before they are compared.
     """
     evidence = materialise(_evidence(sales, dealers))
     records = materialise(_records(evidence))
     names = evidence.select("name").dropna().distinct()
     near_names = materialise(near_pairs(names).drop("distance"))
-    pairs = materialise(_candidates(evidence, records, near_names))
+    pairs = materialise(_candidates(_blocks(evidence, records, near_names), evidence, crowd))
     scored = with_match_probability(checkpoint(_compare(pairs, evidence, records)), EXPECTED_RATES)
     return _with_masters(records, scored.where(F.col("match_probability") >= threshold))
 
@@ -107,55 +116,95 @@ def _precedence() -> Column:
     return F.expr("struct(-sale_rows AS rank, dealer_id)")
 
 
-def _candidates(evidence: DataFrame, records: DataFrame, near_names: DataFrame) -> DataFrame:
-    """Pairs of a record and a larger `leader` that are worth comparing.
+def _blocks(evidence: DataFrame, records: DataFrame, near_names: DataFrame) -> DataFrame:
+    """Each record in the blocks of its id, its id's number and its names.
 
-    Records that share an id, its number, a name, or a name at a branch form a block. Each is
-    paired with the block's largest record, and joining matches transitively links the rest.
+    It is also a guest in the block of each near name, where it meets the records of that name.
     """
-    sized = records.select("dealer_id", _precedence().alias("record"))
-    named = lookup(evidence.where("name IS NOT NULL"), sized, ["dealer_id"])
-    blocks = union_labelled(
-        "kind",
-        {
-            "id": sized.select("record", _plain_id("dealer_id").alias("block")),
-            "number": sized.select("record", _id_number("dealer_id").alias("block")),
-            "name": named.selectExpr("record", "name AS block"),
-            "outlet": named.selectExpr("record", "concat(name, ' @ ', branch) AS block"),
-        },
-    )
-    blocks = materialise(blocks.dropna().distinct())
-    leaders = checkpoint(blocks.groupBy("kind", "block").agg(F.min("record").alias("leader")))
-    in_block = lookup(blocks, leaders, ["kind", "block"]).withColumn("near_name", F.lit(False))
-
-    name_leaders = leaders.where("kind = 'name'").drop("kind")
-    one_side = lookup(near_names, name_leaders.toDF("text_a", "record"), ["text_a"])
-    misspelt = lookup(one_side, name_leaders.toDF("text_b", "leader"), ["text_b"])
+    names = evidence.select("dealer_id", F.col("name").alias("block")).dropna().distinct()
+    near = lookup(names, near_names.toDF("host", "block"), ["block"], "inner")
+    ids = records.select("dealer_id")
+    keys = {
+        "id": ids.withColumn("block", _plain_id("dealer_id")),
+        "number": ids.withColumn("block", _id_number("dealer_id")).dropna(),
+        "name": union_all([names, near.selectExpr("dealer_id", "host AS block", "true AS is_guest")]),
+    }
+    members = union_labelled("kind", keys).select(
+        "dealer_id", F.xxhash64("kind", "block").alias("block"), "is_guest"
+    )
+    traits = records.select("dealer_id", _precedence().alias("record"), "first", "last")
+    return lookup(members.fillna({"is_guest": False}), traits, ["dealer_id"])
+
+
+def _candidates(blocks: DataFrame, evidence: DataFrame, crowd: int) -> DataFrame:
+    """Pairs of a record and a larger `leader`: all members of a block with one another.
+
+    A crowded block is divided by what different ids of one business also share: first a branch,
+    then a time of handing over or all but one character of the id. Records that still crowd
+    together are alike in all of these, and each is compared with the `crowd` largest of them.
+    """
+    branches = evidence.select("dealer_id", F.col("branch").alias("part")).dropna().distinct()
+    divisions = [
+        lambda members: lookup(members, branches, ["dealer_id"]).unionByName(
+            members.withColumn("part", _plain_id("dealer_id"))
+        ),
+        lambda members: members.withColumn("part", F.explode(_id_and_period_keys())),
+    ]
+    pairs = []
+    for divide in divisions:
+        blocks = materialise(blocks.distinct())
+        sized = lookup(blocks, blocks.groupBy("block").count(), ["block"])
+        roomy = materialise(sized.where(F.col("count").between(2, crowd)))
+        pairs.append(_pairs(roomy, roomy))
+        divided = divide(sized.where(F.col("count") > crowd))
+        blocks = divided.withColumn("block", F.xxhash64("block", "part")).select(blocks.columns)
+    blocks = materialise(blocks.distinct())
+    pairs.append(_pairs(blocks, top_per_group(blocks, ["block"], ["is_guest", "record"], crowd)))
+    return (
+        union_all(pairs)
+        .groupBy("dealer_id", "leader_id")
+        .agg(F.bool_or("is_guest").alias("near_name"))
+    )
+
+
+def _id_and_period_keys() -> Column:
+    """Keys of which two records share one if their ids are near or their periods adjoin."""
+    plain = _plain_id("dealer_id")
+    shortened = F.transform(
+        F.sequence(F.lit(0), F.length(plain)),
+        lambda cut: F.concat(F.left(plain, cut), F.substr(plain, cut + 2)),
+    )
+    slots = [
+        (F.floor(F.unix_date(edge) / _ADJOINING_DAYS) + step).cast("string")
+        for edge in ("first", "last")
+        for step in (0, 1)
+    ]
+    return F.array_compact(F.concat(shortened, F.array(_id_number("dealer_id"), *slots)))
+
+
+def _pairs(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Each member with those of the others in its block that are no guests there."""
+    hosts = others.where("NOT is_guest").selectExpr("block", "record AS host")
     return (
-        union_all([in_block, misspelt.withColumn("near_name", F.lit(True))])
-        .where("record <> leader")
-        .groupBy(
-            F.expr("greatest(record, leader).dealer_id AS dealer_id"),
-            F.expr("least(record, leader).dealer_id AS leader_id"),
+        lookup(members, hosts, ["block"], "inner")
+        .where("record <> host")
+        .selectExpr(
+            "greatest(record, host).dealer_id AS dealer_id",
+            "least(record, host).dealer_id AS leader_id",
+            "is_guest",
         )
-        .agg(F.bool_or("near_name").alias("near_name"))
     )
 
 
 def _compare(pairs: DataFrame, evidence: DataFrame, records: DataFrame) -> DataFrame:
     """The outcome of each comparison for each pair; null where a record has nothing to compare."""
-    sides = records.selectExpr("dealer_id", "struct(first, last, dealer_name)")
+    sides = records.selectExpr("dealer_id", "struct(first, last, dealer_name, sale_rows)")
     compared = lookup(pairs, sides.toDF("dealer_id", "own"), ["dealer_id"])
     compared = lookup(compared, sides.toDF("leader_id", "leader"), ["leader_id"], key_source=pairs)
     for trait in ("name", "branch"):
         overlap = _overlap(pairs, evidence, trait)
         compared = compared.join(overlap, ["dealer_id", "leader_id"], "left")
-    ids = (
-        F.when(_plain_id("dealer_id") == _plain_id("leader_id"), "same")
-        .when(_id_number("dealer_id") == _id_number("leader_id"), "same_number")
-        .otherwise("other")
-    )
-    return compared.withColumn("id", ids).selectExpr(
+    return compared.withColumn("id", _id_likeness()).selectExpr(
         "dealer_id",
         "leader_id",
         "id",
@@ -165,11 +214,13 @@ def _compare(pairs: DataFrame, evidence: DataFrame, records: DataFrame) -> DataF
                 ELSE 'other'
            END AS name""",
         """CASE WHEN branch_overlap >= 0.5 THEN 'most'
-                WHEN branch_overlap > 0 THEN 'some'
+                WHEN branch_overlap >= 0.2 THEN 'some'
+                WHEN branch_overlap > 0 THEN 'few'
                 WHEN branch_overlap = 0 THEN 'none'
            END AS branches""",
         f"""CASE WHEN own.first IS NULL OR leader.first IS NULL THEN NULL
-                 WHEN own.first >= leader.first AND own.last <= leader.last THEN 'within'
+                 WHEN own.first >= leader.first AND own.last <= leader.last
+                     THEN IF(own.sale_rows * {_STRAY_FACTOR} <= leader.sale_rows, 'stray', 'within')
                  WHEN abs(datediff(greatest(own.first, leader.first), least(own.last, leader.last)))
                       <= {_ADJOINING_DAYS} THEN 'adjoining'
                  ELSE 'other'
@@ -177,20 +228,40 @@ def _compare(pairs: DataFrame, evidence: DataFrame, records: DataFrame) -> DataF
     )
 
 
+def _id_likeness() -> Column:
+    """Ids are near if one character is wrong, missing or added, or if two have changed places."""
+    own, leader = _plain_id("dealer_id"), _plain_id("leader_id")
+    edits = F.levenshtein(own, leader)
+    same_characters = F.sort_array(F.split(own, "")) == F.sort_array(F.split(leader, ""))
+    return (
+        F.when(own == leader, "same")
+        .when(_id_number("dealer_id") == _id_number("leader_id"), "same_number")
+        .when((edits == 1) | ((edits == 2) & same_characters), "near")
+        .otherwise("other")
+    )
+
+
 def _overlap(pairs: DataFrame, evidence: DataFrame, trait: str) -> DataFrame:
-    """Per pair, the share of the record's sales with a name or branch that the leader has too."""
-    traits = (
+    """Per pair, from 0 to 1, how alike the two records' sales are spread over names or branches.
+
+    Each counts with the smaller of its two shares, so a stray sale on either side adds little.
+    """
+    weights = (
         evidence.dropna(subset=[trait])
         .groupBy("dealer_id", trait)
         .agg(F.expr("greatest(sum(rows), 1) AS weight"))
     )
-    own = lookup(traits, pairs, ["dealer_id"], "inner")
-    of_leader = traits.selectExpr("dealer_id AS leader_id", trait, "true AS is_shared")
-    return (
-        lookup(own, of_leader, ["leader_id", trait])
-        .groupBy("dealer_id", "leader_id")
-        .agg(F.expr(f"sum(IF(is_shared, weight, 0)) / sum(weight) AS {trait}_overlap"))
+    totals = weights.groupBy("dealer_id").agg(F.sum("weight").alias("total"))
+    shares = materialise(
+        lookup(weights, totals, ["dealer_id"]).selectExpr("dealer_id", trait, "weight / total AS own")
+    )
+    both = lookup(
+        lookup(shares, pairs, ["dealer_id"], "inner"),
+        shares.toDF("leader_id", trait, "leader"),
+        ["leader_id", trait],
     )
+    overlap = F.expr(f"sum(least(own, coalesce(leader, 0))) AS {trait}_overlap")
+    return both.groupBy("dealer_id", "leader_id").agg(overlap)
 
 
 def _with_masters(records: DataFrame, links: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import product
 
 import pytest
 
+from starload.analytics import matching
 from starload.analytics.matching import dealer_masters
 from starload.operators import components, similarity
 from starload.operators.frames import local_frame
@@ -97,11 +98,52 @@ def test_trading_networks_match_a_graph_search(spark, request, folder):
     assert bag(dealers.branch_dealer_networks(spark, data_dir)) == bag(expected)
 
 
-def test_master_records_join_one_business_and_keep_namesakes_apart(spark):
-    def trading(dealer_id, name, branch_id, years):
-        columns = {"dealer_id": dealer_id, "dealer_name": name, "branch_id": branch_id}
-        return [sale(**columns, sale_year=year, sale_month=m) for year in years for m in (1, 12)]
+def trading(dealer_id, name, branch_id, years):
+    columns = {"dealer_id": dealer_id, "dealer_name": name, "branch_id": branch_id}
+    return [sale(**columns, sale_year=year, sale_month=m) for year in years for m in (1, 12)]
+
+
+def masters_of(spark, sales) -> dict[str, str]:
+    no_dealers = local_frame(spark, [], "dealer_id string, dealer_name string")
+    masters = dealer_masters(sales_of(spark, *sales), no_dealers)
+    return dict(masters.select("dealer_id", "master_id").collect())
+
+
+def test_a_larger_namesake_neither_hides_a_match_nor_swallows_it(spark):
+    sales = [
+        *trading("DLR01", "Ames Motors", "BR01", range(2019, 2022)),
+        *trading("DLR77", "Ames Motrs", "BR01", [2022]),
+        *trading("DLR50", "Ames Motors", "BR09", range(2017, 2025)),
+        sale(dealer_id="DLR50", dealer_name="Ames Motors", branch_id="BR01"),
+    ]
+    assert masters_of(spark, sales) == {"DLR01": "DLR01", "DLR77": "DLR01", "DLR50": "DLR50"}
 
+
+def test_planted_records_are_found_among_namesakes_without_comparing_all(spark, monkeypatch):
+    chance, sales, truth = random.Random(0), [], {}
+    for n, number in enumerate(chance.sample(range(10**5, 10**6), 400)):
+        name = "Ames Motors" if n % 2 else "".join(chance.choices("abcdefgh ", k=14))
+        own, branch, start = f"DLR{number}", f"BR{n}", chance.randint(2010, 2016)
+        other_id, other_sales = [
+            (own, []),
+            (own.lower(), trading(own.lower(), name, branch, [start + 1])),
+            (own[:-1], trading(own[:-1], name, branch, [start + 2])),
+            (f"NEW{n}", trading(f"NEW{n}", name, branch, [start + 6])),
+            (f"NEW{n}", trading(f"NEW{n}", f"{name}x", branch, [start + 6])),
+        ][n % 5]
+        sales += trading(own, name, branch, range(start, start + 6)) + other_sales
+        truth |= {own: own, other_id: own}
+    compared, compare = [], matching._compare
+    monkeypatch.setattr(matching, "_compare", lambda *a: compared.append(a[0].count()) or compare(*a))
+
+    found = {pair for pair in masters_of(spark, sales).items() if pair[0] != pair[1]}
+    planted = {pair for pair in truth.items() if pair[0] != pair[1]}
+    by_spelling = {(other, own) for other, own in planted if other.strip().upper() == own}
+    assert found == planted and len(by_spelling) == len(planted) / 4
+    assert compared[0] < 3 * len(truth)
+
+
+def test_master_records_join_one_business_and_keep_namesakes_apart(spark):
     sales = sales_of(
         spark,
         *trading("DLR01", "Ames Motors", "BR01", range(2018, 2023)),
