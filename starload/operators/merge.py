@@ -21,7 +21,8 @@ def upsert(
 
     The source rows of a key replace its target rows as a group, so repeats on either side are no
     error. Set `require_unique` to refuse a source with repeated keys, as SQL's MERGE does.
-    `source_keys` is a frame with the same keys as the source that is cheaper to compute.
+    `source_keys` is a frame with the keys of the source that is cheaper to compute; any further
+    keys in it are deleted.
     """
     if require_unique and (repeated := source.groupBy(*keys).count().where("count > 1").first()):
         raise ValueError(f"The source of the merge repeats a key: {repeated.asDict()}")

@@ -41,7 +41,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table, so that the optimizer learns their true size."""
-    folder = new_folder(rows.sparkSession, "rows")
+    """Compute rows once into a Parquet table, so that the optimizer learns their true size.
+
+    The table has a fresh folder of its own, which is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,5 +1,7 @@
 """Giving stored tables a schema-qualified name in the session's catalog."""
 
+import re
+import time
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
@@ -15,8 +17,14 @@ def ensure_schema(spark: SparkSession, name: str, location: str) -> None:
 
 def point_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> None:
     """Make an external Parquet table read `folder`. Readers switch over in one step."""
-    if not _create_or_widen(spark, name, schema, folder):
-        spark.sql(f"ALTER TABLE {_identifier(name)} SET {_location(spark, folder)}")
+    table, location = _identifier(name), _location(spark, folder)
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} ({_columns(schema)}) USING parquet {location}")
+        return
+    present = spark.table(table).columns
+    if added := [field for field in schema if field.name not in present]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_columns(added)})")
+    spark.sql(f"ALTER TABLE {table} SET {location}")
 
 
 def point_partitions(
@@ -26,45 +34,37 @@ def point_partitions(
     location: str,
     column: str,
     folders: Mapping[str, str],
-    changed: Iterable[str],
 ) -> None:
-    """Make a partitioned external table hold exactly these qualified `folders`, by value.
+    """Make `name` read exactly these qualified `folders`, by their value of the partition column.
 
-    Of the partitions that the catalog knows, only the `changed` ones are repointed. Each switches
-    in one step, so a reader sees every partition whole, in its old state or its new one.
+    A catalog repoints one partition at a time, so the folders are registered as a fresh external
+    table, and `name` is a view that switches to it in one step. The table before it stays for
+    queries that are under way. Older ones leave the catalog, which touches no file.
     """
-    alter = f"ALTER TABLE {_identifier(name)}"
-    known = set()
-    if not _create_or_widen(spark, name, schema, location, f"PARTITIONED BY (`{column}`)"):
-        listed = spark.sql(f"SHOW PARTITIONS {_identifier(name)}").collect()
-        known = {row.partition.removeprefix(f"{column}=") for row in listed}
-
-    def partition(value: str) -> str:
-        return f"PARTITION (`{column}` = {_literal(value)})"
-
-    if added := folders.keys() - known:
-        clauses = (f"{partition(value)} LOCATION {_literal(folders[value])}" for value in added)
-        spark.sql(f"{alter} ADD {' '.join(clauses)}")
-    for value in known.intersection(changed):
-        spark.sql(f"{alter} {partition(value)} SET LOCATION {_literal(folders[value])}")
-    if gone := known - folders.keys():
-        spark.sql(f"{alter} DROP {', '.join(map(partition, gone))}")
-
-
-def _create_or_widen(
-    spark: SparkSession, name: str, schema: StructType, location: str, layout: str = ""
-) -> bool:
-    """Create the table, or add the columns that it lacks. Returns whether it was created."""
-    if not spark.catalog.tableExists(_identifier(name)):
-        spark.sql(
-            f"CREATE TABLE {_identifier(name)} ({_columns(schema)}) USING parquet {layout} "
-            f"{_location(spark, location)}"
+    earlier = _tables_behind(spark, name)
+    view, fresh = _identifier(name), _identifier(f"{name}__{time.time_ns()}")
+    spark.sql(
+        f"CREATE TABLE {fresh} ({_columns(schema)}) USING parquet PARTITIONED BY (`{column}`) "
+        f"{_location(spark, location)}"
+    )
+    if folders:
+        clauses = (
+            f"PARTITION (`{column}` = {_literal(value)}) LOCATION {_literal(folder)}"
+            for value, folder in folders.items()
         )
-        return True
-    present = spark.table(_identifier(name)).columns
-    if added := [field for field in schema if field.name not in present]:
-        spark.sql(f"ALTER TABLE {_identifier(name)} ADD COLUMNS ({_columns(added)})")
-    return False
+        spark.sql(f"ALTER TABLE {fresh} ADD {' '.join(clauses)}")
+    verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+    spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {fresh}")
+    for table in earlier[:-1]:
+        spark.sql(f"DROP TABLE {_identifier(table)}")
+
+
+def _tables_behind(spark: SparkSession, name: str) -> list[str]:
+    """The tables that were registered for the view `name`, oldest first."""
+    schema, _, view = name.rpartition(".")
+    listed = spark.sql(f"SHOW TABLES IN {_identifier(schema or spark.catalog.currentDatabase())}")
+    own = (row for row in listed.collect() if re.fullmatch(rf"{view.lower()}__\d{{19}}", row[1]))
+    return sorted(f"{row.namespace}.{row.tableName}" for row in own)
 
 
 def _columns(fields: Iterable[StructField]) -> str:

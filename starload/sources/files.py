@@ -9,6 +9,7 @@ class FileSystem:
     """The Hadoop file system that holds `location`. It offers no way to delete anything."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,8 +19,13 @@ class FileSystem:
 
     def glob(self, pattern: str) -> list[str]:
         """The qualified paths that match a pattern, sorted."""
-        matches = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString() for status in matches)
+        matches = self._fs.globStatus(self._path(pattern))
+        if matches is None:
+            return []
+        # The paths leave the JVM as one text, since every call to it is a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(filter(None, joined.split("\0")))
 
     def size(self, path: str) -> int:
         """The bytes in a file or below a folder."""

@@ -23,7 +23,7 @@ def merge_into(
 
     Of a partitioned table only the partitions that the source touches are read and rewritten, so
     the keys must determine the partition. The source is read more than once, unless `source_keys`
-    offers a cheaper frame with the same keys and partitions.
+    offers a cheaper frame with its keys and partitions. Any further keys there are deleted.
     """
     column = table.partition_by
     source_keys = source if source_keys is None else source_keys
@@ -33,7 +33,7 @@ def merge_into(
         table.overwrite(upsert(table.read(), source, keys, source_keys))
     elif touched := [row[0] for row in source_keys.select(column).distinct().collect()]:
         merged = upsert(table.read().where(F.col(column).isin(touched)), source, keys, source_keys)
-        table.overwrite_partitions(arranged_for_writing(merged, column))
+        table.overwrite_partitions(arranged_for_writing(merged, column), covering=touched)
 
 
 def compact(

@@ -12,7 +12,7 @@ A table has one writer at a time. Nothing is ever deleted; see `unused_folders`.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 from posixpath import basename, dirname
@@ -27,6 +27,10 @@ from starload.sources.files import FileSystem
 _VERSION = "table_version"
 _WHOLE_MARKER = "_PUBLISHED"
 _PARTIAL_MARKER = "_PUBLISHED_PARTITIONS"
+_MARKERS = {_WHOLE_MARKER, _PARTIAL_MARKER}
+
+# The names in each of some numbered folders.
+Versions = dict[str, set[str]]
 
 
 @dataclass(frozen=True)
@@ -54,14 +58,12 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether anything was published. Storage decides, not the catalog."""
-        return bool(self._live_markers())
+        return bool(self._live_versions())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        marker = self._newest_marker()
-        schema = StructType.fromJson(json.loads(self.files.read_text(marker)))
-        folders = self.partitions().values() if self.partition_by else [dirname(marker)]
-        return self._scan(schema, list(folders))
+        schema, folders = self._snapshot()
+        return self._scan(schema, folders)
 
     def read_by_name(self) -> DataFrame:
         """The table as SQL users see it. It is registered first if this session lacks it."""
@@ -70,25 +72,24 @@ class VersionedTable:
         return self.spark.table(self.name)
 
     def folder(self) -> str:
-        """The newest published folder, which holds all of an unpartitioned table."""
-        return dirname(self._newest_marker())
+        """The folder that holds all of an unpartitioned table."""
+        _, (folder,) = self._snapshot()
+        return folder
 
     def version(self) -> int:
-        """The number of the newest published write."""
-        return int(_value(self.folder()))
+        """The number of the newest published write; 0 if there is none."""
+        return max(map(_number, self._live_versions()), default=0)
 
     def partitions(self, after_version: int = 0) -> dict[str, str]:
         """The folder of each partition by its value, optionally only of those written lately."""
-        live = {dirname(marker) for marker in self._live_markers()}
-        wanted = {folder for folder in live if int(_value(folder)) > after_version}
-        written = self.files.glob(f"{self.location}/{_VERSION}=*/{self.partition_by}=*")
-        return {_value(folder): folder for folder in written if dirname(folder) in wanted}
+        live = self._live_versions()
+        return self._partitions_of({f: live[f] for f in live if _number(f) > after_version})
 
     def unused_folders(self) -> list[str]:
         """Folders that a newer write has replaced or abandoned, for a retention policy to drop."""
-        in_use = {dirname(marker) for marker in self._live_markers()}
-        written = self.files.glob(f"{self.location}/{_VERSION}=*")
-        unused = {folder for folder in written if folder < max(in_use, default="")} - in_use
+        in_use = self._live_versions().keys()
+        newest = max(in_use, default="")
+        unused = {folder for folder in self._versions() if folder < newest} - in_use
         if self.partition_by:
             for folder in in_use:
                 unused.update(self._partitions_in(folder))
@@ -104,9 +105,12 @@ class VersionedTable:
         """Create the table or replace all of it."""
         self.publish(self.stage(rows))
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` has values for and leave the others alone."""
-        self.publish(self.stage(rows, replaces_table=False))
+    def overwrite_partitions(self, rows: DataFrame, covering: Iterable[str | int] = ()) -> None:
+        """Replace the partitions that `rows` has values for, and empty the rest of `covering`."""
+        draft = self.stage(rows, replaces_table=False)
+        for value in set(map(str, covering)) - set(map(_value, self._partitions_in(draft.folder))):
+            self.files.make_folder(f"{draft.folder}/{self.partition_by}={value}")
+        self.publish(draft)
 
     def overwrite_partition(self, value: str | int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition: an append that is safe to repeat."""
@@ -135,48 +139,65 @@ class VersionedTable:
         """Switch readers over to a staged write."""
         marker = _WHOLE_MARKER if draft.replaces_table else _PARTIAL_MARKER
         self.files.create_text(f"{draft.folder}/{marker}", draft.schema.json())
-        self._point_catalog(draft.schema, draft.folder, after_version=int(_value(draft.folder)) - 1)
+        self.register()
 
     def register(self) -> None:
         """Bring the catalog in line with storage, as a new session or a restarted job must."""
-        if self.exists():
-            self._point_catalog(self.read().schema, self.folder(), after_version=0)
+        if not (self.name and (live := self._live_versions())):
+            return
+        schema, folders = self._snapshot(live)
+        if self.partition_by:
+            by_value = {_value(folder): folder for folder in folders}
+            catalog.point_partitions(
+                self.spark, self.name, schema, self.location, self.partition_by, by_value
+            )
+        else:
+            catalog.point_table(self.spark, self.name, schema, *folders)
 
     @cached_property
     def files(self) -> FileSystem:
         """The file system that holds the table."""
         return FileSystem(self.spark, self.location)
 
-    def _point_catalog(self, schema: StructType, folder: str, after_version: int) -> None:
-        if self.name and self.partition_by:
-            catalog.point_partitions(
-                self.spark,
-                self.name,
-                schema,
-                self.location,
-                self.partition_by,
-                self.partitions(),
-                changed=self.partitions(after_version),
-            )
-        elif self.name:
-            catalog.point_table(self.spark, self.name, schema, folder)
-
-    def _live_markers(self) -> list[str]:
-        """The marker of the last write that replaced the table, and of all writes since."""
-        names = f"{{{_WHOLE_MARKER},{_PARTIAL_MARKER}}}"
-        markers = self.files.glob(f"{self.location}/{_VERSION}=*/{names}")
-        start = max((m for m in markers if basename(m) == _WHOLE_MARKER), default="")
-        return [marker for marker in markers if marker >= start]
-
-    def _newest_marker(self) -> str:
-        markers = self._live_markers()
-        if not markers:
+    @cached_property
+    def _published(self) -> Versions:
+        """The published folders seen so far. They never change, so each is listed only once."""
+        return {}
+
+    def _versions(self) -> list[str]:
+        return self.files.glob(f"{self.location}/{_VERSION}=*")
+
+    def _live_versions(self) -> Versions:
+        """The last write that replaced the table and all published ones since, oldest first."""
+        live = []
+        for folder in reversed(self._versions()):
+            names = self._published.get(folder) or set(map(basename, self.files.glob(f"{folder}/*")))
+            if names & _MARKERS:
+                self._published[folder] = names
+                live.append((folder, names))
+            if _WHOLE_MARKER in names:
+                break
+        return dict(reversed(live))
+
+    def _snapshot(self, live: Versions | None = None) -> tuple[StructType, list[str]]:
+        """The current schema, and the folders that hold the current rows."""
+        if not (live := live or self._live_versions()):
             raise FileNotFoundError(f"No table is published at {self.location}")
-        return markers[-1]
+        newest = max(live)
+        (marker,) = live[newest] & _MARKERS
+        schema = StructType.fromJson(json.loads(self.files.read_text(f"{newest}/{marker}")))
+        return schema, list(self._partitions_of(live).values()) if self.partition_by else [newest]
+
+    def _partitions_of(self, versions: Versions) -> dict[str, str]:
+        return {
+            _value(name): f"{folder}/{name}"
+            for folder, names in versions.items()
+            for name in sorted(names)
+            if name.startswith(f"{self.partition_by}=")
+        }
 
     def _next_folder(self) -> str:
-        written = self.files.glob(f"{self.location}/{_VERSION}=*")
-        number = int(_value(written[-1])) + 1 if written else 1
+        number = max(map(_number, self._versions()), default=0) + 1
         return f"{self.location}/{_VERSION}={number:09d}"
 
     def _partitions_in(self, folder: str) -> list[str]:
@@ -199,3 +220,7 @@ class VersionedTable:
 def _value(folder: str) -> str:
     """The value in a folder name of the form `column=value`."""
     return basename(folder).partition("=")[2]
+
+
+def _number(version_folder: str) -> int:
+    return int(_value(version_folder))

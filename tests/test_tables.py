@@ -8,6 +8,7 @@ import pytest
 from starload.operators.frames import local_frame
 from starload.scratch import materialise, shared_folder, unique_name
 from starload.sources.csv_files import csv_table
+from starload.sources.files import FileSystem
 from starload.sources.rewrites import merge_into
 from starload.sources.tables import VersionedTable
 from starload.sources.watermark import HighWaterMark
@@ -41,6 +42,44 @@ def test_a_failed_merge_leaves_the_old_table_readable(star, rows, partition_by):
     assert bag(table.read()) == bag(star.spark.table(table.name)) == bag([("b", 1)])
 
 
+def test_a_partitioned_table_switches_in_one_statement(spark, star, rows, monkeypatch):
+    table, run = star.table("notes", "part"), type(spark).sql
+
+    def statements_to_write(value: str, parts: int = 3, failing_at: int | None = None) -> int:
+        statements = []
+
+        def counted(session, statement):
+            if len(statements) == failing_at:
+                raise OSError("staged failure")
+            statements.append(statement)
+            return run(session, statement)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(type(spark), "sql", counted)
+            table.overwrite_partitions(rows(*((value, part) for part in range(parts))))
+        return len(statements)
+
+    *_, needed = (statements_to_write("old") for _ in range(3))
+    for step in range(needed):
+        before = bag(spark.table(table.name))
+        with pytest.raises(OSError):
+            statements_to_write(f"new {step}", failing_at=step)
+        assert bag(spark.table(table.name)) in (before, bag(table.read()))
+        table.register()
+        assert bag(spark.table(table.name)) == bag(table.read())
+    assert statements_to_write("wide", parts=20) == needed
+
+
+def test_a_write_lists_no_earlier_version_again(star, rows, monkeypatch):
+    table = star.table("notes", "part")
+    for part in range(3):
+        table.overwrite_partitions(rows(("a", part)))
+    patterns, glob = [], FileSystem.glob
+    monkeypatch.setattr(FileSystem, "glob", lambda files, p: patterns.append(p) or glob(files, p))
+    table.overwrite_partition(3, rows(("a", 3)).drop("part"))
+    assert {pattern.partition("=")[2] for pattern in patterns} == {"*", "000000004/*"}
+
+
 def test_staged_rows_stay_hidden(star, rows):
     table = star.table("notes")
     draft = table.stage(rows(("a", 1)))
