@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.analytics import fact_audits, landing_audits, member_audits, prices
+from starload.analytics import drift, fact_audits, landing_audits, member_audits, prices
 from starload.model import DATE, FIRST_MARK
 from starload.operators.profiling import profile_columns, row_counts
 from starload.sources.datasets import DIMENSION_TABLES, DataFolder
@@ -21,6 +21,11 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_audits.delivery_quality(DataFolder(spark, data_dir).landing())
 
 
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's members, order sizes and prices depart from all earlier ones."""
+    return drift.delivery_drift(DataFolder(spark, data_dir).landing())
+
+
 def date_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed date tokens in landing, and which of them would stall the high-water mark."""
     data = DataFolder(spark, data_dir)
