@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.analytics.stacking import for_every_dimension, stacked_keys, stacked_rows
-from starload.model import DATE, FACT_KEYS
+from starload.model import DATE, FACT_KEYS, SALE_IDS, SALE_NAMES
 from starload.operators.dimensions import DimensionTables, describe_keys
-from starload.operators.frames import union_all
+from starload.operators.frames import union_all, union_labelled
 from starload.operators.merge import preview_merge
+from starload.warehouse.quality import validate
+
+StarSnapshot = tuple[DataFrame, DimensionTables]
 
 
 def fact_integrity(facts: DataFrame, dimensions: DimensionTables) -> DataFrame:
@@ -62,6 +65,46 @@ def member_usage(
     )
 
 
+def compare_members(before: StarSnapshot, after: StarSnapshot) -> DataFrame:
+    """Each member of an earlier state of a star, with its key, name and facts then and later."""
+    member, figures = ["dimension", "member_id"], ("key", "name", "facts", "revenue")
+    earlier, later = (
+        _member_figures(*star).withColumnsRenamed({name: f"{name}_{side}" for name in figures})
+        for side, star in (("before", before), ("after", after))
+    )
+    columns = [f"{name}_{side}" for name in figures for side in ("before", "after")]
+    compared = earlier.join(later, member, "left").select(*member, *columns).drop("revenue_before")
+    return compared.fillna(0, ["facts_before", "facts_after", "revenue_after"])
+
+
+def _member_figures(facts: DataFrame, dimensions: DimensionTables) -> DataFrame:
+    members = {
+        d.name: rows.select(
+            F.col(d.natural_key).alias("member_id"),
+            F.col(d.surrogate_key).alias("key"),
+            *(F.col(name).alias("name") for name in d.attributes if name in SALE_NAMES),
+        )
+        for d, rows in dimensions.items()
+    }
+    used = (
+        facts.select(stacked_keys(dimensions), "revenue")
+        .groupBy("dimension", "key")
+        .agg(F.count("*").alias("facts"), F.sum("revenue").alias("revenue"))
+    )
+    return union_labelled("dimension", members).join(used, ["dimension", "key"], "left")
+
+
+def trusted_sales(described_facts: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Each sale in a cleaned star with its facts and totals, and its valid rows in bronze."""
+    in_star = described_facts.groupBy(*SALE_IDS, *SALE_NAMES).agg(
+        F.count("*").alias("fact_rows"),
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("units_sold").alias("total_units"),
+    )
+    in_bronze = validate(bronze)[0].groupBy(*SALE_IDS).agg(F.count("*").alias("bronze_rows"))
+    return in_star.join(in_bronze, list(SALE_IDS), "left").fillna({"bronze_rows": 0})
+
+
 def grain_duplicates(facts: DataFrame) -> DataFrame:
     """The key combinations that several facts share, and whether their measures differ."""
     return (

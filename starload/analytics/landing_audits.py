@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.model import DIMENSIONS, LAST_TOKEN, TOKEN_PATTERN
+from starload.functions.sales import TOKEN_PATTERN
+from starload.model import DIMENSIONS, LAST_TOKEN
 from starload.operators.frames import stack
 from starload.warehouse.quality import cleaned, rules
 

@@ -12,10 +12,11 @@ from starload.plans.directory import jobs
 from starload.session import build_session
 from starload.sources.csv_files import CRLF
 from starload.sources.database import Database, DatabaseTable
+from starload.streaming.loads import load_warehouse
 from starload.warehouse.bronze import TARGET_FILE_BYTES
 from starload.warehouse.landing import landing_table
 from starload.warehouse.layout import DateBlocks
-from starload.warehouse.refresh import Warehouse
+from starload.warehouse.refresh import INTAKES, Warehouse
 
 _MEGABYTE = 2**20
 
@@ -43,6 +44,15 @@ def _parser() -> argparse.ArgumentParser:
         default=DateBlocks().tokens,
         help="date tokens per partition of the fact; fixed once the fact exists",
     )
+    stored.add_argument(
+        "--intake", choices=INTAKES, default="mark", help="which rows enter bronze; fixed at first"
+    )
+    stored.add_argument(
+        "--clean", action="store_true", help="let only distinct, valid sales on; fixed at first"
+    )
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("inbox", help="folder with one subfolder delivery_no=N per delivery")
+    files.add_argument("--crlf", action="store_true", help="only CRLF ends a line")
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--jdbc-url", help="load bronze through a landing table in this database")
     database.add_argument("--jdbc-table", default="landed_sales")
@@ -54,11 +64,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    refresh = add("refresh", _refresh, stored, database)
-    refresh.add_argument("inbox", help="folder with one subfolder delivery_no=N per delivery")
-    refresh.add_argument("--full", action="store_true", help="rebuild silver from all of bronze")
-    refresh.add_argument("--crlf", action="store_true", help="only CRLF ends a line")
+    refresh = add("refresh", _refresh, stored, files, database)
+    refresh.add_argument("--full", action="store_true", help="rebuild silver and the fact")
+    add("stream", _stream, stored, files)
     add("recover", _recover, stored, database)
+    add("withdraw", _withdraw, stored).add_argument("delivery", type=int)
     compact = add("compact", _compact, stored)
     compact.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE)
     add("unused", _unused, stored)
@@ -82,6 +92,8 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
         options.silver_schema,
         options.gold_schema,
         DateBlocks(options.block_tokens),
+        intake=options.intake,
+        clean=options.clean,
     )
 
 
@@ -102,14 +114,24 @@ def _refresh(options: argparse.Namespace) -> None:
     print(json.dumps(audit._asdict()))
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Load each file that the stream has not seen through to the star, then stop."""
+    load_warehouse(_warehouse(options), options.inbox, CRLF if options.crlf else None)
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take one delivery back out of bronze, silver and the star."""
+    _warehouse(options).withdraw(options.delivery)
+
+
 def _recover(options: argparse.Namespace) -> None:
     """Take in the late and undated rows that the mark skipped and print the audit."""
     print(json.dumps(_warehouse(options).recover_late_rows(_sql_landing(options))._asdict()))
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite bronze into few files per sale year."""
-    _warehouse(options).bronze.compact(options.file_mb * _MEGABYTE)
+    """Rewrite bronze and silver into few files per sale year."""
+    _warehouse(options).compact(options.file_mb * _MEGABYTE)
 
 
 def _unused(options: argparse.Namespace) -> None:

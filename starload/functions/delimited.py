@@ -23,8 +23,11 @@ def split_fields(line: Column) -> Column:
 
 
 def header_names(line: Column) -> Column:
-    """The column names in a header line; a damaged header names no column."""
-    return F.coalesce(split_fields(line), F.array())
+    """The column names in a header line; a damaged header names no column.
+
+    A byte order mark is no part of the first name.
+    """
+    return F.coalesce(split_fields(F.ltrim(line, F.lit("\ufeff"))), F.array())
 
 
 def plain_integer(text: Column, integer_type: DataType) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TOKEN_PATTERN = r"\ADT[0-9]{5}\z"
 # The block of tokens that are missing or not of the form 'DT' and a number.
 UNDATED_BLOCK = -1
 
@@ -42,6 +43,16 @@ def month_number() -> Column:
     return F.expr("CAST(sale_year AS BIGINT) * 12 + sale_month - 1")
 
 
+def token_number(date_id: Column | str = "date_id") -> Column:
+    """The number in a well-formed booking token, 'DT' and five digits; null for any other."""
+    return F.when(F.regexp_like(date_id, F.lit(TOKEN_PATTERN)), F.substring(date_id, 3, 5).cast("int"))
+
+
+def numbered_token(number: Column | str) -> Column:
+    """The well-formed token with this number."""
+    return F.concat(F.lit("DT"), F.lpad(number, 5, "0"))
+
+
 def date_block(tokens_per_block: int, date_id: Column | str = "date_id") -> Column:
     """The block of consecutive booking tokens that a token lies in, for partitioning by time."""
     number = F.regexp_extract(date_id, r"\ADT([0-9]+)\z", 1).try_cast("int")

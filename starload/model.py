@@ -48,9 +48,8 @@ CSV_HEADERS = {
 }
 PRODUCT_HEADER = "Product_Name"
 
-# `date_id` is a booking token that rises with time: its form, the mark before the first real
-# token, and the greatest possible one.
-TOKEN_PATTERN = r"\ADT[0-9]{5}\z"
+# `date_id` is a booking token that rises with time: the mark before the first real token, and the
+# greatest possible one.
 FIRST_MARK = "DT00000"
 LAST_TOKEN = "DT99999"
 

@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.duplicates import latest_version
 from starload.operators.frames import union_all
-from starload.operators.joins import lookup
+from starload.operators.joins import HotKeys, lookup
 from starload.operators.ordering import number_rows
 
 
@@ -70,15 +70,15 @@ def next_key(dimension: Dimension, *tables: DataFrame) -> int:
 
 def member_changes(
     table: DataFrame,
-    source: DataFrame,
+    members: DataFrame,
     dimension: Dimension,
     first_key: int,
-    insert_only: bool = False,
+    may_update: Column | bool = True,
 ) -> DataFrame:
-    """What a type 1 load of the source has to do, computed once.
+    """What a type 1 load of some distinct members has to do, computed once.
 
     New members get consecutive surrogate keys from `first_key`, in the order of their ids. Stored
-    members come with a null key, and only if a row of theirs has other attributes than the source.
+    members come with a null key, and only if they `may_update` a row with other attributes.
     """
     content = F.struct(dimension.natural_key, *dimension.attributes)
     stored = table.groupBy(dimension.natural_key).agg(
@@ -87,9 +87,8 @@ def member_changes(
     is_new = F.isnull("least")
     is_current = content.eqNullSafe(F.col("least")) & content.eqNullSafe(F.col("greatest"))
     changes = (
-        distinct_members(source, dimension)
-        .join(stored, dimension.natural_key, "left")
-        .where(is_new if insert_only else ~is_current)
+        members.join(stored, dimension.natural_key, "left")
+        .where(is_new | (~is_current & may_update))
         .select(dimension.natural_key, *dimension.attributes, is_new.alias("is_new"))
     )
     key = dimension.surrogate_key
@@ -130,11 +129,10 @@ def with_load_outcome(after: DataFrame, before: DataFrame, dimension: Dimension)
 
 def resolve_keys(rows: DataFrame, tables: DimensionTables) -> DataFrame:
     """Add each dimension's surrogate key. A null or unknown id gives null; no row is lost."""
-    resolved = rows
+    hot_keys = HotKeys(rows, *([dimension.natural_key] for dimension in tables))
     for dimension, table in tables.items():
-        keys = key_map(table, dimension)
-        resolved = lookup(resolved, keys, [dimension.natural_key], key_source=rows)
-    return resolved
+        rows = lookup(rows, key_map(table, dimension), [dimension.natural_key], key_source=hot_keys)
+    return rows
 
 
 def describe_keys(
@@ -144,10 +142,11 @@ def describe_keys(
 
     `key_source` is as for `lookup`.
     """
-    key_source = facts if key_source is None else key_source
+    keys = ([dimension.surrogate_key] for dimension in tables)
+    hot_keys = HotKeys(facts if key_source is None else key_source, *keys)
     for dimension, table in tables.items():
         members = table.select(*dimension.columns)
-        facts = lookup(facts, members, [dimension.surrogate_key], key_source=key_source)
+        facts = lookup(facts, members, [dimension.surrogate_key], key_source=hot_keys)
     return facts
 
 

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starload.session import shuffle_partitions
@@ -15,6 +16,32 @@ _SKETCH_COUNTERS = 4096
 _SALT = "_salt"
 
 
+class HotKeys:
+    """The heaviest values of several join keys of a frame, sketched in one scan when first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
+        self.rows = rows
+        self._keys = [tuple(columns) for columns in keys]
+
+    def salt_count(self, keys: Sequence[str]) -> Column:
+        """Over how many tasks a key's rows must be spread for each task to get a fair share."""
+        total, *sketches = self._sketches
+        heaviest = sketches[self._keys.index(tuple(keys))]
+        tasks = shuffle_partitions(self.rows.sparkSession)
+        salts = {key["item"]: math.ceil(2 * tasks * key["count"] / total) for key in heaviest}
+        hot = ", ".join(f"{key}L, {count}" for key, count in salts.items() if count > 1)
+        if not hot:
+            return F.lit(1)
+        return F.coalesce(F.try_element_at(F.expr(f"map({hot})"), F.xxhash64(*keys)), F.lit(1))
+
+    @cached_property
+    def _sketches(self) -> Row:
+        hashes = self.rows.select([F.xxhash64(*k).alias(f"key_{n}") for n, k in enumerate(self._keys)])
+        sketches = (f"approx_top_k({key}, {_SALTED_KEYS}, {_SKETCH_COUNTERS})" for key in hashes.columns)
+        (found,) = hashes.selectExpr("count(*)", *sketches).collect()
+        return found
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -22,7 +49,7 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
-    key_source: DataFrame | None = None,
+    key_source: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row, or a few, per value of `keys`.
 
@@ -30,27 +57,32 @@ def lookup(
     `spark.sql.autoBroadcastJoinThreshold`, the hot keys of `rows` are found and salted. Adaptive
     execution still broadcasts a table that turns out to be small.
 
-    `key_source` is a frame with the same key values as `rows` that is cheaper to scan, such as
-    the start of a chain of lookups. With `null_safe`, null matches null.
+    `key_source` is a frame with the same key values as `rows` that is cheaper to scan, or the
+    `HotKeys` that a chain of lookups shares. With `null_safe`, null matches null.
     """
     # Equal numbers of different types have different hashes, and so would get different salts.
     if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
-    key_source = rows if key_source is None else key_source
-    if is_small(table) or is_small(key_source):
+    if not isinstance(key_source, HotKeys):
+        key_source = HotKeys(rows if key_source is None else key_source, keys)
+    if is_small(table) or is_small(key_source.rows):
         return _join(rows, table, keys, how, null_safe)
 
-    salts = _salt_count(key_source, keys)
+    salts = key_source.salt_count(keys)
     # A retried task keeps its partition id, and copies of one row are split as well.
     rows = _salted(rows, keys, F.spark_partition_id() % salts)
     table = _salted(table, keys, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(rows, table, [_SALT, *keys], how, null_safe).drop(_SALT)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size. For a stored table it is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether the estimated size is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _join(
@@ -66,19 +98,3 @@ def _join(
 def _salted(rows: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
     # Hashed with the keys, the salt also settles nearly every comparison when the join sorts.
     return rows.withColumn(_SALT, salt).withColumn(_SALT, F.xxhash64(_SALT, *keys))
-
-
-def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Over how many tasks a key's rows must be spread for each task to get a fair share."""
-    key_hash = F.xxhash64(*keys)
-    total, heaviest = (
-        rows.select(key_hash.alias("key_hash"))
-        .selectExpr("count(*)", f"approx_top_k(key_hash, {_SALTED_KEYS}, {_SKETCH_COUNTERS})")
-        .first()
-    )
-    tasks = shuffle_partitions(rows.sparkSession)
-    salts = {key["item"]: math.ceil(2 * tasks * key["count"] / total) for key in heaviest}
-    hot = [F.lit(number).cast("long") for pair in salts.items() if pair[1] > 1 for number in pair]
-    if not hot:
-        return F.lit(1)
-    return F.coalesce(F.try_element_at(F.create_map(*hot), key_hash).cast("int"), F.lit(1))

@@ -67,10 +67,11 @@ def late_row_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the landed sales into stored bronze by their four ids; the latest delivery wins."""
     data = DataFolder(spark, data_dir)
-    bronze = CorrectedBronze(spark, Workspace(spark).path("bronze"))
+    workspace = Workspace.fitting(data.landing())
+    bronze = CorrectedBronze(spark, workspace.path("bronze"), workspace.blocks)
     bronze.adopt(data.table("stored_bronze"))
     bronze.apply(data.landing())
-    return bronze.read()
+    return bronze.read().drop(BATCH)
 
 
 def bronze_compaction(
@@ -78,8 +79,9 @@ def bronze_compaction(
 ) -> DataFrame:
     """Store one bronze batch per delivery, compact them by year, and describe each year's files."""
     bronze = Workspace(spark).bronze()
-    batch = F.concat(F.lit("delivery_"), F.col(DELIVERY)).alias(BATCH)
-    bronze.table.overwrite(DataFolder(spark, data_dir).landing().select(*SALE_COLUMNS, batch))
+    batch = F.concat(F.lit("load_"), F.col(DELIVERY)).alias(BATCH)
+    landed = DataFolder(spark, data_dir).landing().select(*SALE_COLUMNS, batch)
+    bronze.table.overwrite(clustered(landed))
     bronze.compact(target_file_bytes)
     return (
         bronze.read()

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.analytics import member_audits
 from starload.model import BRANCH, DATE, DEALER, DIMENSIONS, MODEL
-from starload.operators.dimensions import Dimension, member_changes, next_key, with_load_outcome
+from starload.operators.dimensions import (
+    Dimension,
+    distinct_members,
+    member_changes,
+    next_key,
+    with_load_outcome,
+)
 from starload.operators.frames import union_labelled
 from starload.operators.history import versions
 from starload.plans.workspace import Workspace
@@ -60,7 +66,8 @@ def surrogate_keys_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     def keyed(dimension: Dimension) -> DataFrame:
         stored = data.dimension(dimension)
         ids_only = replace(dimension, attributes=(), recency=None)
-        added = member_changes(stored, data.sales(), ids_only, next_key(dimension, stored))
+        members = distinct_members(data.sales(), ids_only)
+        added = member_changes(stored, members, ids_only, next_key(dimension, stored))
         return added.toDF("member_id", "new_key")
 
     keys = run_together(spark, [partial(keyed, dimension) for dimension in DIMENSIONS])

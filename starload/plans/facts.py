@@ -4,29 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.analytics import fact_audits
-from starload.model import DATE, FACT_KEYS
+from starload.model import DATE, FACT_KEYS, SALE_IDS
 from starload.operators.joins import lookup
 from starload.operators.merge import with_merge_outcome
 from starload.plans.workspace import Workspace
 from starload.sources.datasets import DataFolder
 from starload.warehouse import upkeep
 from starload.warehouse.facts import build_facts
-from starload.warehouse.layout import DELIVERY
+from starload.warehouse.layout import BATCH, DELIVERY, DateBlocks, clustered
 
 
 def fact_sales_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact, swapping each sale's four ids for the keys of the stored dimensions."""
-    data, fact = DataFolder(spark, data_dir), Workspace(spark).star().fact
+    data = DataFolder(spark, data_dir)
+    fact = Workspace.fitting(data.landing()).star().fact
     fact.overwrite(build_facts(data.sales(), data.dimensions()), data.dimension(DATE))
     return fact.read()
 
 
 def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the sales into the stored fact on its four keys; `outcome` says how each row fared."""
-    data, fact = DataFolder(spark, data_dir), Workspace(spark).star().fact
+    data = DataFolder(spark, data_dir)
+    fact = Workspace.fitting(data.landing()).star().fact
     dates = data.dimension(DATE)
     fact.overwrite(data.facts(), dates)
-    source = fact.merge(build_facts(data.sales(), data.dimensions()), dates)
+    source = build_facts(data.sales(), data.dimensions())
+    fact.merge(source, dates)
     return with_merge_outcome(fact.read(), data.facts(), source, FACT_KEYS)
 
 
@@ -37,17 +40,25 @@ def fact_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_audits.fact_merge_preview(data.facts(), source)
 
 
-def fact_refresh_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_refresh_touched_dates(
+    spark: SparkSession, data_dir: str, max_block_tokens: int = 16
+) -> DataFrame:
     """Load the fact up to the newest delivery, then refresh only the dates that this one touches.
 
     Returns per date key whether it was touched, its facts before and after, and its totals.
     """
-    data, fact = DataFolder(spark, data_dir), Workspace(spark).star().fact
+    data = DataFolder(spark, data_dir)
     landing, dimensions, key = data.landing(), data.dimensions(), DATE.surrogate_key
     is_newest = F.col(DELIVERY) == F.lit(landing.agg(F.max(DELIVERY)).first()[0])
-    fact.overwrite(build_facts(landing.where(~is_newest), dimensions), dimensions[DATE])
+    workspace = Workspace(spark, DateBlocks.fitting(landing, max_block_tokens))
+    sales, fact = workspace.table("sales", BATCH), workspace.star().fact
+    columns = (*SALE_IDS, "revenue", "units_sold")
+
+    sales.overwrite_partition("earlier", clustered(landing.where(~is_newest).select(*columns)))
+    fact.overwrite(build_facts(sales.read(), dimensions), dimensions[DATE])
     before = fact.table.read().groupBy(key).agg(F.count("*").alias("rows_before"))
-    touched = fact.refresh_dates(landing, landing.where(is_newest), dimensions)
+    sales.overwrite_partition("newest", clustered(landing.where(is_newest).select(*columns)))
+    touched = fact.refresh_dates(sales.read(), sales.read().where("batch = 'newest'"), dimensions)
 
     report = (
         fact.read()

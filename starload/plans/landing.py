@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starload.model import SALE_COLUMNS
 from starload.operators.frames import arranged_for_writing
 from starload.plans.workspace import Workspace
-from starload.scratch import checkpoint, unique_name
+from starload.scratch import checkpoint
 from starload.sources.csv_files import CRLF
 from starload.sources.database import Database, DatabaseTable, embedded_database
 from starload.sources.datasets import DataFolder
@@ -15,6 +15,7 @@ from starload.warehouse import landing
 from starload.warehouse.layout import DELIVERY
 
 JDBC_URL_SETTING = "spark.starload.jdbc.url"
+LANDING_TABLE = "landed_sales"
 
 
 def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,18 +43,20 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select(refused.columns)
 
 
-def landing_database_write(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def landing_database_write(
+    spark: SparkSession, data_dir: str, url: str | None = None, table_name: str = LANDING_TABLE
+) -> DataFrame:
     """Copy the landed rows that fit the declared lengths into a SQL table, and read it back.
 
     The database is at `url` or `spark.starload.jdbc.url`, or else embedded in this process.
     """
     with _database(spark, url) as database:
-        table = _filled_table(database, DataFolder(spark, data_dir), Workspace(spark))
+        table = _filled_table(database, table_name, DataFolder(spark, data_dir), Workspace(spark))
         return checkpoint(table.read(split_by="date_id"))
 
 
 def landing_database_extract(
-    spark: SparkSession, data_dir: str, url: str | None = None
+    spark: SparkSession, data_dir: str, url: str | None = None, table_name: str = LANDING_TABLE
 ) -> DataFrame:
     """Pull the rows above the stored mark out of a SQL landing table into a Parquet batch.
 
@@ -63,8 +66,8 @@ def landing_database_extract(
     bronze = workspace.bronze()
     bronze.mark.table.overwrite(data.table("stored_mark"))
     with _database(spark, url) as database:
-        table = _filled_table(database, data, workspace)
-        bronze.load(table.read(split_by="date_id", above=bronze.mark.read()))
+        table = _filled_table(database, table_name, data, workspace)
+        bronze.load(table)
     return bronze.read().select(*SALE_COLUMNS)
 
 
@@ -73,7 +76,9 @@ def _database(spark: SparkSession, url: str | None) -> AbstractContextManager[Da
     return nullcontext(Database(spark, url)) if url else embedded_database(spark)
 
 
-def _filled_table(database: Database, data: DataFolder, workspace: Workspace) -> DatabaseTable:
-    table = landing.landing_table(database, unique_name("landing"))
+def _filled_table(
+    database: Database, name: str, data: DataFolder, workspace: Workspace
+) -> DatabaseTable:
+    table = landing.landing_table(database, name)
     landing.load_database(table, data.landing(), workspace.table("too_long", partition_by=DELIVERY))
     return table

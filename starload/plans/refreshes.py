@@ -3,33 +3,56 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starload.analytics import fact_audits
 from starload.model import FACT_COLUMNS
 from starload.operators.frames import local_frame
 from starload.plans.workspace import Workspace
-from starload.session import run_together
 from starload.sources.csv_files import CRLF
 from starload.sources.datasets import DataFolder
-from starload.warehouse.refresh import Audit
+from starload.warehouse.layout import DELIVERY, delivery_numbers
+from starload.warehouse.refresh import Audit, Intake, Warehouse
 from starload.warehouse.silver import refine
 from starload.warehouse.upkeep import DESCRIPTIVE_COLUMNS
 
 logger = logging.getLogger(__name__)
 
+# What `fact_point_in_time_load` must return, as DuckDB SQL, apart from the keys, which are open.
+POINT_IN_TIME_FACTS_SQL = """
+WITH renamings AS (
+    SELECT dealer_id, date_id AS valid_from, max(dealer_name) AS name
+    FROM landing
+    WHERE dealer_id IS NOT NULL AND date_id IS NOT NULL AND dealer_name IS NOT NULL
+    GROUP BY dealer_id, date_id
+    QUALIFY name IS DISTINCT FROM lag(name) OVER (PARTITION BY dealer_id ORDER BY date_id)
+), versions AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY dealer_id ORDER BY valid_from) AS valid_to
+    FROM renamings
+)
+SELECT branch_id, l.dealer_id, model_id, date_id, revenue, units_sold,
+       name AS dealer_name, valid_from, valid_to
+FROM landing l
+LEFT JOIN versions v
+    ON v.dealer_id = l.dealer_id AND valid_from <= date_id AND coalesce(date_id < valid_to, true)
+"""
+
 
 def gold_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the schemas, four dimensions and the fact from nothing; return the joined star."""
-    star = Workspace(spark).warehouse().star
-    star.load(refine(DataFolder(spark, data_dir).sales()))
+    sales = DataFolder(spark, data_dir).sales()
+    star = Workspace.fitting(sales).warehouse().star
+    star.load(refine(sales))
     logger.info("Rows in the new star: %s", star.row_counts())
     return star.described_facts().select(*DESCRIPTIVE_COLUMNS, *FACT_COLUMNS)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flow from CSV files to the star once per delivery; return the audit of each run."""
-    workspace = Workspace(spark)
+    lines = DataFolder(spark, data_dir).table("csv_lines")
+    workspace = Workspace.fitting(lines)
     warehouse, audits = workspace.warehouse(), []
-    for delivery in workspace.pack_csv(DataFolder(spark, data_dir).table("csv_lines")):
+    for delivery in workspace.pack_csv(lines):
         workspace.deliver(delivery)
         audits.append((delivery, *warehouse.refresh(workspace.inbox, line_end=CRLF)))
     mark, *counts = Audit._fields
@@ -39,12 +62,89 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored warehouse up to date with landing; return each fact with ids and names."""
-    data, warehouse = DataFolder(spark, data_dir), Workspace(spark).warehouse()
-    adoptions = [
-        lambda: warehouse.bronze.adopt(data.table("stored_bronze"), data.table("stored_mark")),
-        lambda: warehouse.star.adopt(data.dimensions(), data.facts()),
-    ]
-    run_together(spark, adoptions)
-    warehouse.refresh_from(data.landing(), full=True)
+    data = DataFolder(spark, data_dir)
+    warehouse = _stored_warehouse(data, data.table("stored_mark"), up_to_date=False)
+    warehouse.refresh_from(data.landing())
+    return _named_facts(warehouse)
+
+
+def warehouse_late_row_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the late and undated rows that the mark skipped into the stored star.
+
+    Only their tokens are merged, and no rename is undone. Returns each fact with ids and names.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = _stored_warehouse(data, data.table("stored_mark"), up_to_date=True)
+    warehouse.recover_from(data.landing())
+    return _named_facts(warehouse)
+
+
+def warehouse_correction_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply each delivery to the stored warehouse, so that it shows every sale as last delivered."""
+    data = DataFolder(spark, data_dir)
+    warehouse = _stored_warehouse(data, intake="corrections", up_to_date=True)
+    for _, delivery in _deliveries(data.landing()):
+        warehouse.refresh_from(delivery)
+    return _named_facts(warehouse)
+
+
+def warehouse_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver and the star from the stored bronze, purging stale facts but keeping keys."""
+    warehouse = _stored_warehouse(DataFolder(spark, data_dir), up_to_date=False)
+    warehouse.propagate(full=True)
+    return warehouse.star.described_facts().select(*DESCRIPTIVE_COLUMNS, *FACT_COLUMNS)
+
+
+def warehouse_trusted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admit only unseen rows to bronze, and only clean, valid, distinct sales to the star.
+
+    It runs on the deliveries before the newest, and again on that one. Returns the facts and the
+    valid bronze rows of each sale.
+    """
+    data = DataFolder(spark, data_dir)
+    landing = data.landing()
+    warehouse = Workspace.fitting(landing).warehouse(intake="unseen", clean=True)
+    warehouse.bronze.adopt(data.table("stored_bronze"))
+    is_newest = F.col(DELIVERY) == F.lit(landing.agg(F.max(DELIVERY)).first()[0])
+    for arrived in (~is_newest, is_newest):
+        warehouse.refresh_from(landing.where(arrived))
+    return fact_audits.trusted_sales(warehouse.star.described_facts(), warehouse.bronze.read())
+
+
+def warehouse_delivery_withdrawal(
+    spark: SparkSession, data_dir: str, delivery: int = 4
+) -> DataFrame:
+    """Load all deliveries, take one back out of every layer, and compare each member's state."""
+    landing = DataFolder(spark, data_dir).landing()
+    warehouse = Workspace.fitting(landing).warehouse(intake="deliveries")
+    warehouse.refresh_from(landing)
+    before = warehouse.star.snapshot()
+    warehouse.withdraw(delivery)
+    return fact_audits.compare_members(before, warehouse.star.snapshot())
+
+
+def fact_point_in_time_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a star in which each fact leads to the name that its dealer had at the time."""
+    landing = DataFolder(spark, data_dir).landing()
+    star = Workspace.fitting(landing).history_star()
+    for number, delivery in _deliveries(landing):
+        star.load(number, delivery)
+    return star.read()
+
+
+def _deliveries(landing: DataFrame) -> list[tuple[int, DataFrame]]:
+    return [(n, landing.where(F.col(DELIVERY) == n)) for n in delivery_numbers(landing)]
+
+
+def _stored_warehouse(
+    data: DataFolder, mark: DataFrame | None = None, *, intake: Intake = "mark", up_to_date: bool
+) -> Warehouse:
+    bronze = data.table("stored_bronze")
+    warehouse = Workspace.fitting(bronze).warehouse(intake)
+    warehouse.adopt(bronze, mark, data.dimensions(), data.facts(), up_to_date=up_to_date)
+    return warehouse
+
+
+def _named_facts(warehouse: Warehouse) -> DataFrame:
     facts = warehouse.star.described_facts()
     return facts.select(*DESCRIPTIVE_COLUMNS, "revenue", "units_sold").drop("model_category")

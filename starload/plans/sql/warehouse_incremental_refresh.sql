@@ -1,39 +1,6 @@
 WITH bronze AS (
-    SELECT * FROM stored_bronze
+    SELECT *, false AS is_new FROM stored_bronze
     UNION ALL
-    SELECT * EXCLUDE (delivery_no) FROM landing WHERE date_id > {{mark}}
-), replaceable AS (
-    -- A new fact can only replace a stored one whose keys are all null or their id's smallest.
-    SELECT *,
-           (dim_branch_key, dim_dealer_key, dim_model_key, dim_date_key) IS NOT DISTINCT FROM (
-               (SELECT min(dim_branch_key) FROM stored_branches d WHERE d.branch_id = f.branch_id),
-               (SELECT min(dim_dealer_key) FROM stored_dealers d WHERE d.dealer_id = f.dealer_id),
-               (SELECT min(dim_model_key) FROM stored_models d WHERE d.model_id = f.model_id),
-               (SELECT min(dim_date_key) FROM stored_dates d WHERE d.date_id = f.date_id)
-           ) AS has_current_keys
-    FROM {{described_facts}} f
-), facts AS (
-    SELECT * FROM bronze
-    UNION ALL BY NAME
-    SELECT *, true AS is_stored
-    FROM replaceable f
-    ANTI JOIN bronze b
-        ON (f.has_current_keys, f.branch_id, f.dealer_id, f.model_id, f.date_id)
-           IS NOT DISTINCT FROM (true, b.branch_id, b.dealer_id, b.model_id, b.date_id)
-), branches AS (
-    SELECT branch_id,
-           first(branch_name ORDER BY date_id DESC NULLS LAST, branch_name DESC NULLS LAST) AS name
-    FROM bronze GROUP BY ALL
-), dealers AS (
-    SELECT dealer_id,
-           first(dealer_name ORDER BY date_id DESC NULLS LAST, dealer_name DESC NULLS LAST) AS name
-    FROM bronze GROUP BY ALL
-)
-SELECT branch_id,
-       CASE WHEN b.branch_id IS NOT NULL THEN b.name WHEN is_stored THEN f.branch_name END
-           AS branch_name,
-       dealer_id,
-       CASE WHEN d.dealer_id IS NOT NULL THEN d.name WHEN is_stored THEN f.dealer_name END
-           AS dealer_name,
-       model_id, date_id, revenue, units_sold
-FROM facts f LEFT JOIN branches b USING (branch_id) LEFT JOIN dealers d USING (dealer_id)
+    SELECT * EXCLUDE (delivery_no), true FROM landing WHERE date_id > {{mark}}
+), merged AS (FROM bronze), renamed AS (FROM {{latest_names}})
+FROM {{merged_facts}}

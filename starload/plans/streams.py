@@ -6,16 +6,17 @@ works off what is there and stops, so every start but the first resumes from the
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.text import path_value
-from starload.model import DEALER, FACT_COLUMNS, SALE_COLUMNS, SALE_IDS, SALE_NAMES
-from starload.operators.dimensions import describe_keys, with_load_outcome
+from starload.model import DEALER, FACT_COLUMNS, FACT_MEASURES, SALE_COLUMNS, SALE_IDS, SALE_NAMES
+from starload.operators.dimensions import with_load_outcome
 from starload.operators.frames import union_all
 from starload.plans.workspace import Workspace
-from starload.session import setting, shuffle_partitions
+from starload.session import setting
 from starload.sources.csv_files import CRLF
 from starload.sources.datasets import DataFolder
 from starload.sources.tables import VersionedTable
@@ -23,7 +24,8 @@ from starload.streaming import loads, reports
 from starload.streaming.runner import watch
 from starload.warehouse.bronze import ADOPTED_BATCH
 from starload.warehouse.layout import BATCH, DELIVERY
-from starload.warehouse.star import FACT_TABLE
+from starload.warehouse.summaries import DealerSpells
+from starload.warehouse.upkeep import DESCRIPTIVE_COLUMNS
 
 WAVES = 3
 _SALE_DATE = ("sale_year", "sale_month", "sale_day")
@@ -75,27 +77,42 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     star, columns = workspace.star(), (*SALE_IDS, *SALE_NAMES, "revenue", "units_sold")
     star.adopt(DataFolder(spark, data_dir).dimensions())
-    facts = star.table(f"{FACT_TABLE}_live", BATCH)
-    _stream_landing(workspace, data_dir, columns, loads.load_star, star, facts)
-    return describe_keys(facts.read(), star.dimensions()).select(*SALE_IDS, *FACT_COLUMNS)
+    _stream_landing(workspace, data_dir, columns, loads.load_star, star)
+    return star.described_facts().select(*SALE_IDS, *FACT_COLUMNS)
 
 
-def stream_units_by_year_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry each delivered CSV file exactly once into the star; return the described facts."""
+    lines = DataFolder(spark, data_dir).table("csv_lines")
+    workspace = Workspace.fitting(lines)
+    for wave in _waves(workspace.pack_csv(lines)):
+        workspace.deliver(*wave)
+        loads.load_warehouse(workspace.warehouse(), workspace.inbox, CRLF)
+    return workspace.star().described_facts().select(*DESCRIPTIVE_COLUMNS, *FACT_MEASURES)
+
+
+def stream_units_by_year_branch(
+    spark: SparkSession, data_dir: str, state_stores: int | None = None
+) -> DataFrame:
     """Keep the report of units per year and branch name live as sales arrive."""
     columns = ("sale_year", "branch_name", "units_sold")
-    return _live_report(spark, data_dir, columns, reports.units_by_year_branch)
+    return _live_report(spark, data_dir, columns, reports.units_by_year_branch, state_stores)
 
 
-def stream_rolling_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_category_sales(
+    spark: SparkSession, data_dir: str, state_stores: int | None = None
+) -> DataFrame:
     """Keep sales per model category live, over four-week windows that start every Monday."""
     columns = (*_SALE_DATE, "model_id", "units_sold", "revenue")
-    return _live_report(spark, data_dir, columns, reports.rolling_category_sales)
+    return _live_report(spark, data_dir, columns, reports.rolling_category_sales, state_stores)
 
 
 def stream_dealer_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each dealer's unbroken spells of selling; a pause of over 30 days ends one."""
-    columns = (*_SALE_DATE, "dealer_id", "units_sold")
-    return _live_report(spark, data_dir, columns, reports.dealer_activity_spells)
+    workspace, columns = Workspace(spark), (*_SALE_DATE, "dealer_id", "units_sold")
+    spells = DealerSpells(spark, workspace.path("spells"))
+    _stream_landing(workspace, data_dir, columns, reports.dealer_activity_spells, spells)
+    return spells.read()
 
 
 def _live_report(
@@ -103,12 +120,12 @@ def _live_report(
     data_dir: str,
     columns: Sequence[str],
     job: Callable[[DataFrame, VersionedTable, str], None],
+    state_stores: int | None,
 ) -> DataFrame:
+    """Run a report with so many state stores, or else with one per shuffle partition."""
     workspace = Workspace(spark)
-    report = workspace.table("report")
-    # Every shuffle partition commits a state store in every batch, so one per core is enough.
-    stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    with setting(spark, "spark.sql.shuffle.partitions", stores):
+    report, partitions = workspace.table("report"), "spark.sql.shuffle.partitions"
+    with setting(spark, partitions, state_stores) if state_stores else nullcontext():
         _stream_landing(workspace, data_dir, columns, job, report)
     return report.read()
 

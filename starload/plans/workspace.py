@@ -9,22 +9,29 @@ from starload.sources.csv_files import write_lines
 from starload.sources.files import FileSystem
 from starload.sources.tables import VersionedTable
 from starload.warehouse.bronze import Bronze
+from starload.warehouse.history import HistoryStar
 from starload.warehouse.landing import FILE_KEYS, delivery_folders
-from starload.warehouse.layout import DELIVERY
-from starload.warehouse.refresh import Warehouse
+from starload.warehouse.layout import DELIVERY, DateBlocks
+from starload.warehouse.refresh import Intake, Warehouse
 from starload.warehouse.star import Star
 
 
 class Workspace:
     """A fresh folder in shared scratch space, with an inbox that deliveries can arrive in."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, blocks: DateBlocks = DateBlocks()) -> None:
         self.spark = spark
+        self.blocks = blocks
         self.location = new_folder(spark, "run")
         self.inbox = self.path("inbox")
         self._outbox = self.path("outbox")
         self._files = FileSystem(spark, self.location)
 
+    @classmethod
+    def fitting(cls, sales: DataFrame) -> "Workspace":
+        """A workspace whose tables are partitioned as finely as suits so many sales."""
+        return cls(sales.sparkSession, DateBlocks.fitting(sales))
+
     def path(self, name: str) -> str:
         """A folder within the workspace."""
         return f"{self.location}/{name}"
@@ -39,11 +46,18 @@ class Workspace:
 
     def star(self) -> Star:
         """The gold layer."""
-        return Star(self.spark, self.path("gold"), self._schema("gold"))
+        return Star(self.spark, self.path("gold"), self._schema("gold"), self.blocks)
+
+    def history_star(self) -> HistoryStar:
+        """The gold layer that keeps the dealers' history."""
+        return HistoryStar(self.spark, self.path("gold"), self._schema("gold"), self.blocks)
 
-    def warehouse(self) -> Warehouse:
+    def warehouse(self, intake: Intake = "mark", clean: bool = False) -> Warehouse:
         """All layers."""
-        return Warehouse(self.spark, self.location, self._schema("silver"), self._schema("gold"))
+        schemas = self._schema("silver"), self._schema("gold")
+        return Warehouse(
+            self.spark, self.location, *schemas, self.blocks, intake=intake, clean=clean
+        )
 
     def pack_csv(self, lines: DataFrame) -> list[int]:
         """Turn a table of delivered lines into CSV files; return the deliveries now ready."""

@@ -1,5 +1,6 @@
 """Delivered CSV files as lines of text, and CSV exports."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -53,14 +54,22 @@ def with_read_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("read_order", F.monotonically_increasing_id())
 
 
-def read_headers(lines: DataFrame) -> DataFrame:
-    """The header of each file that `read_lines` has read."""
-    first_splits = with_read_order(lines.where("split_start = 0"))
-    return first_lines(first_splits, ["source_file"], "read_order")
+def read_headers(lines: DataFrame, required_name: str) -> DataFrame:
+    """The header of each file that `read_lines` has read; null if it lacks `required_name`.
+
+    All lines without that name count as one, so next to nothing is left to sort or shuffle.
+    """
+    may_be_header = F.col("line_text").rlike(f"(?i){re.escape(required_name)}")
+    candidates = (
+        with_read_order(lines.where("split_start = 0"))
+        .groupBy("source_file", F.when(may_be_header, F.col("line_text")).alias("line_text"))
+        .agg(F.min("read_order").alias("read_order"))
+    )
+    return first_lines(candidates, ["source_file"], "read_order")
 
 
 def with_line_numbers(chosen: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Add `line_no`, from 1 within the file, to lines chosen from a cached `with_read_order`."""
+    """Add `line_no`, from 1 within the file, to lines chosen from a stored `with_read_order`."""
     split_keys = ["source_file", "split_start"]
     up_to_here = Window.partitionBy("source_file").orderBy("split_start")
     splits = (

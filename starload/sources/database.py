@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.operators.ordering import running_totals
-from starload.scratch import unique_name
+from starload.scratch import materialise, unique_name
 
 _APPEND_ATTEMPTS = 3
-_PLAIN_TEXT = "[0-9A-Za-z]+"
 # Derby reports that it has dropped a database by raising an error with this SQL state.
 _DERBY_DROPPED = "08006"
 # No log file in the working directory, and large pages. Writers take turns at a table, which is
@@ -37,16 +37,46 @@ class Dialect:
     units_per_code_point: int = 1
     # Set where Spark binds null text as a type that a column of `text_type` refuses.
     staging_text_type: str | None = None
-    binary_collation: str = ""
+    # The UTF-8 bytes of a column, which sort by code point under any collation, and such a literal.
+    bytes_of: str = "CAST({} AS VARBINARY(8000))"
+    bytes_literal: str = "X'{}'"
+    followed_by_dot: str = "({} || '.')"
+    # The statement that creates the function `utf8_bytes`, where `bytes_of` needs it.
+    bytes_function: str | None = None
 
 
 DIALECTS = {
-    "derby": Dialect(units_per_code_point=2, staging_text_type="CLOB"),
-    "postgresql": Dialect(binary_collation='COLLATE "C"'),
-    "sqlserver": Dialect("NVARCHAR", 2, binary_collation="COLLATE Latin1_General_BIN2"),
+    "derby": Dialect(
+        units_per_code_point=2,
+        staging_text_type="CLOB",
+        bytes_of="utf8_bytes({})",
+        bytes_function="""
+            CREATE FUNCTION utf8_bytes(content VARCHAR(8000)) RETURNS VARCHAR(32000) FOR BIT DATA
+            LANGUAGE JAVA PARAMETER STYLE JAVA NO SQL DETERMINISTIC
+            EXTERNAL NAME 'org.apache.commons.codec.binary.StringUtils.getBytesUtf8'
+        """,
+    ),
+    "postgresql": Dialect(bytes_of="convert_to({}, 'UTF8')", bytes_literal="decode('{}', 'hex')"),
+    "sqlserver": Dialect(
+        "NVARCHAR",
+        units_per_code_point=2,
+        bytes_of=(
+            "CAST(CAST({} COLLATE Latin1_General_100_BIN2_UTF8 AS VARCHAR(8000)) AS VARBINARY(8000))"
+        ),
+        bytes_literal="0x{}",
+        followed_by_dot="({} + '.')",
+    ),
 }
 
 
+class Extract(NamedTuple):
+    """Some rows of a table, the greatest value that they are split by, and how many they are."""
+
+    rows: DataFrame
+    high: str | None
+    row_count: int
+
+
 @dataclass(frozen=True)
 class Database:
     """A database at `url`, and how many tasks may read from it or write to it at once."""
@@ -81,6 +111,13 @@ class Database:
             spellings = {name, name.upper(), name.lower()}
             return any(tables(None, None, spelling, None).next() for spelling in spellings)
 
+    def provide_bytes_function(self) -> None:
+        """Create the function that the dialect compares text with, if it needs one."""
+        if self.dialect.bytes_function:
+            with closing(self.connect()) as connection:
+                if not connection.getMetaData().getFunctions(None, None, "UTF8_BYTES").next():
+                    connection.createStatement().execute(self.dialect.bytes_function)
+
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs."""
         return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=dict(self.properties))
@@ -152,43 +189,54 @@ class DatabaseTable:
         raise RuntimeError(f"Could not stage exactly {expected} rows for {self.name}")
 
     def read(self, split_by: str, above: str | None = None) -> DataFrame:
-        """The table, or its rows with `split_by` above a value, read in ranges of that column.
+        """The table, or its rows with `split_by` above a value, read in ranges of that column."""
+        return self.extract(split_by, above).rows
+
+    def extract(self, split_by: str, above: str | None) -> Extract:
+        """As `read`, with the extent of the rows, which the database finds without sending them.
 
-        Text compares by code point. A database may ignore case or trailing spaces, so it is only
-        asked for a little more than is needed, and Spark applies every exact comparison itself.
+        Rows above a value are also bounded by the greatest one there is now. Text compares by
+        code point, in binary form. Even that may ignore trailing spaces, so the rows at the lower
+        bound are fetched too, and Spark applies the exact comparison.
         """
-        ordered = f"{split_by} {self.database.dialect.binary_collation}"
-        wanted = "1 = 1" if above is None else self._at_least(split_by, ordered, above)
-        # A range excludes all earlier ones, so no row is read twice in any sort order.
-        ranges, remaining = [], wanted
-        for cut in self._cuts(split_by, wanted):
-            ranges.append(f"{remaining} AND {ordered} <= '{cut}'")
-            remaining += f" AND ({ordered} > '{cut}' OR {split_by} IS NULL)"
+        self.database.provide_bytes_function()
+        dialect = self.database.dialect
+
+        def compares(operator: str, value: str) -> str:
+            literal = dialect.bytes_literal.format(value.encode().hex())
+            return f"{dialect.bytes_of.format(split_by)} {operator} {literal}"
+
+        remaining = "1 = 1" if above is None else compares(">=", above)
+        ends, row_count = self._range_ends(split_by, remaining, above)
+        high = ends.pop() if ends else above
+        if above is not None:
+            remaining += f" AND {compares('<=', high)}"
+        ranges = []
+        for end in ends:
+            ranges.append(f"{remaining} AND {compares('<=', end)}")
+            remaining += f" AND ({compares('>', end)} OR {split_by} IS NULL)"
         options = {**self.database.properties, "pushDownPredicate": "false", "fetchsize": "10000"}
         rows = self.database.spark.read.jdbc(
             self.database.url, self.name, predicates=[*ranges, remaining], properties=options
         ).select([F.col(name).alias(name) for name in self.schema.names])
-        return rows if above is None else rows.where(F.col(split_by) > above)
-
-    def _at_least(self, column: str, ordered: str, low: str) -> str:
-        """A condition that holds for every value above `low`, and for few others."""
-        probe = f"(SELECT COALESCE(MAX({column}), 'a') AS {column} FROM {self.name} WHERE 1 = 0) p"
-        sorts_by_code = self.database.count(f"{probe} WHERE {ordered} > 'Z'")
-        start = re.match(_PLAIN_TEXT, low)
-        if not (start and sorts_by_code):
-            return f"{column} IS NOT NULL"
-        just_below = start[0][:-1] + chr(ord(start[0][-1]) - 1)
-        return f"{ordered} > '{just_below}'"
-
-    def _cuts(self, column: str, wanted: str) -> list[str]:
-        """Values that divide the wanted rows evenly among the readers, and need no escaping."""
+        if above is not None:
+            rows = rows.where(F.col(split_by) > above)
+        return Extract(rows, high, row_count)
+
+    def _range_ends(self, column: str, wanted: str, above: str | None) -> tuple[list[str], int]:
+        """The last value of each reader's even share of the wanted rows, and how many those are."""
+        dialect = self.database.dialect
+        # The closing dot keeps values apart that differ only in trailing spaces.
+        closed = dialect.bytes_of.format(dialect.followed_by_dot.format(column))
+        values = f"SELECT {closed} AS closed FROM {self.name} WHERE {wanted}"
         counts = self.database.query(
-            f"SELECT {column}, COUNT(*) AS n FROM {self.name} WHERE {wanted} GROUP BY {column}"
-        ).where(F.col(column).rlike(rf"\A{_PLAIN_TEXT}\z"))
-        ranked, totals = running_totals(counts, [column], {"so_far": F.col("n")})
+            f"SELECT closed, COUNT(*) AS n FROM ({values}) v GROUP BY closed"
+        ).selectExpr("CAST(left(closed, length(closed) - 1) AS STRING) AS value", "n")
+        counts = materialise(counts if above is None else counts.where(F.col("value") > above))
+        ranked, totals = running_totals(counts, ["value"], {"so_far": F.col("n")})
         reader = F.expr(f"(so_far - n) * {self.database.readers} DIV {max(totals['so_far'], 1)}")
-        ends = ranked.groupBy(reader).agg(F.max(column).alias("end")).collect()
-        return sorted(row.end for row in ends)[:-1]
+        ends = ranked.groupBy(reader).agg(F.max("value").alias("end")).dropna().collect()
+        return sorted(row.end for row in ends), totals["so_far"]
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:

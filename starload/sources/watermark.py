@@ -1,12 +1,14 @@
-"""The high-water mark of a batch load: how far its source has been copied."""
+"""How far a batch load has come in its source."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from posixpath import basename
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.operators.frames import local_frame
+from starload.sources.files import FileSystem
 from starload.sources.tables import VersionedTable
 
 _SCHEMA = StructType().add("last_load", "string")
@@ -24,18 +26,43 @@ class HighWaterMark:
 
     table: VersionedTable
     seed: str
+    # The mark in each version of the table that was read or written here, which spares Spark jobs.
+    _of_version: dict[int, str] = field(default_factory=dict, init=False, compare=False)
 
     def read(self) -> str:
         """The greatest stored value, or the seed. A missing state table is created."""
-        if not self.table.exists():
-            self.table.overwrite(self._rows(self.seed))
-            return self.seed
-        return greatest_mark(self.table.read(), self.seed)
+        if not (version := self.table.version()):
+            return self._store(self.seed)
+        if version not in self._of_version:
+            self._of_version[version] = greatest_mark(self.table.read(), self.seed)
+        return self._of_version[version]
 
     def advance(self, value: str) -> None:
         """Store a new mark, unless the stored one is as high already."""
         if value > self.read():
-            self.table.overwrite(self._rows(value))
+            self._store(value)
 
-    def _rows(self, value: str) -> DataFrame:
-        return local_frame(self.table.spark, [(value,)], _SCHEMA)
+    def _store(self, value: str) -> str:
+        self.table.overwrite(local_frame(self.table.spark, [(value,)], _SCHEMA))
+        self._of_version[self.table.version()] = value
+        return value
+
+
+class Milestones:
+    """Numbered steps that are finished, each kept as an empty file in `folder`."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._files, self._folder = FileSystem(spark, folder), folder
+
+    def __contains__(self, number: int) -> bool:
+        return bool(self._files.glob(f"{self._folder}/{number}"))
+
+    def latest(self) -> int:
+        """The greatest finished number; 0 if there is none."""
+        finished = self._files.glob(f"{self._folder}/*[0-9]")
+        return max((int(basename(path)) for path in finished), default=0)
+
+    def record(self, number: int) -> None:
+        """Note a step as finished."""
+        if number not in self:
+            self._files.create_text(f"{self._folder}/{number}", "")

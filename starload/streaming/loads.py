@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starload.model import DEALER, FACT_SCHEMA
+from starload.model import DEALER
 from starload.operators.dimensions import Dimension
 from starload.session import run_together
 from starload.sources.csv_files import read_lines
@@ -18,9 +18,10 @@ from starload.sources.tables import VersionedTable
 from starload.streaming.runner import run_available, stream_reader
 from starload.warehouse.bronze import Bronze
 from starload.warehouse.facts import build_facts
-from starload.warehouse.landing import PARSED_SALE_SCHEMA, REFUSED_LINE_SCHEMA, parsed_files
-from starload.warehouse.layout import BATCH
+from starload.warehouse.landing import PARSED_SALE_SCHEMA, REFUSED_LINE_SCHEMA, parsed_batch
+from starload.warehouse.layout import BATCH, batched_table
 from starload.warehouse.quality import validate
+from starload.warehouse.refresh import Warehouse
 from starload.warehouse.silver import refine
 from starload.warehouse.star import Star
 
@@ -48,7 +49,7 @@ def ingest_files(
     """
 
     def load(lines: DataFrame, batch: int) -> None:
-        with parsed_files(lines) as (sales, refused_lines):
+        with parsed_batch(lines) as (sales, refused_lines):
             _write_batch(batch, (bronze, sales), (refused, refused_lines))
 
     run_available(read_lines(stream_reader(spark), inbox, line_end), checkpoint, load)
@@ -99,19 +100,39 @@ def upsert_dealers(sales: DataFrame, star: Star, checkpoint: str) -> None:
     run_available(sales.selectExpr(*columns), checkpoint, load)
 
 
-def load_star(sales: DataFrame, star: Star, facts: VersionedTable, checkpoint: str) -> None:
-    """Add each batch's unseen members to the dimensions, then append its facts exactly once.
+def load_star(sales: DataFrame, star: Star, checkpoint: str) -> None:
+    """Add each batch's unseen members to the dimensions, then append to the fact exactly once.
 
     Stored members keep their attributes, since a batch cannot tell whether its names are newer.
-    `facts` is partitioned by batch.
     """
 
     def load(silver: DataFrame, batch: int) -> None:
-        star.load_dimensions(silver, insert_only=True)
-        facts.overwrite_partition(batch, build_facts(silver, star.dimensions()))
+        star.add_members(silver)
+        star.fact.append(batch, build_facts(silver, star.dimensions()))
 
     run_available(refine(sales), checkpoint, load)
-    _ensure_exists(facts, FACT_SCHEMA)
+    star.fact.ensure_exists()
+
+
+def load_warehouse(warehouse: Warehouse, inbox: str, line_end: str | None = None) -> None:
+    """Carry each new CSV file in the inbox exactly once through bronze and silver into the star.
+
+    No row is skipped for being late or undated. The checkpoint and the refused lines lie in the
+    warehouse's folder `stream`. Batch runs may share the warehouse, but not the inbox.
+    """
+    spark, folder = warehouse.spark, f"{warehouse.location}/stream"
+    refused = batched_table(spark, f"{folder}/refused")
+
+    def load(lines: DataFrame, batch: int) -> None:
+        with parsed_batch(lines) as (sales, refused_lines):
+            refused.overwrite_partition(batch, refused_lines)
+            warehouse.bronze.append_streamed(batch, sales)
+        warehouse.propagate()
+
+    if warehouse.intake in ("unseen", "corrections"):
+        raise ValueError(f"A stream appends every row, which the intake {warehouse.intake!r} forbids")
+    run_available(read_lines(stream_reader(spark), inbox, line_end), f"{folder}/checkpoint", load)
+    warehouse.propagate()
 
 
 def _write_batch(batch: int, *outputs: tuple[VersionedTable, DataFrame]) -> None:

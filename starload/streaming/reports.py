@@ -14,6 +14,7 @@ from starload.operators.frames import cached
 from starload.sources.rewrites import merge_into
 from starload.sources.tables import VersionedTable
 from starload.streaming.runner import run_available
+from starload.warehouse.summaries import DealerSpells
 
 # Windows count from 1 January 1970, a Thursday. Four days later is a Monday.
 _FIRST_MONDAY = "4 days"
@@ -46,27 +47,9 @@ def rolling_category_sales(
     _keep_current(totals, ["window_start", "model_category"], report, checkpoint)
 
 
-def dealer_activity_spells(
-    sales: DataFrame, report: VersionedTable, checkpoint: str, max_gap_days: int = 30
-) -> None:
-    """Keep each dealer's spells of selling: runs of sale dates at most `max_gap_days` apart.
-
-    A late sale can join two spells into one, so the report is replaced rather than merged into.
-    """
-    spell = F.session_window("sold_at", f"{max_gap_days} days 12 hours")
-    spells = (
-        _with_event_time(sales.where("dealer_id IS NOT NULL"))
-        .groupBy("dealer_id", spell)
-        .agg(
-            F.min("sold_at").cast("date").alias("first_date"),
-            F.max("sold_at").cast("date").alias("last_date"),
-            F.count("*").alias("sale_rows"),
-            F.sum("units_sold").alias("total_units"),
-        )
-        .drop("session_window")
-    )
-    run_available(spells, checkpoint, lambda rows, _: report.overwrite(rows), "complete")
-    report.ensure_exists(spells.schema)
+def dealer_activity_spells(sales: DataFrame, spells: DealerSpells, checkpoint: str) -> None:
+    """Keep each dealer's spells of selling. The stored spells are all the state there is."""
+    run_available(sales, checkpoint, lambda rows, batch: spells.apply(batch, rows))
 
 
 def _with_event_time(sales: DataFrame) -> DataFrame:

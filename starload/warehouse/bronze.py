@@ -1,4 +1,4 @@
-"""Bronze: the landed sales, unchanged, kept in one folder per load."""
+"""Bronze: the landed sales, unchanged, kept in one folder per load and sorted by token."""
 
 import hashlib
 from dataclasses import dataclass
@@ -6,19 +6,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.sales import date_block
 from starload.model import FIRST_MARK, SALE_COLUMNS, SALE_IDS, SALE_SCHEMA
 from starload.operators.duplicates import missing_copies, unseen_rows
 from starload.operators.frames import arranged_for_writing, local_frame
 from starload.operators.merge import latest_rows
 from starload.scratch import unique_name
-from starload.sources.rewrites import compact, merge_into
+from starload.sources.database import DatabaseTable
+from starload.sources.rewrites import compact
 from starload.sources.tables import VersionedTable
 from starload.sources.watermark import HighWaterMark
-from starload.warehouse.layout import BATCH, DELIVERY, DateBlocks, batched_table, on_dates_of
+from starload.warehouse.layout import (
+    BATCH,
+    DELIVERY,
+    TOKEN_NO,
+    DateBlocks,
+    batched_table,
+    clustered,
+    on_dates_of,
+)
 
 ADOPTED_BATCH = "adopted"
 TARGET_FILE_BYTES = 128 * 2**20
 
+# How the names of batches start that hold one delivery, or one batch of a stream.
+_DELIVERED, _STREAMED = "delivery_", "stream_"
+# In the name of a compacted batch, this precedes the version of the table that it was made from.
+_COMPACTED = "_as_of_"
+
 
 def batch_name(low: str) -> str:
     """The folder of the batch that starts at a mark, so that a retry replaces its forerunner."""
@@ -35,51 +50,76 @@ class Batch:
 
 
 class Bronze:
-    """The bronze table and the high-water mark up to which it is loaded."""
+    """The bronze table, the high-water mark up to which it is loaded, and what was withdrawn."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.table = batched_table(spark, f"{location}/sales")
         self.mark = HighWaterMark(VersionedTable(spark, f"{location}/mark"), FIRST_MARK)
+        self.withdrawn = VersionedTable(spark, f"{location}/withdrawn", partition_by=DELIVERY)
 
     def read(self) -> DataFrame:
         """All sales with the name of their `batch`; none before the first load."""
-        if self.table.exists():
-            return self.table.read()
-        return local_frame(self.spark, [], SALE_SCHEMA).withColumn(BATCH, F.lit(ADOPTED_BATCH))
+        return self._stored().drop(TOKEN_NO)
+
+    def batches_since(self, version: int) -> list[str] | None:
+        """The batches whose rows have changed since a version of the table; None for all there are.
+
+        Compaction changes no row, but hides which rows came with the loads that it swallowed.
+        """
+        written = self.table.partitions(after_version=version)
+        sources = [int(name.rpartition(_COMPACTED)[2]) for name in written if _COMPACTED in name]
+        if written and (version == 0 or max(sources, default=0) > version):
+            return None
+        return [name for name in written if _COMPACTED not in name]
 
     def adopt(self, sales: DataFrame, mark: DataFrame | None = None) -> None:
         """Start from a copy of an existing bronze table, and of its mark table if there is one."""
-        self.table.overwrite_partition(ADOPTED_BATCH, sales)
+        self.table.overwrite_partition(ADOPTED_BATCH, clustered(sales))
         if mark is not None:
             self.mark.table.overwrite(mark)
 
-    def load(self, landing: DataFrame) -> Batch:
+    def load(self, landing: DataFrame | DatabaseTable) -> Batch:
         """Append the landed rows above the mark, and only then advance the mark."""
         batch = self.copy_above_mark(landing)
         if batch.rows:
             self.mark.advance(batch.high)
         return batch
 
-    def copy_above_mark(self, landing: DataFrame) -> Batch:
+    def copy_above_mark(self, landing: DataFrame | DatabaseTable) -> Batch:
         """The first half of `load`. If the job stops after it, the next load takes its place.
 
         The upper bound is fixed before the copy, so later tokens that land meanwhile wait for the
         next load. Late and undated rows are left to `recover_late_rows`.
         """
         low = self.mark.read()
-        above = landing.where(F.col("date_id") > low).drop(DELIVERY)
-        high, rows = above.agg(F.max("date_id"), F.count("*")).first()
+        if isinstance(landing, DatabaseTable):
+            above, high, rows = landing.extract("date_id", low)
+        else:
+            above = landing.where(F.col("date_id") > low)
+            high, rows = above.agg(F.max("date_id"), F.count("*")).first()
         if not rows:
             return Batch(low, low, 0)
-        self.table.overwrite_partition(batch_name(low), above.where(F.col("date_id") <= high))
+        copied = above.where(F.col("date_id") <= high).drop(DELIVERY)
+        self.table.overwrite_partition(batch_name(low), clustered(copied))
         return Batch(low, high, rows)
 
     def insert_new_only(self, landing: DataFrame) -> None:
         """Append one copy of each landed sale that bronze lacks. The mark plays no part."""
-        held = on_dates_of(landing, self.read())
+        held = on_dates_of(landing, self._stored())
         self._append("unseen", unseen_rows(landing.select(*SALE_COLUMNS), held))
 
+    def append_deliveries(self, landing: DataFrame) -> None:
+        """Store each delivery whole, as a batch that `withdraw` can take out again for good."""
+        wanted = landing.where(~F.col(DELIVERY).isin(*map(int, self.withdrawn.partitions())))
+        batch = F.concat(F.lit(_DELIVERED), F.col(DELIVERY)).alias(BATCH)
+        self.table.overwrite_partitions(clustered(wanted.select(*SALE_COLUMNS, batch)))
+
+    def append_streamed(self, number: int, sales: DataFrame) -> None:
+        """Store one batch of a stream. If it comes again, it replaces itself."""
+        rows = clustered(sales.select(*SALE_COLUMNS))
+        self.table.overwrite_partition(f"{_STREAMED}{number:012d}", rows)
+
     def recover_late_rows(self, landing: DataFrame) -> DataFrame:
         """Append and return the rows that the mark skipped: undated ones and those at or below it.
 
@@ -89,40 +129,85 @@ class Bronze:
         candidates = landing.where(skipped).select(*SALE_COLUMNS)
         return self._append("late", missing_copies(candidates, self.read().where(skipped)))
 
-    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite all batches as one per sale year, in files of about the target size."""
-        if self.mark.table.exists() and batch_name(self.mark.read()) in self.table.partitions():
+    def withdraw(self, delivery: int) -> str | None:
+        """Move the rows of a delivery to `withdrawn`. Returns its emptied batch, if it has one."""
+        batch = f"{_DELIVERED}{delivery}"
+        if batch not in self.table.partitions():
+            return None
+        rows = self._stored().where(F.col(BATCH) == batch).drop(BATCH)
+        if str(delivery) not in self.withdrawn.partitions():
+            self.withdrawn.overwrite_partition(delivery, rows.drop(TOKEN_NO))
+        self.table.overwrite_partition(batch, rows.where(F.lit(False)))
+        return batch
+
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES, *copies: VersionedTable) -> None:
+        """Rewrite the batches as one per sale year, in files of about the target size.
+
+        Whole deliveries stay apart so that they can be withdrawn, and so does a stream's last
+        batch, which may come again. Tables that have `copies` of the batches are regrouped alike.
+        """
+        names = self.table.partitions()
+        if self.mark.table.exists() and batch_name(self.mark.read()) in names:
             raise RuntimeError("A load stopped before it stored its mark; run it again first")
-        year = F.expr("concat('year_', coalesce(CAST(sale_year AS STRING), 'unknown'))")
-        compact(self.table, year, ["date_id"], target_file_bytes)
+        last_streamed = max((name for name in names if name.startswith(_STREAMED)), default="")
+        stays_apart = F.col(BATCH).startswith(_DELIVERED) | (F.col(BATCH) == last_streamed)
+        year = F.format_string(f"year_%s{_COMPACTED}{self.table.version()}", "sale_year")
+        batch = F.when(stays_apart, F.col(BATCH)).otherwise(year)
+        for table in (self.table, *copies):
+            compact(table, batch, [TOKEN_NO], target_file_bytes)
+
+    def _stored(self) -> DataFrame:
+        if self.table.exists():
+            return self.table.read()
+        return local_frame(self.spark, [], SALE_SCHEMA).withColumn(BATCH, F.lit(ADOPTED_BATCH))
 
     def _append(self, kind: str, sales: DataFrame) -> DataFrame:
-        draft = self.table.stage_partition(unique_name(kind), sales)
-        written = self.table.read_draft(draft).drop(BATCH)
+        draft = self.table.stage_partition(unique_name(kind), clustered(sales))
+        written = self.table.read_draft(draft).drop(BATCH, TOKEN_NO)
         if not written.isEmpty():
             self.table.publish(draft)
         return written
 
 
-class CorrectedBronze:
-    """Bronze for senders who correct a sale by delivering it again under the same four ids."""
+class CorrectedBronze(Bronze):
+    """Bronze for senders who correct a sale by delivering it again under the same four ids.
+
+    Its batches are blocks of date tokens. Each row has its `delivery_no`, null if it was adopted.
+    """
 
     def __init__(
         self, spark: SparkSession, location: str, blocks: DateBlocks = DateBlocks()
     ) -> None:
-        self.blocks = blocks
-        self.table = blocks.table(spark, location)
+        super().__init__(spark, location)
+        self._prefix = f"{blocks.column}_"
+        self._block = F.concat(F.lit(self._prefix), date_block(blocks.tokens)).alias(BATCH)
 
-    def read(self) -> DataFrame:
-        """The current rows of every sale, with their delivery; null for adopted rows."""
-        return self.table.read().drop(self.blocks.column)
-
-    def adopt(self, sales: DataFrame) -> None:
-        """Start from a copy of an existing bronze table."""
-        rows = self.blocks.assign(sales.withColumn(DELIVERY, F.lit(None).cast("int")))
-        self.table.overwrite(arranged_for_writing(rows, self.blocks.column))
+    def adopt(self, sales: DataFrame, mark: DataFrame | None = None) -> None:
+        """Start from a copy of an existing bronze table. Corrections need no mark."""
+        undelivered = F.lit(None).cast("int").alias(DELIVERY)
+        rows = sales.select(*SALE_COLUMNS, undelivered, self._block)
+        self.table.overwrite(clustered(arranged_for_writing(rows, BATCH)))
 
     def apply(self, landing: DataFrame) -> None:
-        """Replace the rows of each landed sale by those of the latest delivery that holds it."""
-        latest = self.blocks.assign(latest_rows(landing, SALE_IDS, DELIVERY))
-        merge_into(self.table, latest, SALE_IDS, source_keys=self.blocks.assign(landing))
+        """Give each landed sale the rows of the latest delivery, stored or landed, that holds it.
+
+        Deliveries may thus come in any order, and again. Only the touched blocks are rewritten.
+        """
+        if not all(name.startswith(self._prefix) for name in self.table.partitions()):
+            raise ValueError(f"{self.table.location} is not laid out in these blocks")
+        arrived = landing.select(*SALE_COLUMNS, DELIVERY, self._block)
+        touched = [row[0] for row in arrived.select(BATCH).distinct().collect()]
+        if not touched:
+            return
+        rank = F.coalesce(F.col(DELIVERY).cast("long") * 2, F.lit(-(2**63)))
+        stored = self.read().where(F.col(BATCH).isin(touched))
+        contest = (
+            arrived.withColumn("is_landed", F.lit(1))
+            .unionByName(stored.withColumn("is_landed", F.lit(0)), allowMissingColumns=True)
+            .withColumn("rank", rank + F.col("is_landed"))
+        )
+        current = latest_rows(contest, SALE_IDS, "rank").select(arrived.columns)
+        self.table.overwrite_partitions(clustered(arranged_for_writing(current, BATCH)))
+
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES, *copies: VersionedTable) -> None:
+        """Nothing is to be done, since every correction rewrites whole blocks."""

@@ -1,16 +1,18 @@
 """The fact table: three measures and four surrogate keys per sale."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starload.functions.sales import UNDATED_BLOCK, revenue_per_unit
-from starload.model import DATE, FACT_COLUMNS, FACT_KEYS, SALE_IDS
+from starload.model import DATE, FACT_COLUMNS, FACT_KEYS, FACT_SCHEMA, SALE_IDS
 from starload.operators.dimensions import DimensionTables, resolve_keys
 from starload.operators.frames import arranged_for_writing
 from starload.operators.joins import lookup
 from starload.scratch import materialise
 from starload.sources.rewrites import merge_into
 from starload.sources.tables import VersionedTable
-from starload.warehouse.layout import DateBlocks
+from starload.warehouse.layout import DateBlocks, on_dates_of
 
 
 def build_facts(sales: DataFrame, dimensions: DimensionTables) -> DataFrame:
@@ -20,7 +22,11 @@ def build_facts(sales: DataFrame, dimensions: DimensionTables) -> DataFrame:
 
 
 class FactTable:
-    """The stored fact, partitioned by the date blocks of the tokens that its date keys lead to."""
+    """The stored fact, partitioned by the date blocks of the tokens that its date keys lead to.
+
+    Appended batches have partitions of their own, below `UNDATED_BLOCK`, until a merge needs them
+    in their blocks.
+    """
 
     def __init__(self, table: VersionedTable, blocks: DateBlocks) -> None:
         self.table = table
@@ -30,39 +36,71 @@ class FactTable:
         """The facts, read by the table's qualified name."""
         return self.table.read_by_name().select(*FACT_COLUMNS)
 
+    def ensure_exists(self) -> None:
+        """Give readers an empty table if nothing was loaded yet."""
+        self.table.ensure_exists(StructType(list(FACT_SCHEMA)).add(self.blocks.column, "integer"))
+
     def overwrite(self, facts: DataFrame, dates: DataFrame) -> None:
         """Create or replace the table. `dates` is the date dimension that the facts refer to."""
         rows = self._in_blocks(facts, dates)
         self.table.overwrite(arranged_for_writing(rows, self.blocks.column))
 
-    def merge(self, facts: DataFrame, dates: DataFrame) -> DataFrame:
+    def append(self, batch: int, facts: DataFrame) -> None:
+        """Add the facts of a numbered batch, unless they were added before. Nothing is rewritten."""
+        partition = UNDATED_BLOCK - 1 - batch
+        if str(partition) in self.table.partitions():
+            self.table.register()
+        else:
+            self.table.overwrite_partition(partition, facts)
+
+    def merge(self, facts: DataFrame, dates: DataFrame, deleting: DataFrame | None = None) -> None:
         """Let the facts replace the stored ones with the same four keys, and keep all others.
 
-        Returns the merged-in facts in a form that can be read again without computing them.
+        Stored facts with the four keys of a row in `deleting` go as well.
         """
-        if not self.table.exists():
-            self.overwrite(facts, dates)
-            return self.table.read().select(*FACT_COLUMNS)
-        source = materialise(self._in_blocks(facts, dates))
-        merge_into(self.table, source, FACT_KEYS)
-        return source.select(*FACT_COLUMNS)
+        self._sort_in_appended(dates)
+        replaced = facts.select(*FACT_KEYS)
+        if deleting is not None:
+            replaced = replaced.union(deleting.select(*FACT_KEYS))
+        source, source_keys = self._in_blocks(facts, dates), self._in_blocks(replaced, dates)
+        merge_into(self.table, source, FACT_KEYS, source_keys)
 
     def refresh_dates(
         self, sales: DataFrame, arrived: DataFrame, dimensions: DimensionTables
     ) -> DataFrame:
         """Rebuild from `sales` the facts of the date keys that `arrived` has; return those keys.
 
-        This takes in late rows too, and leaves blocks without such a date untouched.
+        This takes in late rows too. It reads only the sales of those dates, and rewrites only
+        their blocks. The null key stands for all unknown tokens, so if it is touched, the tokens of
+        all sales are looked through.
         """
         dates, key = dimensions[DATE], DATE.surrogate_key
-        tokens = arrived.select("date_id").distinct()
-        touched = materialise(resolve_keys(tokens, {DATE: dates}).select(key).distinct())
-        dated = resolve_keys(sales, {DATE: dates})
-        on_touched = lookup(dated, touched, [key], "semi", null_safe=True).drop(key)
-        facts = self._in_blocks(build_facts(on_touched, dimensions), dates)
+        self._sort_in_appended(dates)
+
+        def keyed_tokens(rows: DataFrame) -> DataFrame:
+            return resolve_keys(rows.select("date_id").distinct(), {DATE: dates})
+
+        tokens = materialise(keyed_tokens(arrived))
+        if not tokens.where(F.isnull(key)).isEmpty():
+            tokens = materialise(tokens.union(keyed_tokens(sales).where(F.isnull(key))))
+        facts = self._in_blocks(build_facts(on_dates_of(tokens, sales), dimensions), dates)
+        touched = tokens.select(key).distinct()
         merge_into(self.table, facts, [key], source_keys=self._in_blocks(touched, dates))
         return touched
 
+    def _sort_in_appended(self, dates: DataFrame) -> None:
+        """Move appended facts to their blocks in one step. Their partitions stay behind, empty."""
+        column = self.blocks.column
+        if all(int(value) >= UNDATED_BLOCK for value in self.table.partitions()):
+            return
+        stored = self.table.read()
+        appended = stored.where(F.col(column) < UNDATED_BLOCK).withColumnRenamed(column, "origin")
+        placed = self._in_blocks(appended, dates)
+        if moves := placed.select("origin", column).distinct().collect():
+            origins, blocks = map(set, zip(*moves))
+            merged = stored.where(F.col(column).isin(blocks)).unionByName(placed.drop("origin"))
+            self.table.overwrite_partitions(arranged_for_writing(merged, column), covering=origins)
+
     def _in_blocks(self, facts: DataFrame, dates: DataFrame) -> DataFrame:
         column = self.blocks.column
         block_of_key = self.blocks.assign(dates).select(DATE.surrogate_key, column)

@@ -1,5 +1,7 @@
 """Landing: delivered CSV files become typed rows, in Parquet or in a SQL database."""
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,7 +13,6 @@ from starload.functions.text import path_value
 from starload.model import CSV_HEADERS, LANDING_SCHEMA, SALE_COLUMNS, SALE_SCHEMA, TEXT_LENGTHS
 from starload.operators.frames import cached, local_frame
 from starload.operators.records import audit_headers, first_lines, parse_records
-from starload.session import run_together
 from starload.sources import csv_files
 from starload.sources.database import Database, DatabaseTable
 from starload.sources.files import FileSystem
@@ -31,6 +32,11 @@ REFUSED_LINE_SCHEMA = (
     .add("reason", "string")
 )
 
+# Lies with each landed delivery, and says which files it was landed from.
+_RECEIPT = "_RECEIPT"
+# This version of Parquet stores the lines' running numbers in next to no space.
+_DELTA_ENCODED = {"parquet.writer.version": "v2"}
+
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Check the header of each file in a table of delivered lines against the landing schema."""
@@ -54,18 +60,24 @@ def refused_lines(lines: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def parsed_files(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The sales and the refused lines among those from `read_lines`, parsed once for both."""
-    headers = csv_files.read_headers(lines)
+def parsed_batch(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The sales and the refused lines in a bounded batch from `read_lines`, parsed once for both."""
+    with cached(_parsed(lines)) as parsed:
+        yield parsed.where("reason IS NULL").select(PARSED_SALE_SCHEMA.names), _refused(parsed)
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Every line with its place, as a sale or else as its text and the `reason` to refuse it."""
+    headers = csv_files.read_headers(lines, CSV_HEADERS["units_sold"])
     ordered = csv_files.with_read_order(lines)
     records = parse_records(ordered, headers, ["source_file"], SALE_SCHEMA, CSV_HEADERS)
     refused_text = F.when(F.isnotnull("reason"), F.col("line_text"))
-    with cached(records.withColumn("line_text", refused_text)) as parsed:
-        refused = csv_files.with_line_numbers(parsed.where("reason <> 'blank'"), parsed)
-        yield (
-            parsed.where("reason IS NULL").select(PARSED_SALE_SCHEMA.names),
-            refused.where("line_no > 1").select(REFUSED_LINE_SCHEMA.names),
-        )
+    return records.withColumn("line_text", refused_text).drop("header_position")
+
+
+def _refused(parsed: DataFrame, *other_columns: str) -> DataFrame:
+    refused = csv_files.with_line_numbers(parsed.where("reason <> 'blank'"), parsed)
+    return refused.where("line_no > 1").select(*REFUSED_LINE_SCHEMA.names, *other_columns)
 
 
 def delivery_folders(spark: SparkSession, inbox: str) -> dict[int, str]:
@@ -75,47 +87,68 @@ def delivery_folders(spark: SparkSession, inbox: str) -> dict[int, str]:
 
 
 class Landing:
-    """The landed sales, the refused lines, and the sales too long for a SQL table, by delivery."""
+    """The parsed lines, the refused ones, and the sales too long for a SQL table, by delivery."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.sales = VersionedTable(spark, f"{location}/sales", partition_by=DELIVERY)
+        self.lines = VersionedTable(
+            spark, f"{location}/sales", partition_by=DELIVERY, options=_DELTA_ENCODED
+        )
         self.refused = VersionedTable(spark, f"{location}/refused", partition_by=DELIVERY)
         self.too_long = VersionedTable(spark, f"{location}/too_long", partition_by=DELIVERY)
 
     def read(self) -> DataFrame:
         """The landed sales, each with its delivery; none before the first load."""
-        if self.sales.exists():
-            return self.sales.read()
+        if self.lines.exists():
+            return self.lines.read().where("reason IS NULL").select(LANDING_SCHEMA.names)
         return local_frame(self.spark, [], LANDING_SCHEMA)
 
     def load(self, inbox: str, line_end: str | None = None) -> list[int]:
-        """Land the deliveries in the inbox that are not landed yet, and return their numbers.
+        """Land the deliveries in the inbox that are new or have changed; return their numbers.
 
-        A delivery is landed whole and once, so its folder must be complete when it appears. One
-        without a single good line is looked at again by the next load, in case it was mended.
+        A delivery is landed whole, and again if a file is added to it or mended. Landed files may
+        be cleared from the inbox, but a delivery that has lost some cannot take further ones.
         """
-        landed = self.sales.partitions()
+        folders, landed = delivery_folders(self.spark, inbox), self.lines.partitions()
         waiting = {
-            number: folder
-            for number, folder in delivery_folders(self.spark, inbox).items()
-            if str(number) not in landed
+            number: receipt
+            for number, receipt in self._receipts(inbox, folders).items()
+            if self._is_waiting(number, receipt, landed.get(str(number)))
         }
         if not waiting:
             return []
-        lines = csv_files.read_lines(self.spark.read, list(waiting.values()), line_end)
-        delivery = path_value("source_file", DELIVERY).cast("int").alias(DELIVERY)
-        with parsed_files(lines) as (sales, refused):
-            landed_sales = sales.select(*SALE_COLUMNS, delivery)
-            writes = [
-                lambda: self.sales.stage(landed_sales, replaces_table=False),
-                lambda: self.refused.overwrite_partitions(refused.select("*", delivery)),
-            ]
-            draft, _ = run_together(self.spark, writes)
-        # The sales are published last: they are what marks a delivery as landed.
-        self.sales.publish(draft)
+        lines = csv_files.read_lines(self.spark.read, [folders[n] for n in waiting], line_end)
+        delivery = path_value("source_file", DELIVERY).cast("int")
+        draft = self.lines.stage(_parsed(lines).withColumn(DELIVERY, delivery), replaces_table=False)
+        refused = _refused(self.lines.read_draft(draft), DELIVERY)
+        self.refused.overwrite_partitions(refused, covering=waiting)
+        for number, receipt in waiting.items():
+            path = f"{draft.folder}/{DELIVERY}={number}/{_RECEIPT}"
+            self.lines.files.create_text(path, json.dumps(receipt))
+        # The lines are published last: they are what marks a delivery as landed.
+        self.lines.publish(draft)
         return list(waiting)
 
+    def _receipts(self, inbox: str, folders: Mapping[int, str]) -> dict[int, dict]:
+        """The names of the `files` of each delivery that has any, and their `bytes`."""
+        names, files = defaultdict(list), FileSystem(self.spark, inbox)
+        for path in csv_files.read_lines(self.spark.read, list(folders.values())).inputFiles():
+            number, _, name = path.rpartition(f"/{DELIVERY}=")[2].partition("/")
+            names[int(number)].append(name)
+        return {n: {"files": sorted(names[n]), "bytes": files.size(folders[n])} for n in sorted(names)}
+
+    def _is_waiting(self, number: int, receipt: dict, partition: str | None) -> bool:
+        if partition is None:
+            return True
+        landed = json.loads(self.lines.files.read_text(f"{partition}/{_RECEIPT}"))
+        before, now = set(landed["files"]), set(receipt["files"])
+        if before - now and now - before:
+            raise ValueError(
+                f"Delivery {number} is landed and partly cleared; "
+                f"send {sorted(now - before)} as a new delivery"
+            )
+        return before <= now and receipt != landed
+
 
 def landing_table(database: Database, name: str) -> DatabaseTable:
     """The landing table in a SQL database, with its declared types and lengths."""

@@ -1,15 +1,26 @@
-"""How the warehouse's large tables are partitioned."""
+"""How the warehouse's large tables are partitioned and sorted."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starload.functions.sales import date_block
-from starload.operators.joins import lookup
+from starload.functions.sales import date_block, token_number
+from starload.operators.joins import estimated_bytes, lookup
 from starload.sources.tables import VersionedTable
 
 BATCH = "batch"
 DELIVERY = "delivery_no"
+TOKEN_NO = "token_no"
+
+# The `token_no` of all missing and malformed tokens.
+_NO_NUMBER = -1
+# A scan is given at most this many ranges of tokens; the narrowest gaps are read through.
+_PUSHED_RANGES = 32
+_BLOCK_BYTES = 128 * 2**20
+# Tokens follow time, about one a day, however many sales there are.
+_USUAL_TOKENS = 2500
 
 
 def batched_table(spark: SparkSession, location: str, name: str | None = None) -> VersionedTable:
@@ -22,25 +33,61 @@ def delivery_numbers(rows: DataFrame) -> list[int]:
     return sorted(row[0] for row in rows.select(DELIVERY).distinct().collect())
 
 
+def clustered(sales: DataFrame) -> DataFrame:
+    """Add `token_no` and sort each task's rows by it, so that readers can skip other tokens."""
+    order = [BATCH, TOKEN_NO] if BATCH in sales.columns else [TOKEN_NO]
+    return _numbered(sales.drop(TOKEN_NO)).sortWithinPartitions(*order)
+
+
 def on_dates_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows with a `date_id` that an arrived row has, null included.
 
-    Only these can match an arrived sale. Tokens are few, so the rest of a large table is dropped
-    as it is read and never shuffled.
+    The well-formed tokens, of which there are 100,000 at most, reach the scan as literals. Of a
+    `clustered` table it then reads only their pages. Only rows with other tokens are joined.
     """
-    return lookup(stored, arrived.select("date_id").distinct(), ["date_id"], "semi", null_safe=True)
+    arrived, rows = _numbered(arrived), _numbered(stored)
+    numbers = sorted(row[0] for row in arrived.select(TOKEN_NO).distinct().collect())
+    found = rows.where(_is_among([number for number in numbers if number != _NO_NUMBER]))
+    if _NO_NUMBER in numbers:
+        is_odd = F.col(TOKEN_NO) == _NO_NUMBER
+        tokens = arrived.where(is_odd).select("date_id").distinct()
+        found = found.union(lookup(rows.where(is_odd), tokens, ["date_id"], "semi", null_safe=True))
+    return found.select(stored.columns)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    if TOKEN_NO in rows.columns:
+        return rows
+    return rows.withColumn(TOKEN_NO, F.coalesce(token_number(), F.lit(_NO_NUMBER)))
+
+
+def _is_among(numbers: list[int]) -> Column:
+    """Whether `token_no` is one of these sorted numbers. Parquet skips pages by ranges only."""
+    if not numbers:
+        return F.lit(False)
+    gaps = sorted((after - last, last, after) for last, after in pairwise(numbers))
+    edges = [edge for width, *ends in gaps[1 - _PUSHED_RANGES :] if width > 1 for edge in ends]
+    bounds = sorted([numbers[0], *edges, numbers[-1]])
+    ranges = (f"{TOKEN_NO} BETWEEN {low} AND {high}" for low, high in zip(bounds[::2], bounds[1::2]))
+    return F.expr(f"({' OR '.join(ranges)}) AND {TOKEN_NO} IN ({', '.join(map(str, numbers))})")
 
 
 @dataclass(frozen=True)
 class DateBlocks:
     """Partitioning by blocks of consecutive booking tokens, for tables that are merged into.
 
-    A merge rewrites only the blocks that it touches. Choose the size so that a block holds a few
-    gigabytes: hundreds of tokens for a small warehouse, a single one for a very large one.
+    A merge rewrites only the blocks that it touches. A block should fill a file or more: hundreds
+    of tokens for a small warehouse, a single one for a large one.
     """
 
     tokens: int = 256
 
+    @classmethod
+    def fitting(cls, sales: DataFrame, max_tokens: int = tokens) -> "DateBlocks":
+        """The finest blocks that still fill a file, going by the size of a stored table of sales."""
+        tokens = _BLOCK_BYTES * _USUAL_TOKENS // max(estimated_bytes(sales), 1)
+        return cls(min(max(tokens, 1), max_tokens))
+
     @property
     def column(self) -> str:
         """The partition column. It names the size, so a table can't be opened with another one."""

@@ -1,26 +1,39 @@
 """The whole flow in one place: delivered files, landing, bronze, silver and the star."""
 
 import logging
-from posixpath import basename
-from typing import NamedTuple
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.profiling import row_counts
+from starload.operators.dimensions import DimensionTables
+from starload.operators.profiling import count_rows
 from starload.session import run_together
 from starload.sources.catalog import ensure_schema
 from starload.sources.database import DatabaseTable
 from starload.sources.files import FileSystem
 from starload.sources.tables import VersionedTable
-from starload.warehouse.bronze import Bronze
+from starload.sources.watermark import Milestones
+from starload.warehouse.bronze import TARGET_FILE_BYTES, Bronze, CorrectedBronze
 from starload.warehouse.landing import Landing, load_database
-from starload.warehouse.layout import BATCH, DateBlocks, batched_table
-from starload.warehouse.silver import refine
+from starload.warehouse.layout import (
+    BATCH,
+    DELIVERY,
+    DateBlocks,
+    batched_table,
+    clustered,
+    on_dates_of,
+)
+from starload.warehouse.members import sold_members
+from starload.warehouse.quality import validate
+from starload.warehouse.silver import distinct_valid, refine
 from starload.warehouse.star import Star
 
 logger = logging.getLogger(__name__)
 
+Intake = Literal["mark", "unseen", "deliveries", "corrections"]
+INTAKES = get_args(Intake)
+
 
 class Audit(NamedTuple):
     """The state of every layer, measured on the stored tables."""
@@ -39,7 +52,18 @@ class Audit(NamedTuple):
 
 
 class Warehouse:
-    """All layers below one folder. Every step finds out from storage what is left to do."""
+    """All layers below one folder. Every step finds out from storage what is left to do.
+
+    The `intake` says which landed rows enter bronze:
+
+    - "mark": those above the high-water mark; `recover_late_rows` fetches what it skips.
+    - "unseen": one copy of each row that bronze lacks, whatever its token.
+    - "deliveries": all rows, in such a way that a delivery can be withdrawn later.
+    - "corrections": all rows, in place of what earlier deliveries had for the same four ids.
+
+    With `clean`, silver has one copy of each cleaned, valid sale, and invalid rows go to the
+    quarantine. Both choices are fixed by the first load.
+    """
 
     def __init__(
         self,
@@ -48,27 +72,61 @@ class Warehouse:
         silver_schema: str = "silver",
         gold_schema: str = "gold",
         blocks: DateBlocks = DateBlocks(),
+        *,
+        intake: Intake = "mark",
+        clean: bool = False,
     ) -> None:
-        self.spark = spark
+        if intake not in INTAKES or (intake == "corrections" and clean):
+            raise ValueError(f"The intake is one of {INTAKES}, and corrections are not cleaned")
+        self.spark, self.location, self.intake, self.clean = spark, location, intake, clean
         self.landing = Landing(spark, f"{location}/landing")
-        self.bronze = Bronze(spark, f"{location}/bronze")
+        self.bronze = (
+            CorrectedBronze(spark, f"{location}/bronze", blocks)
+            if intake == "corrections"
+            else Bronze(spark, f"{location}/bronze")
+        )
         ensure_schema(spark, silver_schema, f"{location}/silver")
-        self.silver = batched_table(spark, f"{location}/silver/sales", f"{silver_schema}.sales")
+        self.silver, self.quarantine = (
+            batched_table(spark, f"{location}/silver/{name}", f"{silver_schema}.{name}")
+            for name in ("sales", "quarantine")
+        )
         self.star = Star(spark, f"{location}/gold", gold_schema, blocks)
-        self._files = FileSystem(spark, location)
-        # Holds an empty file named after each version of bronze that the star has caught up with.
-        self._absorbed = f"{location}/gold/_absorbed"
+        # The versions of landing that bronze has caught up with, and of bronze that the star has.
+        self._taken_in = Milestones(spark, f"{location}/bronze/_taken_in")
+        self._absorbed = Milestones(spark, f"{location}/gold/_absorbed")
+        self._withdrawn = Milestones(spark, f"{location}/gold/_withdrawn")
 
     def tables(self) -> list[VersionedTable]:
         """Every table that a refresh writes."""
-        landing = [self.landing.sales, self.landing.refused, self.landing.too_long]
-        bronze = [self.bronze.table, self.bronze.mark.table]
-        return [*landing, *bronze, self.silver, *self.star.tables()]
+        landing = [self.landing.lines, self.landing.refused, self.landing.too_long]
+        bronze = [self.bronze.table, self.bronze.mark.table, self.bronze.withdrawn]
+        gold = [self.star.namings, *self.star.tables()]
+        return [*landing, *bronze, self.silver, self.quarantine, *gold]
 
     def register(self) -> None:
         """Make the catalog of this session point at the stored silver and gold tables."""
-        self.silver.register()
-        self.star.register()
+        for table in self.tables():
+            table.register()
+
+    def adopt(
+        self,
+        bronze: DataFrame,
+        mark: DataFrame | None,
+        dimensions: DimensionTables,
+        facts: DataFrame,
+        *,
+        up_to_date: bool = False,
+    ) -> None:
+        """Start from copies of an existing bronze table, its mark and its star.
+
+        The next run merges all of bronze into the star, unless that is taken to be `up_to_date`.
+        """
+        self._keep_choices()
+        copies = [lambda: self.bronze.adopt(bronze, mark), lambda: self.star.adopt(dimensions, facts)]
+        run_together(self.spark, copies)
+        if up_to_date:
+            self.star.namings.overwrite(sold_members(self._refine()))
+            self._absorbed.record(self.bronze.table.version())
 
     def refresh(
         self,
@@ -81,21 +139,24 @@ class Warehouse:
         """Land the new deliveries in the inbox, carry them through to the star, and audit it.
 
         Given a SQL landing table to go `through`, the deliveries are copied there too, and bronze
-        is loaded from that table, along with whatever other systems have written to it.
+        is loaded from that table by the mark, along with whatever other systems have written to it.
         """
         deliveries = self.landing.load(inbox, line_end)
         logger.info("Landed the deliveries %s", deliveries)
-        landed = source = self.landing.read()
+        landed, version = self.landing.read(), self.landing.lines.version()
+        waiting = self.landing.lines.partitions(after_version=self._taken_in.latest())
         if through:
             load_database(through, landed, self.landing.too_long)
-            source = through.read(split_by="date_id", above=self.bronze.mark.read())
-        self.refresh_from(source, full=full)
+            self._take_in(through)
+        elif waiting:
+            self._take_in(landed.where(F.col(DELIVERY).isin(*map(int, waiting))))
+        self._taken_in.record(version)
+        self.propagate(full=full)
         return self.audit(landed)
 
     def refresh_from(self, landing: DataFrame, *, full: bool = False) -> None:
-        """Load bronze by its mark from any landing table, then bring silver and gold up to date."""
-        batch = self.bronze.load(landing)
-        logger.info("Copied %d rows to bronze; the mark is now %r", batch.rows, batch.high)
+        """Take rows in from any landing table, then bring silver and gold up to date."""
+        self._take_in(landing)
         self.propagate(full=full)
 
     def recover_late_rows(self, through: DatabaseTable | None = None) -> Audit:
@@ -104,52 +165,114 @@ class Warehouse:
         If refreshes go `through` a SQL landing table, the rows are sought there.
         """
         landed = self.landing.read()
-        self.bronze.recover_late_rows(through.read(split_by="date_id") if through else landed)
-        self.propagate()
+        self.recover_from(through.read(split_by="date_id") if through else landed)
         return self.audit(landed)
 
+    def recover_from(self, landing: DataFrame) -> None:
+        """Carry the rows of any landing table that the mark skipped on to the star."""
+        self._require("mark")
+        self.bronze.recover_late_rows(landing)
+        self.propagate()
+
     def propagate(self, *, full: bool = False) -> None:
         """Carry the bronze batches that the star has not absorbed through silver into gold.
 
-        With `full`, silver is overwritten from all of bronze, and all of it is merged.
+        Only the tokens in those batches are read again. With `full`, silver and the fact are
+        rebuilt from all of bronze instead, which purges stale facts and keeps every key.
         """
-        bronze = self.bronze.table
-        version = bronze.version() if bronze.exists() else 0
-        done = self._files.glob(f"{self._absorbed}/*[0-9]")
-        absorbed = max((int(basename(path)) for path in done), default=0)
-        pending = bronze.partitions(after_version=0 if full else absorbed)
-        logger.info("Carrying %d bronze batches through to the star", len(pending))
-        if pending.keys() == bronze.partitions().keys():
-            self.silver.overwrite(refine(self.bronze.read()))
-            self.star.load(self.silver.read())
+        self._keep_choices()
+        version, absorbed = self.bronze.table.version(), self._absorbed.latest()
+        pending = self.bronze.batches_since(absorbed)
+        if full or pending is None or not self.star.fact.table.exists():
+            self.star.load(self._refine(), replace_fact=full)
         elif pending:
-            is_pending = F.col(BATCH).isin(*pending)
-            self.silver.overwrite_partitions(refine(self.bronze.read().where(is_pending)))
-            silver = self.silver.read()
-            self.star.load(_affected_by(silver.where(is_pending), silver))
+            logger.info("Carrying %d bronze batches through to the star", len(pending))
+            silver = self._refine(pending)
+            changed = silver.where(F.col(BATCH).isin(pending))
+            if self.intake == "corrections":
+                self.star.load_corrections(changed, F.isnotnull(DELIVERY))
+            else:
+                self.star.load_additions(on_dates_of(changed, silver))
         else:
             self.register()
-        if version > absorbed:
-            self._files.create_text(f"{self._absorbed}/{version}", "")
+        self._absorbed.record(version)
+
+    def withdraw(self, delivery: int) -> None:
+        """Take a delivery out of bronze, silver and the star, as if it had never come.
+
+        Its rows are kept in `bronze.withdrawn`. A withdrawal that failed is finished by repeating it.
+        """
+        self._require("deliveries")
+        self.propagate()
+        if delivery in self._withdrawn or not (batch := self.bronze.withdraw(delivery)):
+            return
+        rows = self.bronze.withdrawn.read().where(F.col(DELIVERY) == delivery)
+        if self.clean:
+            # Any other batch may hold a copy of a withdrawn sale, which silver now has to take.
+            self.star.withdraw(refine(validate(rows)[0]), self._refine())
+        else:
+            self.star.withdraw(refine(rows), self._refine([batch]))
+        self._absorbed.record(self.bronze.table.version())
+        self._withdrawn.record(delivery)
+
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite bronze and silver into few files per sale year. The star needs no change."""
+        self.propagate()
+        self.bronze.compact(target_file_bytes, self.silver)
+        self._absorbed.record(self.bronze.table.version())
 
     def audit(self, landing: DataFrame) -> Audit:
         """Count the rows of every layer and total the fact."""
-        layers = {"landing": landing, "bronze": self.bronze.read(), "silver": self.silver.read()}
-        totals = self.star.fact.read().agg(F.sum("revenue"), F.sum("units_sold"))
-        mark, layer_rows, star_rows, (revenue, units) = run_together(
-            self.spark,
-            [self.bronze.mark.read, row_counts(layers).collect, self.star.row_counts, totals.first],
+        facts = self.star.fact.read()
+        tables = {"landing": landing, "bronze": self.bronze.read(), "silver": self.silver.read()}
+        tables |= {d.name: rows for d, rows in self.star.dimensions().items()} | {"fact": facts}
+        totals = facts.agg(F.sum("revenue"), F.sum("units_sold"))
+        mark, rows, (revenue, units) = run_together(
+            self.spark, [self.bronze.mark.read, lambda: count_rows(tables), totals.first]
         )
-        counts = {f"{name}_rows": rows for name, rows in (dict(layer_rows) | star_rows).items()}
+        counts = {f"{name}_rows": count for name, count in rows.items()}
         return Audit(mark, **counts, fact_revenue=revenue or 0, fact_units=units or 0)
 
+    def _take_in(self, landing: DataFrame | DatabaseTable) -> None:
+        self._require("mark" if isinstance(landing, DatabaseTable) else self.intake)
+        if self.intake == "mark":
+            batch = self.bronze.load(landing)
+            logger.info("Copied %d rows to bronze; the mark is now %r", batch.rows, batch.high)
+        elif self.intake == "unseen":
+            self.bronze.insert_new_only(landing)
+        elif self.intake == "deliveries":
+            self.bronze.append_deliveries(landing)
+        else:
+            self.bronze.apply(landing)
 
-def _affected_by(arrived: DataFrame, silver: DataFrame) -> DataFrame:
-    """The part of silver that the star must load again to take in the arrived rows.
+    def _refine(self, batches: list[str] | None = None) -> DataFrame:
+        """Write some batches of silver anew from bronze, or all of it. Returns all of silver."""
+        is_chosen = F.lit(True) if batches is None else F.col(BATCH).isin(batches)
 
-    The rows from the earliest arrived token onwards hold all sales of every touched key
-    combination, and the latest name of each member in them. An undated row may belong to any
-    member, however old, so it calls for all of silver.
-    """
-    earliest, undated = arrived.selectExpr("min(date_id)", "count_if(date_id IS NULL)").first()
-    return silver if undated else silver.where(F.col("date_id") >= F.lit(earliest))
+        def write(table: VersionedTable, rows: DataFrame) -> None:
+            if batches is None:
+                table.overwrite(rows)
+            else:
+                table.overwrite_partitions(rows, covering=batches)
+
+        sales = self.bronze.read().where(is_chosen)
+        if self.clean:
+            held = None if batches is None else self.silver.read().where(~is_chosen)
+            sales, rejected = distinct_valid(sales, held)
+            write(self.quarantine, rejected)
+        write(self.silver, clustered(refine(sales)))
+        return self.silver.read()
+
+    def _require(self, intake: Intake) -> None:
+        if self.intake != intake:
+            raise ValueError(f"This takes a warehouse with the intake {intake!r}")
+        self._keep_choices()
+
+    def _keep_choices(self) -> None:
+        """Store how the warehouse is loaded, and refuse to load it in any other way."""
+        files, path = FileSystem(self.spark, self.location), f"{self.location}/_CHOICES"
+        choices = f"intake={self.intake!r}, clean={self.clean}"
+        if not files.glob(path):
+            files.create_text(path, choices)
+        elif (stored := files.read_text(path)) != choices:
+            raise ValueError(f"{self.location} is loaded with {stored}")

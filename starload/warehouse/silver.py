@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from starload.functions.sales import model_category, revenue_per_unit
 from starload.model import CSV_HEADERS, SALE_COLUMNS
+from starload.operators.frames import sorted_aggregate
 from starload.session import run_together
 from starload.sources.tables import VersionedTable
-from starload.warehouse.quality import validate
+from starload.warehouse.layout import BATCH, on_dates_of
+from starload.warehouse.quality import cleaned, validate
 
 EXPORT_HEADERS = CSV_HEADERS | {"model_category": "Model_category"}
 
@@ -75,6 +77,22 @@ def build_clean(
     return account
 
 
+def distinct_valid(sales: DataFrame, held: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """One copy of each cleaned, valid sale that is not `held` already; and the invalid rows.
+
+    A sale that is in several batches goes with the first by name.
+    """
+    valid, rejected = validate(sales)
+    candidates = valid.withColumn("is_held", F.lit(False))
+    if held is not None:
+        rivals = on_dates_of(cleaned(sales), held).withColumn("is_held", F.lit(True))
+        candidates = candidates.union(rivals.select(candidates.columns))
+    copies = sorted_aggregate(
+        candidates, SALE_COLUMNS, F.min(BATCH).alias(BATCH), F.max("is_held").alias("is_held")
+    )
+    return copies.where("NOT is_held").drop("is_held"), rejected
+
+
 def export_text(silver: DataFrame, export: VersionedTable) -> None:
     """Overwrite a `csv_table` with silver as text, under the headers of the delivered files."""
     texts = [f"CAST({name} AS STRING) AS {header}" for name, header in EXPORT_HEADERS.items()]

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.model import DATE, DIMENSIONS, FACT_KEYS
@@ -11,16 +11,21 @@ from starload.operators.dimensions import (
     DimensionTables,
     apply_changes,
     describe_keys,
+    distinct_members,
     empty_dimension,
     member_changes,
     next_key,
+    resolve_keys,
 )
-from starload.operators.profiling import row_counts
+from starload.operators.frames import union_all
+from starload.operators.profiling import count_rows
+from starload.scratch import materialise
 from starload.session import run_together
 from starload.sources.catalog import ensure_schema
 from starload.sources.tables import VersionedTable
 from starload.warehouse.facts import FactTable, build_facts
-from starload.warehouse.layout import DateBlocks
+from starload.warehouse.layout import DateBlocks, on_dates_of
+from starload.warehouse.members import ALL_MEMBERS, belongs_to, sold_members, stacked, unstacked
 
 FACT_TABLE = "fact_sales"
 
@@ -35,6 +40,8 @@ class Star:
         self.location = location
         self.schema = schema
         self.fact = FactTable(self.table(FACT_TABLE, blocks.column), blocks)
+        # The sale that each member is named after, so that no load has to look through old sales.
+        self.namings = VersionedTable(spark, f"{location}/namings")
         self._reserved_keys = VersionedTable(spark, f"{location}/reserved_keys")
         ensure_schema(spark, schema, location)
 
@@ -64,6 +71,11 @@ class Star:
         """All four dimensions."""
         return {dimension: self.dimension(dimension) for dimension in DIMENSIONS}
 
+    def snapshot(self) -> tuple[DataFrame, DimensionTables]:
+        """The fact and the dimensions as they are stored now, whatever is loaded later."""
+        dimensions = {dimension: self.dimension_table(dimension).read() for dimension in DIMENSIONS}
+        return self.fact.table.read(), dimensions
+
     def described_facts(self) -> DataFrame:
         """Every fact with the ids and attributes that its keys lead to."""
         return describe_keys(self.fact.read(), self.dimensions())
@@ -71,20 +83,20 @@ class Star:
     def row_counts(self) -> dict[str, int]:
         """The number of rows in each of the five tables."""
         tables = {dimension.name: rows for dimension, rows in self.dimensions().items()}
-        return dict(row_counts({**tables, "fact": self.fact.read()}).collect())
+        return count_rows({**tables, "fact": self.fact.read()})
 
     def adopt(self, dimensions: DimensionTables, facts: DataFrame | None = None) -> None:
         """Start from copies of existing dimensions, and of their fact if there is one.
 
-        The fact's greatest keys are reserved, so that a dangling key never comes to mean a new
-        member. Facts that are loaded here never dangle.
+        The greatest keys of a whole star are reserved, so that a dangling key never comes to mean a
+        new member, and no adopted member is ever deleted. Facts that are loaded here never dangle.
         """
         copies = [
             partial(self.dimension_table(dimension).overwrite, rows)
             for dimension, rows in dimensions.items()
         ]
         if facts is not None:
-            greatest_keys = facts.agg(*(F.max(key).alias(key) for key in FACT_KEYS))
+            greatest_keys = _greatest_keys([facts, *dimensions.values()])
             copies.append(partial(self._reserved_keys.overwrite, greatest_keys))
             copies.append(partial(self.fact.overwrite, facts, dimensions[DATE]))
         run_together(self.spark, copies)
@@ -93,29 +105,120 @@ class Star:
         """Upsert the dimensions, then merge or replace the fact, so that every key resolves.
 
         A merge replaces the facts of a key combination as a group, so `silver` must hold all
-        rows of each date token that it has.
+        rows of each date token that it has. Its members take the name of their latest sale.
         """
-        self.load_dimensions(silver)
+        self._load_named(silver, afresh=replace_fact)
+        self._load_facts(silver, replace_fact)
+
+    def load_additions(self, silver: DataFrame) -> None:
+        """Merge all rows of the tokens that gained some. Only a newer sale changes a stored name."""
+        self._load_named(silver, may_update=F.col("is_renamed"))
+        self._load_facts(silver)
+
+    def load_corrections(self, silver: DataFrame, is_delivered: Column) -> None:
+        """Merge the delivered sales among all rows of some tokens, and name their members anew."""
+        self._load_named(silver, counted=is_delivered)
+        self._load_facts(silver.where(is_delivered))
+
+    def withdraw(self, withdrawn: DataFrame, silver: DataFrame) -> None:
+        """Take sales out of the fact, then out of the dimensions. `silver` is all that remain.
+
+        Their members are named after the remaining sales, or deleted if they have none.
+        """
+        stored = self._stored_dimensions(silver)
+        # A sale whose member is deleted already was taken out of the fact by an earlier attempt.
+        resolves = (f"({d.natural_key} IS NULL) = ({d.surrogate_key} IS NULL)" for d in DIMENSIONS)
+        deleting = resolve_keys(withdrawn, stored).where(" AND ".join(resolves))
+        self.fact.merge(build_facts(on_dates_of(withdrawn, silver), stored), stored[DATE], deleting)
+
+        self.namings.overwrite(sold_members(silver))
+        touched = materialise(
+            sold_members(withdrawn).select("member").join(self.namings.read(), "member", "left")
+        ).select("member", "naming.attribute", F.isnull("naming").alias("is_gone"))
+        gone = touched.where("is_gone")
+        run_together(self.spark, [partial(self._delete, gone, each) for each in DIMENSIONS])
+        self._upsert(touched.where("NOT is_gone"), self._stored_dimensions(silver))
+
+    def add_members(self, silver: DataFrame) -> None:
+        """Add the unseen members to all four dimensions, and leave the stored ones as they are."""
+        members = sold_members(silver).select("member", "naming.attribute")
+        self._upsert(members, self._stored_dimensions(silver), may_update=False)
+
+    def load_dimension(self, dimension: Dimension, silver: DataFrame) -> None:
+        """Create one dimension or merge into it. If nothing changes, nothing is written."""
+        stored = self._stored(dimension, silver)
+        first_key = next_key(dimension, stored, *self._reserved())
+        changes = member_changes(stored, distinct_members(silver, dimension), dimension, first_key)
+        self._publish(dimension, stored, None if changes.isEmpty() else changes)
+
+    def _load_named(
+        self,
+        silver: DataFrame,
+        counted: Column | bool = True,
+        may_update: Column | bool = True,
+        afresh: bool = False,
+    ) -> None:
+        """Upsert all four dimensions from one pass over the sales."""
+        earlier = self.namings.read() if self.namings.exists() and not afresh else None
+        draft = self.namings.stage(sold_members(silver, counted, earlier))
+        members = self.namings.read_draft(draft).where("is_sold").select("*", "naming.attribute")
+        self._upsert(members, self._stored_dimensions(silver), may_update)
+        # Published last, so that a retry still sees which names are new.
+        self.namings.publish(draft)
+
+    def _load_facts(self, silver: DataFrame, replace: bool = False) -> None:
         dimensions = self.dimensions()
-        write = self.fact.overwrite if replace_fact else self.fact.merge
+        write = self.fact.overwrite if replace else self.fact.merge
         write(build_facts(silver, dimensions), dimensions[DATE])
 
-    def load_dimensions(self, silver: DataFrame, insert_only: bool = False) -> None:
-        """Upsert all four dimensions side by side; none depends on another."""
-        loads = [partial(self.load_dimension, each, silver, insert_only) for each in DIMENSIONS]
-        run_together(self.spark, loads)
-
-    def load_dimension(
-        self, dimension: Dimension, silver: DataFrame, insert_only: bool = False
+    def _upsert(
+        self, members: DataFrame, stored: DimensionTables, may_update: Column | bool = True
     ) -> None:
-        """Create a dimension or merge into it. If nothing changes, nothing is written."""
+        """Number the new members of all dimensions together, then shift each dimension's keys."""
+        changes = member_changes(stacked(stored), members, ALL_MEMBERS, 1, may_update)
+        own_figures = [
+            F.struct(
+                F.count_if(belongs_to(d)),
+                F.zeroifnull(F.max(d.surrogate_key)) - F.min(F.when(belongs_to(d), F.col("key"))),
+            )
+            for d in stored
+        ]
+        (figures,) = union_all([changes, *stored.values(), *self._reserved()]).agg(*own_figures).collect()
+        writes = []
+        for (dimension, rows), (changed, shift) in zip(stored.items(), figures):
+            own = unstacked(changes, dimension, F.col("key") + (shift or 0) + 1)
+            writes.append(partial(self._publish, dimension, rows, own if changed else None))
+        run_together(self.spark, writes)
+
+    def _publish(self, dimension: Dimension, stored: DataFrame, changes: DataFrame | None) -> None:
         table = self.dimension_table(dimension)
-        is_first_load = not table.exists()
-        stored = empty_dimension(silver, dimension) if is_first_load else table.read()
-        reserved = [self._reserved_keys.read()] if self._reserved_keys.exists() else []
-        first_key = next_key(dimension, stored, *reserved)
-        changes = member_changes(stored, silver, dimension, first_key, insert_only)
-        if is_first_load or not changes.isEmpty():
+        if changes is not None:
             table.overwrite(apply_changes(stored, changes, dimension))
         else:
+            table.ensure_exists(stored.schema)
             table.register()
+
+    def _delete(self, members: DataFrame, dimension: Dimension) -> None:
+        table, key = self.dimension_table(dimension), dimension.surrogate_key
+        ids = unstacked(members, dimension, F.lit(None)).select(dimension.natural_key)
+        loaded_here = table.read().where(F.col(key) >= self._first_own_key(dimension))
+        keys = loaded_here.join(ids, dimension.natural_key, "semi").select(key)
+        if not keys.isEmpty():
+            table.overwrite(table.read().join(keys, key, "anti").select(loaded_here.columns))
+
+    def _first_own_key(self, dimension: Dimension) -> int:
+        return next_key(dimension, *reserved) if (reserved := self._reserved()) else 1
+
+    def _reserved(self) -> list[DataFrame]:
+        return [self._reserved_keys.read()] if self._reserved_keys.exists() else []
+
+    def _stored(self, dimension: Dimension, silver: DataFrame) -> DataFrame:
+        table = self.dimension_table(dimension)
+        return table.read() if table.exists() else empty_dimension(silver, dimension)
+
+    def _stored_dimensions(self, silver: DataFrame) -> dict[Dimension, DataFrame]:
+        return {dimension: self._stored(dimension, silver) for dimension in DIMENSIONS}
+
+
+def _greatest_keys(tables: list[DataFrame]) -> DataFrame:
+    return union_all(tables).agg(*(F.max(key).alias(key) for key in FACT_KEYS))

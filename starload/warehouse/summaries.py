@@ -1,22 +1,26 @@
 """Stored summaries that follow the deliveries, so that reports need not reread old sales."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.functions.sales import model_category
+from starload.functions.sales import model_category, sale_date
 from starload.model import SALE_IDS
 from starload.operators.frames import local_frame, union_all
 from starload.operators.joins import lookup
-from starload.operators.merge import latest_rows
-from starload.scratch import materialise
+from starload.scratch import checkpoint
+from starload.sources.rewrites import merge_into
 from starload.sources.tables import VersionedTable
-from starload.warehouse.layout import DELIVERY, on_dates_of
+from starload.warehouse.layout import DELIVERY, clustered, on_dates_of
 
 _GROUP = ("sale_year", "branch_name")
 _TOTALS = ("sale_rows", "total_units", "total_revenue")
 _SUMMARY_SCHEMA = (
     "sale_year int, branch_name string, sale_rows bigint, total_units bigint, "
-    "total_revenue bigint, last_delivery int"
+    "total_revenue bigint, ledger_version int"
+)
+_SPELL_SCHEMA = (
+    "dealer_id string, first_date date, last_date date, sale_rows bigint, total_units bigint, "
+    "last_batch bigint, last_year int"
 )
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB per sketch.
@@ -27,51 +31,113 @@ class YearlyTotals:
     """Rows, units and revenue per year and branch name, where deliveries may correct sales.
 
     A ledger keeps what each delivery contributed for each sale, so that a later delivery of the
-    sale can take it out again. The ledger is only ever appended to.
+    sale can take it out again. It is only appended to, and read only on the tokens of a delivery.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark = spark
         self.summary = VersionedTable(spark, f"{location}/summary")
         self.ledger = VersionedTable(spark, f"{location}/ledger", partition_by=DELIVERY)
 
     def read(self) -> DataFrame:
         """The summary: one row per year and branch name that has sales."""
-        return self._stored().drop("last_delivery")
+        return _stored(self.summary, _SUMMARY_SCHEMA).drop("ledger_version")
 
     def apply(self, delivery_no: int, sales: DataFrame) -> None:
-        """Take in one delivery. Deliveries come in ascending order; a repeated one is ignored."""
-        summary = self._stored()
-        if not summary.where(F.col("last_delivery") >= delivery_no).isEmpty():
+        """Take in one delivery. They may come in any order, and a repeated one is ignored."""
+        if str(delivery_no) not in self.ledger.partitions():
+            contributions = sales.groupBy(*SALE_IDS, *_GROUP).agg(
+                F.expr("count(*) AS sale_rows"),
+                F.expr("coalesce(sum(units_sold), 0) AS total_units"),
+                F.expr("coalesce(sum(revenue), 0) AS total_revenue"),
+            )
+            self.ledger.overwrite_partition(delivery_no, clustered(contributions))
+        summary = _stored(self.summary, _SUMMARY_SCHEMA)
+        (summed_up,) = summary.select("ledger_version").first() or (0,)
+        if pending := self.ledger.partitions(after_version=summed_up):
+            changes = self._changes(F.col(DELIVERY).isin(*map(int, pending)))
+            self.summary.overwrite(
+                union_all([summary, changes])
+                .groupBy(*_GROUP)
+                .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+                .where("sale_rows > 0")
+                .withColumn("ledger_version", F.lit(self.ledger.version()))
+            )
+
+    def _changes(self, is_pending: Column) -> DataFrame:
+        """What the pending deliveries add, and as negative figures what they displace."""
+        ledger, delivery = self.ledger.read(), F.col(DELIVERY)
+        entries = on_dates_of(ledger.where(is_pending), ledger)
+        contested = (
+            entries.groupBy(*SALE_IDS)
+            .agg(
+                F.max(delivery).alias("counts_now"),
+                F.max(F.when(~is_pending, delivery)).alias("counted"),
+                F.min(delivery).alias("earliest"),
+            )
+            .where("earliest < counts_now")
+        )
+        counts_now = delivery == F.coalesce("counts_now", delivery)
+        counted = ~is_pending & (delivery == F.coalesce("counted", delivery))
+        sign = counts_now.cast("int") - counted.cast("int")
+        return lookup(entries, contested, SALE_IDS, null_safe=True).select(
+            *_GROUP, *((sign * F.col(name)).alias(name) for name in _TOTALS)
+        )
+
+
+class DealerSpells:
+    """Each dealer's spells of selling: runs of sale dates at most `max_gap_days` apart.
+
+    Spells are stored by the year in which they end. A batch is merged with the spells of its own
+    dealers, and rewrites only the years in which one of those changes.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, max_gap_days: int = 30) -> None:
+        self.table = VersionedTable(spark, location, partition_by="last_year")
+        self.max_gap_days = max_gap_days
+
+    def read(self) -> DataFrame:
+        """One row per dealer and spell, unfinished ones included."""
+        return _stored(self.table, _SPELL_SCHEMA).drop("last_batch", "last_year")
+
+    def apply(self, batch: int, sales: DataFrame) -> None:
+        """Let a batch of sales start, extend or join spells. Repeating the last one does nothing."""
+        stored = _stored(self.table, _SPELL_SCHEMA)
+        if not stored.where(F.col("last_batch") == batch).isEmpty():
             return
-        contributions = sales.groupBy(*SALE_IDS, *_GROUP).agg(
-            F.expr("count(*) AS sale_rows"),
-            F.expr("coalesce(sum(units_sold), 0) AS total_units"),
-            F.expr("coalesce(sum(revenue), 0) AS total_revenue"),
+        days = checkpoint(
+            sales.groupBy("dealer_id", sale_date().alias("first_date"))
+            .agg(F.count("*").alias("sale_rows"), F.sum("units_sold").alias("total_units"))
+            .dropna(subset=["dealer_id", "first_date"])
+            .withColumn("last_date", F.col("first_date"))
         )
-        self.ledger.overwrite_partition(delivery_no, contributions)
-
-        ledger = self.ledger.read()
-        gained = ledger.where(F.col(DELIVERY) == delivery_no)
-        earlier = on_dates_of(gained, ledger.where(F.col(DELIVERY) < delivery_no))
-        resent = gained.select(*SALE_IDS).distinct()
-        corrected = lookup(earlier, resent, SALE_IDS, "semi", null_safe=True)
-        lost = latest_rows(materialise(corrected), SALE_IDS, DELIVERY).selectExpr(
-            *_GROUP, *(f"-{name} AS {name}" for name in _TOTALS)
+        of_dealers = stored.join(days.select("dealer_id").distinct(), "dealer_id", "semi")
+        changed = checkpoint(self._joined(union_all([of_dealers, days])).where("has_new_day"))
+        spells = changed.withColumns(
+            {"last_batch": F.lit(batch).cast("long"), "last_year": F.year("last_date")}
         )
-        self.summary.overwrite(
-            union_all(part.select(*_GROUP, *_TOTALS) for part in (summary, gained, lost))
-            .groupBy(*_GROUP)
-            .agg(*(F.sum(name).alias(name) for name in _TOTALS))
-            .where("sale_rows > 0")
-            .withColumn("last_delivery", F.lit(delivery_no))
+        ends = changed.selectExpr("dealer_id", "explode(stored_ends || array(last_date)) AS last_date")
+        replaced = ends.withColumn("last_year", F.year("last_date"))
+        merge_into(self.table, spells.select(stored.columns), ["dealer_id", "last_date"], replaced)
+
+    def _joined(self, intervals: DataFrame) -> DataFrame:
+        """Join stored spells and new days into spells. Only the stored have a `last_batch`."""
+        in_order = Window.partitionBy("dealer_id").orderBy("first_date")
+        reach = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        after_pause = F.datediff("first_date", reach) > self.max_gap_days
+        return (
+            intervals.withColumn("after_pause", after_pause)
+            .withColumn("spell", F.count_if("after_pause").over(in_order))
+            .groupBy("dealer_id", "spell")
+            .agg(
+                F.min("first_date").alias("first_date"),
+                F.max("last_date").alias("last_date"),
+                F.sum("sale_rows").alias("sale_rows"),
+                F.sum("total_units").alias("total_units"),
+                F.expr("bool_or(last_batch IS NULL) AS has_new_day"),
+                F.expr("collect_list(IF(last_batch IS NULL, NULL, last_date)) AS stored_ends"),
+            )
         )
 
-    def _stored(self) -> DataFrame:
-        if self.summary.exists():
-            return self.summary.read()
-        return local_frame(self.spark, [], _SUMMARY_SCHEMA)
-
 
 class ActiveMembers:
     """HyperLogLog sketches of the branches and dealers per delivery, year and category."""
@@ -104,6 +170,10 @@ class ActiveMembers:
         )
 
 
+def _stored(table: VersionedTable, schema: str) -> DataFrame:
+    return table.read() if table.exists() else local_frame(table.spark, [], schema)
+
+
 def _sketch(member_id: str) -> Column:
     # A sketch skips empty text, which is an id like any other here. Null stays null.
     return F.hll_sketch_agg(F.concat(F.lit("#"), member_id), _SKETCH_PRECISION)

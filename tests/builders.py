@@ -59,6 +59,15 @@ def files_in(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def spoil_pages(folder: Path) -> None:
+    """Make the rows of all Parquet files below a folder unreadable, but not their statistics."""
+    for path in folder.rglob("*.parquet"):
+        content = path.read_bytes()
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan in full."""
     tools = rows.sparkSession._jvm.PythonSQLUtils

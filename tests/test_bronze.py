@@ -8,7 +8,8 @@ from starload.plans.bronze import bronze_compaction
 from starload.sources.datasets import DataFolder
 from starload.sources.tables import VersionedTable
 from starload.warehouse.bronze import Batch, Bronze, CorrectedBronze
-from tests.builders import failing, files_in, landing_of, plan_of, sale, sales_of
+from starload.warehouse.layout import clustered, on_dates_of
+from tests.builders import failing, files_in, landing_of, plan_of, sale, sales_of, spoil_pages
 from tests.comparison import assert_matches_sql, bag
 
 
@@ -71,6 +72,22 @@ def test_inserting_new_rows_twice_inserts_them_once(spark, bronze):
     assert tokens_in(bronze) == ["DT00001", "DT00001", "DT00002", None]
 
 
+def test_inserting_reads_only_the_stored_rows_of_the_arrived_tokens(spark, bronze, tmp_path):
+    bronze.adopt(dated(spark, "DT00005", "DT00006").drop("delivery_no"))
+    spoil_pages(tmp_path)
+    bronze.insert_new_only(dated(spark, "DT00001", "DT00009", "dt1", None))
+    assert bronze.read().where("batch <> 'adopted'").count() == 4
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        bronze.insert_new_only(dated(spark, "DT00005"))
+
+
+def test_rows_are_picked_by_token_however_scattered_those_are(spark):
+    tokens = [*(f"DT{number:05d}" for number in range(200)), "DT1", "DT00003 ", "", None]
+    wanted = [*tokens[:200:3], "DT1", None]
+    found = on_dates_of(dated(spark, *wanted), clustered(dated(spark, *tokens)))
+    assert bag(found.select("date_id")) == bag(zip(wanted))
+
+
 def test_late_rows_are_recovered_once_and_the_mark_stays(spark, bronze):
     bronze.load(dated(spark, "DT00002"))
     landing = dated(spark, "DT00002", "DT00002", "DT00001", None, "DT00003")
@@ -80,13 +97,13 @@ def test_late_rows_are_recovered_once_and_the_mark_stays(spark, bronze):
     assert bronze.mark.read() == "DT00002"
 
 
-def test_corrections_one_by_one_equal_all_at_once_and_can_be_repeated(spark, odd_dir, tmp_path):
+def test_corrections_in_any_order_equal_all_at_once_and_can_be_repeated(spark, odd_dir, tmp_path):
     data = DataFolder(spark, odd_dir)
     together, stepwise = (CorrectedBronze(spark, str(tmp_path / name)) for name in "ab")
     for bronze in (together, stepwise):
         bronze.adopt(data.table("stored_bronze"))
     together.apply(data.landing())
-    for delivery in (1, 2, 4, 7, 7):
+    for delivery in (2, 1, 7, 4, 7, 1):
         stepwise.apply(data.landing().where(F.col("delivery_no") == delivery))
     assert bag(stepwise.read()) == bag(together.read())
 

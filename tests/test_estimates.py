@@ -6,8 +6,8 @@ import pytest
 
 from starload.analytics import prices
 from starload.plans import audits, reports
-from starload.warehouse.summaries import ActiveMembers, YearlyTotals
-from tests.builders import files_in, sale, sales_of
+from starload.warehouse.summaries import ActiveMembers, DealerSpells, YearlyTotals
+from tests.builders import files_in, sale, sales_of, spoil_pages
 from tests.comparison import bag, run_sql
 
 
@@ -102,6 +102,37 @@ def test_the_price_index_follows_chains_of_models_and_skips_unlinked_months(spar
     assert index == pytest.approx([100 / 1.1, 100, 200, None])
 
 
+def test_the_price_index_takes_any_number_of_months(spark):
+    def priced(model, number, revenue):
+        return sale(model_id=model, sale_year=number // 12, sale_month=number % 12 + 1, revenue=revenue)
+
+    rising = [priced("AB"[n % 2], n, (1000 + n) * (1 + n % 2)) for n in range(5100)]
+    sales = sales_of(spark, *rising, priced("B", 0, 2000), priced("unlinked", 6000, 1))
+    index = [row.price_index for row in sorted(prices.monthly_price_index(sales).collect())]
+    assert index == pytest.approx([*(100 + n / 10 for n in range(5100)), None])
+
+
+def test_yearly_totals_take_deliveries_out_of_order(spark, tmp_path):
+    totals = YearlyTotals(spark, str(tmp_path))
+    totals.apply(2, sales_of(spark, sale(revenue=7)))
+    totals.apply(1, sales_of(spark, sale(), sale(date_id="DT00002", revenue=20)))
+    assert bag(totals.read()) == bag([(2020, "North", 2, 2, 27)])
+    spoil_pages(tmp_path / "ledger")
+    totals.apply(3, sales_of(spark, sale(date_id="DT00003", revenue=300)))
+    assert bag(totals.read()) == bag([(2020, "North", 3, 3, 327)])
+
+
+def test_spells_are_rewritten_only_in_the_years_that_change(spark, tmp_path):
+    spells = DealerSpells(spark, str(tmp_path))
+    new_years_eve = sale(sale_year=2020, sale_month=12, sale_day=31)
+    spells.apply(0, sales_of(spark, sale(sale_year=2018), new_years_eve))
+    untouched = spells.table.partitions()["2018"]
+    spells.apply(1, sales_of(spark, sale(sale_year=2021)))
+    assert spells.table.partitions()["2018"] == untouched
+    years = spells.read().selectExpr("year(first_date)", "year(last_date)", "sale_rows")
+    assert bag(years) == bag([(2018, 2018, 1), (2020, 2021, 2)])
+
+
 def test_yearly_totals_drop_emptied_groups_and_ignore_a_repeated_delivery(spark, tmp_path):
     totals = YearlyTotals(spark, str(tmp_path))
     totals.apply(1, sales_of(spark, sale(), sale(), sale(date_id=None, branch_name="East")))

@@ -10,11 +10,18 @@ from starload.session import setting
 from starload.sources.csv_files import CRLF, write_lines
 from starload.sources.database import embedded_database
 from starload.sources.tables import VersionedTable
-from starload.warehouse.landing import Landing, landing_table, load_database
+from starload.warehouse.landing import (
+    Landing,
+    audit_files,
+    landing_table,
+    load_database,
+    refused_lines,
+)
 from tests.builders import HEADER, files_in, landing_of, sale, write_csv
 from tests.comparison import bag
 
 LINE = "BR01,DLR01,Alp-M1,100,1,DT00001,1,1,2020,North,Cole Cars,Alpha"
+COLLATIONS = ["", "territory=en_US;collation=TERRITORY_BASED:PRIMARY"]
 TOKENS = [
     *(f"DT{number:05d}" for number in range(40)),
     *("DT00030 ", "DT00030\t", "DT0003", " DT00035", "dt00001", "DT00035 "),
@@ -73,6 +80,26 @@ def test_loading_a_delivery_again_adds_nothing(landing, tmp_path):
     assert bag(landing.read()) == rows_of(sale(), sale(delivery_no=2))
 
 
+def test_a_file_added_to_a_landed_delivery_is_loaded_or_reported(landing, tmp_path):
+    delivery = tmp_path / "inbox" / "delivery_no=1"
+    write_csv(delivery / "a.csv", [HEADER, LINE])
+    landing.load(str(delivery.parent))
+    write_csv(delivery / "b.csv", [HEADER, LINE.replace("100", "7")])
+    assert landing.load(str(delivery.parent)) == [1]
+    (delivery / "a.csv").unlink()
+    assert landing.load(str(delivery.parent)) == []
+    write_csv(delivery / "c.csv", [HEADER, LINE])
+    with pytest.raises(ValueError, match="c.csv"):
+        landing.load(str(delivery.parent))
+    assert bag(landing.read()) == rows_of(sale(), sale(revenue=7))
+
+
+def test_audit_and_quarantine_accept_a_byte_order_mark_as_loading_does(spark):
+    schema = "delivery_no int, file_id long, line_no long, line_text string"
+    lines = local_frame(spark, [(1, 1, 1, "\ufeff" + HEADER), (1, 1, 2, LINE)], schema)
+    assert audit_files(lines).first().loadable and refused_lines(lines).isEmpty()
+
+
 def test_a_value_may_hold_a_line_feed_if_only_crlf_ends_a_line(landing, tmp_path):
     inbox = tmp_path / "inbox"
     write_csv(inbox / "delivery_no=1" / "a.csv", [HEADER, LINE.replace("North", "North\nHub")])
@@ -115,7 +142,7 @@ def test_a_task_that_commits_twice_doubles_no_row(spark, set_aside, monkeypatch)
     assert len(attempts) == 2
 
 
-@pytest.mark.parametrize("collation", ["", "territory=en_US;collation=TERRITORY_BASED:PRIMARY"])
+@pytest.mark.parametrize("collation", COLLATIONS)
 def test_an_extract_compares_by_code_point_for_any_collation_and_readers(spark, collation):
     with embedded_database(spark, collation) as database:
         table = landing_table(database, "landing")
@@ -128,7 +155,8 @@ def test_an_extract_compares_by_code_point_for_any_collation_and_readers(spark,
             assert bag(extract.select("date_id")) == bag(expected)
 
 
-def test_an_extract_fetches_little_more_than_its_range_and_shares_it(spark, monkeypatch):
+@pytest.mark.parametrize("collation", COLLATIONS)
+def test_an_extract_fetches_little_more_than_its_range_and_shares_it(spark, monkeypatch, collation):
     fetched, read = [], type(spark.read).jdbc
 
     def recording(*arguments, **options):
@@ -136,10 +164,12 @@ def test_an_extract_fetches_little_more_than_its_range_and_shares_it(spark, monk
         return fetched[-1]
 
     monkeypatch.setattr(type(spark.read), "jdbc", recording)
-    with embedded_database(spark) as database:
+    with embedded_database(spark, collation) as database:
         table = landing_table(replace(database, readers=4), "landing")
         table.create()
         table.append(landing_of(spark, *(sale(date_id=f"DT{n:05d}") for n in range(1000))))
-        assert table.read("date_id", above="DT00900").count() == 99
+        rows, high, row_count = table.extract("date_id", above="DT00900")
+        table.append(landing_of(spark, sale(date_id="DT02000")))
+        assert (rows.count(), high, row_count) == (99, "DT00999", 99)
         assert fetched[-1].count() == 100
         assert fetched[-1].rdd.getNumPartitions() == 4

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.duplicates import missing_copies, unseen_rows
 from starload.operators.frames import local_frame
-from starload.operators.joins import lookup
+from starload.operators.joins import HotKeys, lookup
 from starload.operators.merge import latest_rows, upsert
 from starload.operators.ordering import number_rows, running_totals, top_per_group
 from starload.operators.statistics import exact_median, majority_vote
@@ -55,10 +55,21 @@ def test_lookup_refuses_keys_of_different_types_even_on_small_tables(spark):
         lookup(spark.range(3), spark.range(3).selectExpr("CAST(id AS INT) AS id"), ["id"])
 
 
-def test_lookup_leaves_the_rows_in_place_if_the_table_turns_out_small(spark):
-    rows = spark.range(5_000_000).selectExpr("id % 10 AS key", "id")
-    plan = plan_of(lookup(rows, rows.groupBy("key").count(), ["key"]))
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+def test_lookup_writes_nothing_and_broadcasts_a_table_that_turns_out_small(spark):
+    rows = spark.range(2_000_000).selectExpr("id % 10 AS key", "id")
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("count"))
+    assert joined.collect() == [(2_000_000 * 200_000,)]
+    assert "BroadcastHashJoin" in plan_of(joined) and not joined.inputFiles()
+
+
+def test_a_chain_of_lookups_scans_once_for_all_hot_keys(spark, without_broadcasts, monkeypatch):
+    rows, table = spark.range(99).selectExpr("id % 2 AS a", "id % 3 AS b"), spark.range(3)
+    scans, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda frame: scans.append(1) or collect(frame))
+    hot_keys = HotKeys(rows, ["a"], ["b"])
+    for key in "ab":
+        rows = lookup(rows, table.toDF(key), [key], "inner", key_source=hot_keys)
+    assert len(scans) == 1 and rows.count() == 99
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

@@ -73,7 +73,7 @@ def test_a_refresh_that_dies_while_writing_is_finished_by_the_next(
     publish = VersionedTable.publish
 
     def dying(table, draft):
-        if table.name.endswith("dim_model"):
+        if table.location.endswith("dim_model"):
             raise OSError("staged failure")
         publish(table, draft)
 

@@ -6,10 +6,14 @@ import pytest
 
 from starload.model import DEALER, SALE_SCHEMA
 from starload.operators.frames import local_frame
+from starload.scratch import unique_name
 from starload.session import setting
 from starload.streaming import loads, reports, runner
 from starload.warehouse.bronze import Bronze
 from starload.warehouse.layout import BATCH
+from starload.warehouse.silver import refine
+from starload.warehouse.star import Star
+from starload.warehouse.summaries import DealerSpells
 from tests.builders import HEADER, sale, sales_of, write_csv
 from tests.comparison import bag
 
@@ -89,10 +93,27 @@ def test_late_rows_do_not_overwrite_newer_dealer_names(spark, star, feed):
 
 
 def test_the_streamed_star_doubles_no_member_or_fact(spark, star, feed):
-    facts = star.table("facts", BATCH)
-    feed(loads.load_star, [star, facts], [sale(), sale()], [sale(), sale(dealer_id="A")])
-    assert bag(star.dimension(DEALER).drop("dealer_name")) == bag([("DLR01", 1), ("A", 2)])
-    assert bag(spark.table(facts.name).select("dim_dealer_key")) == {(1,): 3, (2,): 1}
+    feed(loads.load_star, [star], [sale(), sale()], [sale(), sale(dealer_id="A")])
+    reopened = Star(spark, star.location, unique_name("gold"))
+    assert bag(reopened.dimension(DEALER).drop("dealer_name")) == bag([("DLR01", 1), ("A", 2)])
+    assert bag(reopened.fact.read().select("dim_dealer_key")) == {(1,): 3, (2,): 1}
+
+    reopened.load(refine(sales_of(spark, sale(revenue=7))))
+    reopened.fact.append(0, reopened.fact.read())
+    assert bag(reopened.fact.read().select("dim_dealer_key", "revenue")) == bag([(1, 7), (2, 100)])
+
+
+def test_the_streamed_warehouse_doubles_no_row_and_undoes_no_rename(warehouse, tmp_path):
+    files = {
+        "new.csv": ["BR01,D1,A-1,5,1,DT00009,,,,Hub,,", "too,short"],
+        "late.csv": ["BR01,D1,A-1,6,1,DT00002,,,,North,,", "BR01,D1,A-1,5,1,DT00009,,,,Hub,,"],
+    }
+    for name, lines in files.items():
+        write_csv(tmp_path / "inbox" / name, [HEADER, *lines])
+        loads.load_warehouse(warehouse, str(tmp_path / "inbox"))
+    assert (warehouse.bronze.read().count(), warehouse.silver.read().count()) == (3, 3)
+    facts = warehouse.star.described_facts().select("branch_name", "revenue")
+    assert bag(facts) == {("Hub", 5): 2, ("Hub", 6): 1}
 
 
 def test_a_late_sale_updates_its_year(star, feed):
@@ -112,8 +133,8 @@ def test_windows_start_on_mondays_in_any_time_zone(spark, star, feed):
     assert dict(report.read().select("window_start", "sale_rows").collect()) == rows_from
 
 
-def test_a_late_sale_joins_two_spells(star, feed):
-    report = star.table("report")
+def test_a_late_sale_joins_two_spells(spark, feed, tmp_path):
+    report = DealerSpells(spark, str(tmp_path / "spells"))
     first, bridge, second = date(2021, 4, 1), date(2021, 5, 1), date(2021, 5, 31)
     apart = date(2021, 7, 1)
     feed(reports.dealer_activity_spells, [report], map(on, (first, second, apart)), [on(bridge)])
