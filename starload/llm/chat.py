@@ -2,6 +2,7 @@
 
 A turn reads `<|im_start|>ROLE\\nTEXT<|im_end|>\\n`. No text can forge a turn: wherever it has `<`,
 any backslashes and `|`, one more backslash goes in between, which `unescape` takes out again.
+Roles are URL-encoded, which leaves the usual ones as they are.
 """
 
 import re
@@ -18,6 +19,7 @@ from starload.llm.arrays import Ragged, bounded_slices, bytes_of, offsets_of, ra
 from starload.llm.corpus import SLICE_BYTES, map_groups, text_or_empty
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "\n", "<|im_end|>\n"
+TURNS_PER_PART = 4096
 
 _ESCAPED = re.compile(r"<\\(\\*\|)")
 _FORMATTED = (
@@ -27,7 +29,9 @@ _FORMATTED = (
 
 
 def format_conversations(
-    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int = 4096
+    turns: DataFrame,
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into one formatted `text` per conversation.
 
@@ -72,7 +76,8 @@ def _escape(text: Column) -> Column:
 
 def _format(turns: pa.RecordBatch) -> tuple:
     """Assemble all conversations of a sorted batch at once."""
-    start, role_end, end = (pa.repeat(mark, len(turns)) for mark in (TURN_START, ROLE_END, TURN_END))
+    marks = TURN_START, ROLE_END, TURN_END
+    start, role_end, end = (pa.repeat(mark, len(turns)) for mark in marks)
     segments = [start, turns["header"], role_end, turns["content"], end]
     firsts = np.union1d(*(_run_offsets(turns[name]) for name in ("conv_id", "part")))
     assembled = _interleave([bytes_of(segment) for segment in segments])

@@ -90,7 +90,7 @@ def map_groups(
     schema: str,
     then_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply `compute` to runs of whole groups, sorted by a non-null integer key; it returns columns.
+    """Apply `compute` to sorted runs of whole groups of a non-null integer key; it returns columns.
 
     Many small groups share one call. It is for the caller to bound the size of a group.
     """

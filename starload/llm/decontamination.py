@@ -126,8 +126,8 @@ def _item_words(items: DataFrame, segment_words: int) -> DataFrame:
 
     whole = F.concat_ws(" ", "question", "answer").alias("text")
     distinct = items.select(F.col("item_id").cast("long"), "question", whole).distinct()
-    worded = map_slices(distinct, split, "item_id bigint, words array<bigint>, question_words bigint")
-    return worded.where(F.size("words") > 0).select(
+    schema = "item_id bigint, words array<bigint>, question_words bigint"
+    return map_slices(distinct, split, schema).where(F.size("words") > 0).select(
         "*",
         F.monotonically_increasing_id().alias("item_no"),
         F.ceil(F.size("words") / segment_words).alias("segments"),

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import Ragged
 from starload.llm.item_tables import ItemTable, count_items, sum_weights
 from starload.llm.ppm import MAX_ORDER, byte_grams, code_lengths
 from starload.llm.words import Words

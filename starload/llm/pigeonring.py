@@ -2,9 +2,9 @@
 
 Lay the bits out as a ring of m segments. If two fingerprints differ in at most d bits, there is a
 segment from which every chain of l consecutive segments differs in at most l * d / m bits (Qin and
-Xiao, 2018). With m = d + 1, a chain starts with an equal segment and may gain one differing bit with
-each further one. The first links of the chain give the keys that bring candidates together, the
-others prune them, and only what is left gets the full Hamming check.
+Xiao, 2018). With m = d + 1, a chain starts with an equal segment and may gain one differing bit
+with each further one. The first links of the chain give the keys that bring candidates together,
+the others prune them, and only what is left gets the full Hamming check.
 """
 
 from dataclasses import dataclass

@@ -111,8 +111,9 @@ class _Histogram:
     def __init__(self, sizes: DataFrame, floors: set[int], shift: int) -> None:
         width = shift + _PROBE_BITS
         text = F.shiftright("key", _ID_BITS)
+        prefixes = ", ".join(f"{floor >> width}L" for floor in floors)
         cells = (
-            sizes.where(F.shiftright("key", width).isin([floor >> width for floor in floors]))
+            sizes.where(f"shiftright(key, {width}) IN ({prefixes})")
             .groupBy(F.shiftright("key", shift).alias("cell"))
             .agg(F.sum("size"), F.count("*"), F.min(text) == F.max(text))
             .toArrow()

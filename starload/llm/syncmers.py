@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from starload.llm.arrays import Ragged, SpanHasher, mix, owners_of, ranges, run_offsets
+from starload.llm.arrays import Ragged, SpanHasher, mix, offsets_of, owners_of, ranges, run_offsets
 from starload.llm.corpus import text_function
-from starload.llm.words import code_points
+from starload.llm.words import HASHED_AT_ONCE, code_points
 
 _SPANS = "array<struct<start: int, other_start: int, length: int>>"
 
@@ -78,21 +78,34 @@ def _check_lengths(k: int, s: int) -> None:
 
 def _anchors(texts: pa.Array, k: int, s: int) -> _Anchors:
     characters, offsets = code_points(texts)
-    hash_spans = SpanHasher(np.pad(characters, (0, k)))
-    inner = hash_spans(slice(None, -s), slice(s, None))
-    smallest = _sliding_minimum(inner, k - s + 1)[: len(characters)]
-    at_an_edge = np.minimum(inner[: len(smallest)], inner[k - s : k - s + len(smallest)]) == smallest
-    closed = np.flatnonzero(at_an_edge)
-    closed = closed[closed + k <= offsets[1:][owners_of(np.searchsorted(closed, offsets))]]
+    blocks = range(0, len(characters) + 1, HASHED_AT_ONCE)
+    found = (_closed_syncmers(characters, first, k, s) for first in blocks)
+    starts, hashes = map(np.concatenate, zip(*found))
+    owners = owners_of(np.searchsorted(starts, offsets))
+    within_text = starts + k <= offsets[owners + 1]
+    firsts = np.searchsorted(starts[within_text], offsets)
+    starts, hashes = (starts - offsets[owners])[within_text].astype(np.int32), hashes[within_text]
 
-    firsts = np.searchsorted(closed, offsets)
     bare = np.flatnonzero(np.diff(firsts) == 0)
-    starts = np.insert(closed, firsts[bare], offsets[bare])
-    ends = np.insert(closed + k, firsts[bare], offsets[bare + 1])
-    firsts += np.searchsorted(bare, np.arange(len(firsts)))
-    origins = offsets[owners_of(firsts)]
-    relative = ((edge - origins).astype(np.int32) for edge in (starts, ends))
-    return _Anchors(hash_spans(starts, ends), *relative, firsts)
+    lengths = np.diff(offsets)[bare]
+    bounds = offsets_of(lengths)
+    whole_texts = SpanHasher(characters[ranges(offsets[bare], lengths)])(bounds[:-1], bounds[1:])
+    return _Anchors(
+        hashes=np.insert(hashes, firsts[bare], whole_texts),
+        starts=np.insert(starts, firsts[bare], 0),
+        ends=np.insert(starts + k, firsts[bare], lengths),
+        offsets=firsts + np.searchsorted(bare, np.arange(len(firsts))),
+    )
+
+
+def _closed_syncmers(characters: np.ndarray, first: int, k: int, s: int) -> tuple[np.ndarray, ...]:
+    """The starts and hashes of the closed syncmers that begin in the block from `first`."""
+    block = characters[first : first + HASHED_AT_ONCE + k - 1]
+    hash_spans = SpanHasher(block)
+    inner = hash_spans(slice(None, -s), slice(s, None))
+    smallest = _sliding_minimum(inner, k - s + 1)
+    closed = np.flatnonzero(np.minimum(inner[: len(smallest)], inner[k - s :]) == smallest)
+    return first + closed, hash_spans(closed, closed + k)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

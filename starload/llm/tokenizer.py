@@ -1,9 +1,11 @@
 """A byte-level BPE tokenizer, read from a file of ranks on the driver and rebuilt in each task."""
 
 import os
+import re
 from base64 import b64decode
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +16,11 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# The encoder overflows its stack on a million blanks in a row, so it is given a text in stretches.
+# They end with a word wherever there is one, which is where the split pattern cuts anyway.
+_STRETCH = re.compile(r"(?s).{1,100000}\Z|.{1,100000}(?<=\S)(?=[ \n])|.{100000}")
+
+
 @dataclass
 class Tokenizer:
     """`rank_file` is the content of a file with a token in base64 and its id on each line."""
@@ -47,4 +54,6 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, followed by `end_of_text`."""
-        return np.array([*self.encoding.encode_ordinary(text), self.end_of_text], self.dtype)
+        stretches = (self.encoding.encode_ordinary(found[0]) for found in _STRETCH.finditer(text))
+        ended = chain(stretches, [[self.end_of_text]])
+        return np.concatenate([np.array(ids, self.dtype) for ids in ended])

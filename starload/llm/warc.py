@@ -38,6 +38,7 @@ from starload.sources.files import FileSystem
 CHUNK_BYTES = 2**16
 
 _PAGE_ID_FIELD = "WARC-Page-ID"
+_UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _BATCH_BYTES = 2**21
 _ROW_BYTES = 256
 _PAGE_COLUMNS = [("record_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string())]
@@ -56,14 +57,8 @@ def chunk_pages(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """
     schema = pa.schema(_PAGE_COLUMNS + _CHUNK_COLUMNS)
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Chunk]]:
-        for batch in batches:
-            for *page, payload in zip(*(c.to_pylist() for c in batch.columns[:3]), batch["payload"]):
-                record_id, page_id, url = page
-                url = url and re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url)
-                data = payload.as_buffer()
-                for chunk in read_payload(pa.BufferReader(data), data.size, chunk_bytes):
-                    yield (record_id, page_id, url), chunk
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batched((row for batch in batches for row in _cut(batch, chunk_bytes)), schema)
 
     payload = text_or_empty("html").cast("binary")
     identity = F.md5(F.to_json(F.struct("page_id", "url", F.xxhash64(payload))))
@@ -75,7 +70,7 @@ def chunk_pages(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
         "url",
         payload.alias("payload"),
     )
-    return records.mapInArrow(lambda rows: _batched(chunks(rows), schema), from_arrow_schema(schema))
+    return records.mapInArrow(cut, from_arrow_schema(schema))
 
 
 def write_archives(
@@ -146,6 +141,15 @@ def record_index(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _cut(pages: pa.RecordBatch, chunk_bytes: int) -> Iterator[tuple[tuple, Chunk]]:
+    """Read each payload from Arrow's own buffer, without copying more than a chunk."""
+    for page, payload in zip(pages.drop_columns("payload").to_pylist(), pages["payload"]):
+        url = page["url"] and _UNSAFE_IN_URL.sub(lambda found: quote(found[0]), page["url"])
+        data = payload.as_buffer()
+        for chunk in read_payload(pa.BufferReader(data), data.size, chunk_bytes):
+            yield (page["record_id"], page["page_id"], url), chunk
+
+
 def _last_chunks(chunks: DataFrame) -> DataFrame:
     totals = {"bytes_so_far": "payload_bytes", "digest_so_far": "payload_digest"}
     return chunks.where("is_last").drop("chunk_no", "data", "is_last").withColumnsRenamed(totals)
@@ -172,7 +176,7 @@ def _record_heads(chunks: DataFrame, captured_at: datetime, min_revisit_bytes: i
 
 def _head(is_revisit: Column, date: Column) -> Column:
     def header_block(first_line: str, fields: dict[str, Column]) -> Column:
-        lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
+        lines = (F.concat(F.lit(f"{key}: "), text.cast("string")) for key, text in fields.items())
         return F.concat_ws(LINE_END, F.lit(first_line), *lines, F.lit(LINE_END))
 
     def uri(url: str) -> Column:

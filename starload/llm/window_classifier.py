@@ -188,7 +188,7 @@ class WindowClassifier:
 
 
 def _pools(scores: np.ndarray, windows: Windows, positive: np.ndarray) -> list[np.ndarray]:
-    """The top windows of the positive texts, of the negative ones, and of the worst tenth of those."""
+    """The top windows of the positive texts, of the negative ones, and of their worst tenth."""
     tops = np.lexsort((scores, windows.owners))[run_offsets(windows.owners)[1:] - 1]
     tops = tops[np.argsort(-scores[tops], kind="stable")]
     negatives = tops[~positive[tops]]

@@ -5,10 +5,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from starload.llm.arrays import Ragged, SpanHasher, bytes_of, offsets_of
+from starload.llm.arrays import Ragged, SpanHasher, bounded_slices, bytes_of, offsets_of
 
 SPACE = ord(" ")
 WHITESPACE = " \t\n\x0b\x0c\r"
+# Hashing takes some 30 bytes per character, so long texts are hashed in blocks that fit the cache.
+HASHED_AT_ONCE = 2**16
 
 _ASCII_FOLDING = bytes.maketrans(WHITESPACE.encode(), b" " * len(WHITESPACE)).lower()
 # For the basic plane: the lower case of each letter or digit, and a space for everything else.
@@ -31,7 +33,12 @@ class Words(NamedTuple):
 
     def hashes(self) -> Ragged:
         """A 64-bit hash of each word of each text."""
-        return Ragged(SpanHasher(self.symbols)(self.bounds[:-1], self.bounds[1:]), self.offsets)
+        hashes = np.empty(len(self.bounds) - 1, np.uint64)
+        for part in bounded_slices(np.diff(self.bounds), HASHED_AT_ONCE):
+            first, bounds = self.bounds[part.start], self.bounds[part.start : part.stop + 1]
+            hash_spans = SpanHasher(self.symbols[first : bounds[-1]])
+            hashes[part] = hash_spans(bounds[:-1] - first, bounds[1:] - first)
+        return Ragged(hashes, self.offsets)
 
     def to_binary(self) -> pa.Array:
         """One Arrow value per word, without copying any."""
@@ -71,5 +78,5 @@ def _split(symbols: np.ndarray, offsets: np.ndarray) -> Words:
     edges = np.flatnonzero(kept[1:] != kept[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
     kept[ends] = True
-    separators = offsets + np.arange(len(offsets))
-    return Words(separated[kept], offsets_of(ends - starts + 1), np.searchsorted(starts, separators))
+    first_words = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return Words(separated[kept], offsets_of(ends - starts + 1), first_words)

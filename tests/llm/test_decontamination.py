@@ -105,6 +105,6 @@ def test_an_empty_corpus_or_benchmark(spark):
 def test_the_job_finds_exactly_the_planted_items(spark, medium_dir):
     docs = queries.read_table(spark, medium_dir, "documents").collect()
     items = queries.read_table(spark, medium_dir, "benchmark").collect()
-    planted = [(doc.doc_id, item.item_id) for doc in docs for item in items if item.text in doc.text]
+    planted = [(doc.doc_id, item_id) for doc in docs for item_id, text in items if text in doc.text]
     found = queries.benchmark_leaks(spark, medium_dir)["doc_id", "item_id"]
     assert planted and bag(found) == bag(planted)

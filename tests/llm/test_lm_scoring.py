@@ -58,7 +58,8 @@ def assert_textbook(rows, docs, training: list, order: int) -> None:
     expected = in_order((doc_id, *score) for (doc_id, _), score in zip(docs, scores))
     names = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     actual = in_order(tuple(row[name] for name in names) for row in rows)
-    assert actual == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert [row[:4] for row in actual] == [row[:4] for row in expected]
+    assert [row[4:] for row in actual] == [pytest.approx(row[4:], rel=1e-9) for row in expected]
 
 
 @pytest.mark.parametrize(("order", "broadcast_items"), [(1, 10**5), (4, 20), (5, 0)])

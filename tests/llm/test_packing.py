@@ -4,7 +4,6 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -40,7 +39,7 @@ def test_no_other_boundaries_pad_less(histogram, data):
         return sum(count * min(b for b in boundaries if b >= n) for n, count in histogram.items())
 
     buckets, lengths = data.draw(st.integers(1, 5)), sorted(histogram)
-    found = optimal_boundaries(np.array(lengths), np.array([histogram[n] for n in lengths]), buckets)
+    found = optimal_boundaries(*np.array(sorted(histogram.items())).T, buckets)
     inner = combinations(lengths[:-1], min(buckets, len(lengths)) - 1)
     assert len(found) <= buckets
     assert padded(found) == min(padded([*others, lengths[-1]]) for others in inner)
@@ -79,6 +78,13 @@ def test_odd_rows_and_clashing_columns(spark):
     )
 
 
+def test_huge_texts_are_encoded_in_stretches_without_changing_their_tokens():
+    tokenizer, text = Tokenizer.load(), prose("long", 60_000).replace("a ", "a \n  ")
+    assert tokenizer.encode(text)[:-1].tolist() == tokenizer.encoding.encode_ordinary(text)
+    runs = " " * 2_000_000 + "é" * 150_000
+    assert tokenizer.encoding.decode(tokenizer.encode(runs)[:-1].tolist()) == runs
+
+
 def test_an_empty_corpus(spark):
     assert pack_documents(docs_of(spark, []), Tokenizer.load()).collect() == []
 
@@ -90,4 +96,5 @@ def test_the_job_decodes_back_to_every_text(spark, small_dir):
     for row in sorted(rows):
         ids[row.doc_id] += np.frombuffer(row.token_ids, tokenizer.dtype).tolist()
     texts = {doc_id: tokenizer.encoding.decode(tokens[:-1]) for doc_id, tokens in ids.items()}
-    assert texts == dict(queries.read_table(spark, small_dir, "documents")["doc_id", "text"].collect())
+    docs = queries.read_table(spark, small_dir, "documents")
+    assert texts == dict(docs["doc_id", "text"].collect())

@@ -32,11 +32,13 @@ def anchors(fingerprint) -> list[tuple[int, int]]:
 
 def matches(spark, pairs) -> list:
     frame = local_frame(spark, pairs, "text string, other string")
-    return [row[0].other for row in frame.select(syncmers.compare("text", {"other": "other"})).collect()]
+    compared = frame.select(syncmers.compare("text", {"other": "other"}))
+    return [row[0].other for row in compared.collect()]
 
 
 @pytest.mark.parametrize(("k", "s"), [(24, 8), (5, 4), (12, 1)])
-def test_anchors_match_brute_force(spark, k, s):
+def test_anchors_match_brute_force_across_blocks(spark, monkeypatch, k, s):
+    monkeypatch.setattr(syncmers, "HASHED_AT_ONCE", 50)
     docs = [(n, prose(n, n)) for n in range(25)] + [(25, "ab" * 40), (26, ""), (27, "🙂世" * 20)]
     rows = docs_of(spark, docs).select("text", syncmers.fingerprint("text", k, s)).collect()
     assert all(anchors(found) == brute_force(text, k, s) for text, found in rows)
