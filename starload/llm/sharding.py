@@ -17,7 +17,7 @@ from starload.scratch import materialise, unique_name
 from starload.session import shuffle_partitions
 
 # A key is a hash of the text followed by a hash of the id. Each pass settles one more byte of it.
-_TEXT_BITS, _ID_BITS, _PROBE_BITS = 40, 16, 8
+_TEXT_BITS, _ID_BITS, _PROBE_BITS = 32, 24, 8
 
 
 class _Boundary(NamedTuple):
