@@ -5,6 +5,8 @@ What is left is tokenised and batched. Each stage takes `(spark, docs, sf_dir)`,
 corpus folder as `starload.llm.queries` describes it.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from starload.llm.simhash import drop_near_duplicates
 from starload.llm.tokenizer import Tokenizer
 from starload.llm.toxicity import drop_toxic
 from starload.scratch import materialise
+from starload.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialise(stage(spark, docs, sf_dir))
     return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training batches.")
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the batched token sequences")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
