@@ -123,11 +123,12 @@ def _blocks(evidence: DataFrame, records: DataFrame, near_names: DataFrame) -> D
     """
     names = evidence.select("dealer_id", F.col("name").alias("block")).dropna().distinct()
     near = lookup(names, near_names.toDF("host", "block"), ["block"], "inner")
+    guests = near.selectExpr("dealer_id", "host AS block", "true AS is_guest")
     ids = records.select("dealer_id")
     keys = {
         "id": ids.withColumn("block", _plain_id("dealer_id")),
         "number": ids.withColumn("block", _id_number("dealer_id")).dropna(),
-        "name": union_all([names, near.selectExpr("dealer_id", "host AS block", "true AS is_guest")]),
+        "name": union_all([names, guests]),
     }
     members = union_labelled("kind", keys).select(
         "dealer_id", F.xxhash64("kind", "block").alias("block"), "is_guest"
@@ -252,9 +253,8 @@ def _overlap(pairs: DataFrame, evidence: DataFrame, trait: str) -> DataFrame:
         .agg(F.expr("greatest(sum(rows), 1) AS weight"))
     )
     totals = weights.groupBy("dealer_id").agg(F.sum("weight").alias("total"))
-    shares = materialise(
-        lookup(weights, totals, ["dealer_id"]).selectExpr("dealer_id", trait, "weight / total AS own")
-    )
+    totalled = lookup(weights, totals, ["dealer_id"])
+    shares = materialise(totalled.selectExpr("dealer_id", trait, "weight / total AS own"))
     both = lookup(
         lookup(shares, pairs, ["dealer_id"], "inner"),
         shares.toDF("leader_id", trait, "leader"),

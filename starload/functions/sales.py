@@ -45,7 +45,8 @@ def month_number() -> Column:
 
 def token_number(date_id: Column | str = "date_id") -> Column:
     """The number in a well-formed booking token, 'DT' and five digits; null for any other."""
-    return F.when(F.regexp_like(date_id, F.lit(TOKEN_PATTERN)), F.substring(date_id, 3, 5).cast("int"))
+    is_well_formed = F.regexp_like(date_id, F.lit(TOKEN_PATTERN))
+    return F.when(is_well_formed, F.substring(date_id, 3, 5).cast("int"))
 
 
 def numbered_token(number: Column | str) -> Column:

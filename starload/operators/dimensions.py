@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.duplicates import latest_version
 from starload.operators.frames import union_all
-from starload.operators.joins import HotKeys, lookup
+from starload.operators.joins import HotKeys, in_one_task_if_small, lookup
 from starload.operators.ordering import number_rows
 
 
@@ -56,7 +56,7 @@ def empty_dimension(source: DataFrame, dimension: Dimension) -> DataFrame:
 def key_map(table: DataFrame, dimension: Dimension) -> DataFrame:
     """The surrogate key of each natural key; the smallest if it is stored more than once."""
     return (
-        table.where(F.isnotnull(dimension.natural_key))
+        in_one_task_if_small(table.where(F.isnotnull(dimension.natural_key)))
         .groupBy(dimension.natural_key)
         .agg(F.min(dimension.surrogate_key).alias(dimension.surrogate_key))
     )
@@ -81,7 +81,7 @@ def member_changes(
     members come with a null key, and only if they `may_update` a row with other attributes.
     """
     content = F.struct(dimension.natural_key, *dimension.attributes)
-    stored = table.groupBy(dimension.natural_key).agg(
+    stored = in_one_task_if_small(table).groupBy(dimension.natural_key).agg(
         F.min(content).alias("least"), F.max(content).alias("greatest")
     )
     is_new = F.isnull("least")

@@ -17,7 +17,7 @@ _SALT = "_salt"
 
 
 class HotKeys:
-    """The heaviest values of several join keys of a frame, sketched in one scan when first needed."""
+    """The heaviest values of several keys of a frame, sketched in one scan when first needed."""
 
     def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
         self.rows = rows
@@ -36,9 +36,9 @@ class HotKeys:
 
     @cached_property
     def _sketches(self) -> Row:
-        hashes = self.rows.select([F.xxhash64(*k).alias(f"key_{n}") for n, k in enumerate(self._keys)])
-        sketches = (f"approx_top_k({key}, {_SALTED_KEYS}, {_SKETCH_COUNTERS})" for key in hashes.columns)
-        (found,) = hashes.selectExpr("count(*)", *sketches).collect()
+        hashes = {f"key_{number}": F.xxhash64(*keys) for number, keys in enumerate(self._keys)}
+        sketches = (f"approx_top_k({name}, {_SALTED_KEYS}, {_SKETCH_COUNTERS})" for name in hashes)
+        (found,) = self.rows.withColumns(hashes).selectExpr("count(*)", *sketches).collect()
         return found
 
 
@@ -76,7 +76,7 @@ def lookup(
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size. For a stored table it is the size of its files."""
+    """The optimizer's estimate of a frame's size; for a stored table, that of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -85,6 +85,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def in_one_task_if_small(table: DataFrame) -> DataFrame:
+    """A table that is small enough to broadcast needs no shuffle to be aggregated."""
+    return table.coalesce(1) if is_small(table) else table
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:

@@ -15,12 +15,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled("table_name", counts)
 
 
-def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The same counts as a dictionary, from a single aggregation."""
-    labels = union_labelled("table_name", {name: rows.select() for name, rows in tables.items()})
-    return dict.fromkeys(tables, 0) | dict(labels.groupBy("table_name").count().collect())
-
-
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per text or integer column: nulls, exact distinct values, extremes and the longest value.
 

@@ -9,7 +9,7 @@ from starload.operators.joins import lookup
 from starload.plans.workspace import Workspace
 from starload.sources.datasets import DataFolder
 from starload.warehouse.bronze import ADOPTED_BATCH, TARGET_FILE_BYTES, Bronze, CorrectedBronze
-from starload.warehouse.layout import BATCH, DELIVERY, delivery_numbers
+from starload.warehouse.layout import BATCH, DELIVERY, clustered, delivery_numbers
 
 
 def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

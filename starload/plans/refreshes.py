@@ -80,7 +80,7 @@ def warehouse_late_row_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_correction_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each delivery to the stored warehouse, so that it shows every sale as last delivered."""
+    """Apply each delivery to the stored warehouse, which then shows each sale as last delivered."""
     data = DataFolder(spark, data_dir)
     warehouse = _stored_warehouse(data, intake="corrections", up_to_date=True)
     for _, delivery in _deliveries(data.landing()):

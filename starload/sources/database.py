@@ -61,7 +61,8 @@ DIALECTS = {
         "NVARCHAR",
         units_per_code_point=2,
         bytes_of=(
-            "CAST(CAST({} COLLATE Latin1_General_100_BIN2_UTF8 AS VARCHAR(8000)) AS VARBINARY(8000))"
+            "CAST(CAST({} COLLATE Latin1_General_100_BIN2_UTF8 AS VARCHAR(8000)) "
+            "AS VARBINARY(8000))"
         ),
         bytes_literal="0x{}",
         followed_by_dot="({} + '.')",

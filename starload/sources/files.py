@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can read."""
 
+from posixpath import basename
+
 from pyspark.sql import SparkSession
 
 from starload.scratch import unique_name
@@ -27,6 +29,10 @@ class FileSystem:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(filter(None, joined.split("\0")))
 
+    def names(self, folder: str) -> set[str]:
+        """The names in a folder; none if it does not exist."""
+        return set(map(basename, self.glob(f"{folder}/*")))
+
     def size(self, path: str) -> int:
         """The bytes in a file or below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()

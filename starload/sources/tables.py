@@ -15,7 +15,7 @@ import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from posixpath import basename, dirname
+from posixpath import basename
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -171,7 +171,7 @@ class VersionedTable:
         """The last write that replaced the table and all published ones since, oldest first."""
         live = []
         for folder in reversed(self._versions()):
-            names = self._published.get(folder) or set(map(basename, self.files.glob(f"{folder}/*")))
+            names = self._published.get(folder) or self.files.names(folder)
             if names & _MARKERS:
                 self._published[folder] = names
                 live.append((folder, names))

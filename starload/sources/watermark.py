@@ -1,7 +1,6 @@
 """How far a batch load has come in its source."""
 
 from dataclasses import dataclass, field
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +58,7 @@ class Milestones:
 
     def latest(self) -> int:
         """The greatest finished number; 0 if there is none."""
-        finished = self._files.glob(f"{self._folder}/*[0-9]")
-        return max((int(basename(path)) for path in finished), default=0)
+        return max(map(int, filter(str.isdecimal, self._files.names(self._folder))), default=0)
 
     def record(self, number: int) -> None:
         """Note a step as finished."""

@@ -130,7 +130,7 @@ def load_warehouse(warehouse: Warehouse, inbox: str, line_end: str | None = None
         warehouse.propagate()
 
     if warehouse.intake in ("unseen", "corrections"):
-        raise ValueError(f"A stream appends every row, which the intake {warehouse.intake!r} forbids")
+        raise ValueError(f"A stream appends every row, unlike the intake {warehouse.intake!r}")
     run_available(read_lines(stream_reader(spark), inbox, line_end), f"{folder}/checkpoint", load)
     warehouse.propagate()
 

@@ -46,7 +46,7 @@ class FactTable:
         self.table.overwrite(arranged_for_writing(rows, self.blocks.column))
 
     def append(self, batch: int, facts: DataFrame) -> None:
-        """Add the facts of a numbered batch, unless they were added before. Nothing is rewritten."""
+        """Add the facts of a numbered batch, unless that was done before. Nothing is rewritten."""
         partition = UNDATED_BLOCK - 1 - batch
         if str(partition) in self.table.partitions():
             self.table.register()

@@ -51,10 +51,11 @@ class HistoryStar:
         return lookup(facts, self.dimension.read_by_name().drop("dealer_id"), [VERSION_KEY])
 
     def load(self, delivery: int, sales: DataFrame) -> None:
-        """Take in a delivery: the dimension first, then the fact. A repeated one changes nothing."""
+        """Take a delivery into the dimension, then the fact. A repeated one changes nothing."""
         self._ensure_tables()
         if str(delivery) not in self._sales.partitions():
-            self._sales.overwrite_partition(delivery, clustered(sales.select(*_SALE, "dealer_name")))
+            rows = clustered(sales.select(*_SALE, "dealer_name"))
+            self._sales.overwrite_partition(delivery, rows)
         if pending := self._sales.partitions(after_version=self._loaded.latest()):
             stored = self._sales.read()
             arrived = stored.where(F.col(DELIVERY).isin(*map(int, pending)))

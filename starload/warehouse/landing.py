@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.functions.text import path_value
-from starload.model import CSV_HEADERS, LANDING_SCHEMA, SALE_COLUMNS, SALE_SCHEMA, TEXT_LENGTHS
+from starload.model import CSV_HEADERS, LANDING_SCHEMA, SALE_SCHEMA, TEXT_LENGTHS
 from starload.operators.frames import cached, local_frame
 from starload.operators.records import audit_headers, first_lines, parse_records
 from starload.sources import csv_files
@@ -61,7 +61,7 @@ def refused_lines(lines: DataFrame) -> DataFrame:
 
 @contextmanager
 def parsed_batch(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The sales and the refused lines in a bounded batch from `read_lines`, parsed once for both."""
+    """The sales and the refused lines in a bounded batch from `read_lines`, parsed only once."""
     with cached(_parsed(lines)) as parsed:
         yield parsed.where("reason IS NULL").select(PARSED_SALE_SCHEMA.names), _refused(parsed)
 
@@ -119,7 +119,8 @@ class Landing:
             return []
         lines = csv_files.read_lines(self.spark.read, [folders[n] for n in waiting], line_end)
         delivery = path_value("source_file", DELIVERY).cast("int")
-        draft = self.lines.stage(_parsed(lines).withColumn(DELIVERY, delivery), replaces_table=False)
+        parsed = _parsed(lines).withColumn(DELIVERY, delivery)
+        draft = self.lines.stage(parsed, replaces_table=False)
         refused = _refused(self.lines.read_draft(draft), DELIVERY)
         self.refused.overwrite_partitions(refused, covering=waiting)
         for number, receipt in waiting.items():
@@ -135,7 +136,10 @@ class Landing:
         for path in csv_files.read_lines(self.spark.read, list(folders.values())).inputFiles():
             number, _, name = path.rpartition(f"/{DELIVERY}=")[2].partition("/")
             names[int(number)].append(name)
-        return {n: {"files": sorted(names[n]), "bytes": files.size(folders[n])} for n in sorted(names)}
+        return {
+            number: {"files": sorted(own), "bytes": files.size(folders[number])}
+            for number, own in sorted(names.items())
+        }
 
     def _is_waiting(self, number: int, receipt: dict, partition: str | None) -> bool:
         if partition is None:

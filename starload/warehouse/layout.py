@@ -68,7 +68,8 @@ def _is_among(numbers: list[int]) -> Column:
     gaps = sorted((after - last, last, after) for last, after in pairwise(numbers))
     edges = [edge for width, *ends in gaps[1 - _PUSHED_RANGES :] if width > 1 for edge in ends]
     bounds = sorted([numbers[0], *edges, numbers[-1]])
-    ranges = (f"{TOKEN_NO} BETWEEN {low} AND {high}" for low, high in zip(bounds[::2], bounds[1::2]))
+    lows, highs = bounds[::2], bounds[1::2]
+    ranges = (f"{TOKEN_NO} BETWEEN {low} AND {high}" for low, high in zip(lows, highs))
     return F.expr(f"({' OR '.join(ranges)}) AND {TOKEN_NO} IN ({', '.join(map(str, numbers))})")
 
 
@@ -84,7 +85,7 @@ class DateBlocks:
 
     @classmethod
     def fitting(cls, sales: DataFrame, max_tokens: int = tokens) -> "DateBlocks":
-        """The finest blocks that still fill a file, going by the size of a stored table of sales."""
+        """The finest blocks that still fill a file, going by the size of the stored sales."""
         tokens = _BLOCK_BYTES * _USUAL_TOKENS // max(estimated_bytes(sales), 1)
         return cls(min(max(tokens, 1), max_tokens))
 

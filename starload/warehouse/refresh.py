@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.dimensions import DimensionTables
-from starload.operators.profiling import count_rows
+from starload.operators.frames import union_labelled
 from starload.session import run_together
 from starload.sources.catalog import ensure_schema
 from starload.sources.database import DatabaseTable
@@ -122,8 +122,10 @@ class Warehouse:
         The next run merges all of bronze into the star, unless that is taken to be `up_to_date`.
         """
         self._keep_choices()
-        copies = [lambda: self.bronze.adopt(bronze, mark), lambda: self.star.adopt(dimensions, facts)]
-        run_together(self.spark, copies)
+        run_together(
+            self.spark,
+            [lambda: self.bronze.adopt(bronze, mark), lambda: self.star.adopt(dimensions, facts)],
+        )
         if up_to_date:
             self.star.namings.overwrite(sold_members(self._refine()))
             self._absorbed.record(self.bronze.table.version())
@@ -200,7 +202,7 @@ class Warehouse:
     def withdraw(self, delivery: int) -> None:
         """Take a delivery out of bronze, silver and the star, as if it had never come.
 
-        Its rows are kept in `bronze.withdrawn`. A withdrawal that failed is finished by repeating it.
+        Its rows are kept in `bronze.withdrawn`. A failed withdrawal is finished by repeating it.
         """
         self._require("deliveries")
         self.propagate()
@@ -223,15 +225,19 @@ class Warehouse:
 
     def audit(self, landing: DataFrame) -> Audit:
         """Count the rows of every layer and total the fact."""
-        facts = self.star.fact.read()
-        tables = {"landing": landing, "bronze": self.bronze.read(), "silver": self.silver.read()}
-        tables |= {d.name: rows for d, rows in self.star.dimensions().items()} | {"fact": facts}
-        totals = facts.agg(F.sum("revenue"), F.sum("units_sold"))
-        mark, rows, (revenue, units) = run_together(
-            self.spark, [self.bronze.mark.read, lambda: count_rows(tables), totals.first]
+        layers = {"landing": landing, "bronze": self.bronze.read(), "silver": self.silver.read()}
+        layers |= {dimension.name: rows for dimension, rows in self.star.dimensions().items()}
+        measured = {f"{name}_rows": rows.select() for name, rows in layers.items()}
+        measured["fact_rows"] = self.star.fact.read().select("revenue", "units_sold")
+        totals = (
+            union_labelled("layer", measured)
+            .groupBy("layer")
+            .agg(F.count("*"), F.sum("revenue"), F.sum("units_sold"))
         )
-        counts = {f"{name}_rows": count for name, count in rows.items()}
-        return Audit(mark, **counts, fact_revenue=revenue or 0, fact_units=units or 0)
+        found = dict.fromkeys(measured, (0, 0, 0)) | {row[0]: row[1:] for row in totals.collect()}
+        counts = {name: figures[0] for name, figures in found.items()}
+        _, revenue, units = (figure or 0 for figure in found["fact_rows"])
+        return Audit(self.bronze.mark.read(), **counts, fact_revenue=revenue, fact_units=units)
 
     def _take_in(self, landing: DataFrame | DatabaseTable) -> None:
         self._require("mark" if isinstance(landing, DatabaseTable) else self.intake)

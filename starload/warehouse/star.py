@@ -18,7 +18,8 @@ from starload.operators.dimensions import (
     resolve_keys,
 )
 from starload.operators.frames import union_all
-from starload.operators.profiling import count_rows
+from starload.operators.joins import in_one_task_if_small
+from starload.operators.profiling import row_counts
 from starload.scratch import materialise
 from starload.session import run_together
 from starload.sources.catalog import ensure_schema
@@ -83,7 +84,7 @@ class Star:
     def row_counts(self) -> dict[str, int]:
         """The number of rows in each of the five tables."""
         tables = {dimension.name: rows for dimension, rows in self.dimensions().items()}
-        return count_rows({**tables, "fact": self.fact.read()})
+        return dict(row_counts({**tables, "fact": self.fact.read()}).collect())
 
     def adopt(self, dimensions: DimensionTables, facts: DataFrame | None = None) -> None:
         """Start from copies of existing dimensions, and of their fact if there is one.
@@ -111,7 +112,7 @@ class Star:
         self._load_facts(silver, replace_fact)
 
     def load_additions(self, silver: DataFrame) -> None:
-        """Merge all rows of the tokens that gained some. Only a newer sale changes a stored name."""
+        """Merge all rows of the tokens that gained some. Only a newer sale changes a name."""
         self._load_named(silver, may_update=F.col("is_renamed"))
         self._load_facts(silver)
 
@@ -175,18 +176,12 @@ class Star:
         self, members: DataFrame, stored: DimensionTables, may_update: Column | bool = True
     ) -> None:
         """Number the new members of all dimensions together, then shift each dimension's keys."""
-        changes = member_changes(stacked(stored), members, ALL_MEMBERS, 1, may_update)
-        own_figures = [
-            F.struct(
-                F.count_if(belongs_to(d)),
-                F.zeroifnull(F.max(d.surrogate_key)) - F.min(F.when(belongs_to(d), F.col("key"))),
-            )
-            for d in stored
-        ]
-        (figures,) = union_all([changes, *stored.values(), *self._reserved()]).agg(*own_figures).collect()
+        changes = materialise(member_changes(stacked(stored), members, ALL_MEMBERS, 1, may_update))
+        everything = union_all([changes, *stored.values(), *self._reserved()])
+        (figures,) = in_one_task_if_small(everything).agg(*map(_change_figures, stored)).collect()
         writes = []
         for (dimension, rows), (changed, shift) in zip(stored.items(), figures):
-            own = unstacked(changes, dimension, F.col("key") + (shift or 0) + 1)
+            own = unstacked(changes, dimension, F.col("key") + (shift or 0))
             writes.append(partial(self._publish, dimension, rows, own if changed else None))
         run_together(self.spark, writes)
 
@@ -220,5 +215,12 @@ class Star:
         return {dimension: self._stored(dimension, silver) for dimension in DIMENSIONS}
 
 
+def _change_figures(dimension: Dimension) -> Column:
+    """A dimension's number of changes, and what turns its new members' numbers into free keys."""
+    first_number = F.min(F.when(belongs_to(dimension), F.col("key")))
+    first_key = F.zeroifnull(F.max(dimension.surrogate_key)) + 1
+    return F.struct(F.count_if(belongs_to(dimension)), first_key - first_number)
+
+
 def _greatest_keys(tables: list[DataFrame]) -> DataFrame:
     return union_all(tables).agg(*(F.max(key).alias(key) for key in FACT_KEYS))

@@ -100,7 +100,7 @@ class DealerSpells:
         return _stored(self.table, _SPELL_SCHEMA).drop("last_batch", "last_year")
 
     def apply(self, batch: int, sales: DataFrame) -> None:
-        """Let a batch of sales start, extend or join spells. Repeating the last one does nothing."""
+        """Let a batch start, extend or join spells. Repeating the last one changes nothing."""
         stored = _stored(self.table, _SPELL_SCHEMA)
         if not stored.where(F.col("last_batch") == batch).isEmpty():
             return
@@ -115,8 +115,8 @@ class DealerSpells:
         spells = changed.withColumns(
             {"last_batch": F.lit(batch).cast("long"), "last_year": F.year("last_date")}
         )
-        ends = changed.selectExpr("dealer_id", "explode(stored_ends || array(last_date)) AS last_date")
-        replaced = ends.withColumn("last_year", F.year("last_date"))
+        ends = F.explode(F.array_append("stored_ends", F.col("last_date"))).alias("last_date")
+        replaced = changed.select("dealer_id", ends).withColumn("last_year", F.year("last_date"))
         merge_into(self.table, spells.select(stored.columns), ["dealer_id", "last_date"], replaced)
 
     def _joined(self, intervals: DataFrame) -> DataFrame:

@@ -104,7 +104,8 @@ def test_the_price_index_follows_chains_of_models_and_skips_unlinked_months(spar
 
 def test_the_price_index_takes_any_number_of_months(spark):
     def priced(model, number, revenue):
-        return sale(model_id=model, sale_year=number // 12, sale_month=number % 12 + 1, revenue=revenue)
+        year, month = divmod(number, 12)
+        return sale(model_id=model, sale_year=year, sale_month=month + 1, revenue=revenue)
 
     rising = [priced("AB"[n % 2], n, (1000 + n) * (1 + n % 2)) for n in range(5100)]
     sales = sales_of(spark, *rising, priced("B", 0, 2000), priced("unlinked", 6000, 1))

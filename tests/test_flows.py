@@ -74,7 +74,7 @@ def test_a_trusted_warehouse_takes_each_clean_sale_once_whatever_its_token(opene
 
 
 def test_corrections_reach_the_star_and_no_replay_undoes_them(spark, opened, monkeypatch):
-    first = landing_of(spark, sale(dealer_name="Typo"), sale(dealer_name="Typo"), sale(date_id=None))
+    first = landing_of(spark, *[sale(dealer_name="Typo")] * 2, sale(date_id=None))
     second = landing_of(spark, sale(revenue=7, dealer_name="Cole", delivery_no=2))
     warehouse = opened(intake="corrections")
     warehouse.refresh_from(first)
@@ -93,11 +93,12 @@ def test_a_full_rebuild_purges_stale_facts_and_keeps_the_keys(spark, warehouse):
     stale = local_frame(spark, [(5, 1, 5.0, 40, 9, 9, 9)], FACT_SCHEMA)
     warehouse.adopt(bronze, None, dimensions, stale)
     warehouse.propagate(full=True)
-    assert facts_of(warehouse, "dim_branch_key", "branch_name", "revenue") == {(40, "North", 100): 2}
+    facts = facts_of(warehouse, "dim_branch_key", "branch_name", "revenue")
+    assert facts == {(40, "North", 100): 2}
 
 
 @pytest.mark.parametrize("clean", [False, True])
-def test_a_withdrawal_takes_back_rows_names_and_members(spark, opened, tmp_path, monkeypatch, clean):
+def test_a_withdrawal_undoes_rows_names_and_members(spark, opened, tmp_path, monkeypatch, clean):
     faulty = sale(date_id="DT00009", branch_name="Wrong", dealer_id="DLR00", delivery_no=2)
     landing = landing_of(spark, sale(delivery_no=2), faulty, sale(delivery_no=3), sale(revenue=5))
     warehouse = opened(intake="deliveries", clean=clean)

@@ -134,13 +134,13 @@ def test_planted_records_are_found_among_namesakes_without_comparing_all(spark,
         sales += trading(own, name, branch, range(start, start + 6)) + other_sales
         truth |= {own: own, other_id: own}
     compared, compare = [], matching._compare
-    monkeypatch.setattr(matching, "_compare", lambda *a: compared.append(a[0].count()) or compare(*a))
+    monkeypatch.setattr(matching, "_compare", lambda *args: compared.extend(args) or compare(*args))
 
     found = {pair for pair in masters_of(spark, sales).items() if pair[0] != pair[1]}
     planted = {pair for pair in truth.items() if pair[0] != pair[1]}
     by_spelling = {(other, own) for other, own in planted if other.strip().upper() == own}
     assert found == planted and len(by_spelling) == len(planted) / 4
-    assert compared[0] < 3 * len(truth)
+    assert compared[0].count() < 3 * len(truth)
 
 
 def test_master_records_join_one_business_and_keep_namesakes_apart(spark):

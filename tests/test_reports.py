@@ -25,7 +25,8 @@ def yearly(spark):
 @pytest.fixture
 def branches(spark):
     rows = [("BR01", "North", 8), ("BR01", "North", 3), ("BR02", "South", 5)]
-    return {BRANCH: local_frame(spark, rows, "branch_id string, branch_name string, dim_branch_key long")}
+    schema = "branch_id string, branch_name string, dim_branch_key long"
+    return {BRANCH: local_frame(spark, rows, schema)}
 
 
 def facts_of(spark, *facts):
@@ -69,7 +70,7 @@ def test_a_merge_preview_counts_each_effect(spark):
 
 
 @pytest.mark.parametrize("name", ["fact_merge_preview", "star_report"])
-def test_a_report_writes_nothing_even_with_large_dimensions(spark, without_broadcasts, odd_dir, name):
+def test_a_report_on_large_dimensions_writes_nothing(spark, without_broadcasts, odd_dir, name):
     scratch = Path(shared_folder(spark).removeprefix("file:"))
     before = set(scratch.iterdir())
     assert jobs()[name](spark, odd_dir).collect()
@@ -78,7 +79,8 @@ def test_a_report_writes_nothing_even_with_large_dimensions(spark, without_broad
 
 def test_renames_are_logged_and_kept_as_versions(spark):
     namings = [(1, "DT00001", "A"), (1, "DT00002", "A"), (2, "DT00005", "B"), (3, "DT00003", "C")]
-    landing = landing_of(spark, *(sale(delivery_no=d, date_id=t, dealer_name=n) for d, t, n in namings))
+    sales = (sale(delivery_no=number, date_id=t, dealer_name=name) for number, t, name in namings)
+    landing = landing_of(spark, *sales)
     log = member_audits.name_changes(landing).where("dimension = 'dealer'")
     assert bag(log.drop("dimension", "member_id")) == bag(
         [(1, "inserted", None, "A"), (2, "updated", "A", "B")]
