@@ -22,7 +22,7 @@ def price_outliers(sales: DataFrame, factor: int = 5) -> DataFrame:
         *SALE_IDS, "sale_year", "revenue", "units_sold", revenue_per_unit().alias("rev_per_unit")
     )
     with_model = priced.where("model_id IS NOT NULL")
-    medians = exact_median(with_model, group, "rev_per_unit", "median_price")
+    medians = materialise(exact_median(with_model, group, "rev_per_unit", "median_price"))
     price, median = F.col("rev_per_unit"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (

@@ -7,7 +7,7 @@ from starload.functions.sales import model_category
 from starload.operators.frames import union_all
 from starload.operators.joins import lookup
 from starload.operators.ordering import number_rows, top_per_group
-from starload.scratch import checkpoint
+from starload.scratch import checkpoint, materialise
 
 # How many sales the whole market's taste weighs against a dealer's own history.
 _MARKET_WEIGHT = 1.0
@@ -29,7 +29,7 @@ def recommend_models(sales: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("dealer_id", "model_id", model_category().alias("category"))
         .agg(F.count("*").alias("rows"))
     )
-    models = checkpoint(_ranked_models(sold))
+    models = materialise(_ranked_models(sold))
     history = (F.sum("rows").alias("own_rows"), F.count("*").alias("own_models"))
     dealers = sold.groupBy("dealer_id").agg(*history)
 

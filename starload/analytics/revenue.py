@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.sales import is_priced, revenue_per_unit
 from starload.operators.joins import lookup
-from starload.scratch import checkpoint
+from starload.scratch import checkpoint, materialise
 
 _FACTORS = ["_model", "_year", "_month"]
 # A price this far from its model's median is a slipped decimal point, not a discount.
@@ -36,7 +36,7 @@ class RevenueModel:
         """Learn from the sales that have a price."""
         log_price = F.ln(revenue_per_unit())
         priced = _with_factors(sales.where(is_priced())).withColumn("_log", log_price)
-        medians = checkpoint(
+        medians = materialise(
             priced.groupBy("_model").agg(
                 F.percentile_approx("_log", 0.5, 1000).alias("_median"), F.count("*").alias("rows")
             )

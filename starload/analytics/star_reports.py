@@ -13,6 +13,7 @@ from starload.functions.sales import revenue_per_unit
 from starload.model import BRANCH, DATE, DEALER, MODEL
 from starload.operators.dimensions import DimensionTables, describe_keys
 from starload.operators.joins import lookup
+from starload.scratch import materialise
 from starload.operators.ordering import top_per_group
 from starload.operators.statistics import majority_vote
 
@@ -45,7 +46,7 @@ def units_by_year_branch(
     The star knows no years, so a token takes the year that most of its bronze rows have.
     """
     token_years = majority_vote(bronze, ["date_id"], "sale_year")
-    key_years = lookup(dimensions[DATE], token_years, ["date_id"])
+    key_years = materialise(lookup(dimensions[DATE], token_years, ["date_id"]))
     dated = lookup(facts, key_years.select(DATE.surrogate_key, "sale_year"), [DATE.surrogate_key])
     by = ["sale_year", "branch_name"]
     return star_report(dated, {BRANCH: dimensions[BRANCH]}, by).select(

@@ -55,7 +55,8 @@ def lookup(
 
     Nothing is broadcast on trust, and nothing is written. Unless a side is known to be within
     `spark.sql.autoBroadcastJoinThreshold`, the hot keys of `rows` are found and salted. Adaptive
-    execution still broadcasts a table that turns out to be small.
+    execution still broadcasts a table that turns out to be small, but by then `rows` are shuffled.
+    Spark far overestimates aggregates, so a caller may `materialise` a small one to spare that.
 
     `key_source` is a frame with the same key values as `rows` that is cheaper to scan, or the
     `HotKeys` that a chain of lookups shares. With `null_safe`, null matches null.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.duplicates import count_copies
 from starload.operators.joins import lookup
+from starload.scratch import materialise
 
 
 def upsert(
@@ -36,7 +37,7 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
 
     Only the keys that have several versions are joined back, and they are usually few.
     """
-    contested = (
+    contested = materialise(
         rows.groupBy(*keys)
         .agg(F.min(version).alias("_earliest"), F.max(version).alias("_latest"))
         .where("_earliest < _latest")

@@ -14,6 +14,7 @@ from starload.functions.delimited import header_names, plain_integer, split_fiel
 from starload.functions.text import ascii_lower
 from starload.operators.frames import computed_once, sorted_aggregate
 from starload.operators.joins import lookup
+from starload.scratch import materialise
 
 
 def first_lines(lines: DataFrame, file_keys: Sequence[str], position: str) -> DataFrame:
@@ -47,7 +48,7 @@ def parse_records(
         F.size("_names").alias("_width"),
         _positions("_names", [header_of[name] for name in schema.names]).alias("_positions"),
     )
-    placed = lookup(lines, layouts, file_keys)
+    placed = lookup(lines, materialise(layouts), file_keys)
     texts = computed_once(placed, "_fields", split_fields(F.col("line_text"))).withColumns(
         {
             name: F.expr(f"nullif(get(_fields, _positions[{index}] - 1), '')")

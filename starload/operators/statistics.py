@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.joins import lookup
 from starload.operators.ordering import running_totals
+from starload.scratch import materialise
 
 _SKETCH_ACCURACY = 2000
 
@@ -21,7 +22,7 @@ def exact_median(rows: DataFrame, group_by: Sequence[str], value: str, name: str
     margin = 3 / _SKETCH_ACCURACY
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
     rows = rows.select(*group_by, value)
-    brackets = rows.groupBy(*group_by).agg(bracket.alias("bracket"))
+    brackets = materialise(rows.groupBy(*group_by).agg(bracket.alias("bracket")))
     clamped = F.expr(f"least(greatest(`{value}`, bracket[0]), bracket[1])")
     histogram = (
         lookup(rows, brackets, group_by, null_safe=True)

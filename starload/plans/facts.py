@@ -26,10 +26,10 @@ def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the sales into the stored fact on its four keys; `outcome` says how each row fared."""
     data = DataFolder(spark, data_dir)
     fact = Workspace.fitting(data.landing()).star().fact
-    dates = data.dimension(DATE)
-    fact.overwrite(data.facts(), dates)
-    source = build_facts(data.sales(), data.dimensions())
-    fact.merge(source, dates)
+    sales, dimensions = data.sales(), data.dimensions()
+    fact.overwrite(data.facts(), dimensions[DATE])
+    fact.merge(sales, dimensions)
+    source = build_facts(sales, dimensions)
     return with_merge_outcome(fact.read(), data.facts(), source, FACT_KEYS)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from starload.operators.joins import lookup
 from starload.operators.records import first_lines
+from starload.scratch import materialise
 from starload.sources.tables import VersionedTable
 
 CRLF = "\r\n"
@@ -89,7 +90,7 @@ def write_lines(
     A file with more than `lines_per_file` lines is written in parts that each start with its
     header, so that no task has to write all of it.
     """
-    headers = first_lines(lines, file_keys, "line_no")
+    headers = materialise(first_lines(lines, file_keys, "line_no"))
     part = F.expr(f"(line_no - header_position) DIV {lines_per_file}")
     placed = lookup(lines, headers, file_keys).withColumn("part", part)
     repeated_headers = (

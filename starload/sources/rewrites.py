@@ -18,20 +18,23 @@ def merge_into(
     source: DataFrame,
     keys: Sequence[str],
     source_keys: DataFrame | None = None,
+    partitions: DataFrame | None = None,
 ) -> None:
     """Upsert into a stored table, or create it. Readers see the old table until this succeeds.
 
     Of a partitioned table only the partitions that the source touches are read and rewritten, so
     the keys must determine the partition. The source is read more than once, unless `source_keys`
-    offers a cheaper frame with its keys and partitions. Any further keys there are deleted.
+    offers a cheaper frame with its keys and partitions, or `partitions` one with just those. Any
+    further keys in `source_keys` are deleted.
     """
     column = table.partition_by
     source_keys = source if source_keys is None else source_keys
+    partitions = source_keys if partitions is None else partitions
     if not table.exists():
         table.overwrite(arranged_for_writing(source, column) if column else source)
     elif column is None:
         table.overwrite(upsert(table.read(), source, keys, source_keys))
-    elif touched := [row[0] for row in source_keys.select(column).distinct().collect()]:
+    elif touched := [row[0] for row in partitions.select(column).distinct().collect()]:
         merged = upsert(table.read().where(F.col(column).isin(touched)), source, keys, source_keys)
         table.overwrite_partitions(arranged_for_writing(merged, column), covering=touched)
 

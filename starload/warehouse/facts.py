@@ -53,17 +53,22 @@ class FactTable:
         else:
             self.table.overwrite_partition(partition, facts)
 
-    def merge(self, facts: DataFrame, dates: DataFrame, deleting: DataFrame | None = None) -> None:
-        """Let the facts replace the stored ones with the same four keys, and keep all others.
+    def merge(
+        self, sales: DataFrame, dimensions: DimensionTables, withdrawn: DataFrame | None = None
+    ) -> None:
+        """Let the facts of the sales replace the stored ones with the same four keys.
 
-        Stored facts with the four keys of a row in `deleting` go as well.
+        All others stay, unless they have the keys of a `withdrawn` sale.
         """
+        dates = dimensions[DATE]
         self._sort_in_appended(dates)
-        replaced = facts.select(*FACT_KEYS)
-        if deleting is not None:
-            replaced = replaced.union(deleting.select(*FACT_KEYS))
-        source, source_keys = self._in_blocks(facts, dates), self._in_blocks(replaced, dates)
-        merge_into(self.table, source, FACT_KEYS, source_keys)
+        facts = replaced = build_facts(sales, dimensions)
+        tokens = sales.select("date_id")
+        if withdrawn is not None:
+            replaced = facts.union(build_facts(withdrawn, dimensions))
+            tokens = tokens.union(withdrawn.select("date_id"))
+        touched = self._in_blocks(tokens.distinct(), dates, by="date_id")
+        merge_into(self.table, self._in_blocks(facts, dates), FACT_KEYS, replaced, touched)
 
     def refresh_dates(
         self, sales: DataFrame, arrived: DataFrame, dimensions: DimensionTables
@@ -101,7 +106,10 @@ class FactTable:
             merged = stored.where(F.col(column).isin(blocks)).unionByName(placed.drop("origin"))
             self.table.overwrite_partitions(arranged_for_writing(merged, column), covering=origins)
 
-    def _in_blocks(self, facts: DataFrame, dates: DataFrame) -> DataFrame:
+    def _in_blocks(
+        self, rows: DataFrame, dates: DataFrame, by: str = DATE.surrogate_key
+    ) -> DataFrame:
+        """Add the block of the member of `dates` that a row refers to, if there is one."""
         column = self.blocks.column
-        block_of_key = self.blocks.assign(dates).select(DATE.surrogate_key, column)
-        return lookup(facts, block_of_key, [DATE.surrogate_key]).fillna({column: UNDATED_BLOCK})
+        block_of_member = self.blocks.assign(dates).select(by, column)
+        return lookup(rows, block_of_member, [by]).fillna({column: UNDATED_BLOCK})

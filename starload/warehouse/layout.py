@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.sales import date_block, token_number
-from starload.operators.joins import estimated_bytes, lookup
+from starload.operators.joins import estimated_bytes, in_one_task_if_small, lookup
+from starload.scratch import materialise
 from starload.sources.tables import VersionedTable
 
 BATCH = "batch"
@@ -42,17 +43,13 @@ def clustered(sales: DataFrame) -> DataFrame:
 def on_dates_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows with a `date_id` that an arrived row has, null included.
 
-    The well-formed tokens, of which there are 100,000 at most, reach the scan as literals. Of a
-    `clustered` table it then reads only their pages. Only rows with other tokens are joined.
+    The numbers of the tokens, of which there are 100,001 at most, reach the scan as ranges. Of a
+    `clustered` table it then reads only their pages.
     """
-    arrived, rows = _numbered(arrived), _numbered(stored)
-    numbers = sorted(row[0] for row in arrived.select(TOKEN_NO).distinct().collect())
-    found = rows.where(_is_among([number for number in numbers if number != _NO_NUMBER]))
-    if _NO_NUMBER in numbers:
-        is_odd = F.col(TOKEN_NO) == _NO_NUMBER
-        tokens = arrived.where(is_odd).select("date_id").distinct()
-        found = found.union(lookup(rows.where(is_odd), tokens, ["date_id"], "semi", null_safe=True))
-    return found.select(stored.columns)
+    tokens = materialise(arrived.select("date_id").distinct())
+    numbers = in_one_task_if_small(_numbered(tokens).select(TOKEN_NO)).distinct().collect()
+    nearby = _numbered(stored).where(_in_ranges(sorted(row[0] for row in numbers)))
+    return lookup(nearby, tokens, ["date_id"], "semi", null_safe=True).select(stored.columns)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -61,8 +58,8 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn(TOKEN_NO, F.coalesce(token_number(), F.lit(_NO_NUMBER)))
 
 
-def _is_among(numbers: list[int]) -> Column:
-    """Whether `token_no` is one of these sorted numbers. Parquet skips pages by ranges only."""
+def _in_ranges(numbers: list[int]) -> Column:
+    """Whether `token_no` lies in one of a few ranges that cover these sorted numbers."""
     if not numbers:
         return F.lit(False)
     gaps = sorted((after - last, last, after) for last, after in pairwise(numbers))
@@ -70,7 +67,7 @@ def _is_among(numbers: list[int]) -> Column:
     bounds = sorted([numbers[0], *edges, numbers[-1]])
     lows, highs = bounds[::2], bounds[1::2]
     ranges = (f"{TOKEN_NO} BETWEEN {low} AND {high}" for low, high in zip(lows, highs))
-    return F.expr(f"({' OR '.join(ranges)}) AND {TOKEN_NO} IN ({', '.join(map(str, numbers))})")
+    return F.expr(" OR ".join(ranges))
 
 
 @dataclass(frozen=True)

@@ -109,17 +109,21 @@ class Star:
         rows of each date token that it has. Its members take the name of their latest sale.
         """
         self._load_named(silver, afresh=replace_fact)
-        self._load_facts(silver, replace_fact)
+        dimensions = self._stored_dimensions(silver)
+        if replace_fact:
+            self.fact.overwrite(build_facts(silver, dimensions), dimensions[DATE])
+        else:
+            self.fact.merge(silver, dimensions)
 
     def load_additions(self, silver: DataFrame) -> None:
         """Merge all rows of the tokens that gained some. Only a newer sale changes a name."""
         self._load_named(silver, may_update=F.col("is_renamed"))
-        self._load_facts(silver)
+        self.fact.merge(silver, self._stored_dimensions(silver))
 
     def load_corrections(self, silver: DataFrame, is_delivered: Column) -> None:
         """Merge the delivered sales among all rows of some tokens, and name their members anew."""
         self._load_named(silver, counted=is_delivered)
-        self._load_facts(silver.where(is_delivered))
+        self.fact.merge(silver.where(is_delivered), self._stored_dimensions(silver))
 
     def withdraw(self, withdrawn: DataFrame, silver: DataFrame) -> None:
         """Take sales out of the fact, then out of the dimensions. `silver` is all that remain.
@@ -129,8 +133,8 @@ class Star:
         stored = self._stored_dimensions(silver)
         # A sale whose member is deleted already was taken out of the fact by an earlier attempt.
         resolves = (f"({d.natural_key} IS NULL) = ({d.surrogate_key} IS NULL)" for d in DIMENSIONS)
-        deleting = resolve_keys(withdrawn, stored).where(" AND ".join(resolves))
-        self.fact.merge(build_facts(on_dates_of(withdrawn, silver), stored), stored[DATE], deleting)
+        in_fact = resolve_keys(withdrawn, stored).where(" AND ".join(resolves))
+        self.fact.merge(on_dates_of(withdrawn, silver), stored, withdrawn=in_fact)
 
         self.namings.overwrite(sold_members(silver))
         touched = materialise(
@@ -167,11 +171,6 @@ class Star:
         # Published last, so that a retry still sees which names are new.
         self.namings.publish(draft)
 
-    def _load_facts(self, silver: DataFrame, replace: bool = False) -> None:
-        dimensions = self.dimensions()
-        write = self.fact.overwrite if replace else self.fact.merge
-        write(build_facts(silver, dimensions), dimensions[DATE])
-
     def _upsert(
         self, members: DataFrame, stored: DimensionTables, may_update: Column | bool = True
     ) -> None:

@@ -7,7 +7,7 @@ from starload.functions.sales import model_category, sale_date
 from starload.model import SALE_IDS
 from starload.operators.frames import local_frame, union_all
 from starload.operators.joins import lookup
-from starload.scratch import checkpoint
+from starload.scratch import checkpoint, materialise
 from starload.sources.rewrites import merge_into
 from starload.sources.tables import VersionedTable
 from starload.warehouse.layout import DELIVERY, clustered, on_dates_of
@@ -67,7 +67,7 @@ class YearlyTotals:
         """What the pending deliveries add, and as negative figures what they displace."""
         ledger, delivery = self.ledger.read(), F.col(DELIVERY)
         entries = on_dates_of(ledger.where(is_pending), ledger)
-        contested = (
+        contested = materialise(
             entries.groupBy(*SALE_IDS)
             .agg(
                 F.max(delivery).alias("counts_now"),
