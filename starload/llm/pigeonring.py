@@ -8,6 +8,7 @@ the others prune them, and only what is left gets the full Hamming check.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import run_offsets
+from starload.llm.arrays import owners_of, ranges, run_offsets
 from starload.llm.corpus import map_groups
 from starload.operators.joins import lookup
 
@@ -64,12 +65,20 @@ class Ring:
     def viable(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The positions of the candidates whose chains from `starts` all stay within budget."""
         alive = np.arange(len(differences))
-        for length in range(2, self.segments):
-            masks = [sum(self._halves(start, length)) for start in range(self.segments)]
-            chain = differences[alive] & np.array(masks, np.uint64)[starts[alive]]
+        for length, masks in self._chain_masks.items():
+            chain = differences[alive] & masks[starts[alive]]
             alive = alive[np.bitwise_count(chain) <= self.budget(length)]
         return alive
 
+    @cached_property
+    def _chain_masks(self) -> dict[int, np.ndarray]:
+        """By length and start, the bits of each chain between one segment and the whole ring."""
+        starts = range(self.segments)
+        return {
+            length: np.array([sum(self._halves(start, length)) for start in starts], np.uint64)
+            for length in range(2, self.segments)
+        }
+
     def _halves(self, start: int, length: int) -> list[int]:
         count = 2 * self.segments
         edges = [_BITS * number // count for number in range(count + 1)]
@@ -77,12 +86,12 @@ class Ring:
         return (masks + masks)[2 * start : 2 * (start + length)]
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 256) -> DataFrame:
+def hamming_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 8192) -> DataFrame:
     """Edges (`node`, `neighbour`) that connect the same groups as all close pairs would.
 
     `fingerprints` has the distinct, non-null bigint column `fingerprint`. A bucket of more than
-    `tile_size` is cut into tiles, and each pair of tiles is searched by a task of its own. Tasks
-    return a spanning forest of what they find, never all pairs.
+    `tile_size` is cut into tiles, and each pair of tiles is a cell that is searched on its own.
+    A search returns at most one edge for each fingerprint, never all pairs.
     """
     ring = Ring(max_distance)
     members = _bucket_members(fingerprints, ring)
@@ -122,27 +131,30 @@ def _bucket_members(fingerprints: DataFrame, ring: Ring) -> DataFrame:
 def _links_within_cells(
     ring: Ring, cells: np.ndarray, starts: np.ndarray, fingerprints: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each row with the one `gap` rows on in its cell, for all cells at once."""
-    nodes, node_of = np.unique(fingerprints, return_inverse=True)
-    roots = np.arange(len(nodes))
+    """Search all cells breadth first and in step; link each row to the first of its group.
+
+    In each round, one row of every cell probes the rows that are not reached yet. Those of a dense
+    group of near copies are soon all reached, and are never compared with one another.
+    """
     runs = run_offsets(cells)
-    cell_ends = np.repeat(runs[1:], np.diff(runs))
-    rows, gap = np.arange(len(cells)), 1
-    while len(rows := rows[rows + gap < cell_ends[rows]]):
-        differences = (fingerprints[rows] ^ fingerprints[rows + gap]).view(np.uint64)
-        viable = ring.viable(differences, starts[rows])
-        close = rows[viable[np.bitwise_count(differences[viable]) <= ring.max_distance]]
-        roots = _unite(roots, node_of[close], node_of[close + gap])
-        gap += 1
-    linked = roots != np.arange(len(nodes))
-    return nodes[linked], nodes[roots[linked]]
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the sets of each pair. `roots` names every node's set by its smallest node."""
-    while (roots[left] != roots[right]).any():
-        ends = roots[left], roots[right]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while ((higher := roots[roots]) != roots).any():
-            roots = higher
-    return roots
+    cell_of, heads, tails = owners_of(runs), runs[:-1].copy(), runs[:-1].copy()
+    unreached, roots, queue = (np.arange(len(cells)) for _ in range(3))
+    while len(unreached):
+        by_cell = run_offsets(cell_of[unreached])
+        seeds = unreached[by_cell[:-1]]
+        active = cell_of[seeds]
+        # A cell whose queue is empty starts a new group with a seed, which then reaches itself.
+        probing = np.where(heads[active] < tails[active], queue[heads[active]], seeds)
+        probes = np.repeat(probing, np.diff(by_cell))
+        differences = (fingerprints[unreached] ^ fingerprints[probes]).view(np.uint64)
+        viable = ring.viable(differences, starts[unreached])
+        close = viable[np.bitwise_count(differences[viable]) <= ring.max_distance]
+
+        reached, unreached = unreached[close], np.delete(unreached, close)
+        counts = np.diff(np.searchsorted(close, by_cell))
+        queue[ranges(tails[active], counts)] = reached
+        roots[reached] = roots[probes[close]]
+        tails[active] += counts
+        heads[active] += 1
+    linked = roots != np.arange(len(cells))
+    return fingerprints[linked], fingerprints[roots[linked]]
