@@ -6,18 +6,22 @@ however the rows are partitioned.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starload.llm.arrays import mix, run_offsets
-from starload.llm.corpus import map_groups, map_slices
+from starload.session import shuffle_partitions
 
 _BITS_PER_HASH = 4
 _HASHES_PER_WORD = 4
-_WORDS = "word bigint, once bigint, twice bigint"
+# Filters travel in compressed segments of this many words, each of which is merged by one task.
+_SEGMENT_WORDS = 2**11
+_SEGMENTS = "start bigint, once binary, twice binary"
 
 
 def suspected_repeats(rows: DataFrame, column: str, max_filter_bytes: int) -> DataFrame:
@@ -38,21 +42,21 @@ def suspected_repeats(rows: DataFrame, column: str, max_filter_bytes: int) -> Da
 
 
 def _twice_seen(hashes: DataFrame, words: int) -> np.ndarray:
-    """Fill filters batch by batch, merge their non-zero words on the executors, fetch the result."""
+    """Fill a pair of filters in each task, merge them on the executors, and fetch the result."""
 
-    def fill(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        word, bits = _locate(batch[0].to_numpy(), words)
-        order = np.argsort(word)
-        return _merge(word[order], bits[order], np.zeros_like(bits))
-
-    def merge(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        return _merge(*(column.to_numpy() for column in batch.columns))
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters = np.zeros((2, words), np.int64)
+        for batch in batches:
+            _insert(*filters, batch[0].to_numpy())
+        for start in range(0, words, _SEGMENT_WORDS):
+            yield _packed(start, *filters[:, start : start + _SEGMENT_WORDS])
 
-    merged = map_groups(map_slices(hashes, fill, _WORDS), "word", merge, _WORDS)
-    found = merged.where(F.col("twice") != 0).select("word", "twice").toArrow()
-    dense = np.zeros(words, np.int64)
-    dense[found["word"].to_numpy()] = found["twice"].to_numpy()
-    return dense
+    filled = hashes.coalesce(shuffle_partitions(hashes.sparkSession)).mapInArrow(fill, _SEGMENTS)
+    merged = filled.repartition("start").sortWithinPartitions("start").mapInArrow(_merge, _SEGMENTS)
+    twice = np.zeros(words, np.int64)
+    for start, segment in merged.select("start", "twice").collect():
+        twice[start : start + _SEGMENT_WORDS] = _unpacked(segment)
+    return twice
 
 
 def _locate(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,13 +66,34 @@ def _locate(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes % words, np.bitwise_or.reduce(bits)
 
 
-def _merge(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Merge the entries of each word, given in the order of the words."""
-    # By doubling steps, `seen` gathers the bits of an entry and of all earlier ones of its word.
-    seen, twice, step = once.copy(), twice.copy(), 1
-    while len(later := np.flatnonzero(word[step:] == word[:-step]) + step):
-        twice[later] |= seen[later] & seen[later - step]
-        seen[later] |= seen[later - step]
-        step *= 2
-    runs = run_offsets(word)
-    return word[runs[:-1]], seen[runs[1:] - 1], np.bitwise_or.reduceat(twice, runs[:-1])
+def _insert(once: np.ndarray, twice: np.ndarray, hashes: np.ndarray) -> None:
+    """Add hashes to a pair of filters, in rounds that each touch a word at most once."""
+    distinct, copies = np.unique(hashes, return_counts=True)
+    word, bits = _locate(np.repeat(distinct, np.minimum(copies, 2)), len(once))
+    waiting = np.argsort(word)
+    while len(waiting):
+        firsts = run_offsets(word[waiting])[:-1]
+        now, waiting = waiting[firsts], np.delete(waiting, firsts)
+        twice[word[now]] |= once[word[now]] & bits[now]
+        once[word[now]] |= bits[now]
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold the sorted segments of all tasks into one for each start."""
+    segments = (segment for batch in batches for segment in batch.to_pylist())
+    for start, parts in groupby(segments, itemgetter("start")):
+        once = twice = 0
+        for part in parts:
+            seen = _unpacked(part["once"])
+            twice = twice | _unpacked(part["twice"]) | (once & seen)
+            once = once | seen
+        yield _packed(start, once, twice)
+
+
+def _packed(start: int, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
+    packed = [[zstandard.compress(bits.tobytes(), 1)] for bits in (once, twice)]
+    return pa.record_batch([[start], *packed], ["start", "once", "twice"])
+
+
+def _unpacked(segment: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(segment), np.int64)
