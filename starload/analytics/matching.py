@@ -205,6 +205,8 @@ def _compare(pairs: DataFrame, evidence: DataFrame, records: DataFrame) -> DataF
     for trait in ("name", "branch"):
         overlap = _overlap(pairs, evidence, trait)
         compared = compared.join(overlap, ["dealer_id", "leader_id"], "left")
+    # Two rare spellings of one id need not share a branch or a period.
+    both_rare = f"id = 'same' AND leader.sale_rows < {_STRAY_FACTOR}"
     return compared.withColumn("id", _id_likeness()).selectExpr(
         "dealer_id",
         "leader_id",
@@ -214,12 +216,13 @@ def _compare(pairs: DataFrame, evidence: DataFrame, records: DataFrame) -> DataF
                 WHEN near_name THEN 'near'
                 ELSE 'other'
            END AS name""",
-        """CASE WHEN branch_overlap >= 0.5 THEN 'most'
-                WHEN branch_overlap >= 0.2 THEN 'some'
-                WHEN branch_overlap > 0 THEN 'few'
-                WHEN branch_overlap = 0 THEN 'none'
-           END AS branches""",
-        f"""CASE WHEN own.first IS NULL OR leader.first IS NULL THEN NULL
+        f"""CASE WHEN {both_rare} THEN NULL
+                 WHEN branch_overlap >= 0.5 THEN 'most'
+                 WHEN branch_overlap >= 0.2 THEN 'some'
+                 WHEN branch_overlap > 0 THEN 'few'
+                 WHEN branch_overlap = 0 THEN 'none'
+            END AS branches""",
+        f"""CASE WHEN own.first IS NULL OR leader.first IS NULL OR {both_rare} THEN NULL
                  WHEN own.first >= leader.first AND own.last <= leader.last
                      THEN IF(own.sale_rows * {_STRAY_FACTOR} <= leader.sale_rows, 'stray', 'within')
                  WHEN abs(datediff(greatest(own.first, leader.first), least(own.last, leader.last)))
