@@ -1,11 +1,12 @@
 """Counting the words or n-grams of a corpus, and summing a weight per item over each document.
 
-The tables grow with the corpus and stay distributed. A fixed number of their most frequent items is
-broadcast and looked up in place, which covers most occurrences and keeps every hot key out of the
-join that fetches the weights of all the rest.
+The tables grow with the corpus and stay distributed. A bounded number of their most frequent items
+is broadcast and looked up in place, which covers most occurrences. A join fetches the weights of
+all the rest.
 """
 
 from collections.abc import Callable, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from starload.llm.arrays import Ragged, row_sums
 from starload.llm.corpus import document_id, map_slices
 from starload.llm.words import Words, spaced_words
+from starload.operators.joins import lookup
 from starload.scratch import materialise
 
 # Turns the words of some texts into their items, end to end, and the offsets of the texts.
@@ -24,6 +26,8 @@ Itemiser = Callable[[Words], tuple[pa.Array, np.ndarray]]
 
 # Larger slices than usual, because each is reduced to its distinct items or builds a hash table.
 _SLICE_BYTES = 2**21
+_MAX_BROADCAST_ITEM_BYTES = 64
+_GRADES_PER_DOUBLING = 8
 
 
 class ItemTable(NamedTuple):
@@ -79,15 +83,25 @@ def sum_weights(
     parts = partial.drop(*(f"{name}_rest" for name in tables))
     for name, table in tables.items():
         rest = partial.select("row_no", F.explode(f"{name}_rest").alias("item"))
-        weighed = rest.join(table.rows, "item").select("row_no", *table.weights)
+        weighed = lookup(rest, table.rows, ["item"], "inner").select("row_no", *table.weights)
         parts = parts.unionByName(weighed, allowMissingColumns=True)
     sums = [F.sum(name).alias(name) for name in parts.columns if name not in ("doc_id", "row_no")]
     return parts.groupBy("row_no").agg(F.max("doc_id").alias("doc_id"), *sums).drop("row_no")
 
 
 def _most_frequent(table: ItemTable, count: int) -> tuple[pa.Array, list[np.ndarray]]:
-    """The `count` most frequent items, and each weight of theirs followed by a zero."""
-    top = table.rows.orderBy(F.desc("occurrences"), "item").limit(count)
+    """At most `count` short, frequent items, and each weight of theirs followed by a zero.
+
+    A histogram of the frequencies gives the cut, since a top-k would send `count` rows from every
+    task to a single one.
+    """
+    is_short = F.octet_length(F.col("item").cast("string")) <= _MAX_BROADCAST_ITEM_BYTES
+    grade = F.floor(_GRADES_PER_DOUBLING * F.log2(F.col("occurrences") + 1))
+    graded = table.rows.where(is_short).withColumn("grade", grade)
+    histogram = sorted(graded.groupBy("grade").count().collect(), reverse=True)
+    so_far = accumulate(size for _, size in histogram)
+    fitting = [row.grade for row, total in zip(histogram, so_far) if total <= count]
+    top = graded.where(F.col("grade") >= F.lit(min(fitting, default=None)))
     items, *weights = top.select("item", *table.weights).toArrow().columns
     return items.combine_chunks(), [np.append(weight.to_numpy(), 0.0) for weight in weights]
 
