@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starload.functions.sales import numbered_token, token_number
 from starload.model import DIMENSIONS
 from starload.operators.dimensions import Dimension, DimensionTables
-from starload.operators.frames import computed_once, union_all
+from starload.operators.frames import computed_once, sorted_aggregate, union_all
 
 ALL_MEMBERS = Dimension("member", "member", "key", attributes=("attribute",))
 
@@ -48,7 +48,9 @@ def sold_members(
     offered, held = F.max("offered"), F.max("held")
     holds = F.struct(held["date_id"]) > F.struct(offered["date_id"])
     naming = F.when(offered.isNull() | holds, held).otherwise(offered)
-    return both.groupBy("member").agg(
+    return sorted_aggregate(
+        both,
+        ["member"],
         naming.alias("naming"),
         (~naming.eqNullSafe(held)).alias("is_renamed"),
         F.max("is_sold").alias("is_sold"),

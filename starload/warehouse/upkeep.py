@@ -11,7 +11,7 @@ from starload.functions.text import folder_name
 from starload.model import CSV_HEADERS, DATE, DIMENSIONS, FACT_MEASURES, MODEL, PRODUCT_HEADER
 from starload.operators.dimensions import Dimension, DimensionTables, describe_keys, surviving_keys
 from starload.operators.frames import arranged_for_writing, union_labelled
-from starload.operators.joins import lookup
+from starload.operators.joins import HotKeys, lookup
 from starload.operators.statistics import majority_vote
 from starload.session import run_together
 from starload.warehouse.landing import delivered_records
@@ -61,11 +61,12 @@ def _survivors(rows: DataFrame, dimension: Dimension, mapping: DataFrame) -> Dat
 
 def _repointed(facts: DataFrame, mapping: DataFrame) -> DataFrame:
     repointed = facts.withColumn("changed_keys", F.lit(0))
+    hot_keys = HotKeys(facts, *([dimension.surrogate_key] for dimension in DIMENSIONS))
     for dimension in DIMENSIONS:
         key = dimension.surrogate_key
         changed = F.expr(f"changed_keys + CAST({key} IS DISTINCT FROM new_key AS INT)")
         repointed = (
-            lookup(repointed, _mapping_of(dimension, mapping), [key], key_source=facts)
+            lookup(repointed, _mapping_of(dimension, mapping), [key], key_source=hot_keys)
             .withColumns({"changed_keys": changed, key: F.col("new_key")})
             .drop("new_key")
         )

@@ -146,6 +146,18 @@ def test_the_command_line_maintains_a_warehouse(spark, deliver, tmp_path, capsys
     assert json.loads(run("recover")) == AFTER_FIRST._asdict()
 
 
+def test_the_command_line_streams_and_withdraws_with_its_choices(spark, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(cli, "load_warehouse", lambda *arguments: calls.append(arguments))
+    monkeypatch.setattr(Warehouse, "withdraw", lambda *arguments: calls.append(arguments))
+    choices = ["--intake", "deliveries", "--clean", "--silver-schema", unique_name("silver")]
+    choices += ["--gold-schema", unique_name("gold")]
+    cli.main(["stream", str(tmp_path), "inbox", "--crlf", *choices])
+    cli.main(["withdraw", str(tmp_path), "4", *choices])
+    assert [call[1:] for call in calls] == [("inbox", "\r\n"), (4,)]
+    assert {(opened.intake, opened.clean) for opened, *_ in calls} == {("deliveries", True)}
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "row_count_audit" in capsys.readouterr().out
