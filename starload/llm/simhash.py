@@ -45,10 +45,11 @@ def drop_near_duplicates(
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     key, copy = unique_name("document"), unique_name("copy")
-    keepers = grouped.where("document = keeper").select(F.col("document").alias(key))
-    kept = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    keepers = grouped.select(F.col("keeper").cast("string").alias(key)).distinct()
+    # Repeated rows collapse before the shuffle. The join reuses it only if the key is no struct.
+    copy_number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    numbered = docs.withColumn(key, document_key().cast("string")).withColumn(copy, copy_number)
+    return numbered.where(F.col(copy) == 1).join(keepers, key).drop(key, copy)
 
 
 def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -1,16 +1,18 @@
 """SimHash groups equal those of comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 
-from starload.llm import queries
+from starload.llm import pigeonring, queries
 from starload.llm.pigeonring import Ring, hamming_links
 from starload.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from starload.operators.frames import local_frame
+from tests.builders import plan_of
 from tests.comparison import bag
 from tests.llm.builders import docs_of, odd_documents, prose, with_columns_named
 
@@ -79,6 +81,16 @@ def test_a_crowded_bucket_is_tiled_and_loses_no_link(spark, without_broadcasts):
     assert groups_of(crowd | chain, links) == close_groups(crowd | chain, 4)
 
 
+def test_a_dense_group_is_linked_without_comparing_its_pairs(monkeypatch):
+    chance, compared, viable = random.Random(2), [], Ring.viable
+    monkeypatch.setattr(Ring, "viable", lambda *args: compared.extend(args[1]) or viable(*args))
+    group = np.array(list({flipped(chance, 1 + n % 3) & -8192 for n in range(9000)}), np.uint64)
+    one_cell = np.zeros(len(group), int)
+    nodes, roots = pigeonring._links_within_cells(Ring(4), one_cell, one_cell, group)
+    assert len(nodes) == len(group) - 1 and len(set(roots)) == 1
+    assert len(compared) < 50 * len(group)
+
+
 def test_odd_rows_match_brute_force(spark):
     base = prose("base", 3000)
     docs = [*odd_documents(), (1, base), (2, base.upper().replace("É", "é")), (3, f"{base} more")]
@@ -88,11 +100,12 @@ def test_odd_rows_match_brute_force(spark):
     assert {row.component_id for row in rows if row.doc_id in (1, 2, 3)} == {1}
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, without_broadcasts):
     docs = odd_documents() + [(n, prose("copied", 30)) for n in range(1, 40)]
     frame = with_columns_named(docs_of(spark, docs), "document keeper copy")
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan_of(kept))) == 1
     ids = [-(2**63), 1, 9001, 9002, 9003, 9004, 9005, 9005, None, 2**63 - 1]
     assert bag(kept.select("doc_id")) == bag(zip(ids))
 
