@@ -5,14 +5,15 @@ document lies, so the corpus is never shuffled. What scores high enough is verif
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
 from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import (
@@ -25,20 +26,21 @@ from starload.llm.arrays import (
     run_offsets,
     sliding_windows,
 )
-from starload.llm.corpus import DOCUMENT_KEY_TYPE, document_key, map_slices
+from starload.llm.corpus import document_id, map_slices, text_function
 from starload.llm.wand import BlockMaxIndex
 from starload.llm.words import letter_words
 from starload.operators.frames import union_all
 from starload.operators.joins import lookup
-from starload.scratch import materialise, unique_name
+from starload.scratch import materialise
 
 # The customary BM25 constants: how fast repeats of a term saturate, and how much length counts.
 BM25_K1, BM25_B = 1.2, 0.75
 
 _MATCHES = (
-    f"document {DOCUMENT_KEY_TYPE}, item_id bigint, score double, "
-    "question_words bigint, question_found bigint, answer_words bigint, answer_found bigint"
+    "array<struct<item_id: bigint, score: double, "
+    "question_words: bigint, question_found: bigint, answer_words: bigint, answer_found: bigint>>"
 )
+_PARTS = ("question", "answer")
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,7 @@ class LeakRules:
         has too. A shorter item must be there in full.
     `min_overlap`: the share of its words that must be found for a question or an answer to leak.
     `min_lone_words`: the words it needs to count without the other; "B" or "Why?" are anywhere.
+    `min_item_words`: an item of fewer words in all would match by chance, and matches nothing.
     """
 
     segment_words: int = 64
@@ -59,9 +62,10 @@ class LeakRules:
     shingle_words: int = 5
     min_overlap: float = 0.7
     min_lone_words: int = 8
+    min_item_words: int = 3
 
     def __post_init__(self) -> None:
-        if min(self.segment_words, self.min_score, self.shingle_words, self.min_overlap) <= 0:
+        if min(astuple(self)) <= 0:
             raise ValueError("Lengths and thresholds must be positive")
 
 
@@ -89,35 +93,35 @@ def find_leaks(
     overlap. Repeated items count once. Repeated documents and null ids are reported like any
     others. Other columns are ignored.
     """
-    leaks = _leaks(docs, items, rules, index_words)
-    return leaks.select("document.doc_id", *leaks.columns[1:])
+    searches = _searches(items, rules, index_words)
+    return union_all(docs.select(document_id(), F.inline(leaks)) for leaks in searches)
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), index_words: int = 2_000_000
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns."""
-    key = unique_name("document")
-    leaking = _leaks(docs, items, rules, index_words).select(F.col("document").alias(key))
-    return docs.join(materialise(leaking), document_key() == F.col(key), "left_anti")
+    for number, leaks in enumerate(_searches(items, rules, index_words)):
+        # A table between two passes spares the executors holding both indexes at once.
+        docs = (materialise(docs) if number else docs).where(F.size(leaks) == 0)
+    return docs
 
 
-def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, index_words: int) -> DataFrame:
-    worded = materialise(_item_words(items, rules.segment_words))
+def _searches(items: DataFrame, rules: LeakRules, index_words: int) -> Iterator[Column]:
+    """For each index that the items need, a column with the list of a text's leaks."""
+    worded = materialise(_item_words(items, rules))
     postings = materialise(_postings(worded, rules.segment_words))
     shards = math.ceil((worded.agg(F.sum(F.size("words"))).first()[0] or 1) / index_words)
-    texts = docs.select(document_key().alias("document"), "text")
-
-    def matches_in(shard: int) -> DataFrame:
+    for shard in range(shards):
         own = F.pmod(F.xxhash64("item_no"), F.lit(shards)) == shard
         index = _broadcast_index(worded.where(own), postings.where(own))
-        return map_slices(texts, partial(_match, index, rules), _MATCHES)
-
-    return _verdicts(union_all(map(matches_in, range(shards))), rules)
+        matches = text_function(partial(_match, index, rules), _MATCHES)("text")
+        verdicts = F.transform(matches, lambda match: _verdict(match, rules))
+        yield F.filter(verdicts, lambda verdict: verdict["leak"] != "")
 
 
-def _item_words(items: DataFrame, segment_words: int) -> DataFrame:
-    """Each item that has words, as their hashes, with a unique `item_no` and its `segments`."""
+def _item_words(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each item of enough words, as their hashes, with a unique `item_no` and its `segments`."""
 
     def split(batch: pa.RecordBatch) -> tuple:
         hashes, offsets = letter_words(batch["text"]).hashes()
@@ -127,10 +131,11 @@ def _item_words(items: DataFrame, segment_words: int) -> DataFrame:
     whole = F.concat_ws(" ", "question", "answer").alias("text")
     distinct = items.select(F.col("item_id").cast("long"), "question", whole).distinct()
     schema = "item_id bigint, words array<bigint>, question_words bigint"
-    return map_slices(distinct, split, schema).where(F.size("words") > 0).select(
+    worded = map_slices(distinct, split, schema)
+    return worded.where(F.size("words") >= rules.min_item_words).select(
         "*",
         F.monotonically_increasing_id().alias("item_no"),
-        F.ceil(F.size("words") / segment_words).alias("segments"),
+        F.ceil(F.size("words") / rules.segment_words).alias("segments"),
     )
 
 
@@ -172,10 +177,10 @@ def _broadcast_index(worded: DataFrame, postings: DataFrame) -> Broadcast:
     return worded.sparkSession.sparkContext.broadcast((tuple(index), tuple(details)))
 
 
-def _match(broadcast: Broadcast, rules: LeakRules, batch: pa.RecordBatch) -> tuple:
+def _match(broadcast: Broadcast, rules: LeakRules, texts: pa.Array) -> pa.Array:
     """The items that each document's passages retrieve, and how many of their words it has."""
     index, items = BlockMaxIndex(*broadcast.value[0]), _Items(*broadcast.value[1])
-    words = letter_words(batch["text"]).hashes()
+    words = letter_words(texts).hashes()
     passage_rows, queries = _passage_queries(words, index.terms, rules.segment_words)
     best: dict[tuple[int, int], float] = {}
     for hits in index.search(queries, rules.min_score):
@@ -188,6 +193,7 @@ def _match(broadcast: Broadcast, rules: LeakRules, batch: pa.RecordBatch) -> tup
         return np.sort(_shingles(words.row(row), size))
 
     item_words, counts = Ragged(items.words, items.word_offsets), []
+    best = dict(sorted(best.items()))
     for row, item in best:
         size = min(rules.shingle_words, len(item_words.row(item)))
         shared = find(shingles_of(row, size), _shingles(item_words.row(item), size)) >= 0
@@ -195,7 +201,11 @@ def _match(broadcast: Broadcast, rules: LeakRules, batch: pa.RecordBatch) -> tup
         question, answer = np.split(found, [items.question_words[item]])
         counts.append((row, item, len(question), question.sum(), len(answer), answer.sum()))
     rows, matched, *overlaps = np.array(counts, np.int64).reshape(-1, 6).T
-    return batch["document"].take(rows), items.ids.take(matched), list(best.values()), *overlaps
+    matches = pa.StructArray.from_arrays(
+        [items.ids.take(matched), np.fromiter(best.values(), float), *overlaps],
+        ["item_id", "score", *(f"{part}_{kind}" for part in _PARTS for kind in ("words", "found"))],
+    )
+    return Ragged(matches, np.searchsorted(rows, np.arange(len(texts) + 1))).to_lists()
 
 
 def _passage_queries(words: Ragged, terms: np.ndarray, stride: int) -> tuple[np.ndarray, Ragged]:
@@ -215,22 +225,15 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return SpanHasher(words)(slice(None, -size), slice(size, None))
 
 
-def _verdicts(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    parts = ("question", "answer")
-    overlap = {part: F.try_divide(f"{part}_found", f"{part}_words") for part in parts}
+def _verdict(match: Column, rules: LeakRules) -> Column:
+    """The overlaps of a retrieved item, and which of its parts they show to have leaked."""
+    words = {part: match[f"{part}_words"] for part in _PARTS}
+    overlap = {part: F.try_divide(match[f"{part}_found"], words[part]) for part in _PARTS}
     whole_item = F.least(*overlap.values()) >= rules.min_overlap
-    leaked = (
-        F.when(
-            (overlap[part] >= rules.min_overlap)
-            & (whole_item | (F.col(f"{part}_words") >= rules.min_lone_words)),
-            part,
-        )
-        for part in parts
-    )
-    return matches.select(
-        "document",
-        "item_id",
-        "score",
-        *(overlap[part].alias(f"{part}_overlap") for part in parts),
+    telling = {part: whole_item | (words[part] >= rules.min_lone_words) for part in _PARTS}
+    leaked = (F.when((overlap[part] >= rules.min_overlap) & telling[part], part) for part in _PARTS)
+    return F.struct(
+        *(match[name].alias(name) for name in ("item_id", "score")),
+        *(overlap[part].alias(f"{part}_overlap") for part in _PARTS),
         F.concat_ws("+", *leaked).alias("leak"),
-    ).where(F.col("leak") != "")
+    )

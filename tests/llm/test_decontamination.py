@@ -86,14 +86,15 @@ def test_long_items_are_found_at_any_offset_and_by_a_split_index(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    items = [*ITEMS, ITEMS[1], (None, "Why so short", None), (50, None, None), (51, "?", "")]
+    items = [*ITEMS, ITEMS[1], (None, "Why so short", None), (50, None, None), (51, "One?", "")]
     leaking = [(None, quoting(*ITEMS[1][1:], after_words=50_000)), (9005, "Why, so short!")] * 2
     docs = with_columns_named(docs_of(spark, odd_documents() + leaking), "document item_id score")
     leaks = find_leaks(docs, items_of(spark, items))
     assert bag(leaks["doc_id", "item_id", "answer_overlap"]) == bag(
         [(None, 1, 1.0), (9005, None, None)] * 2
     )
-    kept = drop_contaminated(docs, items_of(spark, items))
+    kept = drop_contaminated(docs, items_of(spark, items), index_words=600)
+    assert "Exchange" not in plan_of(kept)
     assert bag(kept) == bag((*doc, "mine", "mine", "mine") for doc in odd_documents())
 
 
