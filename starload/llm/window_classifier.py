@@ -20,6 +20,7 @@ from starload.llm.arrays import (
     Windows,
     bounded_slices,
     bytes_of,
+    mix,
     offsets_of,
     owners_of,
     ranges,
@@ -29,7 +30,7 @@ from starload.llm.arrays import (
 )
 from starload.llm.corpus import SLICE_BYTES
 from starload.llm.gru import Adam, Weights, gradients, initial_weights, logits, sigmoid
-from starload.llm.words import SPACE, letter_words
+from starload.llm.words import HASHED_AT_ONCE, SPACE, letter_words
 
 # The n-gram lengths behind each input, with the spaces around a word; None is the whole word.
 _INPUTS = {"word": (None,), "characters": (3, 4, 5, 6)}
@@ -113,12 +114,13 @@ class WindowClassifier:
         """Per input, the rows of its embedding table that each distinct word adds up."""
         features = {}
         for name, lengths in _INPUTS.items():
-            words, rows = [], []
+            vocabulary = pa.array(self.vocabularies[name])
+            known = [np.empty((2, 0), np.int32)]
             for owners, hashes in _grams(tokens.spellings, lengths):
-                places = pc.index_in(hashes, value_set=pa.array(self.vocabularies[name]))
-                words.append(owners[places.is_valid().to_numpy(zero_copy_only=False)])
-                rows.append(places.drop_null().to_numpy())
-            words, rows = np.concatenate(words), np.concatenate(rows)
+                places = pc.index_in(hashes, value_set=vocabulary).fill_null(-1).to_numpy()
+                found = np.flatnonzero(places >= 0)
+                known.append([owners[found], places[found]])
+            words, rows = np.concatenate(known, axis=1)
             counts = np.bincount(words, minlength=len(tokens.spellings.lengths))
             features[name] = Ragged(rows[np.argsort(words, kind="stable")], offsets_of(counts))
         return features
@@ -196,10 +198,12 @@ def _pools(scores: np.ndarray, windows: Windows, positive: np.ndarray) -> list[n
 
 
 def _tokenise(texts: pa.Array) -> _Tokens:
-    parts = [letter_words(texts[p]) for p in bounded_slices(bytes_of(texts).lengths, SLICE_BYTES)]
-    words = pa.chunked_array([part.to_binary() for part in parts], pa.binary())
-    encoded = words.combine_chunks().dictionary_encode()
-    counts = [count for part in parts for count in np.diff(part.offsets)]
+    parts, counts = [pa.array([], pa.binary()).dictionary_encode()], []
+    for part in bounded_slices(bytes_of(texts).lengths, SLICE_BYTES):
+        words = letter_words(texts[part])
+        parts.append(words.to_binary().dictionary_encode())
+        counts.extend(np.diff(words.offsets))
+    encoded = pa.concat_arrays(parts)
     spelt = bytes_of(encoded.dictionary)
     return _Tokens(
         Ragged(encoded.indices.to_numpy(), offsets_of(counts)),
@@ -210,14 +214,16 @@ def _tokenise(texts: pa.Array) -> _Tokens:
 def _grams(
     spellings: Ragged, lengths: tuple[int | None, ...]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the word and the hash of every n-gram."""
-    hash_spans = SpanHasher(np.insert(spellings.values, 0, SPACE))
-    with_spaces = spellings.lengths + 1
-    for length in lengths:
-        sizes = np.full_like(with_spaces, length) if length else with_spaces
-        counts = np.maximum(with_spaces - sizes + 1, 0)
-        starts = ranges(spellings.offsets[:-1], counts)
-        yield owners_of(offsets_of(counts)), hash_spans(starts, starts + np.repeat(sizes, counts))
+    """The word and the hash of every n-gram, for one block of words after another."""
+    for block in bounded_slices(spellings.lengths, HASHED_AT_ONCE):
+        bounds = spellings.offsets[block.start : block.stop + 1]
+        hash_spans = SpanHasher(np.insert(spellings.values[bounds[0] : bounds[-1]], 0, SPACE))
+        with_spaces = np.diff(bounds) + 1
+        sizes = np.array([np.full_like(with_spaces, n) if n else with_spaces for n in lengths])
+        counts = np.maximum(with_spaces - sizes + 1, 0).ravel()
+        starts = ranges(np.tile(bounds[:-1] - bounds[0], len(lengths)), counts)
+        words = np.tile(np.arange(block.start, block.stop, dtype=np.int32), len(lengths))
+        yield np.repeat(words, counts), hash_spans(starts, starts + np.repeat(sizes, counts))
 
 
 def _uses_by_label(tokens: _Tokens, labels: np.ndarray) -> np.ndarray:
@@ -225,13 +231,18 @@ def _uses_by_label(tokens: _Tokens, labels: np.ndarray) -> np.ndarray:
 
     Copied texts and repeated lines thus count once, and cannot make their words look telling.
     """
-    words, word_count = tokens.texts.values, len(tokens.spellings.lengths)
-    settings = SpanHasher(np.pad(words, 1).view(np.uint32))(slice(None, -3), slice(3, None))
-    word_labels, uses = np.repeat(labels, tokens.texts.lengths), []
-    for chosen in (~word_labels, word_labels):
-        _, firsts = np.unique(settings[chosen], return_index=True)
-        uses.append(np.bincount(words[chosen][firsts], minlength=word_count))
-    return np.stack(uses, axis=1)
+    words, uses = tokens.texts.values, []
+    padded = np.pad(words, 1).view(np.uint32)
+    for label in (False, True):
+        chosen = np.repeat(labels == label, tokens.texts.lengths)
+        contexts = np.zeros(chosen.sum(), np.uint64)
+        for neighbours in (padded[:-2], padded[2:]):
+            contexts = mix(contexts + neighbours[chosen])
+        # With the word in its upper half, sorting brings the equal uses of each word together.
+        contexts = np.sort(padded[1:-1][chosen].astype(np.uint64) << 32 | contexts >> 32)
+        distinct = (contexts[run_offsets(contexts)[:-1]] >> 32).view(np.int64)
+        uses.append(np.bincount(distinct, minlength=len(tokens.spellings.lengths)))
+    return np.stack(uses, axis=1, dtype=np.int32)
 
 
 def _telling_features(
@@ -239,16 +250,23 @@ def _telling_features(
 ) -> np.ndarray:
     """The hashes of the n-grams that positive texts use more often than chance would have it."""
     shares = (uses.sum(axis=0) + 1) / (uses.sum() + 2)
-    features, evidence = [], []
-    for owners, hashes in _grams(spellings, lengths):
-        order = np.argsort(hashes)
-        runs = run_offsets(hashes[order])
-        observed = row_sums(uses[owners[order]], runs)
-        ratios = np.maximum(observed, 1e-9) / np.outer(observed.sum(axis=1), shares)
-        statistic = 2 * (observed * np.log(ratios)).sum(axis=1)
-        lift = ratios[:, 1] / ratios[:, 0]
-        telling = (statistic >= settings.min_evidence) & (lift >= settings.min_lift)
-        features.append(hashes[order[runs[:-1][telling]]])
-        evidence.append(statistic[telling])
+    features, evidence = [np.empty(0, np.uint64)], [np.empty(0)]
+    for length in lengths if len(uses) else ():
+        hashes, observed = _gram_uses(spellings, uses, length)
+        lifted = observed[:, 1] * shares[0] >= settings.min_lift * observed[:, 0] * shares[1]
+        hashes, observed = hashes[lifted], observed[lifted]
+        expected = np.outer(observed.sum(axis=1), shares)
+        statistic = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=1)
+        features.append(hashes[statistic >= settings.min_evidence])
+        evidence.append(statistic[statistic >= settings.min_evidence])
     strongest = np.argsort(-np.concatenate(evidence), kind="stable")[: settings.vocabulary]
     return np.concatenate(features)[strongest]
+
+
+def _gram_uses(spellings: Ragged, uses: np.ndarray, length: int | None) -> tuple[np.ndarray, ...]:
+    """The distinct n-grams of one length, and the uses of the words that hold each."""
+    owners, hashes = map(np.concatenate, zip(*_grams(spellings, (length,))))
+    owners = owners[np.argsort(hashes)]
+    hashes.sort()
+    firsts = run_offsets(hashes)[:-1]
+    return hashes[firsts], np.add.reduceat(uses[owners], firsts, dtype=uses.dtype)
