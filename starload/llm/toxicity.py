@@ -24,7 +24,7 @@ def fit_toxicity_model(
     `documents_per_label` in a hash order, as far as their whole texts fit `bytes_per_label`.
 
     Null labels and null ids teach nothing, and a document labelled both ways counts as toxic.
-    Without examples of both labels, the model gives every text the same score.
+    Unless something in the sample tells the two labels apart, all texts with words score alike.
     """
     verdicts = (
         labels.where(F.col("toxic").isNotNull())

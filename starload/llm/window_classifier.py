@@ -79,7 +79,7 @@ class WindowClassifier:
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, settings: Settings) -> "WindowClassifier":
-        """Train on texts with boolean labels. Unless both occur, the result scores all alike."""
+        """Train on texts with boolean labels. If nothing tells them apart, all score alike."""
         rng = np.random.default_rng(settings.seed)
         tokens = _tokenise(texts)
         uses = _uses_by_label(tokens, labels)
@@ -91,7 +91,7 @@ class WindowClassifier:
         for name, features in vocabularies.items():
             weights[name] = np.zeros((len(features), settings.embedding_size), np.float32)
         model = cls(settings, vocabularies, weights)
-        if uses.any(axis=0).all():
+        if uses.any(axis=0).all() and any(map(len, vocabularies.values())):
             model._train(tokens, labels, rng)
         else:
             weights["output_bias"] += np.log((labels.sum() + 1) / ((~labels).sum() + 1))

@@ -73,9 +73,11 @@ def test_an_empty_corpus(spark, model):
     assert drop_toxic(docs_of(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0), (2, 1)], 1 / 3)])
-def test_without_both_labels_in_the_sample_all_texts_score_alike(spark, labels, score):
-    docs = docs_of(spark, [(1, "short"), (2, "beyond the bound on bytes")])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0.5), ([(1, 0), (2, 1)], 1 / 3), ([(1, 0), (3, 1), (4, 0)], 0.4)]
+)
+def test_without_evidence_in_the_sample_all_texts_score_alike(spark, labels, score):
+    docs = docs_of(spark, [(1, "short"), (2, "beyond the bound on bytes"), (3, "short"), (4, None)])
     untaught = fit_toxicity_model(docs, labels_of(spark, labels), bytes_per_label=10)
     assert untaught.probabilities(pa.array(["short", "other words"])) == pytest.approx([score] * 2)
 
