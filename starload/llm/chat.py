@@ -41,7 +41,7 @@ def format_conversations(
 
     A null role or text is empty. Rows with the same turn go by role, then text, and repeated rows
     all stay. Rows without a turn come last, in the null part. Those without a `conv_id` are one
-    conversation. Other columns are ignored.
+    conversation. No text is cut, an empty table gives no rows, and other columns are ignored.
     """
     conversation = F.col("conv_id").cast("long")
     part = F.expr(f"turn DIV {turns_per_part:d}")

@@ -91,7 +91,8 @@ def find_leaks(
 
     Null or empty texts and items match nothing, and a missing question or answer has a null
     overlap. Repeated items count once. Repeated documents and null ids are reported like any
-    others. Other columns are ignored.
+    others. A text is searched to its end however long it is, and if either table is empty, so is
+    the result. Other columns are ignored.
     """
     searches = _searches(items, rules, index_words)
     return union_all(docs.select(document_id(), F.inline(leaks)) for leaks in searches)

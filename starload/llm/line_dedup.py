@@ -29,7 +29,8 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line and stays as it is. Rows that share an id count as one
     document but are each returned; null is the smallest id. All columns are kept, except earlier
-    ones named `n_lines` or `n_dropped`.
+    ones named `n_lines` or `n_dropped`. Lines of any length compare in full, and an empty table
+    stays empty.
     """
     if min_documents < 2 or keep not in ("first", "last"):
         raise ValueError("A line repeats in two or more documents, and the first or last keeps it")

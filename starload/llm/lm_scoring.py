@@ -31,7 +31,7 @@ def score_documents(
 
     A null or empty text is just the end token. Null ids and repeated rows are scored and counted
     like any others, and a null `training` means no. Without training rows, every byte costs eight
-    bits. Other columns are ignored.
+    bits. Long texts are scored whole, an empty table gives no rows, and other columns are ignored.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 1 and {MAX_ORDER}")

@@ -39,7 +39,7 @@ def pack_documents(
     of a bucket may hold fewer.
 
     A null or empty text is just the end token. Null ids and repeated rows are packed like any
-    others. Other columns are ignored.
+    others. An empty table gives no batches, and other columns are ignored.
     """
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("There must be a bucket, and the longest sequence must fit the budget")

@@ -43,8 +43,8 @@ def shard_documents(
     this promise. A shard is sorted by several tasks, so few shards do not mean few tasks.
 
     A null text has size 1, like an empty one. Null ids and repeated rows get slots like any others,
-    but rows equal in id and text are never parted. Shards may stay empty if there are few rows.
-    All columns are kept, except earlier ones named `shard` or `slot`.
+    but rows equal in id and text are never parted. Shards may stay empty if rows are few, none,
+    or larger than a shard. All columns are kept, except earlier ones named `shard` or `slot`.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -28,7 +28,8 @@ def near_duplicate_groups(
 
     A text of fewer words is one shingle. One without words, or null, has the fingerprint zero and
     links like any other. Repeated rows are each returned. A null id links too, but names a group
-    only if that has no other. Other columns are ignored.
+    only if that has no other. Every shingle counts however long the text, an empty table gives no
+    rows, and other columns are ignored.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.select(

@@ -5,8 +5,8 @@ lies at its start or its end. That depends on the k-mer alone, so equal passages
 wherever they stand. About 2 in k - s + 1 positions are anchors, and two texts that share 2k - s - 1
 characters in a row always share one.
 
-Both functions are column expressions: they work row by row, shuffle nothing, and leave all other
-columns alone.
+Both functions are column expressions. They work row by row on texts of any length and shuffle
+nothing, so repeated rows get equal results, empty tables none, and other columns are left alone.
 """
 
 from typing import NamedTuple

@@ -46,13 +46,14 @@ def fit_toxicity_model(
 def toxicity_score(model: WindowClassifier, text: Column | str = "text") -> Column:
     """From 0 to 1, how toxic the worst of all overlapping windows of a text is.
 
-    Nothing but the text decides. One that is null, empty or without a word scores 0.
+    Nothing but the text decides, so repeated rows score alike and other columns play no part. A
+    text of any length is read whole; one that is null, empty or without a word scores 0.
     """
     return text_function(lambda texts: pa.array(model.probabilities(texts)), "double")(text)
 
 
 def drop_toxic(docs: DataFrame, model: WindowClassifier, threshold: float = 0.7) -> DataFrame:
-    """The rows that score below `threshold`, with all their columns."""
+    """The rows that score below `threshold`, with all their columns; none of an empty table."""
     return docs.where(toxicity_score(model) < threshold)
 
 

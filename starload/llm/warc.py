@@ -53,7 +53,8 @@ def chunk_pages(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
     Null HTML is an empty payload, and a null id or URL stays null. Spaces and control characters
     in a URL are percent-encoded. `record_id` derives from the three columns, so rows that are equal
-    in all of them are the same record. Other columns are ignored.
+    in all of them are the same record. A very long page only has more chunks, an empty table has
+    none, and other columns are ignored.
     """
     schema = pa.schema(_PAGE_COLUMNS + _CHUNK_COLUMNS)
 
