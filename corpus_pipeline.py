@@ -3,6 +3,10 @@
 Toxic documents go, then repeated lines, near duplicates, and documents that quote the benchmark.
 What is left is tokenised and batched. Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is a
 corpus folder as `starload.llm.queries` describes it.
+
+Every stage reads whole texts, accepts nulls in any column, and turns an empty table into an empty
+one. Repeated rows pass until the near-duplicate stage leaves one. Further columns, whatever their
+names, pass unchanged up to packing, which ignores them.
 """
 
 import argparse
