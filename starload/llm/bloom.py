@@ -1,4 +1,4 @@
-"""Finding the hashes that may occur twice, with a once-seen and a twice-seen Bloom filter.
+"""Keeping rows out of shuffles, with a once-seen and a twice-seen Bloom filter.
 
 All bits of a hash lie in one 64-bit word. Two pairs of filters merge word by word: a bit is
 twice-seen if it is so in either pair, or once-seen in both. A repeated hash is thus never missed,
@@ -8,15 +8,20 @@ however the rows are partitioned.
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starload.llm.arrays import mix, run_offsets
 from starload.session import shuffle_partitions
 
+MAX_FILTER_BYTES = 2**26
+
 _BITS_PER_HASH = 4
 _HASHES_PER_WORD = 4
 # Filters travel in compressed segments of this many words, each of which is merged by one task.
@@ -30,19 +35,38 @@ def suspected_repeats(rows: DataFrame, column: str, max_filter_bytes: int) -> Da
     The filters take two bytes per row, but never more than `max_filter_bytes`, which bounds what
     is broadcast. Fuller filters let more single rows through; they never hold a repeated one back.
     """
-    words = max(1, min(rows.count() // _HASHES_PER_WORD, max_filter_bytes // 8))
-    twice_seen = rows.sparkSession.sparkContext.broadcast(_twice_seen(rows.select(column), words))
+    twice_seen = _broadcast_filter(rows.select(column), "twice", max_filter_bytes)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, bits = _locate(batch[column].to_numpy(), words)
-            yield batch.filter(twice_seen.value[word] & bits == bits)
+            yield batch.filter(_holds(twice_seen.value, batch[column]))
 
     return rows.mapInArrow(probe, rows.schema)
 
 
-def _twice_seen(hashes: DataFrame, words: int) -> np.ndarray:
-    """Fill a pair of filters in each task, merge them on the executors, and fetch the result."""
+def split_by_keys(
+    rows: DataFrame, key: Column, keys: DataFrame, max_filter_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in the one column of `keys`, and those whose key surely is not.
+
+    Neither part is shuffled, and only the first need meet the keys in a join. The filter is bounded
+    as in `suspected_repeats`: a fuller one only makes the first part larger.
+    """
+    once_seen = _broadcast_filter(keys.select(F.xxhash64("*")), "once", max_filter_bytes)
+
+    @F.arrow_udf("boolean")
+    def may_be_listed(hashes: pa.Array) -> pa.Array:
+        return pa.array(_holds(once_seen.value, hashes))
+
+    suspected = may_be_listed(F.xxhash64(key))
+    return rows.where(suspected), rows.where(~suspected)
+
+
+def _broadcast_filter(
+    hashes: DataFrame, seen: Literal["once", "twice"], max_bytes: int
+) -> Broadcast:
+    """Fill a pair of filters in each task, merge them on the executors, and share one of them."""
+    words = max(1, min(hashes.count() // _HASHES_PER_WORD, max_bytes // 8))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters = np.zeros((2, words), np.int64)
@@ -53,10 +77,15 @@ def _twice_seen(hashes: DataFrame, words: int) -> np.ndarray:
 
     filled = hashes.coalesce(shuffle_partitions(hashes.sparkSession)).mapInArrow(fill, _SEGMENTS)
     merged = filled.repartition("start").sortWithinPartitions("start").mapInArrow(_merge, _SEGMENTS)
-    twice = np.zeros(words, np.int64)
-    for start, segment in merged.select("start", "twice").collect():
-        twice[start : start + _SEGMENT_WORDS] = _unpacked(segment)
-    return twice
+    whole = np.zeros(words, np.int64)
+    for start, segment in merged.select("start", seen).collect():
+        whole[start : start + _SEGMENT_WORDS] = _unpacked(segment)
+    return hashes.sparkSession.sparkContext.broadcast(whole)
+
+
+def _holds(bloom_filter: np.ndarray, hashes: pa.Array) -> np.ndarray:
+    word, bits = _locate(hashes.to_numpy(), len(bloom_filter))
+    return bloom_filter[word] & bits == bits
 
 
 def _locate(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.bloom import suspected_repeats
+from starload.llm.bloom import MAX_FILTER_BYTES, split_by_keys, suspected_repeats
 from starload.llm.corpus import document_key, text_or_empty
 from starload.llm.words import WHITESPACE
 from starload.operators.joins import lookup
@@ -18,7 +18,7 @@ def drop_repeated_lines(
     min_chars: int = 40,
     min_documents: int = 5,
     keep: Literal["first", "last"] = "first",
-    max_filter_bytes: int = 2**26,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Rewrite `text` without its repeated lines; add `n_lines`, as before, and `n_dropped`.
 
@@ -26,6 +26,7 @@ def drop_repeated_lines(
     least `min_chars` characters that `min_documents` documents hold stays only in the document with
     the smallest id, or with `keep="last"` the largest. Bloom filters of at most `max_filter_bytes`
     pick the lines that may repeat. Only their SHA-256 digests are shuffled and counted exactly.
+    A further filter leaves in place the documents that lose no line.
 
     A null or empty text is one empty line and stays as it is. Rows that share an id count as one
     document but are each returned; null is the smallest id. All columns are kept, except earlier
@@ -47,13 +48,22 @@ def drop_repeated_lines(
         .where(F.col("holders") >= min_documents)
     )
     surplus = lookup(suspects, repeated, ["digest"], "inner").where(holder != F.col("keeper"))
-    return _without(docs, surplus.groupBy("document").agg(F.collect_set("line_no")))
+    line_numbers = materialise(surplus.groupBy("document").agg(F.collect_set("line_no")))
+    touched, untouched = split_by_keys(
+        docs, document_key(), line_numbers.select("document"), max_filter_bytes
+    )
+    unchanged = untouched.withColumns(_counts(F.size(_lines()), F.lit(0)))
+    return _without(touched, line_numbers).union(unchanged)
 
 
 def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
+def _counts(lines: Column, dropped: Column) -> dict[str, Column]:
+    return {"n_lines": lines.cast("long"), "n_dropped": dropped.cast("long")}
+
+
 def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The `document`, `line_no` and `digest` of each line that is long enough to count."""
     numbered = docs.select(document_key().alias("document"), "text").select(
@@ -81,7 +91,6 @@ def _without(docs: DataFrame, line_numbers: DataFrame) -> DataFrame:
     kept = F.array_join(F.flatten(stretches), "\n")
     outcome = {
         "text": F.when(F.col(dropped).isNull(), F.col("text")).otherwise(kept),
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
+        **_counts(F.size(lines), F.coalesce(F.array_size(dropped), F.lit(0))),
     }
     return split.withColumns(outcome).drop(document, dropped, lines, cuts)

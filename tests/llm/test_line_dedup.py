@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.llm import queries
-from starload.llm.bloom import suspected_repeats
+from starload.llm.bloom import split_by_keys, suspected_repeats
 from starload.llm.expected import DEDUPLICATED_LINES_SQL
 from starload.llm.line_dedup import drop_repeated_lines
 from tests.comparison import assert_matches_sql, bag
@@ -66,6 +66,15 @@ def test_the_filters_pass_every_repeat_and_few_single_hashes(spark):
     assert by_count[2] == 2000 and by_count[1] < 0.02 * 18_000
 
 
+@pytest.mark.parametrize(("filter_bytes", "most_suspects"), [(2**20, 2400), (8, 20_000)])
+def test_a_split_loses_no_row_and_suspects_every_listed_one(spark, filter_bytes, most_suspects):
+    rows, listed = spark.range(0, 20_000, 1, 4), spark.range(0, 20_000, 10, 3)
+    parts = split_by_keys(rows, F.col("id"), listed, filter_bytes)
+    suspects, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(suspects + others) == list(range(20_000))
+    assert set(range(0, 20_000, 10)) <= set(suspects) and len(suspects) <= most_suspects
+
+
 def test_odd_rows_and_clashing_columns(spark):
     shared = [(None, FOOTER), (1, FOOTER), (1, FOOTER), (1, f"x\n{FOOTER}"), (2, FOOTER)]
     docs = docs_of(spark, odd_documents() + shared)
