@@ -1,13 +1,17 @@
 """Removing the lines that many documents share, such as licences, menus and footers."""
 
-from string import ascii_lowercase, ascii_uppercase
+from hashlib import sha256
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.arrays import offsets_of, owners_of
 from starload.llm.bloom import MAX_FILTER_BYTES, split_by_keys, suspected_repeats
-from starload.llm.corpus import document_key, text_or_empty
+from starload.llm.corpus import DOCUMENT_KEY_TYPE, document_key, map_slices, text_or_empty
 from starload.llm.words import WHITESPACE
 from starload.operators.joins import lookup
 from starload.scratch import materialise, unique_name
@@ -66,13 +70,20 @@ def _counts(lines: Column, dropped: Column) -> dict[str, Column]:
 
 def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The `document`, `line_no` and `digest` of each line that is long enough to count."""
-    numbered = docs.select(document_key().alias("document"), "text").select(
-        "document", F.posexplode(_lines()).alias("line_no", "line")
-    )
-    stripped = F.btrim("line", F.lit(WHITESPACE))
-    digest = F.unhex(F.sha2(F.translate(stripped, ascii_uppercase, ascii_lowercase), 256))
-    long_enough = numbered.where(F.length(stripped) >= min_chars)
-    return long_enough.select("document", "line_no", digest.alias("digest"))
+
+    def digest_lines(batch: pa.RecordBatch) -> tuple:
+        lines = pc.split_pattern(pc.ascii_lower(batch["text"]), "\n")
+        keys = pc.ascii_trim(lines.flatten(), WHITESPACE)
+        counted = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
+        offsets = offsets_of(lines.value_lengths().to_numpy())
+        owners = owners_of(offsets)[counted]
+        encoded = keys.take(counted).cast(pa.large_binary()).to_pylist()
+        digests = [sha256(key).digest() for key in encoded]
+        return batch["document"].take(owners), counted - offsets[owners], digests
+
+    texts = docs.select(document_key().alias("document"), text_or_empty().alias("text"))
+    schema = f"document {DOCUMENT_KEY_TYPE}, line_no int, digest binary"
+    return map_slices(texts, digest_lines, schema)
 
 
 def _without(docs: DataFrame, line_numbers: DataFrame) -> DataFrame:

@@ -88,6 +88,25 @@ def test_odd_rows_and_clashing_columns(spark):
     assert {(row.n_lines, row.n_dropped) for row in rows if row.text is None} == {(1, 0)}
 
 
+def test_length_counts_characters_and_only_ascii_is_folded(spark):
+    lines = ["é" * 39, "世" * 40, f"\x0b\x0c{FOOTER}\t"]
+    docs = [
+        (1, "\n".join([*lines, "É" * 40, FOOTER[::-1]])),
+        (2, "\n".join([*lines[:2], FOOTER.upper(), "é" * 40, f"\xa0{FOOTER[::-1]}"])),
+    ]
+    first, second = sorted(drop_repeated_lines(docs_of(spark, docs), min_documents=2).collect())
+    assert first.text == docs[0][1]
+    assert second.text.split("\n") == ["é" * 39, "é" * 40, f"\xa0{FOOTER[::-1]}"]
+
+
+def test_lines_of_broken_utf8_compare_by_their_bytes(spark):
+    # These bytes are corrupted on purpose for the test.
+    line = F.concat(F.lit(FOOTER), F.unhex(F.lit("FF80C3")).cast("string"))
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), line.alias("text"))
+    result = drop_repeated_lines(docs, min_documents=3)
+    assert bag(result.select("doc_id", "n_dropped")) == bag([(0, 0), (1, 1), (2, 1)])
+
+
 def test_an_empty_corpus(spark):
     assert drop_repeated_lines(docs_of(spark, [])).collect() == []
 
