@@ -104,13 +104,18 @@ def map_groups(
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    unfinished = []
-    for batch in batches:
-        joined = pa.concat_batches([*unfinished, batch])
-        if last_start := run_offsets(joined[key].to_numpy())[-2]:
-            yield joined[:last_start]
-        unfinished = [joined[last_start:]]
-    yield from unfinished
+    """Recut sorted batches between groups. A group is copied once, however many it spans."""
+    unfinished, open_key = [], None
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_start = run_offsets(keys)[-2]
+        if last_start or (unfinished and keys[0] != open_key):
+            yield pa.concat_batches([*unfinished, batch[:last_start]])
+            unfinished = []
+        unfinished.append(batch[last_start:])
+        open_key = keys[-1]
+    if unfinished:
+        yield pa.concat_batches(unfinished)
 
 
 def _text_bytes(columns: Sequence[pa.Array]) -> np.ndarray:
