@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starload.llm.arrays import offsets_of, row_sums, sliding_windows
+from starload.llm.bloom import MAX_FILTER_BYTES, split_by_keys
 from starload.llm.corpus import DOCUMENT_KEY_TYPE, document_key, map_slices
 from starload.llm.pigeonring import hamming_links
 from starload.llm.words import spaced_words
@@ -38,19 +39,36 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`, that with the smallest id.
 
-    All columns are kept as they are. Of rows that tie in the id, one stays.
+    All columns are kept as they are. Of rows that tie in the id, one stays. A Bloom filter of at
+    most `max_filter_bytes` leaves in place the rows that surely stay; it changes only the cost.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
-    key, copy = unique_name("document"), unique_name("copy")
-    keepers = grouped.select(F.col("keeper").cast("string").alias(key)).distinct()
+    key, stays, copy = map(unique_name, ("document", "stays", "copy"))
+    affected = materialise(
+        _grouped(docs, shingle_words, max_distance)
+        .groupBy("document", F.col("document").eqNullSafe(F.col("keeper")).alias(stays))
+        .count()
+        .where((F.col("count") > 1) | ~F.col(stays))
+    )
+    suspects, unaffected = split_by_keys(
+        docs, document_key(), affected.select("document"), max_filter_bytes
+    )
     # Repeated rows collapse before the shuffle. The join reuses it only if the key is no struct.
-    copy_number = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    numbered = docs.withColumn(key, document_key().cast("string")).withColumn(copy, copy_number)
-    return numbered.where(F.col(copy) == 1).join(keepers, key).drop(key, copy)
+    verdicts = affected.select(F.col("document").cast("string").alias(key), stays)
+    kept = (
+        suspects.withColumn(key, document_key().cast("string"))
+        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        .where(F.col(copy) == 1)
+        .join(verdicts, key, "left")
+        .where(F.coalesce(stays, F.lit(True)))
+    )
+    return unaffected.union(kept.drop(key, stays, copy))
 
 
 def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:

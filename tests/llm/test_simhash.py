@@ -100,10 +100,11 @@ def test_odd_rows_match_brute_force(spark):
     assert {row.component_id for row in rows if row.doc_id in (1, 2, 3)} == {1}
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark, without_broadcasts):
+@pytest.mark.parametrize("filter_bytes", [2**20, 8])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, without_broadcasts, filter_bytes):
     docs = odd_documents() + [(n, prose("copied", 30)) for n in range(1, 40)]
     frame = with_columns_named(docs_of(spark, docs), "document keeper copy")
-    kept = drop_near_duplicates(frame)
+    kept = drop_near_duplicates(frame, max_filter_bytes=filter_bytes)
     assert kept.columns == frame.columns
     assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan_of(kept))) == 1
     ids = [-(2**63), 1, 9001, 9002, 9003, 9004, 9005, 9005, None, 2**63 - 1]
@@ -112,6 +113,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, without_broadca
 
 def test_an_empty_corpus(spark):
     assert near_duplicate_groups(docs_of(spark, [])).collect() == []
+    assert drop_near_duplicates(docs_of(spark, [])).collect() == []
 
 
 def test_the_job_matches_brute_force(spark, small_dir):
