@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import Ragged, bytes_of, offsets_of, owners_of, ranges
@@ -20,6 +20,8 @@ from starload.scratch import materialise
 from starload.session import shuffle_partitions
 
 _SEQUENCES = "doc_id bigint, piece bigint, n_tokens bigint, token_ids binary"
+# The part of `monotonically_increasing_id` that counts the rows of a task.
+_ROW_IN_TASK = 2**33 - 1
 
 
 def pack_documents(
@@ -49,8 +51,7 @@ def pack_documents(
     boundaries = optimal_boundaries(lengths, counts, buckets)
     bucket_of = np.searchsorted(boundaries, lengths)
     shares = (np.bincount(bucket_of, work) / work.sum() for work in (counts, lengths * counts))
-    lane_counts = np.ceil(shuffle_partitions(docs.sparkSession) * np.maximum(*shares)).astype(int)
-    return _batched(sequences, boundaries, token_budget // boundaries, lane_counts, seed)
+    return _batched(sequences, boundaries, token_budget // boundaries, np.maximum(*shares), seed)
 
 
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
@@ -126,14 +127,19 @@ def _batched(
     sequences: DataFrame,
     boundaries: np.ndarray,
     batch_sizes: np.ndarray,
-    lane_counts: np.ndarray,
+    shares: np.ndarray,
     seed: int,
 ) -> DataFrame:
     """Number the sequences of each bucket in hash order, and cut that order into batches.
 
     A bucket's hashes are split into lanes, as many as its share of the rows or tokens asks for.
-    Each lane is numbered by one task, on from the count of the lanes before it.
+    Each task sorts a run of lanes and numbers it on from the count of the lanes before, so small
+    buckets share a task, and with it an output file.
     """
+    tasks = shuffle_partitions(sequences.sparkSession)
+    lane_counts = np.ceil(tasks * shares).astype(int)
+    loads = np.repeat(shares / lane_counts, lane_counts)
+    task_of_lane = (tasks * (np.cumsum(loads) - loads / 2) / loads.sum()).astype(int)
     first_lanes, bucket = offsets_of(lane_counts), F.col("bucket")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "piece", "n_tokens"), 32)
     own_lane = F.shiftright(F.col("draw") * long_array(lane_counts)[bucket], 32)
@@ -142,12 +148,15 @@ def _batched(
     ).withColumn("lane", (long_array(first_lanes)[bucket] + own_lane).cast("int"))
 
     before_lane = offsets_of(np.bincount(*_histogram(laned, "lane"), minlength=first_lanes[-1]))
-    lane_starts = before_lane[:-1] - np.repeat(before_lane[first_lanes[:-1]], lane_counts)
+    before_task = before_lane[np.searchsorted(task_of_lane, task_of_lane)]
+    shifts = before_task - np.repeat(before_lane[first_lanes[:-1]], lane_counts)
     first_batches = offsets_of(-(-np.diff(before_lane[first_lanes]) // batch_sizes))
-    in_lane = Window.partitionBy("lane").orderBy("draw", "doc_id", "piece", "token_ids")
-    number = long_array(lane_starts)[F.col("lane")] + F.row_number().over(in_lane) - 1
-    numbered = laned.repartitionById(max(len(lane_starts), 1), "lane").withColumns(
-        {"number": number, "batch_size": long_array(batch_sizes)[bucket]}
+    in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    numbered = (
+        laned.repartitionById(tasks, long_array(task_of_lane)[F.col("lane")].cast("int"))
+        .sortWithinPartitions("lane", "draw", "doc_id", "piece", "token_ids")
+        .withColumn("number", long_array(shifts)[F.col("lane")] + in_task)
+        .withColumn("batch_size", long_array(batch_sizes)[bucket])
     )
     return numbered.select(
         *sequences.columns,
