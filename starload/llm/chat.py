@@ -17,13 +17,19 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import Ragged, bounded_slices, bytes_of, offsets_of, ranges, run_offsets
 from starload.llm.corpus import SLICE_BYTES, map_groups, text_or_empty
+from starload.operators.joins import lookup
+from starload.operators.ordering import number_rows
+from starload.scratch import materialise
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "\n", "<|im_end|>\n"
 TURNS_PER_PART = 4096
 
 _ESCAPED = re.compile(r"<\\(\\*\|)")
+_PART = ("conv_id", "part")
+_PIECE = (*_PART, "piece")
+_TURN_ORDER = ("turn", "header", "content")
 _FORMATTED = (
-    "conv_id bigint, part bigint, n_turns bigint, text string, "
+    "conv_id bigint, part bigint, piece bigint, n_turns bigint, text string, "
     "loss_spans array<struct<start: bigint, end: bigint>>"
 )
 
@@ -37,25 +43,25 @@ def format_conversations(
 
     `loss_spans` are the character ranges, from 0 and without their end, of what the
     `trained_roles` say. So that no conversation outgrows a task, each `turns_per_part` turn numbers
-    make a row of their own; the whole is its rows in the order of `part`.
+    make a `part`. If tied or null numbers give a part more turns than that, it is cut into pieces
+    of that many. The whole is its rows in the order of `part`, then `piece`.
 
     A null role or text is empty. Rows with the same turn go by role, then text, and repeated rows
     all stay. Rows without a turn come last, in the null part. Those without a `conv_id` are one
     conversation. No text is cut, an empty table gives no rows, and other columns are ignored.
     """
-    conversation = F.col("conv_id").cast("long")
-    part = F.expr(f"turn DIV {turns_per_part:d}")
+    if turns_per_part < 1:
+        raise ValueError("A part holds at least one turn")
     segments = turns.select(
-        F.xxhash64(conversation, conversation.isNull(), part).alias("key"),
-        conversation.alias("conv_id"),
-        part.alias("part"),
+        F.col("conv_id").cast("long").alias("conv_id"),
+        F.expr(f"turn DIV {turns_per_part:d}").alias("part"),
         "turn",
         F.url_encode(text_or_empty("role")).alias("header"),
         _escape(text_or_empty()).alias("content"),
         text_or_empty("role").isin(*trained_roles).alias("trained"),
     )
-    order = ["conv_id", "part", "turn", "header", "content"]
-    return map_groups(segments, "key", _format, _FORMATTED, then_by=order)
+    pieces = _in_pieces(segments, turns_per_part).withColumn("key", F.xxhash64(*_PIECE))
+    return map_groups(pieces, "key", _format, _FORMATTED, then_by=[*_PIECE, *_TURN_ORDER])
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
@@ -74,12 +80,32 @@ def _escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*+\|)", r"<\\$1")
 
 
+def _in_pieces(turns: DataFrame, size: int) -> DataFrame:
+    """Add `piece`, which counts off each part's turns in runs of `size`.
+
+    Only the turns of larger parts need numbering, and their sort is spread over all tasks.
+    """
+    crowded = materialise(turns.groupBy(*_PART).count().where(F.col("count") > size))
+    uncut = turns.withColumn("piece", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return uncut
+    fitting, tied = (lookup(uncut, crowded, _PART, how, null_safe=True) for how in ("anti", "semi"))
+    # Copies of one turn are interchangeable. Where they came from lets the sort cut between them.
+    with_origin = tied.withColumn("origin", F.spark_partition_id())
+    numbered = number_rows(with_origin, [*_PART, *_TURN_ORDER, "origin"], "number")
+    firsts = materialise(numbered.groupBy(*_PART).agg(F.min("number").alias("first_number")))
+    cut = lookup(numbered, firsts, _PART, null_safe=True).select(
+        *turns.columns, F.expr(f"(number - first_number) DIV {size:d}").alias("piece")
+    )
+    return fitting.unionByName(cut)
+
+
 def _format(turns: pa.RecordBatch) -> tuple:
     """Assemble all conversations of a sorted batch at once."""
     marks = TURN_START, ROLE_END, TURN_END
     start, role_end, end = (pa.repeat(mark, len(turns)) for mark in marks)
     segments = [start, turns["header"], role_end, turns["content"], end]
-    firsts = np.union1d(*(_run_offsets(turns[name]) for name in ("conv_id", "part")))
+    firsts = np.unique(np.concatenate([_run_offsets(turns[name]) for name in _PIECE]))
     assembled = _interleave([bytes_of(segment) for segment in segments])
     texts = Ragged(assembled.values, assembled.offsets[firsts]).to_binary().view(pa.string())
 
@@ -89,8 +115,8 @@ def _format(turns: pa.RecordBatch) -> tuple:
     trained = np.flatnonzero(turns["trained"])
     spans = pa.StructArray.from_arrays([starts[trained], ends[trained]], ["start", "end"])
     loss_spans = Ragged(spans, np.searchsorted(trained, firsts)).to_lists()
-    heads = turns.select(["conv_id", "part"]).take(firsts[:-1])
-    return heads["conv_id"], heads["part"], np.diff(firsts), texts, loss_spans
+    heads = turns.select(_PIECE).take(firsts[:-1])
+    return *heads.columns, np.diff(firsts), texts, loss_spans
 
 
 def _interleave(segments: list[Ragged]) -> Ragged:

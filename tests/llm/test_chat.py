@@ -52,6 +52,28 @@ def test_a_very_long_conversation_is_split_into_parts(spark):
     assert parse_turns("".join(part.text for part in parts)) == [row[2:] for row in rows]
 
 
+def test_tied_null_and_repeated_turns_never_overfill_a_row(spark):
+    tied = [(1, 0, "user", f"{number:02}") for number in range(23)]
+    later = [(1, 10, "assistant", "bye")]
+    unnumbered = [(1, None, "assistant", f"{number:02}") for number in range(12)]
+    copies = [(None, 3, "assistant", "again")] * 31
+    rows = [*tied, *later, *unnumbered, *copies, (2, 0, "user", "hi")]
+    turns = turns_of(spark, random.Random(0).sample(rows, len(rows))).repartition(5)
+    formatted = format_conversations(turns, turns_per_part=10).collect()
+
+    parts = {(1, 0): tied, (1, 1): later, (1, None): unnumbered, (None, 0): copies}
+    expected = {
+        (*part, start // 10): [row[2:] for row in said[start : start + 10]]
+        for part, said in parts.items()
+        for start in range(0, len(said), 10)
+    } | {(2, 0, 0): [("user", "hi")]}
+    assert len(formatted) == len(expected)
+    for row in formatted:
+        said = expected.pop((row.conv_id, row.part, row.piece))
+        assert parse_turns(row.text) == said
+        assert under_loss(row) == [text for role, text in said if role == "assistant"]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose("long", 200_000)
     rows = [
