@@ -1,7 +1,8 @@
 """Finding the training documents that quote a benchmark's test items.
 
-Spark builds a BM25 index of the items. Every passage of every document then queries it where the
-document lies, so the corpus is never shuffled. What scores high enough is verified word by word.
+Spark builds a BM25 index of the items' questions and answers. Every document then queries it where
+the document lies, so the corpus is never shuffled. What scores high enough is verified word by
+word. Each entry's threshold is a score that any leak of it must reach, so retrieval loses none.
 """
 
 import math
@@ -36,6 +37,8 @@ from starload.scratch import materialise
 # The customary BM25 constants: how fast repeats of a term saturate, and how much length counts.
 BM25_K1, BM25_B = 1.2, 0.75
 
+# The index scales each entry so that a leak of it scores at least 1. The rest allows for rounding.
+_LEAK_SCORE = 1 - 1e-6
 _MATCHES = (
     "array<struct<item_id: bigint, score: double, "
     "question_words: bigint, question_found: bigint, answer_words: bigint, answer_found: bigint>>"
@@ -47,9 +50,8 @@ _PARTS = ("question", "answer")
 class LeakRules:
     """What counts as quoting an item.
 
-    `segment_words`: a longer item is indexed as several segments. Passages are twice as long and
+    `segment_words`: a longer item is scored as several segments. Passages are twice as long and
         overlap by half, so that a quoted segment always lies within one of them.
-    `min_score`: the BM25 score a passage needs, as a share of the segment's score for itself.
     `shingle_words`: a word of an item is found if it is among so many in a row that the document
         has too. A shorter item must be there in full.
     `min_overlap`: the share of its words that must be found for a question or an answer to leak.
@@ -58,7 +60,6 @@ class LeakRules:
     """
 
     segment_words: int = 64
-    min_score: float = 0.5
     shingle_words: int = 5
     min_overlap: float = 0.7
     min_lone_words: int = 8
@@ -70,13 +71,24 @@ class LeakRules:
 
 
 class _Items(NamedTuple):
-    """The items of one index, and for each of its entries the item that it is a segment of."""
+    """The items of one index, their shingles, and for each entry the item that it is a part of."""
 
     ids: pa.Array
     words: np.ndarray
     word_offsets: np.ndarray
     question_words: np.ndarray
     of_entry: np.ndarray
+    shingles: np.ndarray
+    shingle_sizes: list[int]
+
+
+class _Segments(NamedTuple):
+    """Items have segments, segments have sorted terms, and the `offsets` point into the next."""
+
+    item_offsets: np.ndarray
+    segment_offsets: np.ndarray
+    terms: np.ndarray
+    impacts: np.ndarray
 
 
 def find_leaks(
@@ -85,9 +97,11 @@ def find_leaks(
     """One row for each document and each item (`item_id`, `question`, `answer`) that it quotes.
 
     It has `doc_id`, `item_id`, the best passage's `score`, `question_overlap`, `answer_overlap`,
-    and `leak`: "question", "answer" or "question+answer". Words are runs of letters and digits in
-    any case. A broadcast index holds about `index_words`; a larger benchmark is split into several
-    that share their statistics, and the corpus is read once for each.
+    and `leak`: "question", "answer" or "question+answer". The score is BM25 as a share of what the
+    item, or a segment of a long one, scores for itself; only the overlaps decide what has leaked.
+    Words are runs of letters and digits in any case. A broadcast index holds about `index_words`; a
+    larger benchmark is split into several that share their statistics, and the corpus is read once
+    for each.
 
     Null or empty texts and items match nothing, and a missing question or answer has a null
     overlap. Repeated items count once. Repeated documents and null ids are reported like any
@@ -111,18 +125,19 @@ def drop_contaminated(
 def _searches(items: DataFrame, rules: LeakRules, index_words: int) -> Iterator[Column]:
     """For each index that the items need, a column with the list of a text's leaks."""
     worded = materialise(_item_words(items, rules))
-    postings = materialise(_postings(worded, rules.segment_words))
+    parts = materialise(_part_postings(worded, rules))
+    segments = materialise(_segment_postings(worded, rules.segment_words))
     shards = math.ceil((worded.agg(F.sum(F.size("words"))).first()[0] or 1) / index_words)
     for shard in range(shards):
         own = F.pmod(F.xxhash64("item_no"), F.lit(shards)) == shard
-        index = _broadcast_index(worded.where(own), postings.where(own))
+        index = _broadcast_index(worded.where(own), parts.where(own), segments.where(own), rules)
         matches = text_function(partial(_match, index, rules), _MATCHES)("text")
         verdicts = F.transform(matches, lambda match: _verdict(match, rules))
         yield F.filter(verdicts, lambda verdict: verdict["leak"] != "")
 
 
 def _item_words(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each item of enough words, as their hashes, with a unique `item_no` and its `segments`."""
+    """Each item of enough words, as their hashes, with a unique `item_no`."""
 
     def split(batch: pa.RecordBatch) -> tuple:
         hashes, offsets = letter_words(batch["text"]).hashes()
@@ -134,92 +149,162 @@ def _item_words(items: DataFrame, rules: LeakRules) -> DataFrame:
     schema = "item_id bigint, words array<bigint>, question_words bigint"
     worded = map_slices(distinct, split, schema)
     return worded.where(F.size("words") >= rules.min_item_words).select(
-        "*",
-        F.monotonically_increasing_id().alias("item_no"),
-        F.ceil(F.size("words") / rules.segment_words).alias("segments"),
+        "*", F.monotonically_increasing_id().alias("item_no")
     )
 
 
-def _postings(worded: DataFrame, segment_words: int) -> DataFrame:
-    """The `impact` of each `term` on each `segment`: its share of the segment's BM25 weight."""
+def _part_postings(worded: DataFrame, rules: LeakRules) -> DataFrame:
+    """The `impact` of each `term` on each part that can leak alone, or else on its whole item.
+
+    A leak has `min_overlap` of such an entry's words, and weighs least if these are the lightest.
+    Impacts are shares of that weight.
+    """
+    parts = F.array(
+        F.slice("words", 1, F.col("question_words").cast("int")),
+        F.slice("words", F.col("question_words").cast("int") + 1, F.size("words")),
+    )
+    lone = F.filter(parts, lambda part: F.size(part) >= rules.min_lone_words)
+    weighed = _weights(worded, F.when(F.size(lone) > 0, lone).otherwise(F.array("words")))
+    entry, per_word = Window.partitionBy("item_no", "entry"), F.col("weight") / F.col("frequency")
+    lighter = F.sum("frequency").over(entry.orderBy(per_word, "term")) - F.col("frequency")
+    missing = F.greatest(rules.min_overlap * F.col("length") - lighter, F.lit(0))
+    weighed = weighed.withColumn("needed", F.least("frequency", missing))
+    impact = F.col("weight") / F.sum(F.col("needed") * per_word).over(entry)
+    return weighed.select("term", "item_no", "entry", impact.alias("impact"))
+
+
+def _segment_postings(worded: DataFrame, segment_words: int) -> DataFrame:
+    """The `impact` of each `term` on each segment: its share of the segment's BM25 weight."""
     length = F.least(F.size("words"), F.lit(segment_words))
-    count, words = worded.agg(F.sum("segments"), F.sum(F.col("segments") * length)).first()
-    count, mean_length = (count, words / count) if count else (0, 1)
-    start = F.least(F.col("segment") * segment_words, F.size("words") - length).cast("int")
+    segments = F.transform(
+        F.sequence(F.lit(0), F.size("words") - 1, F.lit(segment_words)),
+        lambda start: F.slice("words", F.least(start, F.size("words") - length) + 1, length),
+    )
+    impact = F.col("weight") / F.sum("weight").over(Window.partitionBy("item_no", "entry"))
+    return _weights(worded, segments).select("term", "item_no", "entry", impact.alias("impact"))
+
+
+def _weights(worded: DataFrame, word_lists: Column) -> DataFrame:
+    """The BM25 `weight` of each `term` in each `entry`, which is one of an item's `word_lists`."""
+    entries = worded.select("item_no", F.posexplode(word_lists).alias("entry", "words"))
+    count, mean_length = entries.agg(F.count("*"), F.avg(F.size("words"))).first()
     frequencies = (
-        worded.withColumn("segment", F.explode(F.sequence(F.lit(0), F.col("segments") - 1)))
-        .withColumn("term", F.explode(F.slice("words", start + 1, length)))
-        .groupBy("item_no", "segment", length.alias("length"), "term")
+        entries.withColumn("length", F.size("words"))
+        .select("item_no", "entry", "length", F.explode("words").alias("term"))
+        .groupBy("item_no", "entry", "length", "term")
         .agg(F.count("*").alias("frequency"))
     )
     idf = F.log1p((count - F.count("*") + 0.5) / (F.count("*") + 0.5))
     weighed = lookup(frequencies, frequencies.groupBy("term").agg(idf.alias("idf")), ["term"])
-    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / mean_length)
+    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (mean_length or 1))
     weight = F.col("idf") * F.col("frequency") * (BM25_K1 + 1) / (F.col("frequency") + damping)
-    impact = weight / F.sum(weight).over(Window.partitionBy("item_no", "segment"))
-    return weighed.select("term", "item_no", "segment", impact.alias("impact"))
+    return weighed.withColumn("weight", weight)
 
 
-def _broadcast_index(worded: DataFrame, postings: DataFrame) -> Broadcast:
+def _broadcast_index(
+    worded: DataFrame, parts: DataFrame, segments: DataFrame, rules: LeakRules
+) -> Broadcast:
     items = worded.toArrow().sort_by("item_no")
-    terms, item_numbers, segments, impacts = (c.to_numpy() for c in postings.toArrow().columns)
-    first_entries = offsets_of(items["segments"].to_numpy())
-    entries = first_entries[np.searchsorted(items["item_no"].to_numpy(), item_numbers)] + segments
-    index = BlockMaxIndex.of_postings(terms.view(np.uint64), entries, impacts)
-    words = items["words"].combine_chunks()
+    item_numbers, lists = items["item_no"].to_numpy(), items["words"].combine_chunks()
+    first_entries, *postings = _collect_postings(parts, item_numbers)
+    index = BlockMaxIndex.of_postings(*postings)
+    first_segments, terms, entries, impacts = _collect_postings(segments, item_numbers)
+    scoring = _Segments(first_segments, run_offsets(entries), terms, impacts)
+    words = lists.flatten().to_numpy().view(np.uint64)
+    word_offsets = offsets_of(lists.value_lengths().to_numpy())
+    _, starts, sizes = sliding_windows(word_offsets, rules.shingle_words)
     details = _Items(
         ids=items["item_id"].combine_chunks(),
-        words=words.flatten().to_numpy().view(np.uint64),
-        word_offsets=offsets_of(words.value_lengths().to_numpy()),
+        words=words,
+        word_offsets=word_offsets,
         question_words=items["question_words"].to_numpy(),
         of_entry=owners_of(first_entries),
+        shingles=np.unique(SpanHasher(words)(starts, starts + sizes)),
+        shingle_sizes=np.unique(sizes).tolist(),
     )
     # As plain tuples, they can be loaded by executors that do not have this package.
-    return worded.sparkSession.sparkContext.broadcast((tuple(index), tuple(details)))
+    return worded.sparkSession.sparkContext.broadcast(tuple(map(tuple, (index, details, scoring))))
+
+
+def _collect_postings(postings: DataFrame, item_numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Number the entries of all items: each item's first, then the terms, entries and impacts."""
+    terms, owners, places, impacts = (column.to_numpy() for column in postings.toArrow().columns)
+    terms, owners = terms.view(np.uint64), np.searchsorted(item_numbers, owners)
+    counts = np.zeros(len(item_numbers), places.dtype)
+    np.maximum.at(counts, owners, places + 1)
+    first_entries = offsets_of(counts)
+    entries = first_entries[owners] + places
+    order = np.lexsort((terms, entries))
+    return first_entries, terms[order], entries[order], impacts[order]
 
 
 def _match(broadcast: Broadcast, rules: LeakRules, texts: pa.Array) -> pa.Array:
-    """The items that each document's passages retrieve, and how many of their words it has."""
+    """The items that each document retrieves, their scores, and how many of their words it has."""
     index, items = BlockMaxIndex(*broadcast.value[0]), _Items(*broadcast.value[1])
-    words = letter_words(texts).hashes()
-    passage_rows, queries = _passage_queries(words, index.terms, rules.segment_words)
-    best: dict[tuple[int, int], float] = {}
-    for hits in index.search(queries, rules.min_score):
-        pairs = zip(passage_rows[hits.queries].tolist(), items.of_entry[hits.entries].tolist())
-        for pair, score in zip(pairs, hits.scores.tolist()):
-            best[pair] = max(score, best.get(pair, 0))
+    segments, words = _Segments(*broadcast.value[2]), letter_words(texts).hashes()
+    retrieved: set[tuple[int, int]] = set()
+    for hits in index.search(_queries(words, items, index.terms), _LEAK_SCORE):
+        retrieved.update(zip(hits.queries.tolist(), items.of_entry[hits.entries].tolist()))
 
     @cache
     def shingles_of(row: int, size: int) -> np.ndarray:
         return np.sort(_shingles(words.row(row), size))
 
-    item_words, counts = Ragged(items.words, items.word_offsets), []
-    best = dict(sorted(best.items()))
-    for row, item in best:
+    @cache
+    def passages_of(row: int) -> tuple[np.ndarray, np.ndarray]:
+        return _passage_terms(words.row(row), rules.segment_words)
+
+    item_words, counts, scores = Ragged(items.words, items.word_offsets), [], []
+    for row, item in sorted(retrieved):
         size = min(rules.shingle_words, len(item_words.row(item)))
         shared = find(shingles_of(row, size), _shingles(item_words.row(item), size)) >= 0
         found = np.convolve(shared, np.ones(size)) > 0
         question, answer = np.split(found, [items.question_words[item]])
         counts.append((row, item, len(question), question.sum(), len(answer), answer.sum()))
+        scores.append(_best_score(*passages_of(row), segments, item))
     rows, matched, *overlaps = np.array(counts, np.int64).reshape(-1, 6).T
     matches = pa.StructArray.from_arrays(
-        [items.ids.take(matched), np.fromiter(best.values(), float), *overlaps],
+        [items.ids.take(matched), np.array(scores, float), *overlaps],
         ["item_id", "score", *(f"{part}_{kind}" for part in _PARTS for kind in ("words", "found"))],
     )
     return Ragged(matches, np.searchsorted(rows, np.arange(len(texts) + 1))).to_lists()
 
 
-def _passage_queries(words: Ragged, terms: np.ndarray, stride: int) -> tuple[np.ndarray, Ragged]:
-    """The row of each passage, and the distinct indexed terms in it."""
-    passages = sliding_windows(words.offsets, 2 * stride, stride)
-    term_of = find(terms, words.values)
-    indexed = np.flatnonzero(term_of >= 0)
-    first, last = np.searchsorted(indexed, [passages.starts, passages.starts + passages.lengths])
-    bases = np.arange(len(first) + 1) * len(terms)
-    pairs = np.repeat(bases[:-1], last - first) + term_of[indexed][ranges(first, last - first)]
-    pairs.sort()
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    return passages.owners, Ragged(pairs % len(terms), np.searchsorted(pairs, bases))
+def _queries(words: Ragged, items: _Items, terms: np.ndarray) -> Ragged:
+    """Each document's distinct terms that can count as found: those within any item's shingle."""
+    shared = np.zeros(len(words.values), bool)
+    for size in items.shingle_sizes:
+        starts = np.flatnonzero(find(items.shingles, _shingles(words.values, size)) >= 0)
+        for step in range(size):
+            shared[starts + step] = True
+    places = np.flatnonzero(shared)
+    rows = np.searchsorted(words.offsets, places, "right") - 1
+    term_of = find(terms, words.values[places])
+    pairs = np.unique((rows * len(terms) + term_of)[term_of >= 0])
+    bases = np.arange(len(words.offsets)) * len(terms)
+    return Ragged(pairs % len(terms), np.searchsorted(pairs, bases))
+
+
+def _passage_terms(words: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """A document's terms, sorted, once for each passage that has them, and those passages."""
+    _, starts, lengths = sliding_windows(offsets_of([len(words)]), 2 * stride, stride)
+    terms, passages = words[ranges(starts, lengths)], owners_of(offsets_of(lengths))
+    order = np.argsort(terms, kind="stable")
+    terms, passages = terms[order], passages[order]
+    distinct = np.append(True, (terms[1:] != terms[:-1]) | (passages[1:] != passages[:-1]))
+    return terms[distinct], passages[distinct]
+
+
+def _best_score(terms: np.ndarray, passages: np.ndarray, segments: _Segments, item: int) -> float:
+    """The highest score of any passage of a document for any segment of an item."""
+    best = 0.0
+    for segment in range(*segments.item_offsets[item : item + 2]):
+        own = slice(*segments.segment_offsets[segment : segment + 2])
+        first = np.searchsorted(terms, segments.terms[own])
+        counts = np.searchsorted(terms, segments.terms[own], "right") - first
+        impacts = np.repeat(segments.impacts[own], counts)
+        best = max(best, np.bincount(passages[ranges(first, counts)], impacts, 1).max())
+    return best
 
 
 def _shingles(words: np.ndarray, size: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Quoted test items are found, and block-max WAND skips nothing that exhaustive scoring finds."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -26,6 +27,20 @@ def quoting(*quoted: str, after_words: int = 100) -> str:
     return " ".join([prose("before", after_words), *quoted, prose("after", 70)])
 
 
+def leak_in(text: str, question: str, answer: str) -> str:
+    """What the default rules make of one document and one item, without any index."""
+    parts = {"question": question.split(), "answer": answer.split()}
+    words = parts["question"] + parts["answer"]
+    size, found = min(5, len(words)), np.zeros(len(words))
+    for start in range(len(words) - size + 1):
+        if f" {' '.join(words[start : start + size])} " in f" {text} ":
+            found[start : start + size] = 1
+    shares = zip(parts, np.split(found, [len(parts["question"])]))
+    enough = {part: share.mean() >= 0.7 for part, share in shares if len(share)}
+    telling = (part for part in enough if all(enough.values()) or len(parts[part]) >= 8)
+    return "+".join(part for part in telling if enough[part])
+
+
 @pytest.mark.parametrize("threshold", [0.1, 0.5, 0.9])
 def test_the_index_finds_exactly_what_exhaustive_scoring_does(threshold):
     rng = np.random.default_rng(0)
@@ -64,6 +79,41 @@ def test_questions_and_answers_are_verified_apart(spark):
     ]
 
 
+def test_a_part_leaks_however_little_of_its_item_it_is(spark):
+    items = [*ITEMS, (30, prose("short question", 8), prose("long answer", 200))]
+    texts = [quoting(ITEMS[0][2]), quoting(items[30][1]), quoting()]
+    docs = docs_of(spark, list(enumerate(texts)))
+    leaks = find_leaks(docs, items_of(spark, items)).collect()
+    assert sorted((row.doc_id, row.item_id, row.leak) for row in leaks) == [
+        (0, 0, "answer"),
+        (1, 30, "question"),
+    ]
+    assert all(0 < row.score < 0.5 for row in leaks)
+    assert drop_contaminated(docs, items_of(spark, items)).collect() == [(2, texts[2])]
+
+
+def test_leaks_match_a_verification_of_all_pairs(spark):
+    chance, items, texts = random.Random(0), [], []
+    lengths = [(q, a) for q in (0, 3, 7, 8, 10, 40, 150) for a in (0, 4, 8, 20, 90) if q + a]
+    for n, (question, answer) in enumerate(lengths):
+        items.append((n, prose(f"question {n}", question), prose(f"answer {n}", answer)))
+    # Seven words in ten are enough to leak, even those that many items share and that weigh least.
+    stem = prose("stem", 7)
+    items += [(n, f"{stem} {prose(n, 3)}", prose(f"answer {n}", 12)) for n in range(100, 130)]
+    items.append((200, f"{'la ' * 7}{prose('refrain', 3)}", prose("verse", 30)))
+    for _, question, answer in items:
+        for words in (question.split(), answer.split(), f"{question} {answer}".split()):
+            half, kept = len(words) // 2, round(len(words) * chance.uniform(0.6, 0.9))
+            texts += [quoting(*words), " ".join(words[:kept])]
+            texts.append(quoting(*words[:half], prose("digression", 300), *words[half:]))
+    docs = list(enumerate(texts))
+    verdicts = ((n, item, leak_in(text, *parts)) for n, text in docs for item, *parts in items)
+    expected = [verdict for verdict in verdicts if verdict[2]]
+    leaks = find_leaks(docs_of(spark, docs), items_of(spark, items), index_words=2000)
+    assert {leak for _, _, leak in expected} == {"question", "answer", "question+answer"}
+    assert bag(leaks["doc_id", "item_id", "leak"]) == bag(expected)
+
+
 def test_the_score_is_bm25_relative_to_the_item_itself(spark):
     bags = [Counter(f"{question[:-1]} {answer}".split()) for _, question, answer in ITEMS]
 
