@@ -15,9 +15,9 @@ from starload.operators.components import connected_groups
 from starload.operators.frames import union_all, union_labelled
 from starload.operators.joins import lookup
 from starload.operators.linkage import with_match_probability
-from starload.operators.ordering import top_per_group
 from starload.operators.similarity import near_pairs
 from starload.scratch import checkpoint, materialise
+from starload.session import shuffle_partitions
 
 # A pair is of one of four kinds: two spellings of an id, an id and a typing error in it, a business
 # and the new id that it carried on under, or two unrelated businesses. These are the expected rates
@@ -52,6 +52,8 @@ _STRAY_FACTOR = 5
 _ADJOINING_DAYS = 180
 # Sales dated before this carry a filler date.
 _EARLIEST_SALE = "1901-01-01"
+# A block that stays crowded is cut into tiles of about this size. It changes no result.
+_TILE_RECORDS = 128
 
 
 def dealer_masters(
@@ -142,7 +144,7 @@ def _candidates(blocks: DataFrame, evidence: DataFrame, crowd: int) -> DataFrame
 
     A crowded block is divided by what different ids of one business also share: first a branch,
     then a time of handing over or all but one character of the id. Records that still crowd
-    together are alike in all of these, and each is compared with the `crowd` largest of them.
+    together are alike in all of these, and are all compared, however many they are.
     """
     branches = evidence.select("dealer_id", F.col("branch").alias("part")).dropna().distinct()
     divisions = [
@@ -159,8 +161,7 @@ def _candidates(blocks: DataFrame, evidence: DataFrame, crowd: int) -> DataFrame
         pairs.append(_pairs(roomy, roomy))
         divided = divide(sized.where(F.col("count") > crowd))
         blocks = divided.withColumn("block", F.xxhash64("block", "part")).select(blocks.columns)
-    blocks = materialise(blocks.distinct())
-    pairs.append(_pairs(blocks, top_per_group(blocks, ["block"], ["is_guest", "record"], crowd)))
+    pairs.append(_pairs(*_tiled(materialise(blocks.distinct()))))
     return (
         union_all(pairs)
         .groupBy("dealer_id", "leader_id")
@@ -183,6 +184,22 @@ def _id_and_period_keys() -> Column:
     return F.array_compact(F.concat(shortened, F.array(_id_number("dealer_id"), *slots)))
 
 
+def _tiled(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two sides, with a block for each pair of a block's tiles, so that many tasks share it."""
+    sizes = blocks.groupBy("block").count().where("count > 1")
+    tiles = F.ceil(F.col("count") / _TILE_RECORDS)
+    tiled = materialise(lookup(blocks, sizes, ["block"], "inner")).select(
+        "*",
+        F.pmod(F.xxhash64("dealer_id"), tiles).alias("own"),
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
+    )
+    members = tiled.withColumn("block", F.xxhash64("block", "own", "other"))
+    others = tiled.withColumn("block", F.xxhash64("block", "other", "own"))
+    # Few rows make many pairs: going by their size, Spark would join them in a single task.
+    tasks = shuffle_partitions(blocks.sparkSession)
+    return members.repartition(tasks, "block"), others.repartition(tasks, "block").hint("merge")
+
+
 def _pairs(members: DataFrame, others: DataFrame) -> DataFrame:
     """Each member with those of the others in its block that are no guests there."""
     hosts = others.where("NOT is_guest").selectExpr("block", "record AS host")

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
@@ -119,6 +119,31 @@ def test_a_larger_namesake_neither_hides_a_match_nor_swallows_it(spark):
     assert masters_of(spark, sales) == {"DLR01": "DLR01", "DLR77": "DLR01", "DLR50": "DLR50"}
 
 
+def test_a_small_dealer_finds_its_successor_among_many_larger_namesakes(spark):
+    def selling(dealer_id, *months):
+        columns = {"dealer_id": dealer_id, "dealer_name": "Ames Motors", "branch_id": "BR01"}
+        return [sale(**columns, sale_year=year, sale_month=month) for year, month in months]
+
+    large = [f"DLR{number}" for number in random.Random(0).sample(range(10**5, 10**6), 20)]
+    sales = selling("OLD7", (2020, 1), (2022, 1), (2024, 11)) + selling("NEW42", (2024, 12))
+    for own in large:
+        sales += trading(own, "Ames Motors", f"BR{own[3:]}", range(2012, 2025))
+        sales += selling(own, (2024, 12))
+    expected = {own: own for own in large} | {"OLD7": "OLD7", "NEW42": "OLD7"}
+    assert masters_of(spark, sales) == expected
+
+
+def test_records_that_stay_crowded_are_all_compared_across_tiles(spark, monkeypatch):
+    ids = [f"DLR{number}" for number in random.Random(1).sample(range(10**5, 10**6), 150)]
+    sales = [row for own in ids[:140] for row in trading(own, "Ames Motors", "BR01", [2020])]
+    sales += [row for own in ids[140:] for row in trading(own, "Ames Motrs", "BR01", [2020])]
+    compared, compare = [], matching._compare
+    monkeypatch.setattr(matching, "_compare", lambda *args: compared.extend(args) or compare(*args))
+
+    masters_of(spark, sales)
+    assert bag(compared[0]["leader_id", "dealer_id"]) == bag(combinations(sorted(ids), 2))
+
+
 def test_planted_records_are_found_among_namesakes_without_comparing_all(spark, monkeypatch):
     chance, sales, truth = random.Random(0), [], {}
     for n, number in enumerate(chance.sample(range(10**5, 10**6), 400)):
