@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from starload.session import shuffle_partitions
 
 _WRITERS_PER_PARTITION = 8
+_FILES_PER_TASK = 16
 
 
 def local_frame(
@@ -73,6 +74,16 @@ def arranged_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
     return salted.hint("rebalance", partition_by, "_writer").drop("_writer")
 
 
+def arranged_if_scattered(rows: DataFrame, partition_by: str, source: DataFrame) -> DataFrame:
+    """`arranged_for_writing`, unless the tasks that read the rows' `source` would write few files.
+
+    Rows that come in order of time, or from the table's own partitions, are thus spared a shuffle.
+    """
+    files = source.select(F.spark_partition_id().alias("_task"), partition_by).distinct()
+    per_task = files.groupBy("_task").count().agg(F.avg("count")).first()[0] or 0
+    return arranged_for_writing(rows, partition_by) if per_task > _FILES_PER_TASK else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several jobs read them. Lost blocks are recomputed.

@@ -7,9 +7,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.frames import arranged_for_writing, local_frame
+from starload.operators.frames import arranged_for_writing, arranged_if_scattered, local_frame
 from starload.operators.joins import lookup
 from starload.operators.merge import upsert
+from starload.operators.prefilter import without_keys
 from starload.sources.tables import VersionedTable
 
 
@@ -25,18 +26,40 @@ def merge_into(
     Of a partitioned table only the partitions that the source touches are read and rewritten, so
     the keys must determine the partition. The source is read more than once, unless `source_keys`
     offers a cheaper frame with its keys and partitions, or `partitions` one with just those. Any
-    further keys in `source_keys` are deleted.
+    further keys in `source_keys` are deleted. Beside `partitions`, it may leave out the keys that
+    the table is known to lack.
     """
     column = table.partition_by
-    source_keys = source if source_keys is None else source_keys
-    partitions = source_keys if partitions is None else partitions
+    if partitions is None:
+        partitions = source if source_keys is None else source_keys
     if not table.exists():
         table.overwrite(arranged_for_writing(source, column) if column else source)
     elif column is None:
         table.overwrite(upsert(table.read(), source, keys, source_keys))
     elif touched := [row[0] for row in partitions.select(column).distinct().collect()]:
-        merged = upsert(table.read().where(F.col(column).isin(touched)), source, keys, source_keys)
-        table.overwrite_partitions(arranged_for_writing(merged, column), covering=touched)
+        _merge_partitions(table, source, keys, source_keys, touched)
+
+
+def _merge_partitions(
+    table: VersionedTable,
+    source: DataFrame,
+    keys: Sequence[str],
+    source_keys: DataFrame | None,
+    touched: list[str | int],
+) -> None:
+    """Stage the source, whose keys can then be read back, and add the stored rows that stay."""
+    column, stored, held = table.partition_by, table.read(), table.partitions()
+    aligned = stored.where(F.lit(False)).unionByName(source)
+    draft = table.stage(arranged_for_writing(aligned, column), replaces_table=False)
+    if rewritten := [value for value in touched if str(value) in held]:
+        is_rewritten = F.col(column).isin(rewritten)
+        replaced = table.read_draft(draft) if source_keys is None else source_keys
+        if column in replaced.columns:
+            replaced = replaced.where(is_rewritten)
+        stored = stored.where(is_rewritten)
+        kept = without_keys(stored, replaced, keys, column)
+        table.extend(draft, arranged_if_scattered(kept, column, stored))
+    table.publish_partitions(draft, covering=touched)
 
 
 def compact(

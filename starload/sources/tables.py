@@ -28,6 +28,8 @@ _VERSION = "table_version"
 _WHOLE_MARKER = "_PUBLISHED"
 _PARTIAL_MARKER = "_PUBLISHED_PARTITIONS"
 _MARKERS = {_WHOLE_MARKER, _PARTIAL_MARKER}
+# The ids and names of a large table outgrow Parquet's dictionaries, and Snappy packs text poorly.
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}}
 
 # The names in each of some numbered folders.
 Versions = dict[str, set[str]]
@@ -107,10 +109,7 @@ class VersionedTable:
 
     def overwrite_partitions(self, rows: DataFrame, covering: Iterable[str | int] = ()) -> None:
         """Replace the partitions that `rows` has values for, and empty the rest of `covering`."""
-        draft = self.stage(rows, replaces_table=False)
-        for value in set(map(str, covering)) - set(map(_value, self._partitions_in(draft.folder))):
-            self.files.make_folder(f"{draft.folder}/{self.partition_by}={value}")
-        self.publish(draft)
+        self.publish_partitions(self.stage(rows, replaces_table=False), covering)
 
     def overwrite_partition(self, value: str | int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition: an append that is safe to repeat."""
@@ -130,6 +129,11 @@ class VersionedTable:
         schema = StructType(list(rows.schema)).add(self.partition_by, value_type)
         return Draft(folder, schema, replaces_table=False)
 
+    def extend(self, draft: Draft, rows: DataFrame) -> None:
+        """Add rows to a draft that is not published yet."""
+        writer = self._writer(rows.to(draft.schema))
+        writer.save(draft.folder, mode="append", partitionBy=self.partition_by)
+
     def read_draft(self, draft: Draft) -> DataFrame:
         """The staged rows, so that they can be checked before they are published."""
         folders = self._partitions_in(draft.folder) if self.partition_by else [draft.folder]
@@ -141,6 +145,12 @@ class VersionedTable:
         self.files.create_text(f"{draft.folder}/{marker}", draft.schema.json())
         self.register()
 
+    def publish_partitions(self, draft: Draft, covering: Iterable[str | int]) -> None:
+        """Publish the partitions of a draft, and empty the rest of `covering`."""
+        for value in set(map(str, covering)) - set(map(_value, self._partitions_in(draft.folder))):
+            self.files.make_folder(f"{draft.folder}/{self.partition_by}={value}")
+        self.publish(draft)
+
     def register(self) -> None:
         """Bring the catalog in line with storage, as a new session or a restarted job must."""
         if not (self.name and (live := self._live_versions())):
@@ -204,7 +214,8 @@ class VersionedTable:
         return self.files.glob(f"{folder}/{self.partition_by}=*")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**self.options)
+        options = {**_WRITE_OPTIONS.get(self.file_format, {}), **self.options}
+        return rows.write.format(self.file_format).options(**options)
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if self.partition_by and self.partition_by not in schema.names:

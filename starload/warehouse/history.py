@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from starload.model import SALE_IDS
 from starload.operators.frames import union_all
 from starload.operators.history import versions
-from starload.operators.joins import lookup
+from starload.operators.joins import estimated_bytes, lookup
 from starload.operators.ordering import number_rows
+from starload.operators.prefilter import narrowed, split_by_keys
 from starload.scratch import materialise
 from starload.sources.catalog import ensure_schema
 from starload.sources.rewrites import merge_into
@@ -22,13 +23,16 @@ _SALE = (*SALE_IDS, "revenue", "units_sold")
 _DEALER_DATE = ["dealer_id", "date_id"]
 # A version keeps its key for as long as these stay the same.
 _VERSION = ["dealer_id", "dealer_name", "valid_from"]
+# Lists of tokens unfold to many times their stored size, which Spark cannot foresee.
+_LISTED_BYTES_PER_TASK = 2 * 2**20
 
 
 class HistoryStar:
     """A type 2 dealer dimension and its fact, published in the catalog under `schema`.
 
-    Beside them it keeps the delivered sales, and each dealer's name and version on each token. A
-    late row can thus rewrite a dealer's history without the sales of other tokens being read.
+    Beside them it keeps the delivered sales and, per delivery, the list of tokens on which each
+    dealer bore each name. A late row can thus rewrite a dealer's history without the sales of other
+    tokens being read.
     """
 
     def __init__(
@@ -41,7 +45,9 @@ class HistoryStar:
         )
         self.fact = blocks.table(spark, f"{location}/fact_history", f"{schema}.fact_history")
         self._sales = VersionedTable(spark, f"{location}/history_sales", partition_by=DELIVERY)
-        self._dealer_dates = blocks.table(spark, f"{location}/dealer_dates")
+        self._names = VersionedTable(spark, f"{location}/dealer_names", partition_by=DELIVERY)
+        # Where each version starts that the stored facts were keyed by.
+        self._fact_versions = VersionedTable(spark, f"{location}/fact_versions")
         self._loaded = Milestones(spark, f"{location}/_history_loaded")
 
     def read(self) -> DataFrame:
@@ -53,25 +59,39 @@ class HistoryStar:
     def load(self, delivery: int, sales: DataFrame) -> None:
         """Take a delivery into the dimension, then the fact. A repeated one changes nothing."""
         self._ensure_tables()
+        self._absorb(is_retry=True)
         if str(delivery) not in self._sales.partitions():
             rows = clustered(sales.select(*_SALE, "dealer_name"))
             self._sales.overwrite_partition(delivery, rows)
-        if pending := self._sales.partitions(after_version=self._loaded.latest()):
-            stored = self._sales.read()
-            arrived = stored.where(F.col(DELIVERY).isin(*map(int, pending)))
-            dates = self._dates_of_dealers(arrived)
-            changed = _with_valid_version(dates, self._publish_versions(dates))
-            self._publish_facts(stored, arrived, materialise(self.blocks.assign(changed)))
-            self._loaded.record(self._sales.version())
-
-    def _dates_of_dealers(self, arrived: DataFrame) -> DataFrame:
-        """All tokens of the arrived dealers, with the name there and the key that facts have."""
-        stated = arrived.dropna(subset=_DEALER_DATE).withColumn("has_arrived", F.lit(True))
-        dealers = stated.select("dealer_id").distinct()
-        known = self._dealer_dates.read().join(dealers, "dealer_id", "semi")
-        greatest = (F.max(name).alias(name) for name in ("dealer_name", VERSION_KEY, "has_arrived"))
-        dates = union_all([known, stated]).groupBy(*_DEALER_DATE).agg(*greatest)
-        return materialise(dates.withColumnRenamed(VERSION_KEY, "stored_key"))
+            self._absorb(is_retry=False)
+
+    def _absorb(self, is_retry: bool) -> None:
+        """Carry the stored sales that no finished load has covered into the star."""
+        if not (pending := self._sales.partitions(after_version=self._loaded.latest())):
+            return
+        has_arrived = F.col(DELIVERY).isin(*map(int, pending))
+        listed = self._listed_names().withColumn("has_arrived", has_arrived)
+        cores = listed.sparkSession.sparkContext.defaultParallelism
+        tasks = max(estimated_bytes(listed) // _LISTED_BYTES_PER_TASK, cores)
+        # Any further dealer that gets through is given the versions that it has already.
+        names, _ = split_by_keys(listed, listed.where("has_arrived"), ["dealer_id"])
+        keyed = self._publish_versions(_unfolded(names, tasks))
+        changed = _with_valid_version(names, keyed, self._fact_versions.read(), tasks)
+        sales = self._sales.read().withColumn("has_arrived", has_arrived)
+        self._publish_facts(sales, changed, is_retry)
+        # Published last, so that a retry still sees which facts have a stale key.
+        starts = self.dimension.read().select("dealer_id", "valid_from", VERSION_KEY)
+        self._fact_versions.overwrite(starts)
+        self._loaded.record(self._sales.version())
+
+    def _listed_names(self) -> DataFrame:
+        """The `tokens` of each delivery, dealer and name, null included. Each is listed once."""
+        for delivery in map(int, self._sales.partitions().keys() - self._names.partitions().keys()):
+            sales = self._sales.read().where(F.col(DELIVERY) == delivery)
+            named = sales.dropna(subset=_DEALER_DATE).groupBy("dealer_id", "dealer_name")
+            tokens = F.sort_array(F.collect_set("date_id")).alias("tokens")
+            self._names.overwrite_partition(delivery, named.agg(tokens))
+        return self._names.read()
 
     def _publish_versions(self, dates: DataFrame) -> DataFrame:
         """Replace the versions of these dealers in the dimension, and return them."""
@@ -84,17 +104,17 @@ class HistoryStar:
         merge_into(self.dimension, keyed, ["dealer_id"])
         return keyed
 
-    def _publish_facts(self, sales: DataFrame, arrived: DataFrame, changed: DataFrame) -> None:
+    def _publish_facts(self, sales: DataFrame, changed: DataFrame, is_retry: bool) -> None:
         """Rewrite the facts of each dealer and token that has new sales or another version."""
-        touched = union_all(rows.select(_DEALER_DATE) for rows in (arrived, changed))
-        keys = union_all([touched, changed]).groupBy(*_DEALER_DATE).agg(F.max(VERSION_KEY))
-        keys = materialise(self.blocks.assign(keys.toDF(*_DEALER_DATE, VERSION_KEY)))
-        on_touched = on_dates_of(keys, sales).select(*_SALE)
-        facts = lookup(on_touched, keys, _DEALER_DATE, "inner", null_safe=True)
-        merge_into(self.fact, facts, _DEALER_DATE, source_keys=keys)
-        # Published last, so that a retry still sees which facts have a stale key.
-        columns = self._dealer_dates.read().columns
-        merge_into(self._dealer_dates, changed.select(columns), _DEALER_DATE)
+        arrived = sales.where("has_arrived")
+        unkeyed = arrived.where("dealer_id IS NULL OR date_id IS NULL").select(_DEALER_DATE)
+        keys = materialise(self.blocks.assign(union_all([changed, unkeyed.distinct()])))
+        known = keys.where("is_known IS NOT FALSE")
+        earlier = narrowed(on_dates_of(known, sales.where("NOT has_arrived")), known, _DEALER_DATE)
+        touched = arrived.unionByName(earlier).select(*_SALE)
+        facts = lookup(touched, keys.drop("is_known"), _DEALER_DATE, "inner", null_safe=True)
+        # A failed attempt may have published the facts of the new tokens too.
+        merge_into(self.fact, facts, _DEALER_DATE, keys if is_retry else known, partitions=keys)
 
     def _ensure_tables(self) -> None:
         def texts(*names: str) -> str:
@@ -104,17 +124,35 @@ class HistoryStar:
         for table, columns in [
             (self.dimension, [key, texts(*_VERSION, "valid_to")]),
             (self.fact, [texts(*SALE_IDS), "revenue bigint, units_sold int", key, block]),
-            (self._dealer_dates, [texts(*_DEALER_DATE, "dealer_name"), key, block]),
+            (self._fact_versions, [texts("dealer_id", "valid_from"), key]),
         ]:
             table.ensure_exists(StructType.fromDDL(", ".join(columns)))
 
 
-def _with_valid_version(dates: DataFrame, keyed_versions: DataFrame) -> DataFrame:
-    """The dates that have arrived or now fall into another version, with that version's key."""
-    starts = keyed_versions.selectExpr("dealer_id", "valid_from AS date_id", VERSION_KEY)
-    in_order = Window.partitionBy("dealer_id").orderBy("date_id")
+def _unfolded(lists: DataFrame, tasks: int) -> DataFrame:
+    """A row per listed token. Work within a dealer then needs no further shuffle."""
+    by_dealer = lists.repartition(tasks, "dealer_id")
+    return by_dealer.withColumn("date_id", F.explode("tokens")).drop("tokens")
+
+
+def _with_valid_version(
+    names: DataFrame, keyed_versions: DataFrame, stored_versions: DataFrame, tasks: int
+) -> DataFrame:
+    """The dates that have arrived or now fall into another version, with that version's key.
+
+    A dealer's date `is_known` if an earlier delivery had it. Dealers without `names` are left out.
+    """
+    starts = (
+        rows.selectExpr("dealer_id", "array(valid_from) AS tokens", f"{VERSION_KEY} AS {key}")
+        for key, rows in [(VERSION_KEY, keyed_versions), ("stored_key", stored_versions)]
+    )
+    keys, in_order = (VERSION_KEY, "stored_key"), Window.partitionBy("dealer_id").orderBy("date_id")
     return (
-        dates.join(starts, _DEALER_DATE, "left")
-        .withColumn(VERSION_KEY, F.last(VERSION_KEY, ignorenulls=True).over(in_order))
-        .where(f"has_arrived OR {VERSION_KEY} IS DISTINCT FROM stored_key")
+        _unfolded(union_all([names.select("dealer_id", "tokens", "has_arrived"), *starts]), tasks)
+        .withColumn("is_known", ~F.col("has_arrived"))
+        .groupBy(*_DEALER_DATE)
+        .agg(*(F.max(name).alias(name) for name in ("has_arrived", "is_known", *keys)))
+        .withColumns({key: F.last(key, ignorenulls=True).over(in_order) for key in keys})
+        .where(f"has_arrived OR (is_known AND {VERSION_KEY} IS DISTINCT FROM stored_key)")
+        .select(*_DEALER_DATE, VERSION_KEY, "is_known")
     )

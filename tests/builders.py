@@ -1,6 +1,7 @@
 """Building small inputs. All sales, names and files in the tests are made up."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.model import CSV_HEADERS, LANDING_SCHEMA, PRODUCT_HEADER
 from starload.operators.frames import local_frame
+from starload.scratch import materialise
 
 HEADER = ",".join([*CSV_HEADERS.values(), PRODUCT_HEADER])
 
@@ -42,6 +44,20 @@ def sales_of(spark: SparkSession, *sales: dict) -> DataFrame:
     return landing_of(spark, *sales).drop("delivery_no")
 
 
+def noise(characters: int) -> str:
+    """SQL for made-up text that does not compress and differs for every `id`."""
+    digests = f"transform(sequence(1, {characters // 32}), part -> md5(concat(id, '/', part)))"
+    return f"concat_ws('', {digests})"
+
+
+def many_sales(spark: SparkSession, count: int, **changes: str) -> DataFrame:
+    """A stored landing table of ordinary sales, apart from columns given as SQL over their `id`."""
+    columns = {name: F.lit(value) for name, value in _ORDINARY_SALE.items()}
+    columns |= {name: F.expr(sql) for name, sql in changes.items()}
+    typed = (columns[each.name].cast(each.dataType).alias(each.name) for each in LANDING_SCHEMA)
+    return materialise(spark.range(count, numPartitions=2).select(*typed))
+
+
 def write_csv(path: Path, lines: Sequence[str], line_end: str = "\r\n") -> None:
     """Write a delivered file."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -72,3 +88,19 @@ def plan_of(rows: DataFrame) -> str:
     """The physical plan in full."""
     tools = rows.sparkSession._jvm.PythonSQLUtils
     return tools.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The size of the shuffle files that a job leaves in a local session."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disks.localDirs()]
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    before, total = files(), 0
+    job()
+    for path in files() - before:
+        with suppress(FileNotFoundError):
+            total += path.stat().st_size
+    return total

@@ -4,8 +4,9 @@ import pytest
 
 from starload.plans.refreshes import POINT_IN_TIME_FACTS_SQL, fact_point_in_time_load
 from starload.scratch import unique_name
+from starload.sources.watermark import Milestones
 from starload.warehouse.history import VERSION_KEY, HistoryStar
-from tests.builders import files_in, sale, sales_of
+from tests.builders import files_in, many_sales, noise, sale, sales_of, shuffled_bytes
 from tests.comparison import assert_matches_sql, bag
 
 
@@ -44,3 +45,34 @@ def test_loading_by_delivery_equals_one_load_up_to_the_keys(spark, odd_dir):
     assert_matches_sql(facts.drop(VERSION_KEY), POINT_IN_TIME_FACTS_SQL, odd_dir)
     keyed = set(facts.select(VERSION_KEY, "dealer_id", "valid_from").dropna().collect())
     assert len(keyed) == len({row[0] for row in keyed}) == len({row[1:] for row in keyed})
+
+
+def test_a_load_does_not_shuffle_a_name_for_every_earlier_token(spark, tmp_path):
+    dealers, tokens = 200, 100
+    named = many_sales(spark, dealers, dealer_id="id", dealer_name=noise(1024))
+    dates = spark.range(1, tokens + 1).selectExpr("format_string('DT%05d', id) AS date_id")
+    star = HistoryStar(spark, str(tmp_path), unique_name("gold"))
+    star.load(1, named.drop("date_id").crossJoin(dates))
+    later = named.replace("DT00001", "DT00200")
+    assert shuffled_bytes(spark, lambda: star.load(2, later)) < dealers * tokens * 1024 / 10
+    assert bag(star.read().select("valid_from")) == {("DT00001",): dealers * (tokens + 1)}
+
+
+def test_a_load_that_fails_after_its_facts_doubles_none(spark, tmp_path, monkeypatch):
+    def dying(*_):
+        raise OSError("staged failure")
+
+    star = HistoryStar(spark, str(tmp_path), unique_name("gold"))
+    sales = sales_of(spark, sale(), sale(), sale(dealer_id=None))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Milestones, "record", dying)
+        star.load(1, sales)
+    star.load(1, sales)
+    assert bag(star.read().select(VERSION_KEY)) == {(1,): 2, (None,): 1}
+
+
+def test_dealers_that_a_delivery_lacks_keep_their_versions(spark, tmp_path):
+    star = HistoryStar(spark, str(tmp_path), unique_name("gold"))
+    star.load(1, sales_of(spark, sale()))
+    star.load(2, sales_of(spark, sale(dealer_id="DLR02")))
+    assert bag(star.read().select("dealer_id", VERSION_KEY)) == bag([("DLR01", 1), ("DLR02", 2)])
