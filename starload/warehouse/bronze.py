@@ -3,7 +3,7 @@
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.sales import date_block
@@ -181,6 +181,19 @@ class CorrectedBronze(Bronze):
         super().__init__(spark, location)
         self._prefix = f"{blocks.column}_"
         self._block = F.concat(F.lit(self._prefix), date_block(blocks.tokens)).alias(BATCH)
+        # Holds a name `version_delivery` for each delivery applied to each version of the table.
+        self._applied = f"{location}/_applied"
+
+    def delivered_since(self, version: int) -> Column:
+        """Whether a row may have been delivered since a version of the table.
+
+        All rows of a sale come from one delivery, so this holds for all of them or none.
+        """
+        applied = [[*map(int, name.split("_"))] for name in self.table.files.names(self._applied)]
+        if all(base != version for base, _ in applied):
+            return F.isnotnull(DELIVERY)
+        deliveries = {delivery for base, delivery in applied if base >= version}
+        return F.isnotnull(DELIVERY) & F.col(DELIVERY).isin(deliveries)
 
     def adopt(self, sales: DataFrame, mark: DataFrame | None = None) -> None:
         """Start from a copy of an existing bronze table. Corrections need no mark."""
@@ -196,9 +209,12 @@ class CorrectedBronze(Bronze):
         if not all(name.startswith(self._prefix) for name in self.table.partitions()):
             raise ValueError(f"{self.table.location} is not laid out in these blocks")
         arrived = landing.select(*SALE_COLUMNS, DELIVERY, self._block)
-        touched = [row[0] for row in arrived.select(BATCH).distinct().collect()]
+        touched, deliveries = arrived.agg(F.collect_set(BATCH), F.collect_set(DELIVERY)).first()
         if not touched:
             return
+        version = self.table.version()
+        for delivery in deliveries:
+            self.table.files.make_folder(f"{self._applied}/{version}_{delivery}")
         rank = F.coalesce(F.col(DELIVERY).cast("long") * 2, F.lit(-(2**63)))
         stored = self.read().where(F.col(BATCH).isin(touched))
         contest = (

@@ -192,7 +192,8 @@ class Warehouse:
             silver = self._refine(pending)
             changed = silver.where(F.col(BATCH).isin(pending))
             if self.intake == "corrections":
-                self.star.load_corrections(changed, F.isnotnull(DELIVERY))
+                is_new = self.bronze.delivered_since(absorbed)
+                self.star.load_corrections(on_dates_of(changed.where(is_new), changed), is_new)
             else:
                 self.star.load_additions(on_dates_of(changed, silver))
         else:

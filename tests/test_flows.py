@@ -115,3 +115,13 @@ def test_a_withdrawal_undoes_rows_names_and_members(spark, opened, tmp_path, mon
     assert bag(warehouse.star.dimension(DEALER)) == bag([("DLR01", "Cole Cars", 2)])
     warehouse.bronze.append_deliveries(landing)
     assert (warehouse.bronze.read().count(), warehouse.silver.read().count()) == (2, 2)
+
+
+def test_a_correction_merges_only_its_own_sales_into_the_fact(spark, opened, monkeypatch):
+    warehouse = opened(intake="corrections")
+    warehouse.refresh_from(landing_of(spark, sale(), sale(model_id="Alp-M2", dealer_name="Zed")))
+    merged, merge = [], FactTable.merge
+    monkeypatch.setattr(FactTable, "merge", lambda *args: merged.append(args[1]) or merge(*args))
+    warehouse.refresh_from(landing_of(spark, sale(revenue=7, delivery_no=2)))
+    assert [bag(sales.select("revenue")) for sales in merged] == [{(7,): 1}]
+    assert facts_of(warehouse, "dealer_name", "revenue") == bag([("Zed", 7), ("Zed", 100)])
