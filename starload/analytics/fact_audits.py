@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starload.analytics.stacking import for_every_dimension, stacked_keys, stacked_rows
 from starload.model import DATE, FACT_KEYS, SALE_IDS, SALE_NAMES
-from starload.operators.dimensions import DimensionTables, describe_keys
+from starload.operators.dimensions import DimensionTables, describe_keys, resolve_keys
 from starload.operators.frames import union_all, union_labelled
 from starload.operators.merge import preview_merge
 from starload.warehouse.quality import validate
@@ -94,15 +94,26 @@ def _member_figures(facts: DataFrame, dimensions: DimensionTables) -> DataFrame:
     return union_labelled("dimension", members).join(used, ["dimension", "key"], "left")
 
 
-def trusted_sales(described_facts: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Each sale in a cleaned star with its facts and totals, and its valid rows in bronze."""
-    in_star = described_facts.groupBy(*SALE_IDS, *SALE_NAMES).agg(
-        F.count("*").alias("fact_rows"),
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("units_sold").alias("total_units"),
+def trusted_sales(facts: DataFrame, dimensions: DimensionTables, bronze: DataFrame) -> DataFrame:
+    """Each sale in a cleaned star with its facts and totals, and its valid rows in bronze.
+
+    Both sides are counted by surrogate keys and named last, so the star must hold each id once.
+    """
+    in_bronze = resolve_keys(validate(bronze)[0].select(*SALE_IDS), dimensions).select(*FACT_KEYS)
+    in_star = facts.select(*FACT_KEYS, "revenue", "units_sold", F.lit(True).alias("is_fact"))
+    figures = {
+        "fact_rows": F.count("is_fact"),
+        "total_revenue": F.sum("revenue"),
+        "total_units": F.sum("units_sold"),
+        "bronze_rows": F.count_if(F.isnull("is_fact")),
+    }
+    totals = (
+        in_star.unionByName(in_bronze.dropna(), allowMissingColumns=True)
+        .groupBy(*FACT_KEYS)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .where("fact_rows > 0")
     )
-    in_bronze = validate(bronze)[0].groupBy(*SALE_IDS).agg(F.count("*").alias("bronze_rows"))
-    return in_star.join(in_bronze, list(SALE_IDS), "left").fillna({"bronze_rows": 0})
+    return describe_keys(totals, dimensions, facts).select(*SALE_IDS, *SALE_NAMES, *figures)
 
 
 def grain_duplicates(facts: DataFrame) -> DataFrame:

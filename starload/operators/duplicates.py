@@ -1,6 +1,6 @@
 """Finding, removing and counting equal rows. Null equals null throughout.
 
-Everything here is an aggregation rather than a join or a window, so the copies of a row collapse
+Rows are compared by aggregation rather than by a join or a window, so the copies of a row collapse
 before the shuffle however many there are.
 """
 
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.frames import sorted_aggregate, spread_out
+from starload.operators.joins import is_small
+from starload.operators.prefilter import split_by_keys
+from starload.scratch import materialise
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -21,20 +24,30 @@ def latest_version(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return groups.select(*keys, "latest.*", "versions")
 
 
+def split_repeated(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal another one in these columns, and those that certainly do not.
+
+    Only a hash of each row is shuffled, so that only the first part has to be compared in full.
+    """
+    if is_small(rows):
+        return rows, rows.where(F.lit(False))
+    hashed = rows.withColumn("_row_hash", F.xxhash64(*columns))
+    repeated = materialise(hashed.groupBy("_row_hash").count().where("count > 1").drop("count"))
+    suspects, single = split_by_keys(hashed, repeated, ["_row_hash"])
+    return suspects.drop("_row_hash"), single.drop("_row_hash")
+
+
 def count_copies(offered: DataFrame, held: DataFrame) -> DataFrame:
     """Each distinct row of either side, with how often it is `offered` and `held`."""
-    columns = offered.columns
-    both = offered.withColumn("is_offered", F.lit(True)).unionByName(
-        held.select(*columns, F.lit(False).alias("is_offered"))
-    )
-    return both.groupBy(*columns).agg(
-        F.expr("count_if(is_offered) AS offered"), F.expr("count_if(NOT is_offered) AS held")
-    )
+    return _counted(_both_sides(offered, held), offered.columns)
 
 
 def unseen_rows(offered: DataFrame, held: DataFrame) -> DataFrame:
     """One copy of every offered row that is not held."""
-    return count_copies(offered, held).where("held = 0").drop("offered", "held")
+    columns = offered.columns
+    suspects, single = split_repeated(_both_sides(offered, held), columns)
+    unseen = _counted(suspects, columns).where("held = 0").drop("offered", "held")
+    return unseen.unionByName(single.where("is_offered").drop("is_offered"))
 
 
 def missing_copies(offered: DataFrame, held: DataFrame) -> DataFrame:
@@ -48,3 +61,15 @@ def missing_copies(offered: DataFrame, held: DataFrame) -> DataFrame:
     lacking = count_copies(offered, held).where("offered > held")
     chunks = spread_out(lacking.withColumn("first_copy", F.explode(first_copies)))
     return chunks.withColumn("copy", F.explode(copies)).select(offered.columns)
+
+
+def _both_sides(offered: DataFrame, held: DataFrame) -> DataFrame:
+    return offered.withColumn("is_offered", F.lit(True)).unionByName(
+        held.select(*offered.columns, F.lit(False).alias("is_offered"))
+    )
+
+
+def _counted(both: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return both.groupBy(*columns).agg(
+        F.expr("count_if(is_offered) AS offered"), F.expr("count_if(NOT is_offered) AS held")
+    )

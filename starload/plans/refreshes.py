@@ -108,7 +108,8 @@ def warehouse_trusted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     is_newest = F.col(DELIVERY) == F.lit(landing.agg(F.max(DELIVERY)).first()[0])
     for arrived in (~is_newest, is_newest):
         warehouse.refresh_from(landing.where(arrived))
-    return fact_audits.trusted_sales(warehouse.star.described_facts(), warehouse.bronze.read())
+    star = warehouse.star
+    return fact_audits.trusted_sales(star.fact.read(), star.dimensions(), warehouse.bronze.read())
 
 
 def warehouse_delivery_withdrawal(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.sales import model_category, revenue_per_unit
 from starload.model import CSV_HEADERS, SALE_COLUMNS
+from starload.operators.duplicates import split_repeated
 from starload.operators.frames import sorted_aggregate
 from starload.session import run_together
 from starload.sources.tables import VersionedTable
@@ -87,10 +88,12 @@ def distinct_valid(sales: DataFrame, held: DataFrame | None) -> tuple[DataFrame,
     if held is not None:
         rivals = on_dates_of(cleaned(sales), held).withColumn("is_held", F.lit(True))
         candidates = candidates.union(rivals.select(candidates.columns))
+    suspects, single = split_repeated(candidates, SALE_COLUMNS)
     copies = sorted_aggregate(
-        candidates, SALE_COLUMNS, F.min(BATCH).alias(BATCH), F.max("is_held").alias("is_held")
+        suspects, SALE_COLUMNS, F.min(BATCH).alias(BATCH), F.max("is_held").alias("is_held")
     )
-    return copies.where("NOT is_held").drop("is_held"), rejected
+    distinct = copies.unionByName(single.select(copies.columns))
+    return distinct.where("NOT is_held").drop("is_held"), rejected
 
 
 def export_text(silver: DataFrame, export: VersionedTable) -> None:

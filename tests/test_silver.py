@@ -2,8 +2,9 @@
 
 from starload.sources.tables import VersionedTable
 from starload.warehouse import silver
+from starload.warehouse.bronze import Bronze
 from starload.warehouse.quality import validate
-from tests.builders import sale, sales_of
+from tests.builders import many_sales, noise, sale, sales_of, shuffled_bytes
 from tests.comparison import bag
 
 
@@ -34,3 +35,18 @@ def test_clean_silver_accounts_for_every_row(spark, tmp_path):
     account = silver.build_clean(bronze, table, quarantine)
     assert account == silver.RowAccount(kept=2, duplicates=1, rejected=2)
     assert (table.read().count(), quarantine.read().count()) == (2, 2)
+
+
+def test_only_sales_that_may_have_a_copy_are_shuffled(spark, without_broadcasts, tmp_path):
+    landed = many_sales(spark, 2000, revenue="id", dealer_name=noise(1024))
+    repeated = landed.where("revenue < 10")
+    landed = landed.union(repeated).union(repeated.replace("BR01", " BR01"))
+    bronze, table = Bronze(spark, str(tmp_path)), VersionedTable(spark, str(tmp_path / "silver"))
+
+    def refine():
+        table.overwrite(silver.distinct_valid(bronze.read(), None)[0])
+
+    assert shuffled_bytes(spark, lambda: bronze.insert_new_only(landed)) < 2000 * 1024 / 4
+    assert shuffled_bytes(spark, refine) < 2000 * 1024 / 4
+    assert bronze.read().count() == 2010
+    assert bag(table.read().select("revenue")) == bag(zip(range(2000)))
