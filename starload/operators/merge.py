@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.duplicates import count_copies
-from starload.operators.joins import lookup
+from starload.operators.joins import is_small, lookup
+from starload.operators.prefilter import sifted, without_keys
 from starload.scratch import materialise
 
 
@@ -27,26 +28,36 @@ def upsert(
     """
     if require_unique and (repeated := source.groupBy(*keys).count().where("count > 1").first()):
         raise ValueError(f"The source of the merge repeats a key: {repeated.asDict()}")
-    replaced = (source if source_keys is None else source_keys).select(*keys).distinct()
-    kept = lookup(target, replaced, keys, "anti", null_safe=True)
+    kept = without_keys(target, source if source_keys is None else source_keys, keys)
     return kept.unionByName(source)
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def latest_rows(
+    rows: DataFrame, keys: Sequence[str], version: str, partition_by: str | None = None
+) -> DataFrame:
     """Of each key, all rows that have its greatest `version`: the source for an upsert.
 
-    Only the keys that have several versions are joined back, and they are usually few.
+    Only the keys that have several versions are joined back, and only to the rows that may have
+    lost; no other row is shuffled whole. `partition_by` is as for `sifted`.
     """
     contested = materialise(
         rows.groupBy(*keys)
         .agg(F.min(version).alias("_earliest"), F.max(version).alias("_latest"))
         .where("_earliest < _latest")
     )
-    return (
-        lookup(rows, contested, keys, null_safe=True)
-        .where(F.isnull("_latest") | (F.col(version) == F.col("_latest")))
-        .drop("_earliest", "_latest")
-    )
+
+    def winners(suspects: DataFrame) -> DataFrame:
+        return (
+            lookup(suspects, contested, keys, null_safe=True)
+            .where(F.isnull("_latest") | (F.col(version) == F.col("_latest")))
+            .drop("_earliest", "_latest")
+        )
+
+    if is_small(contested):
+        return winners(rows)
+    cannot_lose = F.col(version).eqNullSafe(contested.agg(F.max("_latest")).first()[0])
+    others = sifted(rows.where(~cannot_lose), contested, keys, winners, partition_by)
+    return rows.where(cannot_lose).unionByName(others)
 
 
 def with_merge_outcome(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starload.functions.sales import date_block
 from starload.model import FIRST_MARK, SALE_COLUMNS, SALE_IDS, SALE_SCHEMA
 from starload.operators.duplicates import missing_copies, unseen_rows
-from starload.operators.frames import arranged_for_writing, local_frame
+from starload.operators.frames import arranged_if_scattered, local_frame
 from starload.operators.merge import latest_rows
 from starload.scratch import unique_name
 from starload.sources.database import DatabaseTable
@@ -199,7 +199,7 @@ class CorrectedBronze(Bronze):
         """Start from a copy of an existing bronze table. Corrections need no mark."""
         undelivered = F.lit(None).cast("int").alias(DELIVERY)
         rows = sales.select(*SALE_COLUMNS, undelivered, self._block)
-        self.table.overwrite(clustered(arranged_for_writing(rows, BATCH)))
+        self.table.overwrite(clustered(arranged_if_scattered(rows, BATCH, rows)))
 
     def apply(self, landing: DataFrame) -> None:
         """Give each landed sale the rows of the latest delivery, stored or landed, that holds it.
@@ -222,8 +222,8 @@ class CorrectedBronze(Bronze):
             .unionByName(stored.withColumn("is_landed", F.lit(0)), allowMissingColumns=True)
             .withColumn("rank", rank + F.col("is_landed"))
         )
-        current = latest_rows(contest, SALE_IDS, "rank").select(arrived.columns)
-        self.table.overwrite_partitions(clustered(arranged_for_writing(current, BATCH)))
+        current = latest_rows(contest, SALE_IDS, "rank", BATCH).select(arrived.columns)
+        self.table.overwrite_partitions(clustered(arranged_if_scattered(current, BATCH, contest)))
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES, *copies: VersionedTable) -> None:
         """Nothing is to be done, since every correction rewrites whole blocks."""

@@ -8,8 +8,19 @@ from starload.plans.bronze import bronze_compaction
 from starload.sources.datasets import DataFolder
 from starload.sources.tables import VersionedTable
 from starload.warehouse.bronze import Batch, Bronze, CorrectedBronze
-from starload.warehouse.layout import clustered, on_dates_of
-from tests.builders import failing, files_in, landing_of, plan_of, sale, sales_of, spoil_pages
+from starload.warehouse.layout import DateBlocks, clustered, on_dates_of
+from tests.builders import (
+    failing,
+    files_in,
+    landing_of,
+    many_sales,
+    noise,
+    plan_of,
+    sale,
+    sales_of,
+    shuffled_bytes,
+    spoil_pages,
+)
 from tests.comparison import assert_matches_sql, bag
 
 
@@ -144,3 +155,19 @@ def test_compaction_waits_for_an_interrupted_load(spark, bronze):
     bronze.copy_above_mark(dated(spark, "DT00001"))
     with pytest.raises(RuntimeError, match="run it again first"):
         bronze.compact()
+
+
+def test_corrections_shuffle_only_the_sales_that_may_lose(spark, without_broadcasts, tmp_path):
+    stored = many_sales(spark, 2000, dealer_id="nullif(id, 1990)", dealer_name=noise(1024))
+    landed = many_sales(spark, 2000, dealer_id="nullif(id + 1980, 1990)", dealer_name=noise(1024))
+    bronze = CorrectedBronze(spark, str(tmp_path))
+    assert shuffled_bytes(spark, lambda: bronze.adopt(stored)) < 2000 * 1024 / 4
+    assert shuffled_bytes(spark, lambda: bronze.apply(landed)) < 2000 * 1024 / 4
+    assert bag(bronze.read().select("delivery_no")) == {(None,): 1980, (1,): 2000}
+
+
+def test_sales_in_no_order_of_time_are_still_gathered_into_few_files(spark, tmp_path):
+    sales = many_sales(spark, 4000, revenue="id", date_id="format_string('DT%05d', id % 20)")
+    bronze = CorrectedBronze(spark, str(tmp_path), DateBlocks(1))
+    bronze.adopt(sales.repartition(16, "revenue"))
+    assert bronze.read().count() == 4000 and len(bronze.read().inputFiles()) <= 20 * 8
