@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.duplicates import latest_version
 from starload.operators.frames import union_all
-from starload.operators.joins import HotKeys, in_one_task_if_small, lookup
+from starload.operators.joins import in_one_task_if_small, lookup, lookup_each
 from starload.operators.ordering import number_rows
 
 
@@ -129,10 +129,8 @@ def with_load_outcome(after: DataFrame, before: DataFrame, dimension: Dimension)
 
 def resolve_keys(rows: DataFrame, tables: DimensionTables) -> DataFrame:
     """Add each dimension's surrogate key. A null or unknown id gives null; no row is lost."""
-    hot_keys = HotKeys(rows, *([dimension.natural_key] for dimension in tables))
-    for dimension, table in tables.items():
-        rows = lookup(rows, key_map(table, dimension), [dimension.natural_key], key_source=hot_keys)
-    return rows
+    maps = {each.natural_key: key_map(table, each) for each, table in tables.items()}
+    return lookup_each(rows, maps)
 
 
 def describe_keys(
@@ -142,12 +140,8 @@ def describe_keys(
 
     `key_source` is as for `lookup`.
     """
-    keys = ([dimension.surrogate_key] for dimension in tables)
-    hot_keys = HotKeys(facts if key_source is None else key_source, *keys)
-    for dimension, table in tables.items():
-        members = table.select(*dimension.columns)
-        facts = lookup(facts, members, [dimension.surrogate_key], key_source=hot_keys)
-    return facts
+    members = {each.surrogate_key: table.select(*each.columns) for each, table in tables.items()}
+    return lookup_each(facts, members, key_source)
 
 
 def surviving_keys(table: DataFrame, dimension: Dimension) -> DataFrame:

@@ -1,7 +1,7 @@
 """A many-to-one join that stays balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,6 +14,10 @@ from starload.session import shuffle_partitions
 _SALTED_KEYS = 64
 _SKETCH_COUNTERS = 4096
 _SALT = "_salt"
+_CELL = "_cell"
+_ROWS_PER_CELL = 2_000_000
+# About what a value takes in a Parquet file, to weigh a number of rows against a table's size.
+_STORED_BYTES_PER_VALUE = 2
 
 
 class HotKeys:
@@ -23,6 +27,11 @@ class HotKeys:
         self.rows = rows
         self._keys = [tuple(columns) for columns in keys]
 
+    @property
+    def row_count(self) -> int:
+        """The number of rows in the frame."""
+        return self._sketches[0]
+
     def salt_count(self, keys: Sequence[str]) -> Column:
         """Over how many tasks a key's rows must be spread for each task to get a fair share."""
         total, *sketches = self._sketches
@@ -61,9 +70,7 @@ def lookup(
     `key_source` is a frame with the same key values as `rows` that is cheaper to scan, or the
     `HotKeys` that a chain of lookups shares. With `null_safe`, null matches null.
     """
-    # Equal numbers of different types have different hashes, and so would get different salts.
-    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
-        raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
+    _require_same_types(rows, table, keys)
     if not isinstance(key_source, HotKeys):
         key_source = HotKeys(rows if key_source is None else key_source, keys)
     if is_small(table) or is_small(key_source.rows):
@@ -76,6 +83,32 @@ def lookup(
     return _join(rows, table, [_SALT, *keys], how, null_safe).drop(_SALT)
 
 
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], key_source: DataFrame | None = None
+) -> DataFrame:
+    """A left `lookup` in each of several tables, given by the name of their key column.
+
+    Two tables that are too large to broadcast share one shuffle of the rows, if copying them to
+    several tasks costs less than a second one.
+    """
+    hot_keys = HotKeys(rows if key_source is None else key_source, *([key] for key in tables))
+    large = [key for key, table in tables.items() if not is_small(table)]
+    joined, paired = rows, {}
+    if len(large) > 1 and not is_small(hot_keys.rows):
+        sizes = sorted((estimated_bytes(tables[key]), key) for key in large)[-2:]
+        cells = max(shuffle_partitions(rows.sparkSession), hot_keys.row_count / _ROWS_PER_CELL)
+        side = math.ceil(math.sqrt(cells))
+        row_bytes = hot_keys.row_count * len(rows.columns) * _STORED_BYTES_PER_VALUE
+        if (side - 1) * sum(size for size, _ in sizes) < row_bytes:
+            paired = {key: tables[key] for _, key in sizes}
+            joined = _join_on_grid(rows, paired, hot_keys, side)
+    for key, table in tables.items():
+        if key not in paired:
+            joined = lookup(joined, table, [key], key_source=hot_keys)
+    added = (name for key, table in tables.items() for name in table.columns if name != key)
+    return joined.select(*rows.columns, *added) if paired else joined
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a frame's size; for a stored table, that of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -91,6 +124,38 @@ def in_one_task_if_small(table: DataFrame) -> DataFrame:
     return table.coalesce(1) if is_small(table) else table
 
 
+def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    # Equal numbers of different types have different hashes, and so would get different salts.
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
+
+
+def _join_on_grid(
+    rows: DataFrame, tables: Mapping[str, DataFrame], hot_keys: HotKeys, side: int
+) -> DataFrame:
+    """Left-join two tables on a square of tasks, in which each key chooses one coordinate.
+
+    A row goes to one cell, and a table's row to all cells along its line. Hot keys take several
+    lines. See Afrati and Ullman, "Optimizing joins in a map-reduce environment" (2010).
+    """
+    cell, placed = F.lit(0), {}
+    for (key, table), (step, across) in zip(tables.items(), [(side, 1), (1, side)]):
+        _require_same_types(rows, table, [key])
+        first_line = F.pmod(F.xxhash64(F.lit(key), key), F.lit(side))
+        lines = F.least(hot_keys.salt_count([key]), F.lit(side))
+        salt = F.pmod(F.xxhash64(F.lit(key), F.spark_partition_id(), *tables), lines)
+        cell += (first_line + salt) % side * step
+        start = (first_line + F.col(_SALT)) % side * step
+        along = F.sequence(start, start + (side - 1) * across, F.lit(across)).cast("array<int>")
+        salted = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), lines - 1)))
+        placed[key] = salted.withColumn(_CELL, F.explode(along)).drop(_SALT)
+    rows = rows.withColumn(_CELL, cell.cast("int")).repartitionById(side**2, F.col(_CELL))
+    for key, table in placed.items():
+        table = table.repartitionById(side**2, F.col(_CELL))
+        rows = _join(rows, table, [key, _CELL], "left", null_safe=False)
+    return rows.drop(_CELL)
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:

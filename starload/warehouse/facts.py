@@ -62,7 +62,7 @@ class FactTable:
         """
         dates = dimensions[DATE]
         self._sort_in_appended(dates)
-        facts = replaced = build_facts(sales, dimensions)
+        facts, replaced = build_facts(sales, dimensions), None
         tokens = sales.select("date_id")
         if withdrawn is not None:
             replaced = facts.union(build_facts(withdrawn, dimensions))

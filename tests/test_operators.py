@@ -8,6 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from starload.operators.dimensions import Dimension, describe_keys, resolve_keys
 from starload.operators.duplicates import missing_copies, unseen_rows
 from starload.operators.frames import local_frame
 from starload.operators.joins import HotKeys, lookup
@@ -15,7 +16,7 @@ from starload.operators.merge import latest_rows, upsert
 from starload.operators.ordering import number_rows, running_totals, top_per_group
 from starload.operators.statistics import exact_median, majority_vote
 from starload.session import setting
-from tests.builders import plan_of
+from tests.builders import noise, plan_of, shuffled_bytes
 from tests.comparison import bag
 
 
@@ -148,3 +149,30 @@ def test_latest_rows_keeps_every_row_of_the_greatest_version(spark):
     versioned = local_frame(spark, rows, "key int, version int, value int")
     latest = latest_rows(versioned, ["key"], "version")
     assert bag(latest) == bag(row for row in rows if row[1] == greatest[row[0]])
+
+
+def two_dimensions(spark):
+    return {
+        Dimension(name, f"{name}_id", f"{name}_key"): spark.range(40).selectExpr(
+            f"id AS {name}_id", f"id AS {name}_key"
+        )
+        for name in "ab"
+    }
+
+
+@pytest.mark.parametrize("join, given", [(resolve_keys, "id"), (describe_keys, "key")])
+def test_two_large_dimensions_share_one_shuffle(spark, without_broadcasts, join, given):
+    first, second = "IF(id % 2 = 0, 7, nullif(id % 47, 0))", "IF(id % 3 = 0, NULL, id % 43)"
+    rows = spark.range(2000).selectExpr(first, second, noise(1024))
+    rows, joined = rows.toDF(f"a_{given}", f"b_{given}", "text"), Counter()
+    moved = shuffled_bytes(spark, lambda: joined.update(bag(join(rows, two_dimensions(spark)))))
+    assert moved < 1.5 * 2000 * 1024
+    assert joined == bag(
+        (*row, *(key if key in range(40) else None for key in row[:2])) for row in rows.collect()
+    )
+
+
+def test_a_hot_pair_of_members_is_spread_over_the_tasks(spark, without_broadcasts, many_tasks):
+    keys = (f"IF(id % 2 = 0, 7, id) AS {name}_key" for name in "ab")
+    facts = spark.range(12_000, numPartitions=40).selectExpr(*keys)
+    assert largest_task_share(describe_keys(facts, two_dimensions(spark))) < 0.25
