@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from starload.operators.frames import spread_out, union_all
 from starload.operators.joins import is_small, lookup
-from starload.scratch import materialise
+from starload.operators.prefilter import narrowed, split_by_keys
+from starload.scratch import checkpoint, materialise
 
 MAX_DISTANCE = 2
 _PARTS_PER_HOLE = 4
@@ -49,7 +50,8 @@ def near_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
 
 def _split_holes(searching: DataFrame) -> DataFrame:
     """Every way to narrow each of the two holes down to one of its parts."""
-    split = spread_out(searching)
+    # The parts are computed several times over, which must not repeat the shuffle.
+    split = checkpoint(spread_out(searching))
     for hole in ("hole_1", "hole_2"):
         first_part = F.col(hole) * _PARTS_PER_HOLE
         split = split.withColumn(
@@ -90,9 +92,15 @@ def _with_buckets(holes: DataFrame, parts: int) -> DataFrame:
 
 
 def _in_shared_buckets(hashed: DataFrame) -> DataFrame:
-    """The rows of buckets that can give a pair, with the number of `anchors` in each."""
+    """The rows of buckets that can give a pair, with the number of `anchors` in each.
+
+    Most rows are alone in their bucket, and of those nothing but the bucket is shuffled.
+    """
+    has_pair = F.expr("count(*) > 1 AND bool_or(is_anchor) AS has_pair")
+    paired = materialise(hashed.groupBy("bucket").agg(has_pair).where("has_pair"))
+    hashed, _ = split_by_keys(hashed, paired, ["bucket"])
     is_uniform = "min(filling_1) = max(filling_1) OR min(filling_2) = max(filling_2)"
-    shared = (
+    shared = materialise(
         hashed.groupBy("bucket")
         .agg(
             F.count_if("is_anchor").alias("anchors"),
@@ -101,7 +109,7 @@ def _in_shared_buckets(hashed: DataFrame) -> DataFrame:
         .where("anchors > 0 AND has_variety")
         .drop("has_variety")
     )
-    return lookup(hashed, shared, ["bucket"], "inner")
+    return lookup(narrowed(hashed, shared, ["bucket"]), shared, ["bucket"], "inner")
 
 
 def _candidates(hashed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from starload.operators.frames import local_frame
 from starload.plans import dealers
 from starload.sources.datasets import DataFolder
 from tests import brute_force
-from tests.builders import sale, sales_of
+from tests.builders import sale, sales_of, shuffled_bytes
 from tests.comparison import bag
 
 
@@ -201,3 +201,12 @@ def test_master_records_gather_the_spellings_of_an_id(spark, medium_dir):
     merged = [d for d, master in master_of.items() if d != master]
     assert sum(master_of[d] == master_of[proper[d]] for d in variants) >= 0.95 * len(variants) > 0
     assert sum(proper[d] == proper[master_of[d]] for d in merged) >= 0.95 * len(merged)
+
+
+def test_texts_without_a_neighbour_are_not_shuffled_per_bucket(spark, without_broadcasts):
+    rng, found = random.Random(4), Counter()
+    texts = [rng.randbytes(256).hex() for _ in range(1000)]
+    names = texts_of(spark, {*texts, f"{texts[0]}x"})
+    moved = shuffled_bytes(spark, lambda: found.update(bag(similarity.near_pairs(names))))
+    assert found == {(texts[0], f"{texts[0]}x", 1): 1}
+    assert moved < 5 * 1000 * 512
